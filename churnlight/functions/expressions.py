@@ -40,13 +40,3 @@ def exact(share: float) -> Column:
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal, handed to the JVM in one call instead of one per element."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
-
-
-def count_below(ascending: Column, value: Column, max_size: int) -> Column:
-    """How many elements of a sorted array are strictly below ``value``, by binary search."""
-    strides = [1 << power for power in reversed(range(max_size.bit_length()))]
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, found + stride - 1) < value, found + stride).otherwise(found)
-
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)

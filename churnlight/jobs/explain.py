@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnlight.functions.expressions import constant_array
 from churnlight.jobs.project import ROWS_TABLE, Project
 from churnlight.jobs.train import STATS_TABLE
-from churnlight.models import effects, importance
+from churnlight.models import effects, importance, interactions
 from churnlight.models.attribution import Attributions, attribute
 from churnlight.models.classifiers import Classifier, TreeEnsemble
 from churnlight.models.storage import load_model, model_tables
@@ -22,30 +22,25 @@ from churnlight.operators.sampling import DRAW, exact_sample, with_draw
 from churnlight.session import concurrently
 from churnlight.sources.files import Files
 from churnlight.sources.reports import write_report
-from churnlight.sources.scratch import materialize
 from churnlight.sources.tables import read_table, row_position, table_path, write_table
 
 CONTRIBUTIONS_TABLE, COLUMN_EFFECTS_TABLE = "row_contributions", "column_effects"
-REPORT_ORDER = ("feature_no", "sort_no", "feature_value", "band", "partner_band")
+REPORT_ORDER = ("feature_no", "sort_no", "feature_value", "value_from", "partner_from")
 
 
 def explain(project: Project) -> DataFrame:
     """Replace the explanation folder, and return the mean effects of the model's columns.
 
-    The folder gets each explained row's contributions, and effect reports that carry every
-    feature's title and its place in the order of importance, ``feature_no``.
+    The folder gets each explained row with its array of ``contributions``, in which a column has
+    the ``place`` that the mean effects give. The effect reports carry every feature's title and its
+    rank in the order of importance, ``feature_no``.
     """
     spark, config, settings = project.spark, project.config, project.config.explanation
     model = load_model(spark, project.model_folder())
-    rows = _rows_to_explain(project)
-    keep = [name for name in (config.entity_column, config.date_column) if name in rows.columns]
-    explained = attribute(rows, model)
-    stored = explained.rows.select(*keep, *model.encoding.slots.values(), "contributions")
-    explained = replace(explained, rows=materialize(stored))
-
     names = model.encoding.features.names
     titles = Titles(names, project.dictionary(), settings.title_language, settings.title_width)
     with project.output("explanation").publish() as folder:
+        explained = attribute(_rows_to_explain(project), model).stored(folder, CONTRIBUTIONS_TABLE)
         means = write_table(_column_effects(explained, model), folder, COLUMN_EFFECTS_TABLE)
         order = constant_array(dict.fromkeys([*_feature_order(means, model), *names]), "string")
         feature_no = F.array_position(order, F.col("feature")) - 1
@@ -56,9 +51,7 @@ def explain(project: Project) -> DataFrame:
             write_report(ordered, folder, name, settings.report_format)
 
         reports = _effect_reports(project, model, explained, means)
-        writes = [partial(write, name, build) for name, build in reports.items()]
-        writes += [partial(write_table, explained.by_column(keep), folder, CONTRIBUTIONS_TABLE)]
-        concurrently(spark, writes)
+        concurrently(spark, [partial(write, name, build) for name, build in reports.items()])
     return means
 
 
@@ -103,7 +96,7 @@ def _effect_reports(
     if settings.boxes:
         reports["category_boxes"] = partial(effects.category_boxes, explained, settings.min_effect)
     if settings.interactions and isinstance(model, TreeEnsemble):
-        reports["interaction_partners"] = partial(effects.interaction_partners, explained, model)
+        reports["interaction_effects"] = partial(interactions.effects_by_partner, explained, model)
     return reports
 
 

@@ -14,10 +14,10 @@ from churnlight.jobs.project import ROWS_TABLE, Project, StoredRows
 from churnlight.operators.features import require_columns, with_missing_as_null, with_numbers_parsed
 from churnlight.operators.joins import join_tables
 from churnlight.operators.sampling import DRAW, with_draw, with_random_order
-from churnlight.session import concurrently
 from churnlight.sources import deliveries
 from churnlight.sources.catalog import refresh_table, run_query_file
-from churnlight.sources.tables import write_table
+from churnlight.sources.scratch import materialize
+from churnlight.sources.tables import write_tables
 
 log = logging.getLogger(__name__)
 
@@ -82,15 +82,13 @@ def _feature_view(project: Project, source: PopulationSource, for_training: bool
 
 def _extract_files(source: FileSource, extract: StoredRows) -> DataFrame:
     """Store the typed rows, and beside them the malformed lines and a tally of all lines."""
-    lines = deliveries.read_delivered_lines(extract.spark, source.path, source.line_break)
-    parsed = deliveries.parse_lines(lines, T.StructType.fromDDL(source.schema))
+    spark = extract.spark
+    lines = deliveries.read_delivered_lines(spark, source.path, source.line_break)
+    parsed = materialize(deliveries.parse_lines(lines, T.StructType.fromDDL(source.schema)))
+    tables = {
+        ROWS_TABLE: deliveries.kept_records(parsed),
+        QUARANTINE_TABLE: deliveries.quarantined_lines(parsed),
+        TALLY_TABLE: deliveries.line_tally(parsed),
+    }
     with extract.publish() as folder:
-        rows, _, _ = concurrently(
-            extract.spark,
-            [
-                lambda: write_table(deliveries.kept_records(parsed), folder, ROWS_TABLE),
-                lambda: write_table(deliveries.quarantined_lines(parsed), folder, QUARANTINE_TABLE),
-                lambda: write_table(deliveries.line_tally(parsed), folder, TALLY_TABLE),
-            ],
-        )
-    return rows
+        return write_tables(spark, tables, folder)[ROWS_TABLE]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from churnlight.functions.expressions import array_sql, constant_array, double_sql, quoted
 from churnlight.models.classifiers import Classifier, LinearModel, TreeEnsemble, sum_sql
-from churnlight.models.encoding import Encoding
-from churnlight.models.shapley import TreeExplainer, expected_margin
+from churnlight.models.encoding import Encoding, column_values
+from churnlight.models.shapley import ShapleyTables, expected_margin
 from churnlight.operators.sizing import spread
+from churnlight.sources.tables import write_table
 
 
 @dataclass(frozen=True)
 class Attributions:
-    """Explained rows. ``rows`` has the slots, and an array ``contributions`` for the ``columns``."""
+    """Explained ``rows``, with the slots and an array of ``contributions`` of the ``columns``."""
 
     rows: DataFrame
     encoding: Encoding
@@ -42,8 +43,10 @@ class Attributions:
         )
 
     def catalogue(self) -> DataFrame:
-        """The explained columns as ``column_no``, ``raw_var``, ``category`` and ``abs_var``."""
-        return self.encoding.catalogue(self.rows.sparkSession, self.columns)
+        """The explained columns with their names and their ``place`` in the array."""
+        catalogue = self.encoding.catalogue(self.rows.sparkSession, self.columns)
+        place = F.array_position(constant_array(self.columns, "int"), F.col("column_no")) - 1
+        return catalogue.withColumn("place", place)
 
     def by_column(self, keep: Sequence[str]) -> DataFrame:
         """:meth:`cells` with each column's ``abs_var`` and the ``base_value``."""
@@ -66,13 +69,22 @@ class Attributions:
 
     def only(self, columns: Sequence[int]) -> Attributions:
         """These attributions for other columns. One that was not explained contributes 0."""
+        if list(columns) == list(self.columns):
+            return self
         places = {number: f"contributions[{place}]" for place, number in enumerate(self.columns)}
         chosen = F.expr(array_sql([places.get(number, "0D") for number in columns], "double"))
-        rows = self.rows.withColumn("contributions", chosen)
-        return Attributions(rows, self.encoding, columns, self.base_value)
+        return replace(self, rows=self.rows.withColumn("contributions", chosen), columns=columns)
 
+    def stored(self, folder: str, name: str) -> Attributions:
+        """Write the rows with their contributions and base value, and continue from that table."""
+        rows = self.rows.withColumn("base_value", F.lit(self.base_value))
+        table = write_table(rows.drop(*self.encoding.slots.values()), folder, name)
+        return replace(self, rows=self.encoding.with_slots(table))
 
-def _feature_rows(rows: DataFrame, sums: dict[str, str], base_value: float, keep: Sequence[str]) -> DataFrame:
+
+def _feature_rows(
+    rows: DataFrame, sums: dict[str, str], base_value: float, keep: Sequence[str]
+) -> DataFrame:
     kept = [quoted(name) for name in keep]
     return (
         rows.selectExpr(*kept, f"{array_sql(sums.values(), 'double')} AS _sums")
@@ -86,7 +98,9 @@ def _feature_rows(rows: DataFrame, sums: dict[str, str], base_value: float, keep
     )
 
 
-def attribute(frame: DataFrame, model: Classifier, columns: Sequence[int] | None = None) -> Attributions:
+def attribute(
+    frame: DataFrame, model: Classifier, columns: Sequence[int] | None = None
+) -> Attributions:
     """Explain rows with raw features by the given encoded columns, or by all that the model uses.
 
     A linear model is explained against the mean of the frame itself.
@@ -94,12 +108,14 @@ def attribute(frame: DataFrame, model: Classifier, columns: Sequence[int] | None
     columns = model.used_columns() if columns is None else columns
     encoding = model.encoding
     if isinstance(model, TreeEnsemble):
-        contributions, base_value = _tree_contributions(model, columns), expected_margin(model.trees)
+        contributions = _tree_contributions(model, columns)
+        base_value = expected_margin(model.trees)
     else:
         means = column_means(frame, encoding)
         terms = [
-            f"{double_sql(model.weights[at])} * ({encoding.value_sql(at)} - {double_sql(means[at])})"
-            for at in columns
+            f"({encoding.value_sql(number)} - {double_sql(means[number])})"
+            f" * {double_sql(model.weights[number])}"
+            for number in columns
         ]
         contributions = F.expr(array_sql(terms, "double"))
         base_value = model.intercept + float(means @ model.weights)
@@ -108,30 +124,22 @@ def attribute(frame: DataFrame, model: Classifier, columns: Sequence[int] | None
 
 
 def _tree_contributions(model: TreeEnsemble, columns: Sequence[int]) -> Column:
-    explainer, width = TreeExplainer(model.trees, columns), len(columns)
-    slots = list(model.encoding.slots)
-    layout = {
-        number: (slots.index(encoded.raw_var), encoded.is_numeric)
-        for number in model.used_columns()
-        for encoded in [model.encoding.columns[number]]
-    }
-
-    def explain(*batch: pa.Array) -> pa.Array:
-        values, n_rows = [slot.to_numpy() for slot in batch], len(batch[0])
-        encoded = {
-            number: values[slot] if is_numeric else (values[slot] == number).astype(float)
-            for number, (slot, is_numeric) in layout.items()
-        }
-        cells = explainer.contributions(encoded, n_rows).ravel()
+    tables, width = ShapleyTables(model.trees, columns), len(columns)
+    layout, used = model.encoding.layout, model.used_columns()
+    slots = list(model.encoding.slots.values())
+
+    def explain(*arrays: pa.Array) -> pa.Array:
+        batch, n_rows = dict(zip(slots, arrays)), len(arrays[0])
+        values = {number: column_values(layout, batch, number) for number in used}
+        cells = tables.contributions(values, n_rows).ravel()
         return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, cells)
 
     # The mark keeps Spark from repeating the call inside filters that it infers.
-    function = F.arrow_udf(explain, "array<double>").asNondeterministic()
-    return function(*model.encoding.slots.values())
+    return F.arrow_udf(explain, "array<double>").asNondeterministic()(*slots)
 
 
 def column_means(frame: DataFrame, encoding: Encoding) -> np.ndarray:
-    """Each encoded column's mean over rows with raw features, fill values included; 0 without rows."""
+    """Each encoded column's mean over rows with raw features, fill values included."""
     entries = [
         f"struct({encoding.columns_of[name][0]} AS column_no, {slot} AS value)"
         if name in encoding.features.numeric

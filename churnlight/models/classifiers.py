@@ -26,7 +26,8 @@ ZERO_OUTSIDE_FUSED_CODE = "aggregate(array(0D), 0D, (total, term) -> total + ter
 def sum_sql(terms: Sequence[str]) -> str:
     """SQL for a long sum, bracketed so that the expression stays shallow."""
     while len(terms) > TERMS_PER_SUM:
-        terms = [sum_sql(terms[at : at + TERMS_PER_SUM]) for at in range(0, len(terms), TERMS_PER_SUM)]
+        starts = range(0, len(terms), TERMS_PER_SUM)
+        terms = [sum_sql(terms[start : start + TERMS_PER_SUM]) for start in starts]
     return f"({' + '.join(terms)})"
 
 

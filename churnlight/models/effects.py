@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlight.functions.expressions import array_sql, constant_array, double_sql
+from churnlight.functions.expressions import double_sql
 from churnlight.models.attribution import Attributions
-from churnlight.models.classifiers import TreeEnsemble, splits_of, sum_sql
 from churnlight.operators.coverage import CoverageRule, covered_values
 from churnlight.operators.ordered import exact_quantiles
 from churnlight.sources.scratch import materialize
@@ -52,7 +49,8 @@ def mean_effects(explained: Attributions) -> DataFrame:
 def category_effects(means: DataFrame, min_effect: float = MIN_EFFECT) -> DataFrame:
     """The categories among :func:`mean_effects` that matter, ranked within their feature."""
     by_effect = Window.partitionBy("raw_var").orderBy("mean_contribution", "category")
-    return means.where(F.col("category").isNotNull() & (F.abs("mean_contribution") >= min_effect)).select(
+    matters = F.col("category").isNotNull() & (F.abs("mean_contribution") >= min_effect)
+    return means.where(matters).select(
         F.col("raw_var").alias("feature"),
         "category",
         "mean_contribution",
@@ -77,7 +75,8 @@ def numeric_summary(explained: Attributions) -> DataFrame:
     """The numeric features by mean absolute contribution, with extremes and exact percentiles."""
     numeric = explained.only(explained.encoding.numeric_columns)
     counts = _contribution_counts(numeric)
-    sizes = counts.groupBy("column_no").agg(F.expr("sum(n_rows * abs(contribution)) / sum(n_rows) AS mean_abs"))
+    mean_abs = F.expr("sum(n_rows * abs(contribution)) / sum(n_rows) AS mean_abs")
+    sizes = counts.groupBy("column_no").agg(mean_abs)
     shares = {"lowest": 0.0, "p05": 0.05, "p50": 0.5, "p95": 0.95, "highest": 1.0}
     quantiles = exact_quantiles(counts, ["column_no"], "contribution", **shares)
     sort_no = F.row_number().over(Window.orderBy(F.desc("mean_abs"), "raw_var")) - 1
@@ -91,11 +90,13 @@ def numeric_summary(explained: Attributions) -> DataFrame:
 
 def category_boxes(explained: Attributions, min_effect: float = MIN_EFFECT) -> DataFrame:
     """Exact quartiles and whiskers of the contributions of each category that matters."""
-    categories = explained.only(sorted({*explained.columns} & {*explained.encoding.category_columns}))
+    numeric = explained.encoding.numeric_columns
+    categories = explained.only([number for number in explained.columns if number not in numeric])
     counts = _contribution_counts(categories)
     mean = F.expr("sum(n_rows * contribution) / sum(n_rows) AS mean")
     means = counts.groupBy("column_no").agg(mean).collect()
-    counts = counts.where(F.col("column_no").isin([row.column_no for row in means if abs(row.mean) >= min_effect]))
+    noticeable = [row.column_no for row in means if abs(row.mean) >= min_effect]
+    counts = counts.where(F.col("column_no").isin(noticeable))
     quartiles = exact_quantiles(counts, ["column_no"], "contribution", q1=0.25, q2=0.5, q3=0.75)
     reach = f"{double_sql(WHISKER_REACH)} * (q3 - q1)"
     return (
@@ -106,7 +107,8 @@ def category_boxes(explained: Attributions, min_effect: float = MIN_EFFECT) -> D
             F.expr(f"max(if(contribution <= q3 + {reach}, contribution, null)) AS whisker_high"),
         )
         .join(F.broadcast(categories.catalogue()), "column_no")
-        .selectExpr("raw_var AS feature", "category", "q1", "q2", "q3", "whisker_low", "whisker_high")
+        .withColumnRenamed("raw_var", "feature")
+        .select("feature", "category", "q1", "q2", "q3", "whisker_low", "whisker_high")
     )
 
 
@@ -132,89 +134,3 @@ def dependence(
         .join(names, "column_no")
         .select("feature", F.col("value").alias("feature_value"), *figures)
     )
-
-
-def interaction_cells(explained: Attributions, model: TreeEnsemble) -> DataFrame:
-    """Each numeric feature's contribution by its own band and the band of each other column.
-
-    The bands of a column lie between the thresholds that the trees use for it, and are numbered
-    upward from 0. Only columns that share a path in some tree can interact, so only those are
-    crossed; the size of the result depends on the model alone. Rows in which the feature is missing
-    are left out. The columns are ``feature``, ``band``, ``partner``, ``partner_band``, ``n_rows``,
-    ``mean_contribution`` and its ``variance``.
-    """
-    encoding = model.encoding
-    thresholds, meetings = defaultdict(set), set()
-    for split in model.splits():
-        thresholds[split.column].add(split.threshold)
-        for below in splits_of(split):
-            meetings |= {(split.column, below.column), (below.column, split.column)}
-    used = sorted(thresholds)
-    pairs = [
-        {"own": used.index(own), "other": used.index(other)}
-        for own, other in sorted(meetings)
-        if own != other and encoding.columns[own].is_numeric
-    ]
-
-    def band_sql(number: int) -> str:
-        passed = [f"int({encoding.value_sql(number)} >= {double_sql(each)})" for each in thresholds[number]]
-        return sum_sql(passed)
-
-    bands = array_sql(map(band_sql, used), "int")
-    fill = double_sql(encoding.fill)
-    present = array_sql([f"{encoding.value_sql(number)} != {fill}" for number in used], "boolean")
-    names = constant_array([encoding.columns[number].abs_var for number in used], "string")
-    return (
-        explained.only(used)
-        .rows.selectExpr("contributions", f"{bands} AS bands", f"{present} AS present")
-        .select("*", F.inline(constant_array(pairs, "struct<own: int, other: int>")))
-        .where("present[own]")
-        .groupBy("own", "other", F.expr("bands[own] AS band"), F.expr("bands[other] AS partner_band"))
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("avg(contributions[own]) AS mean_contribution"),
-            F.expr("var_pop(contributions[own]) AS variance"),
-        )
-        .select(
-            F.get(names, "own").alias("feature"),
-            "band",
-            F.get(names, "other").alias("partner"),
-            "partner_band",
-            "n_rows",
-            "mean_contribution",
-            "variance",
-        )
-    )
-
-
-def interaction_partners(explained: Attributions, model: TreeEnsemble) -> DataFrame:
-    """For each numeric ``feature``, the encoded column that interacts with it most, if any.
-
-    Within one of its bands a feature's own value makes no difference to the trees, so whatever
-    still varies in its contribution is due to other columns. ``partner`` is the column whose bands
-    account for the largest part of that variance, ``explained_share``. ``strength`` is the standard
-    deviation, in log odds, that the partner causes.
-    """
-    own_band = Window.partitionBy("feature", "partner", "band")
-    band_mean = F.sum(F.expr("n_rows * mean_contribution")).over(own_band) / F.sum("n_rows").over(own_band)
-    between = "sum(n_rows * pow(mean_contribution - band_mean, 2))"
-    strongest_first = Window.partitionBy("feature").orderBy(F.desc("strength"), "partner")
-    best = (
-        interaction_cells(explained, model)
-        .withColumns({"band_mean": band_mean, "n_bands": F.count("*").over(own_band)})
-        .groupBy("feature", "partner")
-        .agg(
-            F.expr(f"sqrt({between} / sum(n_rows)) AS strength"),
-            F.expr(f"try_divide({between}, {between} + sum(n_rows * variance)) AS explained_share"),
-            F.expr("max(n_bands) > 1 AS partner_varies"),
-        )
-        .where("partner_varies AND strength > 0")
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where("place = 1")
-    )
-    numeric = explained.only(model.encoding.numeric_columns).catalogue()
-    return (
-        numeric.selectExpr("raw_var AS feature")
-        .join(F.broadcast(best), "feature", "left")
-        .selectExpr("feature", "partner", "coalesce(strength, 0D) AS strength", "explained_share")
-    )

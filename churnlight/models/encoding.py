@@ -6,12 +6,14 @@ its filled number, or the number of the one column that its category sets.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlight.errors import FeatureError
@@ -29,7 +31,7 @@ from churnlight.operators.features import (
     with_feature_names,
 )
 from churnlight.operators.joins import JoinCondition, join_tables
-from churnlight.operators.ordered import value_slices, with_row_number
+from churnlight.operators.ordered import with_row_number, with_slices
 from churnlight.sources.scratch import materialize
 from churnlight.sources.small import local_table, rows_if_at_most
 
@@ -41,6 +43,18 @@ MAX_INLINE_CATEGORIES = 48
 MAX_MODEL_CATEGORIES = 100_000
 CATALOGUE_SCHEMA = "column_no int, raw_var string, category string, abs_var string"
 
+SlotLayout = Sequence[tuple[str, bool]]
+"""For each encoded column, the name of its slot and whether it is numeric."""
+
+
+def column_values(
+    layout: SlotLayout, slots: pa.RecordBatch | Mapping[str, pa.Array], number: int
+) -> np.ndarray:
+    """An encoded column's values, for a batch of rows inside a task."""
+    slot, is_numeric = layout[number]
+    values = slots[slot].to_numpy()
+    return values if is_numeric else (values == number).astype(float)
+
 
 class EncodedColumn(NamedTuple):
     """A numeric feature, or one category of a categorical feature."""
@@ -87,6 +101,10 @@ class Encoding:
         """The name of each raw feature's slot."""
         return {name: f"_x{at}" for at, name in enumerate(self.features.names)}
 
+    @property
+    def layout(self) -> SlotLayout:
+        return [(self.slots[encoded.raw_var], encoded.is_numeric) for encoded in self.columns]
+
     @property
     def numeric_columns(self) -> list[int]:
         return [number for number, encoded in enumerate(self.columns) if encoded.is_numeric]
@@ -118,8 +136,9 @@ class Encoding:
                 place = F.array_position(constant_array(known, "string"), category).cast("int")
                 slots[slot] = constant_array([NO_COLUMN, *numbers], "int")[place]
             else:
-                lookup = local_table(frame.sparkSession, zip(known, numbers), f"_known string, {slot} int")
-                frame = frame.join(F.broadcast(lookup), category == F.col("_known"), "left").drop("_known")
+                schema = f"_known string, {slot} int"
+                lookup = F.broadcast(local_table(frame.sparkSession, zip(known, numbers), schema))
+                frame = frame.join(lookup, category == F.col("_known"), "left").drop("_known")
                 slots[slot] = F.coalesce(slot, F.lit(NO_COLUMN))
         return frame.withColumns(slots)
 
@@ -138,7 +157,7 @@ def _small_encoding(training: DataFrame, features: Features, fill: float) -> Enc
     seen = rows_if_at_most(_categories(training, features), MAX_MODEL_CATEGORIES)
     if seen is None:
         return None
-    categories = [EncodedColumn(features.categorical[at], category) for at, category in sorted(seen)]
+    categories = [EncodedColumn(features.categorical[at], text) for at, text in sorted(seen)]
     return Encoding((*map(EncodedColumn, features.numeric), *categories), fill)
 
 
@@ -147,16 +166,17 @@ def learn_encoding(training: DataFrame, features: Features, fill: float = NUMERI
     encoding = _small_encoding(training, features, fill)
     if encoding is None:
         raise FeatureError(
-            f"The features have more than {MAX_MODEL_CATEGORIES:,} categories, too many for a model; "
-            f"is one of them an identifier? {', '.join(features.categorical)}"
+            f"More than {MAX_MODEL_CATEGORIES:,} categories are too many for a model; "
+            f"is one of these features an identifier? {', '.join(features.categorical)}"
         )
     return encoding
 
 
 def encoded_catalogue(training: DataFrame, features: Features) -> DataFrame:
-    """The catalogue of :func:`learn_encoding`, numbered on the cluster for any number of categories."""
+    """The columns of :func:`learn_encoding` as a table, for any number of categories."""
     categories = materialize(_categories(training, features))
-    numbered = with_row_number(categories, ["feature_no"], "category", value_slices(categories, "category"))
+    sliced = with_slices(categories, "category")
+    numbered = with_row_number(sliced, ["feature_no"], "category", "row_no")
     columns_before = F.sum("count").over(Window.orderBy("feature_no")) - F.col("count")
     starts = categories.groupBy("feature_no").count().select(
         "feature_no", (len(features.numeric) + columns_before).alias("start")
@@ -188,23 +208,24 @@ def one_hot_rows(
         width, slots = catalogue.count(), [f"_x{at}" for at in range(len(features.categorical))]
         for name, slot in zip(features.categorical, slots):
             known = catalogue.where(F.col("raw_var") == name).withColumnRenamed("column_no", slot)
-            rows = materialize(join_tables(rows, known, [JoinCondition(name, "=", "category")], [slot]))
+            rows = join_tables(rows, known, [JoinCondition(name, "=", "category")], [slot])
+            rows = materialize(rows.fillna(NO_COLUMN, [slot]))
     return rows.selectExpr(
         *map(quoted, [*keep, *features.numeric]),
         f"{width} AS width",
-        f"filter({array_sql(slots, 'int')}, slot -> slot != {NO_COLUMN}) AS ones",
+        f"array_remove({array_sql(slots, 'int')}, {NO_COLUMN}) AS ones",
     )
 
 
 def unknown_categories(frame: DataFrame, encoding: Encoding) -> DataFrame:
     """The categories that set no column, with their ``n_rows`` and their ``share`` of all rows."""
     names = encoding.features.categorical
-    counts = category_cells(frame, names, MISSING_CATEGORY).groupBy("feature_no", "category").count()
+    cells = category_cells(frame, names, MISSING_CATEGORY)
+    counts = materialize(cells.groupBy("feature_no", "category").count())
     totals = counts.groupBy("feature_no").agg(F.sum("count").alias("n_all"))
     known = encoding.catalogue(frame.sparkSession).selectExpr("raw_var AS feature", "category")
     return (
         with_feature_names(counts.join(F.broadcast(totals), "feature_no"), names)
-        .join(F.broadcast(known.withColumn("is_known", F.lit(True))), ["feature", "category"], "left")
-        .where("is_known IS NULL")
+        .join(F.broadcast(known), ["feature", "category"], "left_anti")
         .selectExpr("feature", "category", "count AS n_rows", "count / n_all AS share")
     )

@@ -47,7 +47,8 @@ def expand_grid(grid: Mapping[str, object]) -> list[Parameters]:
     names = [field.name for field in fields(Parameters) if field.name in grid]
     if unknown := set(grid) - set(names):
         raise ConfigError(f"Unknown model parameters: {', '.join(sorted(unknown))}")
-    choices = [grid[name] if isinstance(grid[name], list | tuple) else [grid[name]] for name in names]
+    settings = [grid[name] for name in names]
+    choices = [each if isinstance(each, list | tuple) else [each] for each in settings]
     if not all(choices):
         raise ConfigError("A model parameter must not be an empty list")
     return [Parameters(**dict(zip(names, values))) for values in product(*choices)]

@@ -1,18 +1,20 @@
 """Exact Shapley values of boosted trees, for one batch of rows at a time.
 
 A set of columns is worth the expected margin when splits on these columns follow the row and all
-other splits average their branches by cover (Lundberg, Erion and Lee, 2018). That game is a sum over
-leaves, and a leaf's game is a product with one factor per column on its path: ``follows``, 0 or 1,
-if the column is in the set, and its ``share`` of the cover if not. In such a game the value of
-column i is (follows_i - share_i) times the integral over t from 0 to 1 of the product of
-(share_j + t * (follows_j - share_j)) for all other j (Owen, 1972). The integrand is a polynomial, so
-a few Gauss-Legendre points give it exactly.
+other splits average their branches by cover (Lundberg, Erion and Lee, 2018). That game is a sum
+over leaves, and a leaf's game is a product with one factor per column on its path: ``follows``, 0
+or 1, if the column is in the set, and its ``share`` of the cover if not. In such a game the value
+of column i is (follows_i - share_i) times the integral over t from 0 to 1 of the product of
+(share_j + t * (follows_j - share_j)) for all other j (Owen, 1972). The integrand is a polynomial,
+so a few Gauss-Legendre points give it exactly.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,70 +22,91 @@ from churnlight.models.classifiers import Leaf, Split
 
 MAX_TABULATED_DEPTH = 6
 
-Test = tuple[int, float]
-Turn = tuple[Test, bool, float]
-Path = tuple[tuple[Turn, ...], float]
+Comparison = tuple[int, float]
+"""An encoded column and a threshold."""
 
 
-def leaf_paths(node: Leaf | Split, turns: tuple[Turn, ...] = ()) -> Iterator[Path]:
-    """For each leaf, the tests on its way with their outcome and share of cover, and its value."""
+class Turn(NamedTuple):
+    """One step toward a leaf: the outcome that a comparison needs, and its share of the cover."""
+
+    comparison: Comparison
+    is_below: bool
+    share: float
+
+
+class Path(NamedTuple):
+    """The way to a leaf, and the leaf's value."""
+
+    turns: tuple[Turn, ...]
+    value: float
+
+
+def _paths(node: Leaf | Split, turns: tuple[Turn, ...] = ()) -> Iterator[Path]:
     if isinstance(node, Leaf):
-        yield turns, node.value
+        yield Path(turns, node.value)
         return
     for is_below, child in ((True, node.yes), (False, node.no)):
         share = child.cover / (node.yes.cover + node.no.cover)
-        yield from leaf_paths(child, (*turns, ((node.column, node.threshold), is_below, share)))
+        yield from _paths(child, (*turns, Turn((node.column, node.threshold), is_below, share)))
 
 
 def expected_margin(trees: Sequence[Leaf | Split]) -> float:
     """The worth of the empty set, to which a row's contributions add."""
-    paths = [path for tree in trees for path in leaf_paths(tree)]
-    return sum((value * math.prod(share for *_, share in turns) for turns, value in paths), 0.0)
+    paths = [path for tree in trees for path in _paths(tree)]
+    return math.fsum(value * math.prod(turn.share for turn in turns) for turns, value in paths)
 
 
-def _effects(paths: Sequence[Path], outcomes: Mapping[Test, np.ndarray]) -> dict[int, np.ndarray]:
-    """The Shapley values that some leaves give their columns, for given outcomes of their tests."""
-    effects: dict[int, np.ndarray] = {}
+def _effects(
+    paths: Sequence[Path], outcomes: Mapping[Comparison, np.ndarray]
+) -> dict[int, np.ndarray]:
+    """The Shapley values that some leaves give their columns, for given outcomes."""
+    effects = defaultdict(float)
     for turns, value in paths:
         follows, shares = {}, {}
-        for test, is_below, share in turns:
-            follows[test[0]] = follows.get(test[0], 1.0) * (outcomes[test] == is_below)
-            shares[test[0]] = shares.get(test[0], 1.0) * share
-        for point, weight in zip(*np.polynomial.legendre.leggauss((len(shares) + 1) // 2)):
-            factors = {j: shares[j] + (point + 1) / 2 * (follows[j] - shares[j]) for j in shares}
+        for comparison, is_below, share in turns:
+            column = comparison[0]
+            follows[column] = follows.get(column, 1.0) * (outcomes[comparison] == is_below)
+            shares[column] = shares.get(column, 1.0) * share
+        points, weights = np.polynomial.legendre.leggauss((len(shares) + 1) // 2)
+        for t, weight in zip((points + 1) / 2, weights / 2):
+            factors = {j: shares[j] + t * (follows[j] - shares[j]) for j in shares}
             for i in shares:
                 others = math.prod(factor for j, factor in factors.items() if j != i)
-                effects[i] = effects.get(i, 0.0) + value * weight / 2 * (follows[i] - shares[i]) * others
+                effects[i] += value * weight * (follows[i] - shares[i]) * others
     return effects
 
 
-class TreeExplainer:
-    """Contributions of the ``wanted`` columns. Leaves behind the same tests share a lookup table."""
+class ShapleyTables:
+    """Contributions of the ``wanted`` columns.
+
+    Leaves behind the same comparisons share a table of their effects for every pattern of outcomes,
+    so a row costs one lookup per table. Only very deep leaves are computed row by row.
+    """
 
     def __init__(self, trees: Sequence[Leaf | Split], wanted: Sequence[int]):
         self._places = {column: place for place, column in enumerate(wanted)}
-        self._paths: dict[tuple[Test, ...], list[Path]] = {}
-        for turns, value in (path for tree in trees for path in leaf_paths(tree)):
-            tests = tuple(sorted({test for test, *_ in turns}))
-            if any(column in self._places for column, _ in tests):
-                self._paths.setdefault(tests, []).append((turns, value))
+        self._paths: dict[tuple[Comparison, ...], list[Path]] = defaultdict(list)
+        for path in (path for tree in trees for path in _paths(tree)):
+            comparisons = tuple(sorted({turn.comparison for turn in path.turns}))
+            if any(column in self._places for column, _ in comparisons):
+                self._paths[comparisons].append(path)
         self._tables = {}
-        for tests, paths in self._paths.items():
-            if len(tests) <= MAX_TABULATED_DEPTH:
-                patterns = np.arange(1 << len(tests))
-                outcomes = {test: patterns >> bit & 1 == 1 for bit, test in enumerate(tests)}
-                self._tables[tests] = _effects(paths, outcomes)
+        for comparisons, paths in self._paths.items():
+            if len(comparisons) <= MAX_TABULATED_DEPTH:
+                patterns = np.arange(1 << len(comparisons))
+                outcomes = {each: patterns >> bit & 1 == 1 for bit, each in enumerate(comparisons)}
+                self._tables[comparisons] = _effects(paths, outcomes)
 
     def contributions(self, columns: Mapping[int, np.ndarray], n_rows: int) -> np.ndarray:
         """A matrix with one row per input row, from the values of the encoded columns."""
         totals = np.zeros((len(self._places), n_rows))
-        for tests, paths in self._paths.items():
-            outcomes = {(column, limit): columns[column] < limit for column, limit in tests}
-            if tests in self._tables:
-                bits = (outcomes[test].view(np.uint8) * (1 << bit) for bit, test in enumerate(tests))
-                effects, rows = self._tables[tests], sum(bits).astype(np.intp)
+        for comparisons, paths in self._paths.items():
+            outcomes = [columns[column] < threshold for column, threshold in comparisons]
+            if comparisons in self._tables:
+                bits = [outcome.view(np.uint8) * (1 << bit) for bit, outcome in enumerate(outcomes)]
+                effects, rows = self._tables[comparisons], sum(bits).astype(np.intp)
             else:
-                effects, rows = _effects(paths, outcomes), slice(None)
+                effects, rows = _effects(paths, dict(zip(comparisons, outcomes))), slice(None)
             for column in effects.keys() & self._places.keys():
                 totals[self._places[column]] += effects[column][rows]
         return totals.T

@@ -27,7 +27,7 @@ from churnlight.models.encoding import EncodedColumn, Encoding
 from churnlight.session import concurrently
 from churnlight.sources.files import Files
 from churnlight.sources.small import local_table, rows_if_at_most
-from churnlight.sources.tables import SCHEMAS, read_table, table_path, write_table
+from churnlight.sources.tables import SCHEMAS, read_table, table_path, write_tables
 
 COLUMNS_TABLE, NODES_TABLE, DESCRIPTION_FILE = "model_columns", "model_nodes", "model.json"
 LEAF_KEY = "Leaf"
@@ -38,7 +38,8 @@ def model_tables(spark: SparkSession, model: Classifier) -> dict[str, DataFrame]
     """A model's tables by name."""
     columns = model.encoding.columns
     weights = model.weights if isinstance(model, LinearModel) else [0.0] * len(columns)
-    rows = {COLUMNS_TABLE: [(f"f{at}", each.abs_var, weights[at]) for at, each in enumerate(columns)]}
+    listed = [(f"f{at}", encoded.abs_var, weights[at]) for at, encoded in enumerate(columns)]
+    rows = {COLUMNS_TABLE: listed}
     if isinstance(model, TreeEnsemble):
         rows[NODES_TABLE] = [row for tree in enumerate(model.trees) for row in _node_rows(*tree)]
     return {name: local_table(spark, table, SCHEMAS[name]) for name, table in rows.items()}
@@ -50,15 +51,16 @@ def _node_rows(tree_no: int, node: Leaf | Split, node_no: int = 0) -> Iterator[t
         yield (*place, LEAF_KEY, 0.0, "", "", node.value, node.cover)
         return
     yes, no = 2 * node_no + 1, 2 * node_no + 2
-    yield (*place, f"f{node.column}", node.threshold, f"{tree_no}-{yes}", f"{tree_no}-{no}", 0.0, node.cover)
+    children = f"{tree_no}-{yes}", f"{tree_no}-{no}"
+    yield (*place, f"f{node.column}", node.threshold, *children, 0.0, node.cover)
     yield from _node_rows(tree_no, node.yes, yes)
     yield from _node_rows(tree_no, node.no, no)
 
 
 def save_model(spark: SparkSession, model: Classifier, folder: str) -> None:
     """Store a model with its features and their encoding in a folder that holds none yet."""
-    tables = model_tables(spark, model)
-    concurrently(spark, [partial(write_table, rows.coalesce(1), folder, name) for name, rows in tables.items()])
+    tables = {name: rows.coalesce(1) for name, rows in model_tables(spark, model).items()}
+    write_tables(spark, tables, folder)
     description = {
         "booster": model.booster,
         "intercept": model.intercept if isinstance(model, LinearModel) else 0.0,
@@ -126,7 +128,7 @@ def _read_rows(spark: SparkSession, folder: str, name: str) -> list[Row]:
 
 def _build_trees(nodes: list[Row], column_numbers: dict[str, int]) -> tuple[Leaf | Split, ...]:
     if unknown := {row.column_key for row in nodes} - {LEAF_KEY, *column_numbers}:
-        raise ModelMismatchError(f"The trees split on unlisted columns: {', '.join(sorted(unknown))}")
+        raise ModelMismatchError(f"The trees split on unlisted columns: {sorted(unknown)}")
     unvisited = {row.node_key: row for row in nodes}
 
     def build(key: str) -> Leaf | Split:

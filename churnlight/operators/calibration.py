@@ -52,7 +52,8 @@ def score_groups(ranked: DataFrame, by: Sequence[str], n_groups: int = 10) -> Da
     repeats = F.expr("greatest(edges_up_to - edges_below - 1, 0)")
     repeats_below = F.sum(repeats).over(Window.partitionBy(*by).orderBy("edges_below")) - repeats
     score_group = F.greatest(F.col("edges_below") - repeats_below - 1, F.lit(0)).cast("int")
-    return bands.withColumn("score_group", score_group).groupBy(*by, "score_group").agg(*_group_rates())
+    numbered = bands.withColumn("score_group", score_group)
+    return numbered.groupBy(*by, "score_group").agg(*_group_rates())
 
 
 def sketch_score_groups(scored: DataFrame, by: Sequence[str], n_groups: int = 10) -> DataFrame:
@@ -81,7 +82,7 @@ def sketch_score_groups(scored: DataFrame, by: Sequence[str], n_groups: int = 10
 
 def score_histograms(scored: DataFrame, by: Sequence[str], n_bins: int = 100) -> DataFrame:
     """A histogram of outcomes per group and ``label``, each over its own range of scores."""
-    classes = "inline(array(struct(1 AS label, positives AS n), struct(0 AS label, negatives AS n)))"
+    classes = "stack(2, 1, positives, 0, negatives) AS (label, n)"
     rows = scored.selectExpr(*by, "score", classes).where("n > 0")
     histogram = [*by, "label"]
     ranges = rows.groupBy(*histogram).agg(*bin_range(F.min("score"), F.max("score")))

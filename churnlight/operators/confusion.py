@@ -35,7 +35,7 @@ def counts_at(scored: DataFrame, by: Sequence[str], thresholds: Sequence[float])
 
 
 def counts_at_best(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The same counts from ranked scores, at the Youden threshold of each group with both classes."""
+    """The same from ranked scores, at the Youden threshold of each group with both classes."""
     return youden_points(ranked, by).selectExpr(
         *by,
         "threshold",
@@ -47,14 +47,16 @@ def counts_at_best(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def confusion_cells(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Four rows per matrix: ``n_rows``, and its share of the predicted label, true label and all."""
+    """Four rows per matrix, with ``n_rows`` and its share of the column, the row and the whole."""
 
     def cell(true: int, predicted: int) -> str:
         n_rows = CELLS[true, predicted]
+        same_prediction = f"{CELLS[0, predicted]} + {CELLS[1, predicted]}"
+        same_truth = f"{CELLS[true, 0]} + {CELLS[true, 1]}"
         return (
             f"struct({true} AS true_label, {predicted} AS predicted_label, {n_rows} AS n_rows, "
-            f"try_divide({n_rows}, {CELLS[0, predicted]} + {CELLS[1, predicted]}) AS share_of_pred, "
-            f"try_divide({n_rows}, {CELLS[true, 0]} + {CELLS[true, 1]}) AS share_of_true, "
+            f"try_divide({n_rows}, {same_prediction}) AS share_of_pred, "
+            f"try_divide({n_rows}, {same_truth}) AS share_of_true, "
             f"try_divide({n_rows}, tp + fp + fn + tn) AS share_of_all)"
         )
 

@@ -44,9 +44,8 @@ def _batch_moments(batch: pa.RecordBatch) -> PairMoments:
     shifted, weights = np.where(present, values - origin[:, None], 0.0), present.astype(float)
     n, sums, raw_squares = weights @ weights.T, shifted @ weights.T, shifted**2 @ weights.T
     offset = sums / np.maximum(n, 1)
-    moments = PairMoments(
-        n, origin[:, None] + offset, raw_squares - sums * offset, shifted @ shifted.T - sums * offset.T
-    )
+    products = shifted @ shifted.T - sums * offset.T
+    moments = PairMoments(n, origin[:, None] + offset, raw_squares - sums * offset, products)
     # Where a pair's rows lie far from that origin, the subtraction has cancelled too many digits.
     doubtful = moments.squares < TRUSTED_SHARE_OF_SQUARES * raw_squares
     for a, b in np.argwhere(np.triu(doubtful | doubtful.T)):
@@ -96,15 +95,16 @@ def correlations(frame: DataFrame, names: Sequence[str]) -> DataFrame:
 
     ``r`` is null if either feature is constant over the pair's rows.
     """
-    numbers = spread(frame.selectExpr(*[f"double({quoted(name)})" for name in names]))
-    parts = numbers.toDF(*[f"x{at}" for at in range(len(names))]).mapInArrow(_task_moments, MOMENT_SCHEMA)
+    numbers = [f"double({quoted(name)}) AS x{at}" for at, name in enumerate(names)]
+    parts = spread(frame.selectExpr(*numbers)).mapInArrow(_task_moments, MOMENT_SCHEMA)
 
     # A pair has one row per task. Measuring from the largest task's mean keeps constants exact.
     largest = Window.partitionBy("a", "b").orderBy(F.desc("n"), "mean_a", "mean_b")
-    gaps = {f"gap_{side}": F.col(f"mean_{side}") - F.first(f"mean_{side}").over(largest) for side in "ab"}
+    gaps = {f"gap_{x}": F.col(f"mean_{x}") - F.first(f"mean_{x}").over(largest) for x in "ab"}
 
     def pooled(moment: str, x: str, y: str) -> str:
-        return f"(sum({moment} + n * gap_{x} * gap_{y}) - sum(n * gap_{x}) * sum(n * gap_{y}) / sum(n))"
+        about_largest = f"sum({moment} + n * gap_{x} * gap_{y})"
+        return f"({about_largest} - sum(n * gap_{x}) * sum(n * gap_{y}) / sum(n))"
 
     scale = f"sqrt({pooled('squares_a', 'a', 'a')}) * sqrt({pooled('squares_b', 'b', 'b')})"
     r = F.expr(f"try_divide({pooled('products', 'a', 'b')}, {scale})")
@@ -134,7 +134,9 @@ class CorrelatedGroup(NamedTuple):
     members: dict[str, float | None]
 
 
-def correlated_groups(frame: DataFrame, names: Sequence[str], bound: float) -> list[CorrelatedGroup]:
+def correlated_groups(
+    frame: DataFrame, names: Sequence[str], bound: float
+) -> list[CorrelatedGroup]:
     """Walk the features in order; each that is in no group yet leads a new one.
 
     A group holds all features with ``|r| >= bound`` to its leader, even those of earlier groups.

@@ -16,7 +16,7 @@ DEVIATION_PADDING = 10
 
 @dataclass(frozen=True)
 class CoverageRule:
-    """Widen in steps of ``1 / steps_per_unit`` until more than ``share`` of the values is inside."""
+    """Widen in steps of ``1 / steps_per_unit`` until over ``share`` of the values is inside."""
 
     share: float = 0.9
     steps_per_unit: int = 100
@@ -31,7 +31,9 @@ class CoverageRule:
         return F.col("mean") - reach, F.col("mean") + reach
 
 
-def covering_intervals(values: DataFrame, centres: DataFrame, rule: CoverageRule, key: str) -> DataFrame:
+def covering_intervals(
+    values: DataFrame, centres: DataFrame, rule: CoverageRule, key: str
+) -> DataFrame:
     """Each feature's interval, found in one pass instead of one pass per step.
 
     ``values`` holds the feature ``key``, a ``value`` and its ``n_rows``. ``centres`` holds one row
@@ -90,7 +92,9 @@ def covering_intervals(values: DataFrame, centres: DataFrame, rule: CoverageRule
     )
 
 
-def covered_values(values: DataFrame, centres: DataFrame, rule: CoverageRule, key: str) -> DataFrame:
+def covered_values(
+    values: DataFrame, centres: DataFrame, rule: CoverageRule, key: str
+) -> DataFrame:
     """The rows of ``values`` inside their feature's interval, with that interval's figures."""
     intervals = covering_intervals(values, centres, rule, key)
     inside = F.col("value").between(F.col("least_inside"), F.col("greatest_inside"))

@@ -1,7 +1,7 @@
 """Exact threshold curves of any number of models: ROC, its area, precision, recall and F1.
 
-The operators share one input, *outcomes*: the group columns ``by``, a finite ``score``, and how many
-``positives`` and ``negatives`` the row stands for.
+The operators share one input, *outcomes*: the group columns ``by``, a finite ``score``, and how
+many ``positives`` and ``negatives`` the row stands for.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlight.functions.expressions import constant_array, count_below
+from churnlight.functions.expressions import constant_array
 from churnlight.functions.missing import is_finite
 from churnlight.operators.joins import attach_by_group
-from churnlight.operators.ordered import Running, value_slices, with_running
+from churnlight.operators.ordered import Running, with_edges_below, with_running, with_slices
 from churnlight.sources.scratch import materialize
 
 F1_GUARD = 1e-8
@@ -23,7 +23,8 @@ SKETCH_ACCURACY = 4_000
 
 def _as_outcome(score: Column, label: Column) -> list[Column]:
     positives = label.cast("long")
-    return [score.alias("score"), positives.alias("positives"), (1 - positives).alias("negatives")]
+    unsigned_zero = (score.cast("double") + 0.0).alias("score")
+    return [unsigned_zero, positives.alias("positives"), (1 - positives).alias("negatives")]
 
 
 def outcomes(frame: DataFrame, by: Sequence[str], score: Column, label: Column) -> DataFrame:
@@ -41,8 +42,10 @@ def count_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return scored.groupBy(*by, "score").agg(*sum_classes())
 
 
-def store_score_counts(frame: DataFrame, by: Sequence[str], score: Column, label: Column) -> DataFrame:
-    """Outcomes by distinct finite score as a stored table, for a score that is costly to compute."""
+def store_score_counts(
+    frame: DataFrame, by: Sequence[str], score: Column, label: Column
+) -> DataFrame:
+    """Outcomes by distinct finite score as a stored table, which computes each score only once."""
     counts = materialize(count_by_score(frame.select(*by, *_as_outcome(score, label)), by))
     return counts.where(is_finite(F.col("score")))
 
@@ -55,11 +58,11 @@ def rank_scores(scored: DataFrame, by: Sequence[str], distinct: bool = False) ->
     the outcomes are counted by score already.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
+    counts = scored if distinct else count_by_score(scored, by)
     ranked = with_running(
-        scored if distinct else count_by_score(scored, by),
+        with_slices(counts, "score", like=scored),
         by,
         "score",
-        value_slices(scored, "score"),
         positives_below=Running(F.sum, positives, "before"),
         negatives_below=Running(F.sum, negatives, "before"),
         n_positive=Running(F.sum, positives, "all"),
@@ -185,8 +188,7 @@ def sketch_roc_curve(scored: DataFrame, by: Sequence[str], max_points: int = 1_0
         .agg(F.percentile_approx("score", shares, SKETCH_ACCURACY).alias("edges"))
     )
     bins = (
-        attach_by_group(scored, edges, by)
-        .withColumn("edge_no", count_below(F.col("edges"), F.col("score"), n_edges))
+        with_edges_below(attach_by_group(scored, edges, by), "edge_no", "score", "edges", n_edges)
         .groupBy(*by, "edge_no", F.expr("get(edges, edge_no) <=> score"))
         .agg(F.min("score").alias("threshold"), *sum_classes())
     )

@@ -90,7 +90,7 @@ class ClassDistributions:
 
 
 def complete_histograms(binned: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
-    """Sum ``weight`` per ``bin_no`` and list all ``n_bins`` from ``low`` to ``high`` of each group."""
+    """Sum ``weight`` per ``bin_no``, and list each group's ``n_bins`` from ``low`` to ``high``."""
     histogram = [*by, "low", "high", "n_bins"]
     n_rows = F.coalesce(F.try_element_at("counts", F.col("bin_no")), F.lit(0))
     density = bin_density(n_rows, F.col("n_all"), F.col("low"), F.col("high"), F.col("n_bins"))
@@ -123,9 +123,10 @@ def _weighted_centres(counts: DataFrame) -> DataFrame:
         )
     )
     feature = Window.partitionBy("feature_no")
-    squares = F.expr("sum(size * (variance + pow(total / size - mean, 2)))")
+    squares = "sum(size * (variance + pow(total / size - mean, 2)))"
+    std = F.expr(f"sqrt(try_divide({squares}, sum(size) - 1)) AS std")
     return (
         groups.withColumn("mean", F.sum("total").over(feature) / F.sum("size").over(feature))
         .groupBy("feature_no")
-        .agg(F.first("mean").alias("mean"), F.sqrt(F.try_divide(squares, F.sum("size") - 1)).alias("std"))
+        .agg(F.first("mean").alias("mean"), std)
     )

@@ -55,7 +55,7 @@ def require_columns(frame: DataFrame, names: Iterable[str], table: str = "input"
 
 
 def route_features(frame: DataFrame, names: Sequence[str], target: str | None = None) -> Features:
-    """Sort listed features by type. The target, absent columns and unsupported types are refused."""
+    """Sort listed features by type, refusing the target, absent columns and unsupported types."""
     if target in names:
         raise FeatureError(f"The target {target} must not be listed as a feature")
     require_columns(frame, names)
@@ -83,7 +83,7 @@ def with_numbers_parsed(frame: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def with_missing_as_null(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn NaN and infinite values of the named columns into null."""
-    floating = [name for name, kind in frame.dtypes if name in names and kind in ("float", "double")]
+    floating = {name for name, kind in frame.dtypes if kind in ("float", "double")} & set(names)
     return frame.withColumns({name: F.expr(finite_sql(quoted(name))) for name in floating})
 
 
@@ -126,7 +126,9 @@ def category_cells(
     return cells.withColumn("category", F.coalesce("value", F.lit(missing_as))).drop("value")
 
 
-def _cells(frame: DataFrame, values: list[str], value_type: str, keep: Sequence[Column]) -> DataFrame:
+def _cells(
+    frame: DataFrame, values: Sequence[str], value_type: str, keep: Sequence[Column]
+) -> DataFrame:
     packed = F.expr(array_sql(values, value_type)).alias("_values")
     rows = spread(frame.select(*keep, packed))
     return rows.selectExpr("*", "posexplode(_values) AS (feature_no, value)").drop("_values")

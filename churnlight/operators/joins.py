@@ -1,4 +1,4 @@
-"""Joins that are described by settings and that stay balanced when a few keys hold most rows."""
+"""Joins that are described by settings, and that read and shuffle no more than they must."""
 
 from __future__ import annotations
 
@@ -9,14 +9,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlight.errors import ConfigError
 from churnlight.functions.expressions import column, quoted
-from churnlight.operators.sizing import estimated_bytes
-from churnlight.session import shuffle_partitions
+from churnlight.operators.features import require_columns
+from churnlight.operators.salting import KEEPS_UNMATCHED, JoinSide, balanced_join
+from churnlight.operators.sizing import is_small, looks_small, spread
 
 JOIN_TYPES = ("inner", "left", "right", "full")
-KEEPS_UNMATCHED = {"left": ("left", "full"), "right": ("right", "full")}
 COMPARISONS = {
     "=": operator.eq,
     "!=": operator.ne,
@@ -27,11 +28,7 @@ COMPARISONS = {
     ">=": operator.ge,
 }
 
-BROADCAST_BYTES = 8 << 20
-BROADCAST_ROWS = 2_000
-HEAVY_KEY_ROWS = 10_000
-KEY_SAMPLE_SHARE = 0.002
-MAX_HEAVY_KEYS = 1_024
+BROADCAST_GROUPS = 2_000
 
 
 @dataclass(frozen=True)
@@ -79,130 +76,56 @@ def join_tables(
 ) -> DataFrame:
     """All columns of ``left`` with the given ``columns`` of ``right``.
 
-    As in SQL, nulls match nothing and repeats multiply. Unless ``right`` is small enough for Spark
-    to broadcast, a sample of both sides is searched for heavy keys, and those are salted. Spark's
-    own skew handling does not do here: it cannot split the optional side of an outer join.
+    As in SQL, nulls match nothing and repeats multiply. A ``right`` side of checked, small size is
+    broadcast. Otherwise only its part within the left key ranges is read, and heavy keys get salt.
     """
     if how not in JOIN_TYPES:
         raise ConfigError(f"The join type must be one of {JOIN_TYPES}: {how!r}")
-    if not any(condition.operator == "=" for condition in conditions):
+    equalities = [condition for condition in conditions if condition.operator == "="]
+    if not equalities:
         raise ConfigError("A join needs at least one equality; otherwise it compares all pairs")
+    left_compared = [condition.left for condition in conditions]
+    compared = {name: _right_name(name) for each in conditions for name in each.right_columns}
+    require_columns(left, left_compared, "left side of the join")
+    require_columns(right, [*compared, *columns], "right side of the join")
 
-    compared = dict.fromkeys(name for each in conditions for name in each.right_columns)
-    right = right.selectExpr(
-        *[f"{quoted(name)} AS {quoted(_right_name(name))}" for name in compared],
-        *map(quoted, columns),
-    )
+    renamed = [f"{quoted(name)} AS {quoted(alias)}" for name, alias in compared.items()]
+    right = right.selectExpr(*renamed, *map(quoted, columns))
     on = reduce(operator.and_, [condition.predicate() for condition in conditions])
-    equalities = [condition for condition in conditions if condition.operator == "="]
-    sides = (
-        _Side("left", left, [c.left for c in equalities], [c.left for c in conditions]),
-        _Side("right", right, [_right_name(c.right) for c in equalities], [*map(_right_name, compared)]),
-    )
-
-    broadcastable = how not in KEEPS_UNMATCHED["right"] and estimated_bytes(right) <= BROADCAST_BYTES
-    heavy = None if broadcastable else _heavy_keys(sides)
-    if heavy is None:
-        joined = left.join(right, on, how)
-    else:
-        joined = _salted_join(sides, heavy, on, how, len(equalities) == len(conditions))
-    return joined.selectExpr(*map(quoted, [*left.columns, *columns]))
-
-
-@dataclass(frozen=True)
-class _Side:
-    """One input of a join, with its equality ``keys`` and all columns that are ``compared``."""
-
-    name: str
-    rows: DataFrame
-    keys: list[str]
-    compared: list[str]
-
-    @property
-    def salt(self) -> Column:
-        return F.col(f"_salt_{self.name}")
-
-    @property
-    def n_copies(self) -> Column:
-        """How often a salted row was copied; null for a row that was not."""
-        return F.col(f"_copies_{self.name}")
-
-    def salted(self, heavy: DataFrame) -> DataFrame:
-        """The rows with a salt: scattered where this side is heavy, copied where the other is."""
-        own_columns = [column(name) for name in self.rows.columns]
-        same_key = [column(key).eqNullSafe(F.col(f"_key{at}")) for at, key in enumerate(self.keys)]
-        can_match = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in self.keys)
-        # The partition number scatters equal rows too. Unlike a random number, this salt comes out
-        # the same when a lost task is run again.
-        scatter = F.xxhash64(*own_columns, F.spark_partition_id())
-        tagged = self.rows.join(F.broadcast(heavy), same_key, "left").select(
-            *own_columns,
-            F.expr(f"if({can_match} AND _side != '{self.name}', _salts, null) AS _copies"),
-            F.coalesce(F.pmod(scatter, "_salts"), F.lit(0)).cast("int").alias("_scatter"),
-        )
-        salts = "if(_copies IS NULL, array(_scatter), sequence(0, _copies - 1))"
-        return tagged.select(
-            *own_columns,
-            F.expr(f"_copies AS _copies_{self.name}"),
-            F.expr(f"explode({salts}) AS _salt_{self.name}"),
-        )
-
-
-def _heavy_keys(sides: Sequence[_Side]) -> DataFrame | None:
-    """The heaviest keys, each with its heavier ``_side`` and a number of ``_salts``, if any."""
-    spark = sides[0].rows.sparkSession
-    key_names = [f"_key{at}" for at in range(len(sides[0].keys))]
-    samples = [
-        side.rows.select(*map(column, side.keys), F.lit(side.name))
-        .toDF(*key_names, "_side")
-        .sample(KEY_SAMPLE_SHARE, seed=0)
-        for side in sides
-    ]
-    on_left, on_right = (F.count_if(F.col("_side") == side.name) for side in sides)
-    wanted = F.ceil(F.greatest(on_left, on_right) / (KEY_SAMPLE_SHARE * HEAVY_KEY_ROWS))
-    heavy = (
-        reduce(DataFrame.union, samples)
-        .groupBy(*key_names)
-        .agg(
-            F.when(on_left >= on_right, "left").otherwise("right").alias("_side"),
-            wanted.alias("_salts"),
-        )
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HEAVY_KEYS)
-        .withColumn("_salts", F.least("_salts", F.lit(4 * shuffle_partitions(spark))).cast("int"))
-    )
-    found = heavy.toArrow()
-    return spark.createDataFrame(found, heavy.schema) if found.num_rows else None
-
-
-def _salted_join(
-    sides: tuple[_Side, _Side], heavy: DataFrame, on: Column, how: str, only_equalities: bool
-) -> DataFrame:
-    left, right = (replace(side, rows=side.salted(heavy)) for side in sides)
-    on = on & (left.salt == right.salt)
-    joined = left.rows.join(right.rows, on, how)
-    outer = [pair for pair in ((left, right), (right, left)) if how in KEEPS_UNMATCHED[pair[0].name]]
-    for side, other in outer:
-        # A copy that finds no partner under its salt says nothing about the row it was made from.
-        joined = joined.where(side.n_copies.isNull() | other.salt.isNotNull())
-    # A heavy key was seen on the other side, so only further conditions can leave it unmatched.
-    for side, other in [] if only_equalities else outer:
-        joined = joined.unionByName(_never_matched(side, other, on), allowMissingColumns=True)
-    return joined
-
-
-def _never_matched(side: _Side, other: _Side, on: Column) -> DataFrame:
-    """One copy of each copied row that finds no partner under any of its salts."""
-    copies = side.rows.where(side.n_copies.isNotNull())
-    compared = F.struct(*map(column, dict.fromkeys(side.compared)))
-    hopeless = (
-        copies.join(other.rows, on, "left_anti")
-        .groupBy(compared.alias("_compared"))
-        .agg((F.count_distinct(side.salt) == F.max(side.n_copies)).alias("_under_all_salts"))
-        .where("_under_all_salts")
-    )
-    return copies.where(side.salt == 0).join(hopeless, compared == F.col("_compared"), "left_semi")
+    output = [quoted(name) for name in (*left.columns, *columns)]
+    right_is_optional = how not in KEEPS_UNMATCHED["right"]
+    if right_is_optional and looks_small(right):
+        if is_small(right):
+            return spread(left).join(F.broadcast(right), on, how).selectExpr(*output)
+        right = right.hint("merge")
+
+    right_keys = [compared[each.right] for each in equalities]
+    left_side = JoinSide("left", left, [each.left for each in equalities], left_compared)
+    right_side = JoinSide("right", right, right_keys, list(compared.values()))
+    if right_is_optional:
+        right_side = _within_key_ranges(right_side, left_side)
+    only_equalities = len(equalities) == len(conditions)
+    return balanced_join(left_side, right_side, on, how, only_equalities).selectExpr(*output)
+
+
+def _within_key_ranges(side: JoinSide, other: JoinSide) -> JoinSide:
+    """Leave out the rows beyond the other side's least and greatest keys.
+
+    The filter reaches the scan, so scoring two months does not read years of history.
+    """
+    ranged = {}
+    for key, other_key in zip(side.keys, other.keys):
+        key_type = side.rows.schema[key].dataType
+        has_range = isinstance(key_type, T.IntegralType | T.DateType | T.StringType)
+        if has_range and key_type == other.rows.schema[other_key].dataType:
+            ranged[key, key_type] = f"array(min({quoted(other_key)}), max({quoted(other_key)}))"
+    if not ranged:
+        return side
+    ends = other.rows.selectExpr(*[f"cast({each} AS array<string>)" for each in ranged.values()])
+    rows = side.rows
+    for (key, key_type), pair in zip(ranged, ends.first()):
+        rows = rows.where(column(key).between(*[F.lit(end).cast(key_type) for end in pair]))
+    return replace(side, rows=rows)
 
 
 def attach_by_group(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -211,8 +134,8 @@ def attach_by_group(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> D
     The figures are broadcast if a count shows that they are few, and joined with salt otherwise.
     """
     columns = [name for name in figures.columns if name not in by]
-    few = figures.limit(BROADCAST_ROWS + 1).toArrow()
-    if few.num_rows <= BROADCAST_ROWS:
+    few = figures.limit(BROADCAST_GROUPS + 1).toArrow()
+    if few.num_rows <= BROADCAST_GROUPS:
         local = rows.sparkSession.createDataFrame(few, figures.schema)
         local = local.withColumnsRenamed({name: _right_name(name) for name in by})
         same_group = [column(name).eqNullSafe(column(_right_name(name))) for name in by]

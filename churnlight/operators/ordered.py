@@ -7,125 +7,130 @@ accumulated, and each slice then starts its own window from what is carried in f
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from churnlight.functions.expressions import constant_array, count_below, quoted
+from churnlight.functions.expressions import column, constant_array, quoted
 from churnlight.session import task_slots
 
+SLICE = "_slice"
 MIN_SLICE_ROWS = 2_000
 MAX_SLICE_ROWS = 2_000_000
-MAX_SLICES = 65_536
-SAMPLES_PER_SLICE = 16
+MAX_SLICES = 16_384
+SAMPLES_PER_SLICE = 32
 
 
 class Running(NamedTuple):
-    """A sum, minimum or maximum over the group's rows ``before`` or ``after`` a row, or ``all``."""
+    """A sum, minimum or maximum over a group's rows ``before`` or ``after`` a row, or ``all``."""
 
-    aggregate: Callable[[Column | str], Column]
+    aggregate: Callable[[str], Column]
     value: Column
     over: Literal["before", "after", "all"]
 
 
-def value_slices(frame: DataFrame, order: str) -> Column:
-    """A slice number that grows with ``order`` and cuts the frame into parts of similar size.
+def with_edges_below(
+    frame: DataFrame, name: str, value: str, edges: str, max_edges: int
+) -> DataFrame:
+    """Add how many elements of the sorted array ``edges`` are strictly below ``value``.
 
-    The edges come from a sample, which affects only the balance. The number is a pure function of
-    the value, so it also fits a frame that is aggregated from this one.
+    This is a binary search with one projection per step, which Spark compiles into plain code.
     """
-    n_rows = frame.count()
-    wanted = max(8 * task_slots(frame.sparkSession), n_rows // MAX_SLICE_ROWS)
+    frame = frame.withColumn(name, F.lit(0))
+    for stride in reversed([1 << power for power in range(max_edges.bit_length())]):
+        is_below = f"get({edges}, {name} + {stride - 1}) < {quoted(value)}"
+        frame = frame.withColumn(name, F.expr(f"{name} + if({is_below}, {stride}, 0)"))
+    return frame
+
+
+def with_slices(frame: DataFrame, order: str, like: DataFrame | None = None) -> DataFrame:
+    """Add ``SLICE``, a number that grows with ``order`` and marks parts of similar size.
+
+    The edges come from a sample, which affects only the balance. If the frame is an aggregate, the
+    sample is cheaper to take from its input, given as ``like``.
+    """
+    values = (frame if like is None else like).select(column(order))
+    n_rows = values.count()
+    wanted = max(4 * task_slots(frame.sparkSession), n_rows // MAX_SLICE_ROWS)
     n_slices = min(n_rows // MIN_SLICE_ROWS, wanted, MAX_SLICES)
     edges = []
     if n_slices > 1:
         share = min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows)
-        sample = sorted(row[0] for row in frame.select(order).dropna().sample(share, 0).collect())
-        edges = sorted(set(sample[:: max(1, len(sample) // n_slices)]))
-    element_type = frame.schema[order].dataType.simpleString()
-    return count_below(constant_array(edges, element_type), F.col(order), len(edges))
+        sample = sorted(row[0] for row in values.dropna().sample(share, seed=0).collect())
+        stride = max(1, len(sample) // n_slices)
+        edges = sorted(set(sample[stride : stride * n_slices : stride]))
+    array = constant_array(edges, frame.schema[order].dataType.simpleString())
+    with_edges = frame.withColumn("_edges", array)
+    return with_edges_below(with_edges, SLICE, order, "_edges", len(edges)).drop("_edges")
 
 
-def with_running(
-    frame: DataFrame, by: Sequence[str], order: str, slices: Column, **figures: Running
-) -> DataFrame:
-    """Add running figures over each group of ``by``, in ascending ``order``.
+def with_running(sliced: DataFrame, by: Sequence[str], order: str, **figures: Running) -> DataFrame:
+    """Replace ``SLICE`` by running figures over each group of ``by``, in ascending ``order``.
 
-    ``slices`` must not fall as ``order`` grows. A figure over no rows is null.
+    A figure over no rows is null.
     """
-    rows = frame.select(
-        "*", slices.alias("_slice"), *[figure.value.alias(name) for name, figure in figures.items()]
-    )
-    summaries = rows.groupBy(*by, "_slice").agg(
-        *[figure.aggregate(name).alias(name) for name, figure in figures.items()]
-    )
 
-    def accumulate(table: DataFrame, windows: Mapping) -> DataFrame:
+    def accumulate(table: DataFrame, **windows: WindowSpec) -> DataFrame:
         return table.withColumns(
             {name: each.aggregate(name).over(windows[each.over]) for name, each in figures.items()}
         )
 
+    by, order = [quoted(name) for name in by], quoted(order)
+    rows = sliced.withColumns({name: figure.value for name, figure in figures.items()})
+    summaries = rows.groupBy(*by, SLICE).agg(
+        *[figure.aggregate(name).alias(name) for name, figure in figures.items()]
+    )
     group = Window.partitionBy(*by)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     carried = accumulate(
-        summaries,
-        {"before": earlier.orderBy("_slice"), "after": earlier.orderBy(F.desc("_slice")), "all": group},
+        summaries, before=earlier.orderBy(SLICE), after=earlier.orderBy(F.desc(SLICE)), all=group
     )
 
     # What is carried into a slice joins it as an extra row that comes first in both directions.
+    totals = [name for name, figure in figures.items() if figure.over == "all"]
     both = carried.withColumn("_is_row", F.lit(False)).unionByName(
-        rows.withColumn("_is_row", F.lit(True)).drop(
-            *[name for name, figure in figures.items() if figure.over == "all"]
-        ),
-        allowMissingColumns=True,
+        rows.withColumn("_is_row", F.lit(True)).drop(*totals), allowMissingColumns=True
     )
-    earlier = Window.partitionBy(*by, "_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by, SLICE).rowsBetween(Window.unboundedPreceding, -1)
     upward, downward = earlier.orderBy("_is_row", order), earlier.orderBy("_is_row", F.desc(order))
-    return (
-        accumulate(both, {"before": upward, "after": downward, "all": upward})
-        .where("_is_row")
-        .select(*map(quoted, frame.columns), *figures)
-    )
+    kept = [quoted(name) for name in sliced.columns if name not in (SLICE, *figures)]
+    accumulated = accumulate(both, before=upward, after=downward, all=upward)
+    return accumulated.where("_is_row").select(*kept, *figures)
 
 
-def with_row_number(
-    frame: DataFrame, by: Sequence[str], order: str, slices: Column, name: str = "row_no"
-) -> DataFrame:
-    """Add each row's place in its group, from 0, and the group's size as ``group_rows``."""
+def with_row_number(sliced: DataFrame, by: Sequence[str], order: str, name: str) -> DataFrame:
+    """Replace ``SLICE`` by each row's place in its group, from 0, and the ``group_rows``."""
     one = F.lit(1).cast("long")
     figures = {name: Running(F.sum, one, "before"), "group_rows": Running(F.sum, one, "all")}
-    numbered = with_running(frame, by, order, slices, **figures)
-    return numbered.withColumn(name, F.coalesce(name, F.lit(0)))
+    return with_running(sliced, by, order, **figures).withColumn(name, F.coalesce(name, F.lit(0)))
 
 
-def exact_quantiles(
-    counts: DataFrame, by: Sequence[str], value: str, **shares: float
-) -> DataFrame:
-    """Each group's quantiles, from a table with the ``n_rows`` of every distinct value.
+def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, **shares: float) -> DataFrame:
+    """Each group's quantiles, from a stored table with the ``n_rows`` of every distinct value.
 
     The quantile of share p lies at position (n - 1) * p, counted from 0, and is interpolated
-    linearly. Unlike Spark's ``percentile``, no task ever holds all values of a group.
+    linearly. Unlike with Spark's ``percentile``, no task ever holds all values of a group.
     """
     ranked = with_running(
-        counts,
+        with_slices(counts, value),
         by,
         value,
-        value_slices(counts, value),
         n_below=Running(F.sum, F.col("n_rows"), "before"),
         n_all=Running(F.sum, F.col("n_rows"), "all"),
     )
 
-    def value_at(position: str) -> Column:
-        return F.max(F.when(F.expr(f"coalesce(n_below, 0) <= {position}"), F.col(value)))
+    def value_at(position: str) -> str:
+        return f"max(if(coalesce(n_below, 0) <= {position}, {quoted(value)}, null))"
 
     def quantile(share: float) -> Column:
         numerator, denominator = Fraction(str(share)).as_integer_ratio()
         scaled = f"(n_all - 1) * {numerator}"
         lower = value_at(f"{scaled} div {denominator}")
         upper = value_at(f"{scaled} div {denominator} + 1")
-        return lower + (upper - lower) * F.expr(f"max({scaled} % {denominator}) / {denominator}")
+        fraction = f"(max({scaled} % {denominator}) / {denominator})"
+        return F.expr(f"{lower} + ({upper} - {lower}) * {fraction}")
 
     return ranked.groupBy(*by).agg(*[quantile(share).alias(name) for name, share in shares.items()])

@@ -19,7 +19,7 @@ from churnlight.operators.features import (
     with_feature_names,
 )
 from churnlight.operators.joins import attach_by_group
-from churnlight.operators.ordered import value_slices, with_row_number
+from churnlight.operators.ordered import with_row_number, with_slices
 from churnlight.operators.sizing import spread
 from churnlight.sources.scratch import materialize
 from churnlight.sources.small import local_table
@@ -72,8 +72,9 @@ def numeric_profile(frame: DataFrame, names: Sequence[str]) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
-    return for_every_feature(figures, names, ["n_values", "n_distinct"]).select(
-        "feature", "n_values", "n_distinct", "missing_share", "mean", "std", "min_value", "max_value"
+    counts = ["n_values", "n_distinct"]
+    return for_every_feature(figures, names, counts).select(
+        "feature", *counts, "missing_share", "mean", "std", "min_value", "max_value"
     )
 
 
@@ -111,7 +112,8 @@ def single_valued(frame: DataFrame, names: Sequence[str]) -> list[str]:
         is_numeric = feature_kind(frame.schema[name].dataType) == NUMERIC
         return f"{finite_sql(quoted(name))} + 0" if is_numeric else quoted(name)
 
-    first_rows = frame.selectExpr(*[f"xxhash64({value(name)})" for name in names]).take(FIRST_LOOK_ROWS)
+    hashes = [f"xxhash64({value(name)})" for name in names]
+    first_rows = frame.selectExpr(*hashes).take(FIRST_LOOK_ROWS)
     suspects = [name for name, seen in zip(names, zip(*first_rows)) if len(set(seen)) == 1]
     if not suspects:
         return []
@@ -123,7 +125,7 @@ def single_valued(frame: DataFrame, names: Sequence[str]) -> list[str]:
 
 
 def screen_features(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each candidate's ``kind``, whether it is ``single_valued``, and whether it can be ``kept``."""
+    """Each candidate's ``kind``, and whether it is ``single_valued`` and can be ``kept``."""
     constant = set(single_valued(frame, names))
     kinds = {name: feature_kind(frame.schema[name].dataType) for name in names}
     return local_table(
@@ -143,7 +145,7 @@ def class_balance(frame: DataFrame, target: str, by: str) -> DataFrame:
     """
     counts = materialize(frame.groupBy(by, target).agg(F.count("*").alias("n_rows")))
     classes = counts.select(target).dropna().distinct()
-    numbered = with_row_number(classes, [], target, value_slices(counts, target), "class_no")
+    numbered = with_row_number(with_slices(classes, target, like=counts), [], target, "class_no")
     totals = counts.groupBy(by).agg(F.sum("n_rows").alias("n_all"))
     return (
         attach_by_group(counts, totals, [by])

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlight.functions.expressions import quoted
-from churnlight.operators.ordered import with_row_number
+from churnlight.operators.ordered import SLICE, with_row_number
 from churnlight.session import concurrently, shuffle_partitions
 
 DRAW = "_draw"
@@ -62,15 +62,15 @@ def chance(share: float, draw: Column | None = None) -> Column:
     return (F.col(DRAW) if draw is None else draw) <= int(share * 2**DRAW_BITS) - 1
 
 
-def draw_slices(frame: DataFrame) -> Column:
-    """Slices for an order by ``DRAW``. Draws are uniform, so their leading bits will do."""
-    bits = (16 * shuffle_partitions(frame.sparkSession)).bit_length()
-    return F.shiftright(DRAW, DRAW_BITS - bits)
+def with_draw_slices(drawn: DataFrame) -> DataFrame:
+    """Add ``SLICE`` for an order by ``DRAW``. Draws are uniform, so their leading bits will do."""
+    bits = (16 * shuffle_partitions(drawn.sparkSession)).bit_length()
+    return drawn.withColumn(SLICE, F.shiftright(DRAW, DRAW_BITS - bits))
 
 
 def with_random_order(drawn: DataFrame, by: Sequence[str], name: str = "random_sort") -> DataFrame:
     """Number each group's rows from 1, without gaps, in the order of their draws."""
-    numbered = with_row_number(drawn, by, DRAW, draw_slices(drawn), name)
+    numbered = with_row_number(with_draw_slices(drawn), by, DRAW, name)
     return numbered.withColumn(name, F.col(name) + 1).drop("group_rows")
 
 

@@ -13,7 +13,7 @@ from churnlight.functions.missing import NUMERIC_FILL
 from churnlight.operators.correlation import correlated_groups
 from churnlight.operators.curves import count_by_score, rank_scores, roc_area
 from churnlight.operators.features import Features, numeric_cells
-from churnlight.operators.ordered import Running, value_slices, with_running
+from churnlight.operators.ordered import Running, with_running, with_slices
 from churnlight.operators.profile import for_every_feature, single_valued
 from churnlight.operators.sampling import DRAW, chance, draw_of
 from churnlight.sources.scratch import materialize
@@ -48,15 +48,14 @@ def single_feature_auc(
     )
     training_point = F.when(F.col("training_rate").isNotNull(), F.struct("value", "training_rate"))
     neighbours = with_running(
-        counts,
+        with_slices(counts, "value"),
         ["feature_no"],
         "value",
-        value_slices(counts, "value"),
         below=Running(F.max, training_point, "before"),
         above=Running(F.min, training_point, "after"),
     )
-    above_is_nearer = "below IS NULL OR above.value - value < value - below.value"
-    score = F.expr(f"coalesce(training_rate, if({above_is_nearer}, above, below).training_rate, 0D)")
+    nearest = "if(below IS NULL OR above.value - value < value - below.value, above, below)"
+    score = F.expr(f"coalesce(training_rate, {nearest}.training_rate, 0D)")
     scored = neighbours.where("positives + negatives > 0").withColumn("score", score)
 
     by = ["feature_no"]
@@ -104,8 +103,8 @@ def select_features(
 ) -> Selection:
     """Drop single-valued features and, unless ``bound`` is None, thin out correlated ones.
 
-    A group keeps its member with the highest useful AUC, the earliest on a tie, or else its earliest
-    member. ``drawn`` has the column ``DRAW``; it is scanned up to three times.
+    A group keeps its member with the highest useful AUC, the earliest on a tie, or else its
+    earliest member. ``drawn`` has the column ``DRAW``; it is scanned up to three times.
     """
     varying = candidates.without(single_valued(drawn, candidates.names))
     found = [] if bound is None else correlated_groups(drawn, varying.numeric, bound)
@@ -113,8 +112,10 @@ def select_features(
     contested = [name for name in varying.numeric if any(name in group for group in groups)]
     aucs = {}
     if contested:
-        aucs = dict(single_feature_auc(drawn, contested, label, fill).select("feature", "auc").collect())
-    winners = {max(group, key=lambda name: max(aucs[name] or 0, MIN_USEFUL_AUC)) for group in groups}
+        measured = single_feature_auc(drawn, contested, label, fill).collect()
+        aucs = {row.feature: row.auc for row in measured}
+    merit = {name: max(auc or 0.0, MIN_USEFUL_AUC) for name, auc in aucs.items()}
+    winners = {max(group, key=merit.get) for group in groups}
     selection = Selection(candidates, varying.without(set(contested) - winners), aucs)
     log.info("Selected features: %s", ", ".join(selection.feature_list))
     return selection

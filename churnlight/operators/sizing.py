@@ -1,4 +1,4 @@
-"""Decisions that depend on how large Spark expects a frame to be."""
+"""Decisions that depend on the size of a frame."""
 
 from __future__ import annotations
 
@@ -6,25 +6,38 @@ from pyspark.sql import DataFrame
 
 from churnlight.session import task_slots
 
-WORTH_SPREADING_BYTES = 512 << 10
+BROADCAST_FILE_BYTES = 10 << 20
+BROADCAST_ROWS = 250_000
+BROADCAST_CELLS = 6_000_000
+WORTH_SPREADING_BYTES = 256 << 10
 BYTES_PER_TASK = 32 << 20
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's estimate of a frame's size, which comes from file sizes and costs no job."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def looks_small(frame: DataFrame) -> bool:
+    """Whether the size of its files would make Spark broadcast a frame. This costs no job."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= BROADCAST_FILE_BYTES
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a count confirms it. Millions of equal rows compress into a tiny file.
+
+    The cells bound the memory of a broadcast, and the rows what one row can multiply into.
+    """
+    n_rows = frame.count()
+    return n_rows <= BROADCAST_ROWS and n_rows * len(frame.columns) <= BROADCAST_CELLS
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal a modest input out to all cores before work that costs much per row.
+    """Deal the rows of a modest table out to all cores before work that costs much per row.
 
-    A few compact files give only a few tasks. Large inputs are parallel already and stay in place.
+    A few compact files give only a few tasks. Large tables and joins are parallel already, and stay
+    in place.
     """
-    if frame.isStreaming:
-        return frame
     slots = task_slots(frame.sparkSession)
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    scanned = sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
-    if WORTH_SPREADING_BYTES < scanned < slots * BYTES_PER_TASK:
-        return frame.repartition(slots)
-    return frame
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    if frame.isStreaming or inputs.size() > 1:
+        return frame
+    scanned = int(inputs.head().stats().sizeInBytes())
+    is_modest = WORTH_SPREADING_BYTES < scanned < slots * BYTES_PER_TASK
+    return frame.repartition(slots) if is_modest and len(frame.inputFiles()) < slots / 2 else frame

@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlight.operators.ordered import value_slices, with_row_number
-from churnlight.operators.sampling import DRAW, chance, draw_of, draw_slices
+from churnlight.operators.ordered import with_row_number, with_slices
+from churnlight.operators.sampling import DRAW, chance, draw_of, with_draw_slices
 
 TRAIN, EVAL, TEST = "train", "eval", "test"
 NEVER_HELD_OUT = -1
@@ -49,11 +49,11 @@ def with_stratified_fold(rows: DataFrame, label: str, n_folds: int, order: str =
 
     The runs of a class differ by at most one row, and the longer ones come first.
     """
-    slices = draw_slices(rows) if order == DRAW else value_slices(rows, order)
+    sliced = with_draw_slices(rows) if order == DRAW else with_slices(rows, order)
     short, n_long = f"(group_rows div {n_folds})", f"(group_rows % {n_folds})"
     fold = F.expr(
         f"if(_place < {n_long} * ({short} + 1), "
         f"_place div ({short} + 1), (_place - {n_long}) div {short})"
     )
-    numbered = with_row_number(rows, [label], order, slices, "_place")
+    numbered = with_row_number(sliced, [label], order, "_place")
     return numbered.withColumn("fold", fold.cast("int")).drop("_place", "group_rows")

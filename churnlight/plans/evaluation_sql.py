@@ -49,7 +49,8 @@ WITH_BACKTEST = f"""
 
 EVALUATE_JOB = f"""
     {with_models(TEST_ROWS)},
-    scored AS (SELECT 'trees' AS score_name, probability AS score, {LABEL} AS label FROM tree_scores),
+    scored AS (
+        SELECT 'trees' AS score_name, probability AS score, {LABEL} AS label FROM tree_scores),
     {CURVES}
     SELECT count(*) AS n_rows, count(*) FILTER (label = 1) AS n_positive,
         (SELECT auc FROM areas) AS auc,
@@ -133,7 +134,8 @@ SCORE_DECILES = f"""
         JOIN levels high ON high.score_name = e.score_name AND high.place = (tenths + 9) // 10
         GROUP BY e.score_name)
     SELECT score_name,
-        greatest(len(list_filter(edges, lambda edge: edge < 10 * level)) - 1, 0)::INT AS score_group,
+        greatest(len(list_filter(edges, lambda edge: edge < 10 * level)) - 1, 0)::INT
+            AS score_group,
         count(*) AS n_rows, avg(score) AS churn_score, avg(label) AS true_score
     FROM levels JOIN edges USING (score_name) WHERE len(edges) > 1 GROUP BY ALL
 """

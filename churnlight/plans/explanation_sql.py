@@ -67,7 +67,8 @@ ATTRIBUTION_BY_CATEGORY = f"""
 
 ATTRIBUTION_BOX_STATS = f"""
     {WITH_EXPLAINED_BASE},
-    rounded AS (SELECT raw_var AS feature, category, round(contribution, 13) AS c FROM contributions)
+    rounded AS (
+        SELECT raw_var AS feature, category, round(contribution, 13) AS c FROM contributions)
     SELECT feature, category, q1, q2, q3,
         min(c) FILTER (c >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
         max(c) FILTER (c <= q3 + 1.5 * (q3 - q1)) AS whisker_high
@@ -113,3 +114,44 @@ ATTRIBUTION_DEPENDENCE = f"""
         max(contribution) AS max_contribution
     FROM present JOIN reach USING (feature) WHERE distance <= step / 10 * (std + 10) GROUP BY ALL
 """
+
+WITH_PARTNERS = f"""
+    {WITH_EXPLAINED_BASE},
+    banded AS (
+        SELECT row_no, column_key, abs_var, category, encoded_value, contribution,
+            list_max(list_filter(thresholds, lambda t: t <= encoded_value)) AS band
+        FROM contributions
+        JOIN (SELECT column_key, list(threshold) AS thresholds FROM model_nodes GROUP BY ALL)
+            USING (column_key)),
+    meetings AS (
+        SELECT DISTINCT a.column_key AS own_key, b.column_key AS other_key
+        FROM conditions a JOIN conditions b USING (leaf_key) WHERE own_key <> other_key),
+    crossed AS (
+        SELECT own.abs_var AS feature, own.band AS value_from, other.abs_var AS partner,
+            other.band AS partner_from, count(*) AS n_rows,
+            avg(own.contribution) AS mean_contribution, var_pop(own.contribution) AS variance,
+            sum(n_rows * mean_contribution) OVER own_band / sum(n_rows) OVER own_band AS band_mean
+        FROM banded own JOIN meetings ON own.column_key = own_key
+        JOIN banded other ON other.row_no = own.row_no AND other.column_key = other_key
+        WHERE own.category IS NULL AND own.encoded_value <> -99999
+        GROUP BY own.abs_var, own.band, other.abs_var, other.band
+        WINDOW own_band AS (PARTITION BY own.abs_var, own.band, other.abs_var)),
+    partners AS (
+        SELECT feature, partner,
+            sqrt(sum(n_rows * (mean_contribution - band_mean) ^ 2) / sum(n_rows)) AS strength,
+            strength ^ 2 / (strength ^ 2 + sum(n_rows * variance) / sum(n_rows)) AS explained_share
+        FROM crossed GROUP BY feature, partner HAVING strength > 1e-12
+        QUALIFY row_number() OVER (PARTITION BY feature ORDER BY strength DESC) = 1)
+"""
+
+ATTRIBUTION_INTERACTION_PARTNER = f"""
+    {WITH_PARTNERS}
+    SELECT abs_var AS feature, partner, coalesce(strength, 0) AS strength, explained_share
+    FROM model_columns LEFT JOIN partners ON feature = abs_var WHERE NOT contains(abs_var, '§§')
+"""
+
+ATTRIBUTION_BY_PARTNER = f"""
+    {WITH_PARTNERS}
+    SELECT feature, value_from, partner, partner_from, n_rows, mean_contribution
+    FROM crossed SEMI JOIN partners USING (feature, partner)
+"""

@@ -59,11 +59,11 @@ class Archive:
         return [marker.removesuffix(f"/{COMPLETE_MARKER}") for marker in markers]
 
     def history(self, table: str, schema: T.StructType | str) -> DataFrame:
-        """A Parquet table, such as ``model/numeric_stats.parquet``, over all runs with ``run_id``."""
+        """A table such as ``model/numeric_stats.parquet`` over all runs, with ``run_id``."""
         paths = [path for run in self.runs() for path in self._files.glob(f"{run}/{table}")]
         rows = self._spark.read.schema(schema).parquet(*paths)
-        run_folder = -len(table.split("/")) - 2
-        return rows.withColumn("run_id", F.split_part("_metadata.file_path", F.lit("/"), F.lit(run_folder)))
+        levels_up = len(table.split("/")) + 2
+        return rows.selectExpr("*", f"split_part(_metadata.file_path, '/', -{levels_up}) AS run_id")
 
     def _copy(self, source: str, target: str) -> None:
         """Copy small outputs directly, and let the executors rewrite large ones."""

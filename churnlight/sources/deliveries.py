@@ -40,11 +40,10 @@ def read_delivered_lines(
         file_name = F.col("file_name")
     block_start = F.col("_metadata.file_block_start")
     opens_block = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()
+    is_header = opens_block(F.xxhash64("_metadata.file_path", block_start)) & (block_start == 0)
     return lines.select(
         file_name.alias("file_name"),
-        (opens_block(F.xxhash64("_metadata.file_path", block_start)) & (block_start == 0)).alias(
-            "is_header"
-        ),
+        is_header.alias("is_header"),
         F.col("value").alias("line_text"),
     )
 
@@ -68,9 +67,8 @@ def restore_files(table: DataFrame, header: str, path: str) -> None:
 
     A long delivery is cut into parts, so that no task has to write a whole one.
     """
-    lines = table.select(
-        "file_name", F.floor(F.col("line_no") / LINES_PER_PART).alias("part"), "line_no", "line_text"
-    )
+    part = F.floor(F.col("line_no") / LINES_PER_PART).alias("part")
+    lines = table.select("file_name", part, "line_no", "line_text")
     further_headers = (
         lines.groupBy("file_name", "part")
         .agg(F.bool_or(F.col("line_no") == 1).alias("has_header"))
@@ -117,11 +115,11 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
 def _split_fields(text: Column) -> Column:
     def unquote(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"\\G({FIELD_PATTERN}),"))
-    return F.when(text.contains('"'), F.transform(with_quotes, unquote)).otherwise(F.split(text, ","))
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({FIELD_PATTERN}),"))
+    return F.when(text.contains('"'), F.transform(fields, unquote)).otherwise(F.split(text, ","))
 
 
 def kept_records(parsed: DataFrame) -> DataFrame:

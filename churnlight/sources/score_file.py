@@ -1,4 +1,4 @@
-"""The fixed layout in which the warehouse loads scores: UTF-8, no header, fields joined by ``|``."""
+"""The layout in which the warehouse loads scores: UTF-8, no header, fields joined by ``|``."""
 
 from __future__ import annotations
 

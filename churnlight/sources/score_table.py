@@ -1,4 +1,4 @@
-"""A table with the current score of each entity and date, which takes in late and corrected rows."""
+"""The current score of each entity and date, in a table that takes late and corrected rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from churnlight.sources.files import Files, base_name
 from churnlight.sources.score_file import SCORE_SCHEMA
 from churnlight.sources.versions import VersionedFolder
 
-KEY = ("full_dt", "seg_scr_model", "seg_scr_level_cd", "seg_scr_level_id")
+KEY = ("seg_scr_level_id", "full_dt", "seg_scr_model", "seg_scr_level_cd")
 
 
 class ScoreTable:

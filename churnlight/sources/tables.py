@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlight.session import concurrently
 from churnlight.sources.files import Files
 
 # Tables with a fixed layout. The wide feature tables gain columns over time, so their schema is
@@ -46,6 +50,14 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_tables(
+    spark: SparkSession, frames: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Write independent tables side by side and return them as stored."""
+    writes = [partial(write_table, frame, folder, name) for name, frame in frames.items()]
+    return dict(zip(frames, concurrently(spark, writes)))
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
@@ -54,8 +66,8 @@ def stream_table(
     if Files(spark).is_file(path):
         # A stream watches a folder or a pattern, so a single file is given as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    schema = read_table(spark, folder, name).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def row_position(name: str) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from churnlight.config import Config
@@ -39,12 +38,7 @@ class StreamingScorer(StreamJob):
         return reader.parquet(*self._store.paths())
 
     def _score_batch(self, requests: DataFrame) -> DataFrame:
-        # A plain stream-static join would scan the whole base table for every batch. The batch's
-        # range of keys reaches the scan as a filter, so that other dates and ids are skipped.
-        ranges = requests.agg(*[F.array(F.min(key), F.max(key)) for key in self._keys]).first()
-        base = self._base
-        for key, (least, greatest) in zip(self._keys, ranges):
-            base = base.where(F.col(key).between(least, greatest))
+        # Unlike a stream-static join, a batch join can skip most of the base and salt heavy keys.
         features = self._model.encoding.features.names
-        rows = join_tables(requests, base, equal_on(*self._keys), features)
+        rows = join_tables(requests, self._base, equal_on(*self._keys), features)
         return score_rows(rows, self._model, self._config)
