@@ -62,7 +62,8 @@ def assert_same_rows(actual, expected) -> None:
 def pairwise_auc(scores: Iterable[float], labels: Iterable[int]) -> float:
     """The share of positive-negative pairs that the positive wins, with ties counting half."""
     scores, labels = np.asarray(scores, dtype=float), np.asarray(labels, dtype=bool)
-    return float((np.sign(scores[labels][:, None] - scores[~labels][None, :]).mean() + 1) / 2)
+    negatives = scores[~labels]
+    return float((np.mean([np.sign(score - negatives).mean() for score in scores[labels]]) + 1) / 2)
 
 
 def executed_plan(frame: DataFrame) -> str:
