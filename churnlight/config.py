@@ -172,6 +172,7 @@ class Config:
     """Everything that defines a score.
 
     Input tables are ``<table_dir>/<name>.parquet``, or catalog tables if there is no ``table_dir``.
+    Feature definitions come from ``dictionary_table`` or from the CSV file ``dictionary_file``.
     ``unique_key`` names columns that identify an extract's row; without it, random splits cost a
     shuffle. ``seed`` fixes all splits and samples.
     """
@@ -180,6 +181,7 @@ class Config:
     features: Sequence[str]
     table_dir: str | None = None
     dictionary_table: str | None = None
+    dictionary_file: str | None = None
     entity_column: str = "contract_id"
     date_column: str = "full_dt"
     unique_key: Sequence[str] = ()
@@ -215,7 +217,7 @@ def read_feature_list(path: str | Path) -> tuple[str, ...]:
 
 
 def load_config(path: str | Path) -> Config:
-    """Read a TOML file. Its ``features_file`` and each ``query_file`` are found beside it."""
+    """Read a TOML file. The feature, dictionary and query files it names are found beside it."""
     folder = Path(path).parent
     try:
         settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
@@ -223,6 +225,8 @@ def load_config(path: str | Path) -> Config:
         raise ConfigError(f"{path} is not valid TOML: {error}") from error
     if "features_file" in settings:
         settings["features"] = read_feature_list(folder / settings.pop("features_file"))
+    if "dictionary_file" in settings:
+        settings["dictionary_file"] = str(folder / settings["dictionary_file"])
     for name in SECTIONS.keys() & settings.keys():
         settings[name] = _build(SECTIONS[name], settings[name], name)
     for name in {"train_source", "score_source"} & settings.keys():

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlight.config import Config
 from churnlight.sources.archive import Archive
+from churnlight.sources.dictionary_file import read_dictionary_file
 from churnlight.sources.files import folder_name
 from churnlight.sources.small import local_table
 from churnlight.sources.tables import SCHEMAS, read_table, write_table
@@ -79,9 +80,11 @@ class Project:
 
     def dictionary(self) -> DataFrame:
         """The variable dictionary. Without one, features go by their names."""
-        if self.config.dictionary_table is None:
-            return local_table(self.spark, [], SCHEMAS["variable_dictionary"])
-        return self.input_table(self.config.dictionary_table)
+        if self.config.dictionary_file:
+            return read_dictionary_file(self.spark, self.config.dictionary_file)
+        if self.config.dictionary_table:
+            return self.input_table(self.config.dictionary_table)
+        return local_table(self.spark, [], SCHEMAS["variable_dictionary"])
 
     def _path(self, area: str, name: str) -> str:
         return f"{self.data_dir}/{area}/{folder_name(self.config.score_name)}/{name}"

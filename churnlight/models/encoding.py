@@ -202,7 +202,7 @@ def one_hot_rows(
     rows = impute(frame, features, keep)
     if encoding := _small_encoding(training, features, NUMERIC_FILL):
         rows, width = encoding.with_slots(rows), len(encoding.columns)
-        slots = [encoding.slots[name] for name in features.categorical]
+        slots = [encoding.slots[name] for name in encoding.features.categorical]
     else:
         catalogue = materialize(encoded_catalogue(training, features))
         width, slots = catalogue.count(), [f"_x{at}" for at in range(len(features.categorical))]

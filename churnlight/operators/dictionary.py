@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlight.functions.expressions import constant_array
@@ -59,18 +59,18 @@ class Titles:
 
     def __init__(self, names: Sequence[str], dictionary: DataFrame, language: str, width: int):
         title = F.col(LANGUAGES[language]) if language in LANGUAGES else F.lit(language)
-        self._titles = dict(_definitions(names, dictionary).select("raw_var", title).collect())
+        texts = [title.alias("title"), wrap_words(title, width).alias("wrapped_title")]
+        self._titles = _definitions(names, dictionary).select("raw_var", *texts).toArrow()
         self._width = width
 
-    def of(self, feature: str) -> Column:
-        """The title of the feature named in a column."""
-        lookup = F.map_from_arrays(
-            constant_array(self._titles.keys(), "string"),
-            constant_array(self._titles.values(), "string"),
-        )
-        return F.try_element_at(lookup, feature).alias("title")
-
-    def add(self, report: DataFrame, feature: str = "feature") -> DataFrame:
-        """Add ``title`` and ``wrapped_title`` to a report."""
-        titled = report.withColumn("title", self.of(feature))
-        return titled.withColumn("wrapped_title", wrap_words(F.col("title"), self._width))
+    def add(self, report: DataFrame) -> DataFrame:
+        """Add each ``feature``'s ``title``, and wrapped forms of it and of any ``category``."""
+        texts = {
+            name: constant_array(self._titles[name].to_pylist(), "string")
+            for name in self._titles.column_names
+        }
+        place = F.array_position(texts.pop("raw_var"), F.col("feature")).cast("int") - 1
+        added = {name: F.get(each, place) for name, each in texts.items()}
+        if "category" in report.columns:
+            added["wrapped_category"] = wrap_words(F.col("category"), self._width)
+        return report.withColumns(added)

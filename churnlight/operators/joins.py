@@ -16,6 +16,7 @@ from churnlight.functions.expressions import column, quoted
 from churnlight.operators.features import require_columns
 from churnlight.operators.salting import KEEPS_UNMATCHED, JoinSide, balanced_join
 from churnlight.operators.sizing import is_small, looks_small, spread
+from churnlight.sources.scratch import materialize
 
 JOIN_TYPES = ("inner", "left", "right", "full")
 COMPARISONS = {
@@ -141,7 +142,7 @@ def attach_by_group(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> D
         same_group = [column(name).eqNullSafe(column(_right_name(name))) for name in by]
         return rows.join(F.broadcast(local), same_group).drop(*map(_right_name, by))
     group = F.struct(*map(column, by))
-    keyed = [frame.withColumn("_group", group) for frame in (rows, figures)]
+    keyed = [frame.withColumn("_group", group) for frame in (rows, materialize(figures))]
     return join_tables(*keyed, equal_on("_group"), columns, "inner").drop("_group")
 
 

@@ -56,12 +56,16 @@ def balanced_join(
 
     on = on & (left.salt == right.salt)
     joined = left.rows.join(right.rows, on, how)
-    outer = [(a, b) for a, b in ((left, right), (right, left)) if how in KEEPS_UNMATCHED[a.name]]
-    for side, other in outer:
+    copied_and_kept = [
+        (side, other)
+        for side, other in ((left, right), (right, left))
+        if other.name in scattered and how in KEEPS_UNMATCHED[side.name]
+    ]
+    for side, other in copied_and_kept:
         # A copy that finds no partner under its salt says nothing about the row it was made from.
         joined = joined.where(side.n_copies.isNull() | other.salt.isNotNull())
     # A heavy key was seen on the other side, so only further conditions can leave it unmatched.
-    for side, other in [] if only_equalities else outer:
+    for side, other in [] if only_equalities else copied_and_kept:
         joined = joined.unionByName(_never_matched(side, other, on), allowMissingColumns=True)
     return joined
 
@@ -98,8 +102,8 @@ def _salted(side: JoinSide, heavy: DataFrame, is_scattered: bool) -> JoinSide:
     tagged = side.rows.join(F.broadcast(heavy), same_key, "left")
     scatter = "0"
     if is_scattered:
-        # Dealing rows out in turn scatters equal ones too. Sorting them first makes the deal come
-        # out the same when a lost task is run again.
+        # A salt by position scatters equal rows too. Sorting first makes the positions come out
+        # the same when a lost task is run again.
         content = F.expr(f"if(_salts IS NULL, null, xxhash64({', '.join(own)}))")
         tagged = tagged.withColumn("_content", content).sortWithinPartitions("_content")
         scatter = "coalesce(int(pmod(xxhash64(monotonically_increasing_id()), _salts)), 0)"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnlight.config import parse_conditions
 from churnlight.configs import CONFIG_DIR, packaged_config
 from churnlight.functions.parsing import parse_number, was_lost
-from churnlight.jobs.extract import extract_scoring, extract_training
+from churnlight.jobs.extract import QUARANTINE_TABLE, extract_scoring, extract_training
 from churnlight.operators.joins import join_coverage, join_tables
 from churnlight.plans.inputs import STATE_KEY, delivered_subscribers, scratch_project
 from churnlight.sources.catalog import refresh_table, run_query_file
@@ -26,6 +26,13 @@ def extract_file_job(spark: SparkSession, table_dir: str) -> DataFrame:
         return extract_training(project)
 
 
+def delivery_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The malformed lines that extraction set aside, by file, to send back to their supplier."""
+    with scratch_project(spark, delivered_subscribers(spark, table_dir)) as project:
+        extract_training(project)
+        return read_table(spark, project.train_extract.current(), QUARANTINE_TABLE)
+
+
 def extract_train_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """The training population with the model features and a random order within each class."""
     with scratch_project(spark, packaged_config("contracts", table_dir)) as project:

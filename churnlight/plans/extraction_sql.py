@@ -36,6 +36,10 @@ EXTRACT_FILE_JOB = f"""
     FROM {JUDGED_LINES} WHERE status = 'kept'
 """
 
+DELIVERY_QUARANTINE = f"""
+    SELECT file_name, line_text FROM {JUDGED_LINES} WHERE status = 'quarantined'
+"""
+
 EXTRACTED_FEATURES = ", ".join([f"{finite(n)} AS {n}" for n in MODEL_NUMERIC] + MODEL_CATEGORICAL)
 
 EXTRACT_SCORE_JOB = f"""

@@ -7,9 +7,9 @@ BASE_CATEGORICAL = (
     "cob_region, acx_bpa_heating_typ, product_cd, prd_name, prd_metertype, bpa_gender, "
     "cob_postcode, prd_supplystatus"
 )
-BASE_NUMERIC = f"""COLUMNS(lambda c: NOT list_contains(string_split(
-    'contract_id, full_dt, bpartner_id, churn, load_ts, con_movein_cleaned_dt, {BASE_CATEGORICAL}',
-    ', '), c))"""
+NOT_FEATURES = "row_no, contract_id, full_dt, bpartner_id, churn, load_ts, con_movein_cleaned_dt"
+BASE_NUMERIC = f"""COLUMNS(lambda name:
+    NOT list_contains(string_split('{NOT_FEATURES}, {BASE_CATEGORICAL}', ', '), name))"""
 SUBSCRIBER_CATEGORICAL = (
     "gender, partner, dependents, phone_service, multiple_lines, internet_service, "
     "online_security, online_backup, device_protection, tech_support, streaming_tv, "

@@ -2,7 +2,6 @@
 
 from churnlight.plans.inputs_sql import (
     BASE_CATEGORICAL,
-    BASE_NUMERIC,
     IS_TEST_MONTH,
     MODEL_CATEGORICAL,
     SCORING_ROWS,
@@ -10,28 +9,24 @@ from churnlight.plans.inputs_sql import (
     SUBSCRIBERS,
     category_cells,
     finite,
+    numeric_cells,
 )
 from churnlight.plans.profiling_sql import BASE_COLUMNS
 
 NUMERIC_NAMES = f"""(
     SELECT feature, row_number() OVER () AS place FROM {BASE_COLUMNS} WHERE kind = 'numeric')"""
 
+NUMBERED_BASE = "(SELECT row_number() OVER () AS row_no, * FROM contract_base)"
+
 CORRELATION_MATRIX = f"""
-    WITH cells AS MATERIALIZED (
-        FROM (
-            SELECT row_no, unnest(numbers) AS value, generate_subscripts(numbers, 1) AS place
-            FROM (
-                SELECT row_number() OVER () AS row_no, [*{BASE_NUMERIC}] AS numbers
-                FROM contract_base))
-        WHERE isfinite(value)),
-    pairs AS (
-        SELECT a.place AS place_a, b.place AS place_b, count(*) AS n_rows,
-            CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
-                THEN corr(a.value, b.value) END AS r
-        FROM cells a JOIN cells b USING (row_no) GROUP BY ALL)
-    SELECT a.feature AS feature_a, b.feature AS feature_b, coalesce(n_rows, 0) AS n_rows, r
-    FROM {NUMERIC_NAMES} a JOIN {NUMERIC_NAMES} b ON true
-    LEFT JOIN pairs ON place_a = a.place AND place_b = b.place
+    WITH cells AS MATERIALIZED (FROM {numeric_cells(NUMBERED_BASE, "row_no")})
+    SELECT feature_a, feature_b, count(x) AS n_rows,
+        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r
+    FROM (
+        SELECT a.feature AS feature_a, b.feature AS feature_b,
+            if(b.value IS NULL, NULL, a.value) AS x, if(a.value IS NULL, NULL, b.value) AS y
+        FROM cells a JOIN cells b USING (row_no))
+    GROUP BY feature_a, feature_b
 """
 
 FILLED_NUMBERS = ", ".join(

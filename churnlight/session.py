@@ -14,11 +14,28 @@ T = TypeVar("T")
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
+    """Settings for one machine, where a job's fixed costs matter more than its rows."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": (
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        ),
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; master and sizing come from ``settings`` or spark-submit."""
     options = {**DEFAULT_SETTINGS, **(settings or {})}

@@ -46,6 +46,12 @@ class VersionedFolder:
             )
         return versions[max(versions)]
 
+    def superseded(self) -> list[str]:
+        """The folders, finished or not, that are older than the current version."""
+        current = base_name(self.current()).partition("-")[0]
+        folders = self._files.glob(f"{self.root}/v[0-9]*-*")
+        return [folder for folder in folders if base_name(folder) < current]
+
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
         """Give a new folder to fill, and publish it if the block ends without an error."""

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from churnlight.operators import ordered
-from churnlight.session import start_session
+from churnlight.session import local_settings, start_session
 from churnlight.sources.small import local_table
 
 pytest.register_assert_rewrite("tests.support")
@@ -16,13 +16,9 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.showConsoleProgress": "false",
-    }
+    settings = local_settings(os.cpu_count())
+    settings["spark.sql.shuffle.partitions"] = "8"
+    settings["spark.sql.warehouse.dir"] = str(tmp_path_factory.mktemp("warehouse"))
     session = start_session("churnlight tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -39,8 +39,9 @@ def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 
     def order(row: tuple) -> tuple:
         exact = [repr(cell) if not isinstance(cell, float) else "" for cell in row]
-        # The offset moves rounding borders away from the round numbers that data tends to hold.
-        return exact, [round(cell + 1.234e-8, 7) for cell in row if isinstance(cell, float)]
+        doubles = [cell for cell in row if isinstance(cell, float)]
+        # The offset keeps rounding borders away from the short decimals that data tends to hold.
+        return exact, [round(cell + 1.234e-8, 7) for cell in doubles], doubles
 
     return sorted(map(tuple, table), key=order)
 

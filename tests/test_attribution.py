@@ -53,8 +53,8 @@ def test_contributions_equal_the_average_over_all_coalitions(depth):
     draw = random.Random(depth)
     trees = [random_tree(draw, depth, n_columns=5) for _ in range(3)]
     rows = [[float(draw.randint(0, 4)) for _ in range(5)] for _ in range(12)]
-    wanted = [4, 0, 1, 3]
-    actual = ShapleyTables(trees, wanted).contributions(dict(enumerate(np.array(rows).T)), len(rows))
+    wanted, columns = [4, 0, 1, 3], dict(enumerate(np.array(rows).T))
+    actual = ShapleyTables(trees, wanted).contributions(columns, len(rows))
     expected = [[shapley_value(trees, row, column) for column in wanted] for row in rows]
     assert actual == pytest.approx(np.array(expected), abs=1e-12)
     assert expected_margin(trees) == pytest.approx(sum(worth(tree, [], set()) for tree in trees))
@@ -78,7 +78,8 @@ def interacting() -> TreeEnsemble:
 
 def test_contributions_add_up_to_the_margin_for_both_boosters(grid, interacting):
     for model in (interacting, LinearModel(ENCODING, (1e-5, -2.0, 0.5, 3.0, 4.0), intercept=1.0)):
-        cells = to_pandas(attribute(model.predict(grid), model).by_feature([*grid.columns, "margin"]))
+        explained = attribute(model.predict(grid), model)
+        cells = to_pandas(explained.by_feature([*grid.columns, "margin"]))
         rows = cells.groupby(grid.columns, dropna=False)
         totals = rows.contribution.sum() + rows.base_value.first()
         assert totals.tolist() == pytest.approx(rows.margin.first().tolist())

@@ -75,7 +75,7 @@ def test_deciles_equal_those_from_edges_in_exact_arithmetic(ranked, models):
     for name, (scores, labels) in models.items():
         ascending = [*map(Fraction, sorted(scores)), 0]
         positions = [divmod(Fraction(k * (len(scores) - 1), 10), 1) for k in range(11)]
-        edges = {ascending[at] + part * (ascending[at + 1] - ascending[at]) for at, part in positions}
+        edges = {(1 - part) * ascending[at] + part * ascending[at + 1] for at, part in positions}
         groups = np.array([max(sum(edge < score for edge in edges) - 1, 0) for score in scores])
         for group in set(groups.tolist()) if len(edges) > 1 else ():
             inside = groups == group
@@ -91,11 +91,11 @@ def test_no_rows_have_no_area(table):
 
 def test_sketched_roc_curve_has_exact_points_and_keeps_the_area(spark, logged):
     folder, rows = logged
-    sketched = dict(list(to_pandas(evaluation.approx_roc_curve(spark, folder)).groupby("score_name")))
-    with_both = {name: each for name, each in rows.groupby("score_name") if each.label.nunique() == 2}
-    assert sketched.keys() == with_both.keys()
-    for name, model in with_both.items():
-        points = sketched[name].sort_values("threshold", ascending=False)
+    sketched = to_pandas(evaluation.approx_roc_curve(spark, folder))
+    with_both = rows[rows.groupby("score_name").label.transform("nunique") == 2]
+    assert set(sketched.score_name) == set(with_both.score_name)
+    for name, model in with_both.groupby("score_name"):
+        points = sketched[sketched.score_name == name].sort_values("threshold", ascending=False)
         assert len(points) <= 1_000 and points.threshold.is_unique
         assert points.threshold.isin(model.score).all()
         assert points.threshold.min() == model.score.min()
@@ -106,7 +106,7 @@ def test_sketched_roc_curve_has_exact_points_and_keeps_the_area(spark, logged):
         assert [0, *points.true_positive_rate] == pytest.approx(rates[0])
         assert [0, *points.false_positive_rate] == pytest.approx(rates[1])
         assert set(points.auc.round(12)) == {round(np.trapezoid(*rates), 12)}
-        assert points.auc.iloc[0] == pytest.approx(pairwise_auc(model.score, model.label), abs=0.002)
+        assert abs(points.auc.iloc[0] - pairwise_auc(model.score, model.label)) <= 0.002
 
 
 def test_sketched_deciles_are_near_their_rank_and_exact_given_their_edges(spark, logged):
@@ -116,7 +116,8 @@ def test_sketched_deciles_are_near_their_rank_and_exact_given_their_edges(spark,
         groups = sketched[sketched.score_name == name].sort_values("score_group")
         assert list(groups.score_group) == list(range(10))
         assert groups.upper_edge.iloc[-1] == model.score.max()
-        group_of_row, slack = np.searchsorted(groups.upper_edge, model.score), 0.001 * len(model) + 1
+        group_of_row = np.searchsorted(groups.upper_edge, model.score)
+        slack = 0.001 * len(model) + 1
         for group in groups.itertuples():
             rank = (group.score_group + 1) * len(model) / 10
             assert (model.score < group.upper_edge).sum() <= rank + slack

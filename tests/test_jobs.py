@@ -78,7 +78,8 @@ def test_later_stages_see_what_earlier_ones_stored(spark, finished):
     trained, evaluated, archived = reports["train"], reports["evaluate"], reports["snapshot"].output
     assert reports["extract_train"].n_rows == reports["explore"].n_rows == trained.n_rows
     assert (trained.n_test, trained.auc) == (evaluated.n_test, evaluated.auc)
-    assert read_score_file(spark, reports["score"].output).count() == reports["extract_score"].n_rows
+    scores = read_score_file(spark, reports["score"].output)
+    assert scores.count() == reports["extract_score"].n_rows
     assert len(read_frame(f"{archived}/explanation", "row_contributions")) == trained.n_test // 2
     cells = read_report(spark, evaluated.output, "confusion_matrix").collect()
     assert (len(cells), sum(int(cell.n_rows) for cell in cells)) == (8, 2 * trained.n_test)
@@ -102,7 +103,8 @@ def test_the_command_line_scores_with_an_archived_model(spark, finished, tmp_pat
     assert "No model is stored" in capsys.readouterr().err
     assert main([*options, "--model-dir", f"{reports['snapshot'].output}/model"]) == 0
     printed = json.loads(capsys.readouterr().out)
-    assert [name for name in printed if printed[name]["ran"]] == ["extract_score", "score", "snapshot"]
+    ran = [name for name in printed if printed[name]["ran"]]
+    assert ran == ["extract_score", "score", "snapshot"]
     assert names_in(printed["snapshot"]["output"]) == {"run", "model", "scoring"}
     scores = [printed["score"]["output"], reports["score"].output]
     assert_same_rows(*[read_score_file(spark, path) for path in scores])
@@ -139,8 +141,9 @@ def test_extracts_are_kept_apart_and_can_be_capped_per_class(project):
 
 
 def test_absent_features_and_a_listed_target_are_refused_by_name(project):
+    unknown = replace(project.config, features=["shoe_size", "mood"])
     with pytest.raises(FeatureError, match="contract_base lacks these columns: shoe_size, mood"):
-        extract_training(replace(project, config=replace(project.config, features=["shoe_size", "mood"])))
+        extract_training(replace(project, config=unknown))
     rows = held_out_months(project.spark, project.config.table_dir, project.config.features)
     project.train_extract.replace(rows)
     with pytest.raises(FeatureError, match="target"):
@@ -153,7 +156,8 @@ def test_absent_features_and_a_listed_target_are_refused_by_name(project):
 def test_reports_that_are_switched_off_are_gone_from_the_folder(project):
     rows = held_out_months(project.spark, project.config.table_dir, project.config.features)
     project.train_extract.replace(rows)
-    for switch, left in [("categorical", "numeric_histograms numeric_means"), ("numeric", "category_rates")]:
+    left_without = {"categorical": "numeric_histograms numeric_means", "numeric": "category_rates"}
+    for switch, left in left_without.items():
         explore(replace(project, config=project.config.changed("exploration", **{switch: False})))
         assert names_in(project.output("exploration").current()) == set(left.split())
 
@@ -161,11 +165,11 @@ def test_reports_that_are_switched_off_are_gone_from_the_folder(project):
 def test_evaluation_copes_with_one_class_and_with_no_rows(project):
     rows = held_out_months(project.spark, project.config.table_dir, project.config.features)
     n_rows = project.test_set.replace(rows.where("churn = 'Yes'")).count()
-    top_feature = "ova_provider_movein"
-    assert evaluate(project) == Headline(n_rows, n_rows, top_decile_rate=1.0, top_feature=top_feature)
+    empty = Headline(top_feature="ova_provider_movein")
+    assert evaluate(project) == replace(empty, n_rows=n_rows, n_positive=n_rows, top_decile_rate=1)
     project.test_set.replace(rows.limit(0))
     config = project.config.changed("evaluation", importance=False, roc=False, metrics=False)
-    assert evaluate(replace(project, config=config)) == Headline(top_feature=top_feature)
+    assert evaluate(replace(project, config=config)) == empty
     left = {"headline", "confusion_matrix", "score_deciles", "score_distribution"}
     assert names_in(project.output("evaluation").current()) == left
 

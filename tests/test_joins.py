@@ -66,7 +66,8 @@ def test_salted_join_equals_nested_loops(table, nothing_is_small, how, residual)
 def test_copies_of_one_row_are_joined_in_many_tasks(spark, session_settings):
     session_settings({"spark.sql.adaptive.enabled": "false"})
     left = spark.range(1_000).toDF("key")
-    right = spark.range(0, 900_000, 1, 1).selectExpr("if(id % 3 = 0, id % 1000, 7) AS key", "1 AS x")
+    mostly_seven = "if(id % 3 = 0, id % 1000, 7) AS key"
+    right = spark.range(0, 900_000, 1, 1).selectExpr(mostly_seven, "1 AS x")
     joined = join_tables(left, right, equal_on("key"), ["x"])
     per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 900_000

@@ -122,6 +122,11 @@ def test_an_encoding_too_large_for_a_model_is_still_applied_by_joins(table, monk
         learn_encoding(rows, FEATURES)
 
 
+def test_without_training_rows_no_category_sets_a_column(table):
+    rows = table(SCHEMA, ROWS[:1])
+    assert_same_rows(one_hot_rows(rows, rows.limit(0), FEATURES, ["id"]), [(1, 1.0, 1, [])])
+
+
 def test_lists_span_the_grid_and_single_values_are_fixed():
     grid = expand_grid({"n_estimators": [5, 9], "max_depth": 3, "booster": [TREES, LINEAR]})
     assert [(each.booster, each.n_estimators, each.max_depth) for each in grid] == [

@@ -27,8 +27,8 @@ def test_running_figures_cross_slice_borders(table, tiny_slices):
     for group, at, n in rows:
         before = [other for g, x, other in rows if g == group and x < at]
         after = [other for g, x, other in rows if g == group and x > at]
-        total = sum(before) + n + sum(after)
-        expected.append((group, at, n, sum(before) if before else None, min(after, default=None), total))
+        figures = sum(before) if before else None, min(after, default=None), sum(before + after) + n
+        expected.append((group, at, n, *figures))
     running = with_running(
         with_slices(table("g string, at double, n bigint", rows), "at"),
         ["g"],

@@ -32,9 +32,9 @@ def test_features_are_routed_by_type_and_bad_lists_are_refused(table):
 def test_statistics_leave_missing_values_out(table):
     values = [1.0, 1.0, 1.0, 2.0, 3.0, 6.0]
     rows = [(value, None, None) for value in values] + [(math.nan, 4, None), (math.inf, None, None)]
-    stats = profile.numeric_stats(table("`a.b` double, once int, never int", rows), ["a.b", "once", "never"])
+    frame = table("`a.b` double, once int, never int", rows)
     assert_same_rows(
-        stats,
+        profile.numeric_stats(frame, frame.columns),
         [
             ("a.b", statistics.stdev(values), statistics.mean(values), -99999.0),
             ("once", None, 4.0, -99999.0),
@@ -95,7 +95,8 @@ def test_a_category_with_exactly_the_minimum_support_stays(table):
 
 def test_titles_follow_the_language_or_are_given_literally(table):
     entries = [(1, "a", "old", "alt"), (2, "a", "new", "")]
-    dictionary, report = table(SCHEMAS["variable_dictionary"], entries), table("feature string", "ab")
+    dictionary = table(SCHEMAS["variable_dictionary"], entries)
+    report = table("feature string", [("a",), ("b",)])
     expected = {"EN": ["new", "b"], "DE": ["a", "b"], "RF": ["a", "b"], "Churn": ["Churn"] * 2}
     for language, titles in expected.items():
         titled = Titles(["a", "b"], dictionary, language, 35).add(report)

@@ -64,7 +64,8 @@ def test_correlations_survive_offsets_outliers_and_locally_constant_pairs(table,
 
 def test_groups_follow_the_column_order_and_are_not_transitive(table):
     middle, left, right = np.random.default_rng(1).normal(size=(3, 2_000))
-    rows = table("a double, b double, c double", zip(middle + 0.6 * left, middle, 0.6 * right - middle))
+    chain = zip(middle + 0.6 * left, middle, 0.6 * right - middle)
+    rows = table("a double, b double, c double", chain)
     members = [list(group.members) for group in correlated_groups(rows, ["a", "b", "c"], 0.8)]
     assert members == [["a", "b"], ["b", "c"]]
     assert len(correlated_groups(rows, ["b", "a", "c"], 0.8)) == 1
@@ -72,9 +73,9 @@ def test_groups_follow_the_column_order_and_are_not_transitive(table):
 
 def test_groups_of_the_base_table_equal_a_walk_over_the_full_matrix(spark, small_tables):
     numbers = numeric_features(read_frame(small_tables, "contract_base"))
-    r = numbers.corr()
+    r = numbers.corr().to_dict()
     expected = [
-        (leader, member, number, len(members), None if member == leader else float(r[leader][member]))
+        (leader, member, number, len(members), None if member == leader else r[leader][member])
         for number, (leader, members) in enumerate(walk_groups(numbers).items())
         for member in members
     ]
@@ -94,9 +95,10 @@ def test_single_feature_auc_equals_a_nearest_neighbour_search(table, tiny_slices
     held_out = chance(selection.HELD_OUT_SHARE, draw_of([DRAW], selection.HELD_OUT_SEED))
     rows = to_pandas(drawn.withColumn("held_out", held_out))
     sizes = [int((rows.held_out & (rows.label == label)).sum()) for label in (1, 0)]
+    aucs = {name: nearest_value_auc(rows[name], rows.label, rows.held_out) for name in columns}
     assert_same_rows(
         selection.single_feature_auc(drawn, list(columns), F.col("label")),
-        [(name, nearest_value_auc(rows[name], rows.label, rows.held_out), *sizes) for name in columns],
+        [(name, auc, *sizes) for name, auc in aucs.items()],
     )
 
 

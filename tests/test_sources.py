@@ -17,6 +17,7 @@ from churnlight.sources import archive as archiving
 from churnlight.sources import deliveries, reports, score_file
 from churnlight.sources.archive import Archive
 from churnlight.sources.catalog import refresh_table, run_query_file
+from churnlight.sources.dictionary_file import read_dictionary_file
 from churnlight.sources.files import folder_name
 from churnlight.sources.score_table import ScoreTable
 from churnlight.sources.scratch import shared_folder
@@ -77,6 +78,14 @@ def test_a_failed_write_leaves_the_current_version_in_place(spark, tmp_path):
     with output.publish() as second:
         pass
     assert output.current().endswith(second) and list(output.versions()) == [1, 2]
+    assert output.superseded() == [output.versions()[1]]
+
+
+def test_a_dictionary_file_is_numbered_in_order(spark, tmp_path):
+    text = 'RAW_VAR,VAR_DEF_DE,VAR_DEF_EN\nx,"Größe, grob",Size\nx,,"Two\nlines"\n'
+    (tmp_path / "words.csv").write_text(text, encoding="utf-8")
+    entries = read_dictionary_file(spark, f"{tmp_path}/words.csv")
+    assert_same_rows(entries, [(1, "x", "Size", "Größe, grob"), (2, "x", "Two\nlines", "")])
 
 
 def test_a_table_keeps_its_content_when_a_refresh_fails(spark, tmp_path):

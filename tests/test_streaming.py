@@ -1,4 +1,4 @@
-"""Streams that stop, gain rows and have a batch replayed end up with the result of one batch job."""
+"""Streams that stop, gain rows and have a batch replayed end with the result of a batch job."""
 
 from __future__ import annotations
 
