@@ -32,6 +32,16 @@ def array_sql(terms: Iterable[str], element_type: str) -> str:
     return f"cast(array({', '.join(terms)}) AS array<{element_type}>)"
 
 
+def unfused(expression: Column) -> Column:
+    """The same value, but compiled apart from the rest of its stage.
+
+    Whole-stage code generation fuses a long expression into one Java method, and the JIT compiler
+    gives up on methods over 8,000 bytes, which then run about five times slower. A higher-order
+    function anywhere in a projection makes Spark compile that projection in short methods instead.
+    """
+    return F.when(F.expr("exists(array(true), holds -> holds)"), expression)
+
+
 def exact(share: float) -> Column:
     """A share as a decimal, so that "1% of 700 rows" is 7 and not 7.000000000000001."""
     return F.lit(Decimal(str(share)))

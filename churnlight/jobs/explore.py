@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from churnlight.functions.expressions import column
 from churnlight.jobs.project import Project
 from churnlight.operators.categories import category_counts, class_rates
 from churnlight.operators.coverage import CoverageRule
@@ -28,11 +29,16 @@ def explore(project: Project) -> str:
     def numeric_reports() -> dict[str, DataFrame]:
         rule = CoverageRule(settings.coverage)
         distributions = ClassDistributions(extract, features.numeric, config.target, rule)
-        return {HISTOGRAMS: distributions.histograms(), CLASS_MEANS: distributions.means()}
+        by_class = ["feature", column(config.target.name)]
+        return {
+            HISTOGRAMS: distributions.histograms().orderBy(*by_class, "bin_no"),
+            CLASS_MEANS: distributions.means().orderBy(*by_class),
+        }
 
     def categorical_reports() -> dict[str, DataFrame]:
         counts = materialize(category_counts(extract, features.categorical, config.target))
-        return {CATEGORY_RATES: class_rates(counts, settings.min_support, settings.positive_weight)}
+        rates = class_rates(counts, settings.min_support, settings.positive_weight)
+        return {CATEGORY_RATES: rates.orderBy("feature", "category")}
 
     switches = {numeric_reports: settings.numeric, categorical_reports: settings.categorical}
     built = concurrently(spark, [build for build, is_on in switches.items() if is_on])

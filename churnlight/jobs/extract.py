@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,14 +44,16 @@ def _extract(
     project: Project, source: Source | None, extract: StoredRows, for_training: bool
 ) -> DataFrame:
     log.info("Building the %s", extract.content)
+    features = project.config.features
     match source:
         case PopulationSource():
             return extract.replace(_feature_view(project, source, for_training))
         case TableSource():
             rows = with_numbers_parsed(project.input_table(source.table), source.text_numbers)
-            return extract.replace(with_missing_as_null(rows, project.config.features))
+            require_columns(rows, features, f"table {source.table}")
+            return extract.replace(with_missing_as_null(rows, features))
         case FileSource():
-            return _extract_files(source, extract)
+            return _extract_files(source, features, extract)
     raise ConfigError(f"No source is configured for the {extract.content}")
 
 
@@ -80,11 +83,13 @@ def _feature_view(project: Project, source: PopulationSource, for_training: bool
     return view
 
 
-def _extract_files(source: FileSource, extract: StoredRows) -> DataFrame:
+def _extract_files(source: FileSource, features: Sequence[str], extract: StoredRows) -> DataFrame:
     """Store the typed rows, and beside them the malformed lines and a tally of all lines."""
     spark = extract.spark
     lines = deliveries.read_delivered_lines(spark, source.path, source.line_break)
-    parsed = materialize(deliveries.parse_lines(lines, T.StructType.fromDDL(source.schema)))
+    parsed = deliveries.parse_lines(lines, T.StructType.fromDDL(source.schema))
+    require_columns(deliveries.kept_records(parsed), features, "schema of the deliveries")
+    parsed = materialize(parsed)
     tables = {
         ROWS_TABLE: deliveries.kept_records(parsed),
         QUARANTINE_TABLE: deliveries.quarantined_lines(parsed),

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlight.config import Config
 from churnlight.sources.archive import Archive
-from churnlight.sources.dictionary_file import read_dictionary_file
+from churnlight.sources.dictionary_file import DICTIONARY_SCHEMA, read_dictionary_file
 from churnlight.sources.files import folder_name
 from churnlight.sources.small import local_table
-from churnlight.sources.tables import SCHEMAS, read_table, write_table
+from churnlight.sources.tables import read_table, write_table
 from churnlight.sources.versions import VersionedFolder
 
 ROWS_TABLE = "rows"
@@ -84,7 +84,7 @@ class Project:
             return read_dictionary_file(self.spark, self.config.dictionary_file)
         if self.config.dictionary_table:
             return self.input_table(self.config.dictionary_table)
-        return local_table(self.spark, [], SCHEMAS["variable_dictionary"])
+        return local_table(self.spark, [], DICTIONARY_SCHEMA)
 
     def _path(self, area: str, name: str) -> str:
         return f"{self.data_dir}/{area}/{folder_name(self.config.score_name)}/{name}"

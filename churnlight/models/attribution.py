@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlight.functions.expressions import array_sql, constant_array, double_sql, quoted
+from churnlight.functions.expressions import array_sql, constant_array, double_sql, quoted, unfused
 from churnlight.models.classifiers import Classifier, LinearModel, TreeEnsemble, sum_sql
 from churnlight.models.encoding import Encoding, column_values
 from churnlight.models.shapley import ShapleyTables, expected_margin
@@ -61,7 +61,7 @@ class Attributions:
 
     def by_feature(self, keep: Sequence[str]) -> DataFrame:
         """One row per row and ``raw_var``, with the sum of its columns' contributions."""
-        terms = {name: ["0D"] for name in self.encoding.slots}
+        terms = {name: [] for name in self.encoding.slots}
         for place, number in enumerate(self.columns):
             terms[self.encoding.columns[number].raw_var].append(f"contributions[{place}]")
         sums = {name: sum_sql(parts) for name, parts in terms.items()}
@@ -87,7 +87,7 @@ def _feature_rows(
 ) -> DataFrame:
     kept = [quoted(name) for name in keep]
     return (
-        rows.selectExpr(*kept, f"{array_sql(sums.values(), 'double')} AS _sums")
+        rows.select(*kept, unfused(F.expr(array_sql(sums.values(), "double"))).alias("_sums"))
         .selectExpr(*kept, "posexplode(_sums) AS (_place, contribution)")
         .select(
             *kept,
@@ -117,7 +117,7 @@ def attribute(
             f" * {double_sql(model.weights[number])}"
             for number in columns
         ]
-        contributions = F.expr(array_sql(terms, "double"))
+        contributions = unfused(F.expr(array_sql(terms, "double")))
         base_value = model.intercept + float(means @ model.weights)
     rows = spread(encoding.with_slots(frame)).withColumn("contributions", contributions)
     return Attributions(rows, encoding, columns, base_value)

@@ -10,25 +10,20 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlight.functions.expressions import double_sql
+from churnlight.functions.expressions import double_sql, unfused
 from churnlight.functions.target import probability
 from churnlight.models.encoding import Encoding
 
 TREES, LINEAR = "trees", "linear"
 TERMS_PER_SUM = 64
 
-# Whole-stage code generation would fuse a model into one Java method too long for the JIT compiler,
-# which scores about five times slower. A higher-order function anywhere in a projection makes Spark
-# compile that projection on its own, in short methods.
-ZERO_OUTSIDE_FUSED_CODE = "aggregate(array(0D), 0D, (total, term) -> total + term)"
-
 
 def sum_sql(terms: Sequence[str]) -> str:
     """SQL for a long sum, bracketed so that the expression stays shallow."""
     while len(terms) > TERMS_PER_SUM:
         starts = range(0, len(terms), TERMS_PER_SUM)
         terms = [sum_sql(terms[start : start + TERMS_PER_SUM]) for start in starts]
-    return f"({' + '.join(terms)})"
+    return f"({' + '.join(terms) or '0D'})"
 
 
 @dataclass(frozen=True)
@@ -48,7 +43,7 @@ class Classifier(ABC):
 
     def margin(self) -> Column:
         """The predicted log odds of a row that has the encoding's slots."""
-        return F.expr(sum_sql([ZERO_OUTSIDE_FUSED_CODE, *self.terms()]))
+        return unfused(F.expr(sum_sql(self.terms())))
 
     def predict(self, frame: DataFrame) -> DataFrame:
         """Add ``margin`` and ``probability`` to rows with raw features. Works on streams too."""

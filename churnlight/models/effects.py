@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlight.functions.expressions import double_sql
 from churnlight.models.attribution import Attributions
+from churnlight.models.importance import with_sort_no
 from churnlight.operators.coverage import CoverageRule, covered_values
 from churnlight.operators.ordered import exact_quantiles
 from churnlight.sources.scratch import materialize
@@ -79,13 +80,13 @@ def numeric_summary(explained: Attributions) -> DataFrame:
     sizes = counts.groupBy("column_no").agg(mean_abs)
     shares = {"lowest": 0.0, "p05": 0.05, "p50": 0.5, "p95": 0.95, "highest": 1.0}
     quantiles = exact_quantiles(counts, ["column_no"], "contribution", **shares)
-    sort_no = F.row_number().over(Window.orderBy(F.desc("mean_abs"), "raw_var")) - 1
-    return (
+    summary = (
         numeric.catalogue()
         .join(F.broadcast(sizes), "column_no", "left")
         .join(F.broadcast(quantiles), "column_no", "left")
-        .select(F.col("raw_var").alias("feature"), sort_no.alias("sort_no"), "mean_abs", *shares)
     )
+    ranked = with_sort_no(summary, "mean_abs", "raw_var")
+    return ranked.selectExpr("raw_var AS feature", "sort_no", "mean_abs", *shares)
 
 
 def category_boxes(explained: Attributions, min_effect: float = MIN_EFFECT) -> DataFrame:

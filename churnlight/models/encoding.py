@@ -9,15 +9,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlight.errors import FeatureError
-from churnlight.functions.expressions import array_sql, constant_array, quoted
+from churnlight.functions.expressions import array_sql, constant_array, quoted, unfused
 from churnlight.functions.missing import MISSING_CATEGORY, NUMERIC_FILL
 from churnlight.operators.features import (
     Features,
@@ -140,6 +141,8 @@ class Encoding:
                 lookup = F.broadcast(local_table(frame.sparkSession, zip(known, numbers), schema))
                 frame = frame.join(lookup, category == F.col("_known"), "left").drop("_known")
                 slots[slot] = F.coalesce(slot, F.lit(NO_COLUMN))
+        if first := next(iter(slots), None):
+            slots[first] = unfused(slots[first])
         return frame.withColumns(slots)
 
     def catalogue(self, spark: SparkSession, numbers: Sequence[int] | None = None) -> DataFrame:
@@ -177,13 +180,12 @@ def encoded_catalogue(training: DataFrame, features: Features) -> DataFrame:
     categories = materialize(_categories(training, features))
     sliced = with_slices(categories, "category")
     numbered = with_row_number(sliced, ["feature_no"], "category", "row_no")
-    columns_before = F.sum("count").over(Window.orderBy("feature_no")) - F.col("count")
-    starts = categories.groupBy("feature_no").count().select(
-        "feature_no", (len(features.numeric) + columns_before).alias("start")
-    )
+    sizes = dict(categories.groupBy("feature_no").count().collect())
+    starts = accumulate(map(sizes.get, sorted(sizes)), initial=len(features.numeric))
+    column_no = F.get(constant_array(starts, "int"), "feature_no") + F.col("row_no")
     raw_var = feature_name(features.categorical)
-    category_columns = numbered.join(F.broadcast(starts), "feature_no").select(
-        (F.col("start") + F.col("row_no")).cast("int").alias("column_no"),
+    category_columns = numbered.select(
+        column_no.cast("int").alias("column_no"),
         raw_var.alias("raw_var"),
         "category",
         F.concat_ws(SEPARATOR, raw_var, "category").alias("abs_var"),

@@ -3,6 +3,11 @@
 A model folder holds ``model_columns.parquet`` with one row per encoded column and, for trees,
 ``model_nodes.parquet`` with one row per node. ``model.json`` is optional; it names the booster and
 holds the intercept and the fill value.
+
+``abs_var`` is a numeric feature's name, or a feature and a category joined by ``§§``. A tree starts
+at ``node_no`` 0. A split sends a row to ``yes_key`` if the column ``column_key`` is strictly below
+``threshold``, else to ``no_key``. A leaf, whose ``column_key`` is ``Leaf``, adds ``leaf_value`` to
+the margin. ``cover`` is the training weight that reached a node.
 """
 
 from __future__ import annotations
@@ -27,9 +32,16 @@ from churnlight.models.encoding import EncodedColumn, Encoding
 from churnlight.session import concurrently
 from churnlight.sources.files import Files
 from churnlight.sources.small import local_table, rows_if_at_most
-from churnlight.sources.tables import SCHEMAS, read_table, table_path, write_tables
+from churnlight.sources.tables import read_table, table_path, write_tables
 
 COLUMNS_TABLE, NODES_TABLE, DESCRIPTION_FILE = "model_columns", "model_nodes", "model.json"
+SCHEMAS = {
+    COLUMNS_TABLE: "column_key string, abs_var string, linear_weight double",
+    NODES_TABLE: (
+        "node_key string, tree_no int, node_no int, column_key string, threshold double, "
+        "yes_key string, no_key string, leaf_value double, cover double"
+    ),
+}
 LEAF_KEY = "Leaf"
 MAX_TABLE_ROWS = 500_000
 
@@ -120,9 +132,11 @@ def _build_encoding(columns: list[Row], description: dict) -> Encoding:
 
 
 def _read_rows(spark: SparkSession, folder: str, name: str) -> list[Row]:
-    rows = rows_if_at_most(read_table(spark, folder, name), MAX_TABLE_ROWS)
+    rows = rows_if_at_most(read_table(spark, folder, name, SCHEMAS[name]), MAX_TABLE_ROWS)
     if rows is None:
         raise ModelMismatchError(f"{name} has more than {MAX_TABLE_ROWS:,} rows; is it one model?")
+    if not rows or any(None in row for row in rows):
+        raise ModelMismatchError(f"{name} is empty, lacks a column or holds nulls")
     return rows
 
 

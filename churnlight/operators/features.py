@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlight.errors import FeatureError
-from churnlight.functions.expressions import array_sql, column, constant_array, double_sql, quoted
+from churnlight.functions.expressions import (
+    array_sql,
+    column,
+    constant_array,
+    double_sql,
+    quoted,
+    unfused,
+)
 from churnlight.functions.missing import MISSING_CATEGORY, NUMERIC_FILL, finite_sql
 from churnlight.functions.parsing import parse_number
 from churnlight.operators.sizing import spread
@@ -118,18 +125,23 @@ def numeric_cells(frame: DataFrame, names: Sequence[str], keep: Sequence[Column]
     return cells.withColumn("value", F.expr(finite_sql("value")))
 
 
+def text_cells(frame: DataFrame, names: Sequence[str], keep: Sequence[Column] = ()) -> DataFrame:
+    """The same for categorical features."""
+    return _cells(frame, [f"string({quoted(name)})" for name in names], "string", keep)
+
+
 def category_cells(
     frame: DataFrame, names: Sequence[str], missing_as: str, keep: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per row and feature: ``keep``, ``feature_no`` and ``category``."""
-    cells = _cells(frame, [f"string({quoted(name)})" for name in names], "string", keep)
+    """One row per row and feature: ``keep``, ``feature_no`` and ``category``, never null."""
+    cells = text_cells(frame, names, keep)
     return cells.withColumn("category", F.coalesce("value", F.lit(missing_as))).drop("value")
 
 
 def _cells(
     frame: DataFrame, values: Sequence[str], value_type: str, keep: Sequence[Column]
 ) -> DataFrame:
-    packed = F.expr(array_sql(values, value_type)).alias("_values")
+    packed = unfused(F.expr(array_sql(values, value_type))).alias("_values")
     rows = spread(frame.select(*keep, packed))
     return rows.selectExpr("*", "posexplode(_values) AS (feature_no, value)").drop("_values")
 

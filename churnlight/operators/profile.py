@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlight.functions.bins import bin_count
-from churnlight.functions.expressions import array_sql, column, quoted
+from churnlight.functions.expressions import column, quoted
 from churnlight.functions.missing import NUMERIC_FILL, finite_sql
 from churnlight.operators.features import (
     NUMERIC,
@@ -16,11 +16,11 @@ from churnlight.operators.features import (
     Features,
     feature_kind,
     numeric_cells,
+    text_cells,
     with_feature_names,
 )
 from churnlight.operators.joins import attach_by_group
 from churnlight.operators.ordered import with_row_number, with_slices
-from churnlight.operators.sizing import spread
 from churnlight.sources.scratch import materialize
 from churnlight.sources.small import local_table
 
@@ -83,16 +83,16 @@ def estimate_distinct(frame: DataFrame, features: Features) -> DataFrame:
 
     Only sketches of a fixed size are shuffled. ``n_bins`` suits a numeric feature's histogram.
     """
-    values = [f"double({finite_sql(quoted(name))}) + 0D" for name in features.numeric]
-    values += map(quoted, features.categorical)
-    hashes = [f"if({value} IS NULL, null, xxhash64({value}))" for value in values]
-    rows = spread(frame.selectExpr(f"{array_sql(hashes, 'bigint')} AS hashes"))
-    sketch = F.hll_sketch_agg("value", SKETCH_PRECISION_BITS)
-    figures = (
-        rows.selectExpr("posexplode(hashes) AS (feature_no, value)")
-        .groupBy("feature_no")
-        .agg(F.count("value").alias("n_values"), F.hll_sketch_estimate(sketch).alias("n_distinct"))
+    numbers = numeric_cells(frame, features.numeric).withColumn("value", F.col("value") + 0.0)
+    texts = text_cells(frame, features.categorical)
+    sketch = F.hll_sketch_agg(F.xxhash64("value"), SKETCH_PRECISION_BITS)
+    of_numbers, of_texts = (
+        cells.where("value IS NOT NULL")
+        .groupBy((F.col("feature_no") + first_no).alias("feature_no"))
+        .agg(F.count("*").alias("n_values"), F.hll_sketch_estimate(sketch).alias("n_distinct"))
+        for cells, first_no in ((numbers, 0), (texts, len(features.numeric)))
     )
+    figures = of_numbers.union(of_texts)
     is_numeric = F.col("feature_no") < len(features.numeric)
     return for_every_feature(figures, features.names, ["n_values", "n_distinct"]).select(
         "feature",

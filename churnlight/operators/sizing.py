@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from churnlight.session import task_slots
 
@@ -10,7 +11,8 @@ BROADCAST_FILE_BYTES = 10 << 20
 BROADCAST_ROWS = 250_000
 BROADCAST_CELLS = 6_000_000
 WORTH_SPREADING_BYTES = 256 << 10
-BYTES_PER_TASK = 32 << 20
+SPLIT_BYTES = 4 << 20
+ROW_GROUP_BYTES = 64 << 20
 
 
 def looks_small(frame: DataFrame) -> bool:
@@ -31,13 +33,17 @@ def is_small(frame: DataFrame) -> bool:
 def spread(frame: DataFrame) -> DataFrame:
     """Deal the rows of a modest table out to all cores before work that costs much per row.
 
-    A few compact files give only a few tasks. Large tables and joins are parallel already, and stay
-    in place.
+    A compact file with few row groups keeps only a few tasks busy. Large tables and joins are
+    parallel already, and stay in place.
     """
-    slots = task_slots(frame.sparkSession)
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
     if frame.isStreaming or inputs.size() > 1:
         return frame
-    scanned = int(inputs.head().stats().sizeInBytes())
-    is_modest = WORTH_SPREADING_BYTES < scanned < slots * BYTES_PER_TASK
-    return frame.repartition(slots) if is_modest and len(frame.inputFiles()) < slots / 2 else frame
+    slots, scanned = task_slots(frame.sparkSession), int(inputs.head().stats().sizeInBytes())
+    if not WORTH_SPREADING_BYTES < scanned < slots * ROW_GROUP_BYTES:
+        return frame
+    if scanned < SPLIT_BYTES * slots / 2:
+        busy = len(frame.inputFiles())
+    else:
+        busy = frame.select(F.spark_partition_id()).distinct().count()
+    return frame.repartition(slots) if busy < slots / 2 else frame

@@ -18,11 +18,11 @@ from churnlight.plans.inputs import (
     CHURN,
     contract_base,
     held_out_months,
+    load_table,
     population_rows,
     scratch_project,
 )
 from churnlight.sources.small import local_table
-from churnlight.sources.tables import read_table
 
 THRESHOLDS = (0.1, 0.25, 0.5, 0.75)
 HEADLINE_SCHEMA = (
@@ -40,7 +40,7 @@ def evaluate_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
-    logged = read_table(spark, table_dir, "backtest")
+    logged = load_table(spark, table_dir, "backtest")
     return curves.outcomes(logged, BY_MODEL, F.col("score"), CHURN.label())
 
 

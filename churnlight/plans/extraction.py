@@ -12,7 +12,7 @@ from churnlight.configs import CONFIG_DIR, packaged_config
 from churnlight.functions.parsing import parse_number, was_lost
 from churnlight.jobs.extract import QUARANTINE_TABLE, extract_scoring, extract_training
 from churnlight.operators.joins import join_coverage, join_tables
-from churnlight.plans.inputs import STATE_KEY, delivered_subscribers, scratch_project
+from churnlight.plans.inputs import STATE_KEY, delivered_subscribers, load_table, scratch_project
 from churnlight.sources.catalog import refresh_table, run_query_file
 from churnlight.sources.tables import read_table
 
@@ -60,8 +60,8 @@ def population_table_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def population_join_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per join type and date, the matched and unmatched rows of population and base table."""
-    population = read_table(spark, table_dir, "population_train")
-    base = read_table(spark, table_dir, "contract_base")
+    population = load_table(spark, table_dir, "population_train")
+    base = load_table(spark, table_dir, "contract_base")
     return join_coverage(population, base, STATE_KEY, "full_dt").where("n_rows > 0")
 
 
@@ -73,23 +73,23 @@ def _configured_join(name: str, population: DataFrame, other: DataFrame) -> Data
 
 def population_range_join(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each training row with the partner attributes of every period that includes its date."""
-    population = read_table(spark, table_dir, "population_train")
-    periods = read_table(spark, table_dir, "partner_slices")
+    population = load_table(spark, table_dir, "population_train")
+    periods = load_table(spark, table_dir, "partner_slices")
     return _configured_join("partner_attributes", population, periods)
 
 
 def population_history_join(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each contract to score with all of its strictly earlier monthly states."""
-    population = read_table(spark, table_dir, "population_score").select(*STATE_KEY)
-    states = read_table(spark, table_dir, "contract_base").withColumnRenamed("full_dt", "state_dt")
+    population = load_table(spark, table_dir, "population_score").select(*STATE_KEY)
+    states = load_table(spark, table_dir, "contract_base").withColumnRenamed("full_dt", "state_dt")
     return _configured_join("earlier_states", population, states)
 
 
 def partner_population_join(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every contract state of each partner and date that the training population names."""
-    population = read_table(spark, table_dir, "population_train")
+    population = load_table(spark, table_dir, "population_train")
     partners = population.select("bpartner_id", "full_dt").dropna().distinct()
-    states = read_table(spark, table_dir, "contract_base")
+    states = load_table(spark, table_dir, "contract_base")
     return _configured_join("partner_contracts", partners, states)
 
 
@@ -97,7 +97,7 @@ def coerce_total_charges(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each subscriber's total charges as a number, and whether unreadable text was lost."""
     text = F.col("total_charges")
     return (
-        read_table(spark, table_dir, "subscribers")
+        load_table(spark, table_dir, "subscribers")
         .withColumn("amount", parse_number(text))
         .select("subscriber_id", "amount", was_lost(text, F.col("amount")).alias("lost"))
     )

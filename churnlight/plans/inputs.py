@@ -18,6 +18,7 @@ from churnlight.configs import packaged_config
 from churnlight.functions.target import Target
 from churnlight.jobs.extract import feature_view_name
 from churnlight.jobs.project import Project
+from churnlight.models import storage
 from churnlight.operators.features import (
     Features,
     route_features,
@@ -28,6 +29,7 @@ from churnlight.operators.joins import equal_on, join_tables
 from churnlight.operators.sampling import with_draw
 from churnlight.operators.splits import is_dated_from
 from churnlight.sources.deliveries import restore_files
+from churnlight.sources.dictionary_file import DICTIONARY_SCHEMA
 from churnlight.sources.scratch import scratch_folder
 from churnlight.sources.tables import read_table, row_position
 
@@ -51,6 +53,20 @@ DELIVERY_SCHEMA = (
     "total_charges double, churn string"
 )
 
+# Tables with a fixed layout. The wide feature tables gain columns over time, so their schema is
+# taken from their files.
+FIXED_SCHEMAS = storage.SCHEMAS | {
+    "population_train": "contract_id bigint, full_dt date, bpartner_id bigint, churn string",
+    "population_score": "contract_id bigint, full_dt date, bpartner_id bigint",
+    "partner_slices": (
+        "bpartner_id bigint, validfrom_dt date, validto_dt date, service_segment string, "
+        "optin_email string"
+    ),
+    "subscriber_lines": "line_id bigint, file_name string, line_no int, line_text string",
+    "backtest": "contract_id bigint, full_dt date, score_name string, score double, churn string",
+    "variable_dictionary": DICTIONARY_SCHEMA,
+}
+
 
 class FeatureTable(NamedTuple):
     """Rows, and which of their columns are features."""
@@ -59,13 +75,18 @@ class FeatureTable(NamedTuple):
     features: Features
 
 
+def load_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """One of the standard tables."""
+    return read_table(spark, table_dir, name, FIXED_SCHEMAS.get(name))
+
+
 def is_test_month() -> Column:
     return is_dated_from(F.col("full_dt"), FIRST_TEST_DATE)
 
 
 def contract_base(spark: SparkSession, table_dir: str) -> FeatureTable:
     """The wide base table with all of its numeric and categorical features."""
-    base = read_table(spark, table_dir, "contract_base")
+    base = load_table(spark, table_dir, "contract_base")
     return FeatureTable(base, usable_features(base, BASE_IDENTIFIERS))
 
 
@@ -78,25 +99,25 @@ def population_rows(
     spark: SparkSession, table_dir: str, population: str, columns: Sequence[str]
 ) -> DataFrame:
     """The named population with columns of the base table."""
-    base = read_table(spark, table_dir, "contract_base")
-    return with_state(read_table(spark, table_dir, population), base, columns)
+    base = load_table(spark, table_dir, "contract_base")
+    return with_state(load_table(spark, table_dir, population), base, columns)
 
 
 def held_out_months(spark: SparkSession, table_dir: str, columns: Sequence[str]) -> DataFrame:
     """The test months of the training population with columns of the base table."""
-    tables = [read_table(spark, table_dir, name) for name in ("population_train", "contract_base")]
+    tables = [load_table(spark, table_dir, name) for name in ("population_train", "contract_base")]
     return with_state(*[table.where(is_test_month()) for table in tables], columns)
 
 
 def drawn_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """A table without a unique key, with a draw of its own for each row."""
-    placed = read_table(spark, table_dir, name).withColumn("_position", row_position(name))
+    placed = load_table(spark, table_dir, name).withColumn("_position", row_position(name))
     return with_draw(placed, SEED, ["_position"]).drop("_position")
 
 
 def drawn_subscribers(spark: SparkSession, table_dir: str) -> DataFrame:
     """The flat export, unchanged, with a draw for each subscriber."""
-    return with_draw(read_table(spark, table_dir, "subscribers"), SEED, ["subscriber_id"])
+    return with_draw(load_table(spark, table_dir, "subscribers"), SEED, ["subscriber_id"])
 
 
 def subscribers(spark: SparkSession, table_dir: str) -> FeatureTable:
@@ -111,7 +132,7 @@ def delivered_subscribers(spark: SparkSession, table_dir: str) -> Config:
     """Restore the landed lines to CSV files, and configure the subscriber score to read those."""
     path = f"{scratch_folder(spark)}/deliveries"
     header = ",".join(T.StructType.fromDDL(DELIVERY_SCHEMA).names)
-    restore_files(read_table(spark, table_dir, "subscriber_lines"), header, path)
+    restore_files(load_table(spark, table_dir, "subscriber_lines"), header, path)
     source = FileSource(path, DELIVERY_SCHEMA, line_break="\n")
     return replace(packaged_config("subscribers", table_dir), train_source=source, unique_key=())
 

@@ -20,13 +20,14 @@ from churnlight.plans.inputs import (
     CHURN,
     LEAVER_WEIGHT,
     contract_base,
+    load_table,
     scratch_project,
     subscribers,
     with_state,
 )
 from churnlight.sources.reports import read_report
 from churnlight.sources.scratch import materialize, scratch_folder
-from churnlight.sources.tables import read_table, write_table
+from churnlight.sources.tables import write_table
 
 LABEL_WIDTH = 35
 
@@ -58,26 +59,26 @@ def explore_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def class_balance_by_date(spark: SparkSession, table_dir: str) -> DataFrame:
     """The size and share of every exact target value by date, to choose weights and a test date."""
-    population = read_table(spark, table_dir, "population_train")
+    population = load_table(spark, table_dir, "population_train")
     return profile.class_balance(population, CHURN.name, "full_dt")
 
 
 def feature_labels(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each base feature's English, German and raw label, plain and wrapped into lines."""
     names = contract_base(spark, table_dir).features.names
-    return display_labels(names, read_table(spark, table_dir, "variable_dictionary"), LABEL_WIDTH)
+    return display_labels(names, load_table(spark, table_dir, "variable_dictionary"), LABEL_WIDTH)
 
 
 def feature_screening(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each base column's kind, and whether it must be dropped as unsupported or single-valued."""
-    base = read_table(spark, table_dir, "contract_base")
+    base = load_table(spark, table_dir, "contract_base")
     return profile.screen_features(base, base.drop(*BASE_IDENTIFIERS).columns)
 
 
 def numeric_feature_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each numeric feature's deviation, mean and fill value, as stored in a model folder."""
     base, features = contract_base(spark, table_dir)
-    rows = with_state(read_table(spark, table_dir, "population_train"), base, features.numeric)
+    rows = with_state(load_table(spark, table_dir, "population_train"), base, features.numeric)
     stats = profile.numeric_stats(rows, features.numeric)
     return write_table(stats, f"{scratch_folder(spark)}/model", STATS_TABLE)
 
@@ -101,7 +102,7 @@ def coverage_intervals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _class_distributions(spark: SparkSession, table_dir: str) -> ClassDistributions:
     base, features = contract_base(spark, table_dir)
-    rows = with_state(read_table(spark, table_dir, "population_train"), base, features.numeric)
+    rows = with_state(load_table(spark, table_dir, "population_train"), base, features.numeric)
     return ClassDistributions(rows, features.numeric, CHURN)
 
 
@@ -118,7 +119,7 @@ def class_histograms(spark: SparkSession, table_dir: str) -> DataFrame:
 def category_class_rates(spark: SparkSession, table_dir: str) -> DataFrame:
     """The churn rate of each warehouse category that holds at least 1% of the training rows."""
     base, features = contract_base(spark, table_dir)
-    rows = with_state(read_table(spark, table_dir, "population_train"), base, features.categorical)
+    rows = with_state(load_table(spark, table_dir, "population_train"), base, features.categorical)
     counts = materialize(category_counts(rows, features.categorical, CHURN))
     return class_rates(counts).drop("yes_weighted", "total_weighted")
 

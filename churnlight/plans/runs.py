@@ -17,12 +17,11 @@ from churnlight.jobs.extract import extract_scoring
 from churnlight.jobs.project import Project
 from churnlight.jobs.run import run
 from churnlight.jobs.snapshot import SCORES_TABLE, snapshot_scores
-from churnlight.plans.inputs import delivered_subscribers, scratch_project
+from churnlight.plans.inputs import delivered_subscribers, load_table, scratch_project
 from churnlight.sources.archive import Archive
 from churnlight.sources.score_file import find_score_file, read_score_file
 from churnlight.sources.scratch import scratch_folder
 from churnlight.sources.small import local_table
-from churnlight.sources.tables import read_table
 from churnlight.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -109,7 +108,7 @@ def run_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     The first run has the scores dated before July 2016 and the second has all. The second replaces
     the working output but leaves the first one's archive as it was.
     """
-    logged, folder = read_table(spark, table_dir, "backtest"), scratch_folder(spark)
+    logged, folder = load_table(spark, table_dir, "backtest"), scratch_folder(spark)
     working, archive = VersionedFolder(spark, f"{folder}/work"), Archive(spark, f"{folder}/results")
     mid_year, year_end = datetime(2016, 7, 1, 6), datetime(2017, 1, 1, 6)
     snapshot_scores(logged.where(F.col("full_dt") < mid_year.date()), working, archive, mid_year)

@@ -18,8 +18,8 @@ from churnlight.plans.inputs import (
     drawn_subscribers,
     drawn_table,
     is_test_month,
+    load_table,
 )
-from churnlight.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 def class_weights(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each training row's 0/1 label, and a weight that scales leavers back to their true share."""
     label = CHURN.label()
-    population = read_table(spark, table_dir, "population_train")
+    population = load_table(spark, table_dir, "population_train")
     return population.select(*STATE_KEY, CHURN.name, label, class_weight(label, LEAVER_WEIGHT))
 
 
@@ -45,7 +45,7 @@ def split_random_three_way(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def split_temporal(spark: SparkSession, table_dir: str) -> DataFrame:
     """The population split into earlier training and later test rows, with each split's size."""
-    population = read_table(spark, table_dir, "population_train")
+    population = load_table(spark, table_dir, "population_train")
     rows = population.select(*STATE_KEY, CHURN.name, splits.split_name(is_test_month()))
     sizes = splits.split_sizes(rows)
     split_rows = F.when(is_test_month(), sizes[splits.TEST]).otherwise(sizes[splits.TRAIN])
@@ -65,7 +65,7 @@ def split_temporal_predefined(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, table_dir: str) -> DataFrame:
     """Five folds that keep the class shares: each class in id order, cut into consecutive runs."""
-    rows = read_table(spark, table_dir, "subscribers").select("subscriber_id", CHURN.label())
+    rows = load_table(spark, table_dir, "subscribers").select("subscriber_id", CHURN.label())
     return splits.with_stratified_fold(rows, "label", 5, order="subscriber_id")
 
 

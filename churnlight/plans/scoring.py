@@ -13,17 +13,16 @@ from churnlight.jobs.extract import extract_scoring
 from churnlight.jobs.score import score, score_rows
 from churnlight.models.classifiers import LINEAR, TREES
 from churnlight.models.storage import load_model
-from churnlight.plans.inputs import STATE_KEY, scratch_project
+from churnlight.plans.inputs import STATE_KEY, load_table, scratch_project
 from churnlight.sources import score_file
 from churnlight.sources.score_table import ScoreTable
 from churnlight.sources.scratch import scratch_folder
-from churnlight.sources.tables import read_table
 
 FIRST_DELIVERY_ENDS = datetime(2018, 1, 1, tzinfo=UTC)
 
 
 def _predict_base(spark: SparkSession, table_dir: str, booster: str) -> DataFrame:
-    base = read_table(spark, table_dir, "contract_base")
+    base = load_table(spark, table_dir, "contract_base")
     predicted = load_model(spark, table_dir, booster).predict(base)
     return predicted.select(*STATE_KEY, "margin", "probability")
 
@@ -51,7 +50,7 @@ def score_file_export(spark: SparkSession, table_dir: str) -> DataFrame:
     layout = score_file.score_layout(
         F.col("full_dt"), F.col("score_name"), "contract_id", F.col("contract_id"), F.col("score")
     )
-    logged = read_table(spark, table_dir, "backtest")
+    logged = load_table(spark, table_dir, "backtest")
     scores = logged.where(is_finite(F.col("score"))).select(*layout)
     path = score_file.write_score_file(scores, scratch_folder(spark), datetime.now(UTC))
     return score_file.read_score_lines(spark, path)
@@ -62,7 +61,7 @@ def score_table_write_back(spark: SparkSession, table_dir: str) -> DataFrame:
 
     It holds one score per contract and date, that of the row loaded last, despite the replay.
     """
-    base, model = read_table(spark, table_dir, "contract_base"), load_model(spark, table_dir, TREES)
+    base, model = load_table(spark, table_dir, "contract_base"), load_model(spark, table_dir, TREES)
     scores = score_rows(base, model, packaged_config("contracts"), "load_ts")
     table = ScoreTable(spark, scratch_folder(spark))
     loaded_early = F.col("load_ts") < FIRST_DELIVERY_ENDS

@@ -17,13 +17,14 @@ from churnlight.plans.inputs import (
     SEED,
     contract_base,
     is_test_month,
+    load_table,
     population_rows,
     subscribers,
     with_state,
 )
 from churnlight.sources.scratch import materialize
 from churnlight.sources.small import local_table
-from churnlight.sources.tables import read_table, row_position
+from churnlight.sources.tables import row_position
 
 
 def correlation_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def correlated_feature_groups(spark: SparkSession, table_dir: str) -> DataFrame:
 def _drawn_training_rows(base: DataFrame, table_dir: str, columns: Sequence[str]) -> DataFrame:
     """The joined training rows, each with a draw from where its two halves lie in their tables."""
     positions = ["_population_position", "_base_position"]
-    population = read_table(base.sparkSession, table_dir, "population_train")
+    population = load_table(base.sparkSession, table_dir, "population_train")
     joined = with_state(
         population.withColumn(positions[0], row_position("population_train")),
         base.withColumn(positions[1], row_position("contract_base")),

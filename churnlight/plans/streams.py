@@ -11,10 +11,10 @@ from churnlight.models.classifiers import TREES
 from churnlight.models.storage import load_model
 from churnlight.operators.curves import outcomes
 from churnlight.operators.features import usable_features
-from churnlight.plans.inputs import BASE_IDENTIFIERS, CHURN, DELIVERY_SCHEMA
+from churnlight.plans.inputs import BASE_IDENTIFIERS, CHURN, DELIVERY_SCHEMA, load_table
 from churnlight.sources.deliveries import landed_lines
 from churnlight.sources.scratch import scratch_folder
-from churnlight.sources.tables import read_table, stream_table
+from churnlight.sources.tables import stream_table
 from churnlight.streaming.extract import StreamingExtract
 from churnlight.streaming.monitors import CategoryMonitor, ConfusionMonitor, NumericMonitor
 from churnlight.streaming.scoring import StreamingScorer
@@ -35,7 +35,7 @@ def stream_scoring(spark: SparkSession, table_dir: str) -> DataFrame:
     """Score contracts with the stored trees as their requests arrive."""
     job = StreamingScorer(
         stream_table(spark, table_dir, "population_score"),
-        read_table(spark, table_dir, "contract_base"),
+        load_table(spark, table_dir, "contract_base"),
         load_model(spark, table_dir, TREES),
         packaged_config("contracts"),
         scratch_folder(spark),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlight.functions.expressions import unfused
 from churnlight.functions.parsing import parse_as
 
 KEPT, SKIPPED, QUARANTINED = "kept", "skipped", "quarantined"
@@ -108,7 +109,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return judged.select(
         "file_name",
         "status",
-        F.when(F.col("status") == KEPT, F.struct(*values)).alias("record"),
+        unfused(F.when(F.col("status") == KEPT, F.struct(*values))).alias("record"),
         F.when(F.col("status") == QUARANTINED, text).alias("line_text"),
     )
 

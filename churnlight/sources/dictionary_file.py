@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlight.errors import ConfigError
 from churnlight.sources.small import local_table
-from churnlight.sources.tables import SCHEMAS
 
+DICTIONARY_SCHEMA = "entry_no bigint, raw_var string, var_def_en string, var_def_de string"
 FIELDS = ("raw_var", "var_def_en", "var_def_de")
 
 
@@ -21,4 +21,4 @@ def read_dictionary_file(spark: SparkSession, path: str) -> DataFrame:
         if absent := [name for name in FIELDS if name not in reader.fieldnames]:
             raise ConfigError(f"The dictionary {path} lacks these columns: {', '.join(absent)}")
         entries = [(number, *map(entry.get, FIELDS)) for number, entry in enumerate(reader, 1)]
-    return local_table(spark, entries, SCHEMAS["variable_dictionary"])
+    return local_table(spark, entries, DICTIONARY_SCHEMA)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlight.errors import ConfigError
 from churnlight.sources.files import Files
+from churnlight.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,10 +37,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     Later passes read only the columns they need, and Spark knows the table's true size when it
     chooses how to join it.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows.parquet"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return write_table(frame, scratch_folder(frame.sparkSession), "rows")
 
 
 def pin(frame: DataFrame) -> DataFrame:

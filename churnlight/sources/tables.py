@@ -1,4 +1,4 @@
-"""The input tables: Parquet tables in a folder, or tables of the session's catalog."""
+"""Parquet tables in a folder, or tables of the session's catalog."""
 
 from __future__ import annotations
 
@@ -7,47 +7,33 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlight.session import concurrently
 from churnlight.sources.files import Files
 
-# Tables with a fixed layout. The wide feature tables gain columns over time, so their schema is
-# taken from their files.
-SCHEMAS = {
-    "population_train": "contract_id bigint, full_dt date, bpartner_id bigint, churn string",
-    "population_score": "contract_id bigint, full_dt date, bpartner_id bigint",
-    "partner_slices": (
-        "bpartner_id bigint, validfrom_dt date, validto_dt date, service_segment string, "
-        "optin_email string"
-    ),
-    "subscriber_lines": "line_id bigint, file_name string, line_no int, line_text string",
-    "backtest": "contract_id bigint, full_dt date, score_name string, score double, churn string",
-    "variable_dictionary": "entry_no bigint, raw_var string, var_def_en string, var_def_de string",
-    "model_columns": "column_key string, abs_var string, linear_weight double",
-    "model_nodes": (
-        "node_key string, tree_no int, node_no int, column_key string, threshold double, "
-        "yes_key string, no_key string, leaf_value double, cover double"
-    ),
-}
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str | None, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, or the catalog's table if there is no folder."""
+def read_table(
+    spark: SparkSession, folder: str | None, name: str, schema: T.StructType | str | None = None
+) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, or the catalog's table if there is no folder.
+
+    A known ``schema`` saves the job that would read it from the files.
+    """
     if folder is None:
         return spark.table(name)
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(table_path(folder, name))
 
 
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a new table into a folder and return it as stored."""
-    path = table_path(folder, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    frame.write.parquet(table_path(folder, name))
+    return read_table(frame.sparkSession, folder, name, frame.schema)
 
 
 def write_tables(

@@ -17,7 +17,7 @@ from churnlight.operators.dictionary import Titles
 from churnlight.operators.distributions import ClassDistributions, feature_intervals
 from churnlight.operators.features import Features, route_features
 from churnlight.plans import profiling
-from churnlight.sources.tables import SCHEMAS
+from churnlight.sources.dictionary_file import DICTIONARY_SCHEMA
 from tests.support import assert_same_rows, read_frame
 
 
@@ -95,7 +95,7 @@ def test_a_category_with_exactly_the_minimum_support_stays(table):
 
 def test_titles_follow_the_language_or_are_given_literally(table):
     entries = [(1, "a", "old", "alt"), (2, "a", "new", "")]
-    dictionary = table(SCHEMAS["variable_dictionary"], entries)
+    dictionary = table(DICTIONARY_SCHEMA, entries)
     report = table("feature string", [("a",), ("b",)])
     expected = {"EN": ["new", "b"], "DE": ["a", "b"], "RF": ["a", "b"], "Churn": ["Churn"] * 2}
     for language, titles in expected.items():
