@@ -63,6 +63,17 @@ class FileSource:
     line_break: str | None = None
 
 
+@dataclass(frozen=True)
+class LandedSource:
+    """CSV deliveries that were landed as a ``table`` of raw lines, to be restored as files.
+
+    The table has the columns ``file_name``, ``line_no``, counted from 1, and ``line_text``.
+    """
+
+    table: str
+    schema: str
+
+
 @dataclass(frozen=True)
 class TableSource:
     """A flat ``table`` that holds all features, some of them numbers kept as text."""
@@ -71,8 +82,13 @@ class TableSource:
     text_numbers: Sequence[str] = ()
 
 
-Source = PopulationSource | FileSource | TableSource
-SOURCE_KINDS = {"population": PopulationSource, "files": FileSource, "table": TableSource}
+Source = PopulationSource | FileSource | LandedSource | TableSource
+SOURCE_KINDS = {
+    "population": PopulationSource,
+    "files": FileSource,
+    "landed": LandedSource,
+    "table": TableSource,
+}
 
 
 @dataclass(frozen=True)

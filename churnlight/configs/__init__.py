@@ -1,4 +1,8 @@
-"""Ready-made configurations: ``contracts`` for the warehouse, ``subscribers`` for the export."""
+"""Ready-made configurations.
+
+``contracts`` reads the warehouse, ``subscribers`` the flat export, and ``deliveries`` that export's
+raw CSV lines.
+"""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlight.config import FileSource, PopulationSource, Source, TableSource
+from churnlight.config import FileSource, LandedSource, PopulationSource, Source, TableSource
 from churnlight.errors import ConfigError, FeatureError
 from churnlight.jobs.project import ROWS_TABLE, Project, StoredRows
 from churnlight.operators.features import require_columns, with_missing_as_null, with_numbers_parsed
@@ -54,6 +54,8 @@ def _extract(
             return extract.replace(with_missing_as_null(rows, features))
         case FileSource():
             return _extract_files(source, features, extract)
+        case LandedSource():
+            return _extract_files(_restore_deliveries(project, source), features, extract)
     raise ConfigError(f"No source is configured for the {extract.content}")
 
 
@@ -83,6 +85,13 @@ def _feature_view(project: Project, source: PopulationSource, for_training: bool
     return view
 
 
+def _restore_deliveries(project: Project, source: LandedSource) -> FileSource:
+    header = ",".join(T.StructType.fromDDL(source.schema).names)
+    with project.deliveries.publish() as folder:
+        deliveries.restore_files(project.input_table(source.table), header, folder)
+    return FileSource(folder, source.schema, line_break="\n")
+
+
 def _extract_files(source: FileSource, features: Sequence[str], extract: StoredRows) -> DataFrame:
     """Store the typed rows, and beside them the malformed lines and a tally of all lines."""
     spark = extract.spark

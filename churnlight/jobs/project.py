@@ -55,6 +55,10 @@ class Project:
     def test_set(self) -> StoredRows:
         return StoredRows(self.spark, self._path("data", "test_set"), "test set")
 
+    @property
+    def deliveries(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self._path("data", "deliveries"), "delivery")
+
     @property
     def model(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.model_dir or self._path("work", "model"), "model")

@@ -36,6 +36,10 @@ class JoinSide:
     def salt(self) -> Column:
         return F.col(f"_salt_{self.name}")
 
+    @property
+    def has_heavy_key(self) -> Column:
+        return F.col(f"_heavy_{self.name}")
+
     @property
     def n_copies(self) -> Column:
         """How often a salted row was copied; null for a row that was not."""
@@ -108,13 +112,14 @@ def _salted(side: JoinSide, heavy: DataFrame, is_scattered: bool) -> JoinSide:
         tagged = tagged.withColumn("_content", content).sortWithinPartitions("_content")
         scatter = "coalesce(int(pmod(xxhash64(monotonically_increasing_id()), _salts)), 0)"
     can_match = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in side.keys)
-    copies = f"_copies_{side.name}"
+    copies, has_heavy_key = f"_copies_{side.name}", f"_heavy_{side.name}"
     salts = f"if({copies} IS NULL, array(_scatter), sequence(0, {copies} - 1))"
     rows = tagged.selectExpr(
         *own,
         f"if({can_match} AND _side != '{side.name}', _salts, null) AS {copies}",
+        f"_salts IS NOT NULL AS {has_heavy_key}",
         f"{scatter} AS _scatter",
-    ).selectExpr(*own, copies, f"explode({salts}) AS _salt_{side.name}")
+    ).selectExpr(*own, copies, has_heavy_key, f"explode({salts}) AS _salt_{side.name}")
     return replace(side, rows=rows)
 
 
@@ -123,7 +128,7 @@ def _never_matched(side: JoinSide, other: JoinSide, on: Column) -> DataFrame:
     copies = side.rows.where(side.n_copies.isNotNull())
     compared = F.struct(*map(column, dict.fromkeys(side.compared)))
     hopeless = (
-        copies.join(other.rows, on, "left_anti")
+        copies.join(other.rows.where(other.has_heavy_key), on, "left_anti")
         .groupBy(compared.alias("_compared"))
         .agg((F.count_distinct(side.salt) == F.max(side.n_copies)).alias("_under_all_salts"))
         .where("_under_all_salts")

@@ -12,7 +12,7 @@ from churnlight.configs import CONFIG_DIR, packaged_config
 from churnlight.functions.parsing import parse_number, was_lost
 from churnlight.jobs.extract import QUARANTINE_TABLE, extract_scoring, extract_training
 from churnlight.operators.joins import join_coverage, join_tables
-from churnlight.plans.inputs import STATE_KEY, delivered_subscribers, load_table, scratch_project
+from churnlight.plans.inputs import STATE_KEY, load_table, scratch_project
 from churnlight.sources.catalog import refresh_table, run_query_file
 from churnlight.sources.tables import read_table
 
@@ -22,13 +22,13 @@ def extract_file_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Malformed lines are quarantined. An unreadable number or date becomes null, and its row stays.
     """
-    with scratch_project(spark, delivered_subscribers(spark, table_dir)) as project:
+    with scratch_project(spark, packaged_config("deliveries", table_dir)) as project:
         return extract_training(project)
 
 
 def delivery_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """The malformed lines that extraction set aside, by file, to send back to their supplier."""
-    with scratch_project(spark, delivered_subscribers(spark, table_dir)) as project:
+    with scratch_project(spark, packaged_config("deliveries", table_dir)) as project:
         extract_training(project)
         return read_table(spark, project.train_extract.current(), QUARANTINE_TABLE)
 

@@ -1,6 +1,6 @@
 """Reference SQL for :mod:`churnlight.plans.extraction`."""
 
-from churnlight.plans.inputs import DELIVERY_SCHEMA
+from churnlight.configs import packaged_config
 from churnlight.plans.inputs_sql import (
     MODEL_CATEGORICAL,
     MODEL_NUMERIC,
@@ -9,6 +9,7 @@ from churnlight.plans.inputs_sql import (
     readable,
 )
 
+DELIVERY_SCHEMA = packaged_config("deliveries").train_source.schema
 FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 
 JUDGED_LINES = f"""(

@@ -5,15 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from churnlight.config import Config, FileSource, PopulationSource
+from churnlight.config import Config, PopulationSource
 from churnlight.configs import packaged_config
 from churnlight.functions.target import Target
 from churnlight.jobs.extract import feature_view_name
@@ -28,7 +26,6 @@ from churnlight.operators.features import (
 from churnlight.operators.joins import equal_on, join_tables
 from churnlight.operators.sampling import with_draw
 from churnlight.operators.splits import is_dated_from
-from churnlight.sources.deliveries import restore_files
 from churnlight.sources.dictionary_file import DICTIONARY_SCHEMA
 from churnlight.sources.scratch import scratch_folder
 from churnlight.sources.tables import read_table, row_position
@@ -44,14 +41,6 @@ LEAVER_WEIGHT = 0.04864
 
 STATE_KEY = ("contract_id", "full_dt")
 BASE_IDENTIFIERS = ("contract_id", "full_dt", "bpartner_id")
-DELIVERY_SCHEMA = (
-    "subscriber_id bigint, full_dt date, gender string, senior_citizen int, partner string, "
-    "dependents string, tenure int, phone_service string, multiple_lines string, "
-    "internet_service string, online_security string, online_backup string, "
-    "device_protection string, tech_support string, streaming_tv string, streaming_movies string, "
-    "contract string, paperless_billing string, payment_method string, monthly_charges double, "
-    "total_charges double, churn string"
-)
 
 # Tables with a fixed layout. The wide feature tables gain columns over time, so their schema is
 # taken from their files.
@@ -128,15 +117,6 @@ def subscribers(spark: SparkSession, table_dir: str) -> FeatureTable:
     return FeatureTable(rows, route_features(rows, config.features, CHURN.name))
 
 
-def delivered_subscribers(spark: SparkSession, table_dir: str) -> Config:
-    """Restore the landed lines to CSV files, and configure the subscriber score to read those."""
-    path = f"{scratch_folder(spark)}/deliveries"
-    header = ",".join(T.StructType.fromDDL(DELIVERY_SCHEMA).names)
-    restore_files(load_table(spark, table_dir, "subscriber_lines"), header, path)
-    source = FileSource(path, DELIVERY_SCHEMA, line_break="\n")
-    return replace(packaged_config("subscribers", table_dir), train_source=source, unique_key=())
-
-
 @contextmanager
 def scratch_project(
     spark: SparkSession, config: Config, model_dir: str | None = None

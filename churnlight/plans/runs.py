@@ -17,7 +17,7 @@ from churnlight.jobs.extract import extract_scoring
 from churnlight.jobs.project import Project
 from churnlight.jobs.run import run
 from churnlight.jobs.snapshot import SCORES_TABLE, snapshot_scores
-from churnlight.plans.inputs import delivered_subscribers, load_table, scratch_project
+from churnlight.plans.inputs import load_table, scratch_project
 from churnlight.sources.archive import Archive
 from churnlight.sources.score_file import find_score_file, read_score_file
 from churnlight.sources.scratch import scratch_folder
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 def full_train_run(spark: SparkSession, table_dir: str) -> DataFrame:
     """A full training run, from delivered files to an archived, evaluated model, stage by stage."""
-    with scratch_project(spark, delivered_subscribers(spark, table_dir)) as project:
+    with scratch_project(spark, packaged_config("deliveries", table_dir)) as project:
         reports = run(spark, project.config, project.data_dir, full_train=True)
     rows = [
         (stage, stage_no, report.ran, report.n_rows, report.n_test, report.auc)

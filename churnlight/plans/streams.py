@@ -11,7 +11,7 @@ from churnlight.models.classifiers import TREES
 from churnlight.models.storage import load_model
 from churnlight.operators.curves import outcomes
 from churnlight.operators.features import usable_features
-from churnlight.plans.inputs import BASE_IDENTIFIERS, CHURN, DELIVERY_SCHEMA, load_table
+from churnlight.plans.inputs import BASE_IDENTIFIERS, CHURN, load_table
 from churnlight.sources.deliveries import landed_lines
 from churnlight.sources.scratch import scratch_folder
 from churnlight.sources.tables import stream_table
@@ -22,8 +22,9 @@ from churnlight.streaming.scoring import StreamingScorer
 
 def stream_file_extract(spark: SparkSession, table_dir: str) -> DataFrame:
     """Extract delivered lines as they arrive; per file, what became of them and what they held."""
-    lines = landed_lines(stream_table(spark, table_dir, "subscriber_lines"))
-    job = StreamingExtract(lines, T.StructType.fromDDL(DELIVERY_SCHEMA), scratch_folder(spark))
+    source = packaged_config("deliveries").train_source
+    lines = landed_lines(stream_table(spark, table_dir, source.table))
+    job = StreamingExtract(lines, T.StructType.fromDDL(source.schema), scratch_folder(spark))
     job.catch_up()
     return job.tally(
         n_total_missing=F.col("record.total_charges").isNull(),

@@ -14,7 +14,7 @@ from churnlight.operators.joins import JoinCondition
 MINIMAL = 'score_name = "s"\nfeatures = ["x"]\n'
 
 
-@pytest.mark.parametrize("name", ["contracts", "subscribers"])
+@pytest.mark.parametrize("name", ["contracts", "subscribers", "deliveries"])
 def test_packaged_configurations_list_18_features(name):
     assert len(packaged_config(name).features) == 18
 

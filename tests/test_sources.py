@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 from datetime import UTC, date, datetime
+from decimal import Decimal
 from itertools import permutations
 from types import SimpleNamespace
 
@@ -123,6 +124,15 @@ def test_score_files_are_written_in_the_fixed_layout_and_read_back(spark, table,
     assert_same_rows(score_file.read_score_file(spark, path), scores)
 
 
+def test_every_five_digit_score_is_rounded_half_to_even_as_a_decimal(spark, tmp_path):
+    layout = score_file.score_layout(F.lit(None), F.lit(""), "", F.col("id"), F.col("id") / 100_000)
+    scores = spark.range(100_001).select(*layout)
+    path = score_file.write_score_file(scores, str(tmp_path), RUN_TIME)
+    for (line,) in score_file.read_score_lines(spark, path).collect():
+        *_, digits, written = line.split("|")
+        assert Decimal(written) == round(Decimal(digits) / 100_000, 4)
+
+
 def test_the_score_table_does_not_depend_on_the_order_of_deliveries(spark, table, tmp_path):
     def scored(entity: int, day: date | None, probability: float, hour: int) -> tuple:
         return day, "m", "id", entity, probability, datetime(2018, 7, 1, hour, tzinfo=UTC)
