@@ -14,6 +14,7 @@ from churnlight.functions.expressions import array_sql, constant_array, double_s
 from churnlight.models.classifiers import Classifier, LinearModel, TreeEnsemble, sum_sql
 from churnlight.models.encoding import Encoding, column_values
 from churnlight.models.shapley import ShapleyTables, expected_margin
+from churnlight.operators.features import unpack
 from churnlight.operators.sizing import spread
 from churnlight.sources.tables import write_table
 
@@ -31,15 +32,12 @@ class Attributions:
         """One row per row and column: ``column_no``, ``encoded_value`` and ``contribution``."""
         kept = [quoted(name) for name in keep]
         values = array_sql(map(self.encoding.value_sql, self.columns), "double")
-        return (
-            self.rows.selectExpr(*kept, "contributions", f"{values} AS _values")
-            .selectExpr(*kept, "_values", "posexplode(contributions) AS (_place, contribution)")
-            .select(
-                *kept,
-                F.get(constant_array(self.columns, "int"), "_place").alias("column_no"),
-                F.get("_values", "_place").alias("encoded_value"),
-                "contribution",
-            )
+        rows = self.rows.selectExpr(*kept, "contributions", f"{values} AS _values")
+        return unpack(rows, "contributions", "_place", "contribution").select(
+            *kept,
+            F.get(constant_array(self.columns, "int"), "_place").alias("column_no"),
+            F.get("_values", "_place").alias("encoded_value"),
+            "contribution",
         )
 
     def catalogue(self) -> DataFrame:
@@ -86,15 +84,12 @@ def _feature_rows(
     rows: DataFrame, sums: dict[str, str], base_value: float, keep: Sequence[str]
 ) -> DataFrame:
     kept = [quoted(name) for name in keep]
-    return (
-        rows.select(*kept, unfused(F.expr(array_sql(sums.values(), "double"))).alias("_sums"))
-        .selectExpr(*kept, "posexplode(_sums) AS (_place, contribution)")
-        .select(
-            *kept,
-            F.get(constant_array(list(sums), "string"), "_place").alias("raw_var"),
-            "contribution",
-            F.lit(base_value).alias("base_value"),
-        )
+    packed = rows.select(*kept, unfused(F.expr(array_sql(sums.values(), "double"))).alias("_sums"))
+    return unpack(packed, "_sums", "_place", "contribution").select(
+        *kept,
+        F.get(constant_array(sums.keys(), "string"), "_place").alias("raw_var"),
+        "contribution",
+        F.lit(base_value).alias("base_value"),
     )
 
 
@@ -134,8 +129,7 @@ def _tree_contributions(model: TreeEnsemble, columns: Sequence[int]) -> Column:
         cells = tables.contributions(values, n_rows).ravel()
         return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, cells)
 
-    # The mark keeps Spark from repeating the call inside filters that it infers.
-    return F.arrow_udf(explain, "array<double>").asNondeterministic()(*slots)
+    return F.arrow_udf(explain, "array<double>")(*slots)
 
 
 def column_means(frame: DataFrame, encoding: Encoding) -> np.ndarray:
@@ -146,6 +140,7 @@ def column_means(frame: DataFrame, encoding: Encoding) -> np.ndarray:
         else f"struct({slot} AS column_no, 1D AS value)"
         for name, slot in encoding.slots.items()
     ]
+    # One more column, which is always 1, counts the rows.
     width = len(encoding.columns)
     entries.append(f"struct({width} AS column_no, 1D AS value)")
     cells = encoding.with_slots(frame).selectExpr(f"inline(array({', '.join(entries)}))")

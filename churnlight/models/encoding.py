@@ -141,6 +141,7 @@ class Encoding:
                 lookup = F.broadcast(local_table(frame.sparkSession, zip(known, numbers), schema))
                 frame = frame.join(lookup, category == F.col("_known"), "left").drop("_known")
                 slots[slot] = F.coalesce(slot, F.lit(NO_COLUMN))
+        # Marking one slot is enough to have the whole projection compiled apart.
         if first := next(iter(slots), None):
             slots[first] = unfused(slots[first])
         return frame.withColumns(slots)
@@ -209,9 +210,10 @@ def one_hot_rows(
         catalogue = materialize(encoded_catalogue(training, features))
         width, slots = catalogue.count(), [f"_x{at}" for at in range(len(features.categorical))]
         for name, slot in zip(features.categorical, slots):
-            known = catalogue.where(F.col("raw_var") == name).withColumnRenamed("column_no", slot)
+            known = catalogue.where(F.col("raw_var") == name)
+            known = materialize(known.selectExpr("category", f"column_no AS {slot}"))
             rows = join_tables(rows, known, [JoinCondition(name, "=", "category")], [slot])
-            rows = materialize(rows.fillna(NO_COLUMN, [slot]))
+            rows = rows.fillna(NO_COLUMN, [slot])
     return rows.selectExpr(
         *map(quoted, [*keep, *features.numeric]),
         f"{width} AS width",

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlight.functions.bins import bin_count, bin_density, bin_number, bin_range
 from churnlight.functions.target import Target
 from churnlight.operators.coverage import CoverageRule, covered_values, covering_intervals
 from churnlight.operators.features import feature_name, numeric_cells
+from churnlight.operators.profile import profile_of_counts
 from churnlight.sources.scratch import materialize
 
 
@@ -45,7 +46,7 @@ class ClassDistributions:
             .groupBy("feature_no", "value")
             .agg(F.count("*").alias("n_rows"), *Target.class_counts())
         )
-        self._kept = covered_values(counts, _weighted_centres(counts), rule, "feature_no")
+        self._kept = covered_values(counts, profile_of_counts(counts), rule, "feature_no")
 
     def means(self) -> DataFrame:
         """Per feature and class with kept values: ``n_rows``, ``mean`` and ``missing_share``."""
@@ -105,28 +106,3 @@ def complete_histograms(binned: DataFrame, by: Sequence[str], weight: str) -> Da
         .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.col("n_bins") - 1)))
         .select(*histogram, "bin_no", n_rows.alias("n_rows"), density.alias("density"))
     )
-
-
-def _weighted_centres(counts: DataFrame) -> DataFrame:
-    """Mean and sample deviation from counted values, in one pass and without cancellation.
-
-    Values that occur equally often have equal weight, so Spark's stable variance applies to them.
-    The few groups that this leaves, at most about the root of the row count, are then pooled.
-    """
-    groups = (
-        counts.where(F.col("value").isNotNull())
-        .groupBy("feature_no", "n_rows")
-        .agg(
-            F.sum("n_rows").alias("size"),
-            F.sum(F.col("n_rows") * F.col("value")).alias("total"),
-            F.var_pop("value").alias("variance"),
-        )
-    )
-    feature = Window.partitionBy("feature_no")
-    squares = "sum(size * (variance + pow(total / size - mean, 2)))"
-    std = F.expr(f"sqrt(try_divide({squares}, sum(size) - 1)) AS std")
-    return (
-        groups.withColumn("mean", F.sum("total").over(feature) / F.sum("size").over(feature))
-        .groupBy("feature_no")
-        .agg(F.first("mean").alias("mean"), std)
-    )

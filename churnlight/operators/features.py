@@ -142,8 +142,14 @@ def _cells(
     frame: DataFrame, values: Sequence[str], value_type: str, keep: Sequence[Column]
 ) -> DataFrame:
     packed = unfused(F.expr(array_sql(values, value_type))).alias("_values")
-    rows = spread(frame.select(*keep, packed))
-    return rows.selectExpr("*", "posexplode(_values) AS (feature_no, value)").drop("_values")
+    return unpack(spread(frame.select(*keep, packed)), "_values", "feature_no", "value")
+
+
+def unpack(frame: DataFrame, array: str, place: str, element: str) -> DataFrame:
+    """Replace an array column by one row per ``element``, with its ``place`` from 0."""
+    # Before a plain explode Spark adds a filter for empty arrays, which computes them twice more.
+    exploded = frame.selectExpr("*", f"posexplode_outer({array}) AS ({place}, {element})")
+    return exploded.drop(array).where(F.col(place).isNotNull())
 
 
 def feature_name(names: Sequence[str], number: str = "feature_no") -> Column:

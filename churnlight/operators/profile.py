@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlight.functions.bins import bin_count
@@ -60,18 +60,44 @@ def numeric_stats(frame: DataFrame, names: Sequence[str], fill: float = NUMERIC_
     )
 
 
-def numeric_profile(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each feature's moments, range and exact number of distinct values, in one scan."""
-    figures = (
-        numeric_cells(frame, names)
+def profile_of_counts(counts: DataFrame) -> DataFrame:
+    """Each ``feature_no``'s moments, range and distinct values, from the ``n_rows`` per ``value``.
+
+    This takes one pass and suffers no cancellation. Values that occur equally often have equal
+    weight, so Spark's stable variance applies to them. The groups that this leaves, at most about
+    the square root of the row count, are then pooled.
+    """
+    groups = counts.groupBy("feature_no", "n_rows").agg(
+        F.expr("count(*) * n_rows AS n_all"),
+        F.expr("count(value) AS n_distinct"),
+        F.expr("count(value) * n_rows AS size"),
+        F.expr("sum(value) * n_rows AS total"),
+        F.expr("var_pop(value) AS variance"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+    )
+    feature = Window.partitionBy("feature_no")
+    mean = F.try_divide(F.sum("total").over(feature), F.sum("size").over(feature))
+    squares = "sum(size * (variance + pow(try_divide(total, size) - mean, 2)))"
+    return (
+        groups.withColumn("mean", mean)
         .groupBy("feature_no")
         .agg(
-            *_moments(),
-            F.count_distinct("value").alias("n_distinct"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+            F.expr("sum(size) AS n_values"),
+            F.expr("sum(n_distinct) AS n_distinct"),
+            F.expr("sum(n_all - size) / sum(n_all) AS missing_share"),
+            F.expr("first(mean) AS mean"),
+            F.expr(f"sqrt(try_divide({squares}, sum(size) - 1)) AS std"),
+            F.expr("min(min_value) AS min_value"),
+            F.expr("max(max_value) AS max_value"),
         )
     )
+
+
+def numeric_profile(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each feature's moments, range and exact number of distinct values, in one scan."""
+    by_value = numeric_cells(frame, names).groupBy("feature_no", "value")
+    figures = profile_of_counts(by_value.agg(F.count("*").alias("n_rows")))
     counts = ["n_values", "n_distinct"]
     return for_every_feature(figures, names, counts).select(
         "feature", *counts, "missing_share", "mean", "std", "min_value", "max_value"

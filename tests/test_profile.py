@@ -18,7 +18,7 @@ from churnlight.operators.distributions import ClassDistributions, feature_inter
 from churnlight.operators.features import Features, route_features
 from churnlight.plans import profiling
 from churnlight.sources.dictionary_file import DICTIONARY_SCHEMA
-from tests.support import assert_same_rows, read_frame
+from tests.support import assert_same_rows, executed_plan, read_frame
 
 
 def test_features_are_routed_by_type_and_bad_lists_are_refused(table):
@@ -43,6 +43,11 @@ def test_statistics_leave_missing_values_out(table):
     )
 
 
+def test_a_profile_scans_once_and_packs_each_row_once(spark, small_tables):
+    plan = executed_plan(profiling.numeric_profile(spark, small_tables))
+    assert plan.count("FileScan") == plan.count("array(cast(con_since_mon") == 1
+
+
 def test_an_empty_table_still_lists_its_features(table):
     empty = table("x double", [])
     assert_same_rows(profile.numeric_profile(empty, ["x"]), [("x", 0, 0, *[None] * 5)])
