@@ -190,7 +190,7 @@ class Config:
     Input tables are ``<table_dir>/<name>.parquet``, or catalog tables if there is no ``table_dir``.
     Feature definitions come from ``dictionary_table`` or from the CSV file ``dictionary_file``.
     ``unique_key`` names columns that identify an extract's row; without it, random splits cost a
-    shuffle. ``seed`` fixes all splits and samples.
+    shuffle. ``seed`` fixes the splits, and the sample that is explained of a stored test set.
     """
 
     score_name: str

@@ -83,6 +83,10 @@ def save_model(spark: SparkSession, model: Classifier, folder: str) -> None:
     Files(spark).write_json(f"{folder}/{DESCRIPTION_FILE}", description)
 
 
+def holds_model(spark: SparkSession, folder: str) -> bool:
+    return Files(spark).exists(table_path(folder, COLUMNS_TABLE))
+
+
 def load_model(spark: SparkSession, folder: str, booster: str | None = None) -> Classifier:
     """The model in a folder, checked against its encoded columns.
 
@@ -113,7 +117,7 @@ def load_encoding(spark: SparkSession, folder: str) -> Encoding:
 
 def _read_description(spark: SparkSession, folder: str) -> dict:
     files, path = Files(spark), f"{folder}/{DESCRIPTION_FILE}"
-    if not files.exists(table_path(folder, COLUMNS_TABLE)):
+    if not holds_model(spark, folder):
         raise MissingOutputError(f"No model is stored in {folder}; train one or name its folder")
     return files.read_json(path) if files.exists(path) else {}
 

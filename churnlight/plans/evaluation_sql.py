@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`churnlight.plans.evaluation`."""
+"""DuckDB SQL for :mod:`churnlight.plans.evaluation`."""
 
 from churnlight.plans.inputs_sql import (
     BASE_CATEGORICAL,

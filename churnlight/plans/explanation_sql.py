@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`churnlight.plans.explanation`."""
+"""DuckDB SQL for :mod:`churnlight.plans.explanation`."""
 
 from churnlight.plans.inputs_sql import (
     DEFINITIONS,

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`churnlight.plans.extraction`."""
+"""DuckDB SQL for :mod:`churnlight.plans.extraction`."""
 
 from churnlight.configs import packaged_config
 from churnlight.plans.inputs_sql import (

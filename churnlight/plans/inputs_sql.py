@@ -1,4 +1,4 @@
-"""Shared parts of the reference SQL. They state definitions as plainly as possible, not quickly."""
+"""Shared parts of the DuckDB SQL. They state definitions as plainly as possible, not quickly."""
 
 from churnlight.configs import packaged_config
 

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`churnlight.plans.profiling`."""
+"""DuckDB SQL for :mod:`churnlight.plans.profiling`."""
 
 from churnlight.plans.inputs_sql import (
     BASE_CATEGORICAL,

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`churnlight.plans.runs`."""
+"""DuckDB SQL for :mod:`churnlight.plans.runs`."""
 
 from churnlight.plans.scoring_sql import SCORE_JOB
 

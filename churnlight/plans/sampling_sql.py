@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`churnlight.plans.sampling`."""
+"""DuckDB SQL for :mod:`churnlight.plans.sampling`."""
 
 from churnlight.plans.inputs_sql import IS_TEST_MONTH, LABEL
 

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`churnlight.plans.scoring`."""
+"""DuckDB SQL for :mod:`churnlight.plans.scoring`."""
 
 from churnlight.plans.inputs_sql import SCORING_ROWS, four_decimals, with_models
 

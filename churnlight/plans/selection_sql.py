@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`churnlight.plans.selection`."""
+"""DuckDB SQL for :mod:`churnlight.plans.selection`."""
 
 from churnlight.plans.inputs_sql import (
     BASE_CATEGORICAL,

@@ -1,4 +1,4 @@
-"""Reference SQL for :mod:`churnlight.plans.streams`: what each stream amounts to in the end."""
+"""DuckDB SQL for :mod:`churnlight.plans.streams`: what each stream amounts to in the end."""
 
 from churnlight.plans.evaluation_sql import WITH_BACKTEST
 from churnlight.plans.extraction_sql import JUDGED_LINES

@@ -13,6 +13,7 @@ from churnlight.sources.tables import read_table, table_path, write_table
 from churnlight.sources.versions import VersionedFolder
 
 TABLE_PLACEHOLDER = re.compile(r"\{([A-Za-z_]\w*)\}")
+OWN_TABLE_COMMENT = "Filled by churnlight"
 
 
 def run_query_file(spark: SparkSession, query_file: str, table_dir: str | None) -> DataFrame:
@@ -44,14 +45,14 @@ def refresh_table(name: str, rows: DataFrame, storage: VersionedFolder) -> DataF
         literal = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {identifier} SET LOCATION '{literal}'")
     else:
-        spark.catalog.createTable(identifier, location, "parquet", stored.schema)
+        spark.catalog.createTable(identifier, location, "parquet", stored.schema, OWN_TABLE_COMMENT)
     return spark.table(identifier)
 
 
 def _check_refreshable(identifier: str, rows: DataFrame) -> None:
     spark = rows.sparkSession
-    if spark.catalog.getTable(identifier).tableType != "EXTERNAL":
-        raise ConfigError(f"{identifier} exists and is not an external table; choose another name")
+    if spark.catalog.getTable(identifier).description != OWN_TABLE_COMMENT:
+        raise ConfigError(f"{identifier} was not created by churnlight; choose another name")
     columns = spark.table(identifier).dtypes
     if columns != rows.dtypes:
         raise ConfigError(f"{identifier} has the columns {columns}, the query gives {rows.dtypes}")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from churnlight.functions.expressions import unfused
 from churnlight.functions.parsing import parse_as
+from churnlight.session import task_slots
 
 KEPT, SKIPPED, QUARANTINED = "kept", "skipped", "quarantined"
 
@@ -23,7 +24,7 @@ NULL_MARKS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-LINES_PER_PART = 50_000
+MIN_PART_LINES, MAX_PART_LINES = 50_000, 1_000_000
 
 
 def read_delivered_lines(
@@ -68,7 +69,9 @@ def restore_files(table: DataFrame, header: str, path: str) -> None:
 
     A long delivery is cut into parts, so that no task has to write a whole one.
     """
-    part = F.floor(F.col("line_no") / LINES_PER_PART).alias("part")
+    fair_share = table.count() // (4 * task_slots(table.sparkSession))
+    part_lines = min(max(fair_share, MIN_PART_LINES), MAX_PART_LINES)
+    part = F.floor(F.col("line_no") / part_lines).alias("part")
     lines = table.select("file_name", part, "line_no", "line_text")
     further_headers = (
         lines.groupBy("file_name", "part")
@@ -87,7 +90,7 @@ def restore_files(table: DataFrame, header: str, path: str) -> None:
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Judge and type each line: ``file_name``, ``status``, ``record`` and ``line_text``.
+    """Check and type each line: ``file_name``, ``status``, ``record`` and ``line_text``.
 
     Headers and empty lines are skipped. Lines with a stray or unclosed quote or with the wrong
     number of fields are quarantined and keep their text. All others are kept as a ``record`` of the

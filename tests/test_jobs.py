@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlight.__main__ import main
 from churnlight.config import Config, Stages, TableSource
@@ -119,6 +120,25 @@ def test_a_run_that_could_not_be_archived_does_not_start(spark, finished):
     assert list(Project(spark, config, str(folder)).train_extract.versions()) == [1]
 
 
+def test_training_never_writes_into_an_archived_model(spark, finished):
+    config, folder, reports = finished
+    with pytest.raises(ConfigError, match="finished model"):
+        train(Project(spark, config, str(folder), f"{reports['snapshot'].output}/model"))
+
+
+def test_the_labels_of_test_rows_have_no_influence_on_the_model(project):
+    settings = {"first_test_date": date(2018, 1, 31), "folds": 2, "grid": {"n_estimators": [1, 3]}}
+    config = project.config.changed("training", **settings)
+    project = replace(project, config=config, model_dir=None)
+    extract = extract_training(project)
+    honest = train(project)
+    flipped = "if(full_dt >= DATE '2018-01-31', if(churn = 'Yes', 'No', 'Yes'), churn)"
+    project.train_extract.replace(extract.withColumn("churn", F.expr(flipped)).repartition(3))
+    misled = train(project)
+    assert misled.model == honest.model
+    assert misled.test_auc == pytest.approx(1 - honest.test_auc)
+
+
 def test_a_restart_needs_only_the_stored_extract(project):
     config = replace(project.config, stages=Stages(score=True), table_dir="/no/such/folder")
     with pytest.raises(MissingOutputError, match="No scoring extract"):
@@ -146,8 +166,9 @@ def test_absent_features_and_a_listed_target_are_refused_by_name(project):
         extract_training(replace(project, config=unknown))
     rows = held_out_months(project.spark, project.config.table_dir, project.config.features)
     project.train_extract.replace(rows)
+    leaking = project.config.changed("training", features=["churn"])
     with pytest.raises(FeatureError, match="target"):
-        train(replace(project, config=project.config.changed("training", features=["churn"])))
+        train(replace(project, config=leaking, model_dir=None))
     project.score_extract.replace(rows.drop("bil_amount", "cob_region"))
     with pytest.raises(FeatureError, match="bil_amount, cob_region"):
         score(project, RUN_TIME)

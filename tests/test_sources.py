@@ -56,7 +56,7 @@ def test_every_delivered_line_is_kept_skipped_or_quarantined(spark, tmp_path, se
 
 
 def test_a_long_delivery_is_restored_in_parts_without_losing_a_row(table, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "LINES_PER_PART", 4)
+    monkeypatch.setattr(deliveries, "MAX_PART_LINES", 4)
     lines = [("01", 1, "id,note"), *[("01", at, f"{at},x") for at in range(2, 11)]]
     landed = table("file_name string, line_no int, line_text string", lines)
     deliveries.restore_files(landed, "id,note", f"{tmp_path}/files")
@@ -102,11 +102,13 @@ def test_a_table_keeps_its_content_when_a_refresh_fails(spark, tmp_path):
     spark.sql(f"DROP TABLE {name}")
 
 
-def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
-    spark.range(1).write.saveAsTable("someone_elses")
-    with pytest.raises(ConfigError, match="not an external table"):
-        refresh_table("someone_elses", spark.range(5), VersionedFolder(spark, str(tmp_path)))
-    assert spark.table("someone_elses").count() == 1
+def test_someone_elses_table_of_the_same_name_is_left_alone(spark, tmp_path):
+    spark.range(1).write.saveAsTable("managed")
+    spark.range(1).write.saveAsTable("elsewhere", path=f"{tmp_path}/elsewhere")
+    for name in ("managed", "elsewhere"):
+        with pytest.raises(ConfigError, match="not created by churnlight"):
+            refresh_table(name, spark.range(5), VersionedFolder(spark, str(tmp_path)))
+        assert spark.table(name).count() == 1
 
 
 def test_score_files_are_written_in_the_fixed_layout_and_read_back(spark, table, tmp_path):
