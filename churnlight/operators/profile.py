@@ -26,6 +26,7 @@ from churnlight.sources.small import local_table
 
 FIRST_LOOK_ROWS = 1_000
 SKETCH_PRECISION_BITS = 15
+SKETCHES_PER_SCAN = 100
 
 
 def _moments() -> list[Column]:
@@ -109,16 +110,16 @@ def estimate_distinct(frame: DataFrame, features: Features) -> DataFrame:
 
     Only sketches of a fixed size are shuffled. ``n_bins`` suits a numeric feature's histogram.
     """
-    numbers = numeric_cells(frame, features.numeric).withColumn("value", F.col("value") + 0.0)
-    texts = text_cells(frame, features.categorical)
     sketch = F.hll_sketch_agg(F.xxhash64("value"), SKETCH_PRECISION_BITS)
-    of_numbers, of_texts = (
-        cells.where("value IS NOT NULL")
-        .groupBy((F.col("feature_no") + first_no).alias("feature_no"))
-        .agg(F.count("*").alias("n_values"), F.hll_sketch_estimate(sketch).alias("n_distinct"))
-        for cells, first_no in ((numbers, 0), (texts, len(features.numeric)))
-    )
-    figures = of_numbers.union(of_texts)
+    schema = "feature_no int, n_values bigint, n_distinct bigint"
+    figures, first_no = local_table(frame.sparkSession, [], schema), 0
+    for names, cells_of in ((features.numeric, numeric_cells), (features.categorical, text_cells)):
+        # Spark falls back to sorting all rows once a task holds more than 128 sketches.
+        for start in range(0, len(names), SKETCHES_PER_SCAN):
+            scanned = names[start : start + SKETCHES_PER_SCAN]
+            by_feature = cells_of(frame, scanned).dropna().groupBy(F.col("feature_no") + first_no)
+            figures = figures.union(by_feature.agg(F.count("*"), F.hll_sketch_estimate(sketch)))
+            first_no += len(scanned)
     is_numeric = F.col("feature_no") < len(features.numeric)
     return for_every_feature(figures, features.names, ["n_values", "n_distinct"]).select(
         "feature",

@@ -108,6 +108,14 @@ def test_titles_follow_the_language_or_are_given_literally(table):
         assert [row.title for row in titled.collect()] == titles
 
 
+def test_hundreds_of_features_are_estimated_and_zero_has_no_sign(spark):
+    numbers = {f"x{at}": f"id % {at}" for at in range(1, 131)} | {"zero": "if(id < 9, 0D, -0D)"}
+    rows = spark.range(200).selectExpr(*[f"{v} AS {k}" for k, v in numbers.items()], "'' AS text")
+    estimates = profile.estimate_distinct(rows, Features(tuple(numbers), ("text",)))
+    expected = [(f"x{at}", at) for at in range(1, 131)] + [("zero", 1), ("text", 1)]
+    assert_same_rows(estimates.select("feature", "n_distinct"), expected)
+
+
 def test_estimated_distinct_counts_are_close_to_the_exact_ones(spark, tables):
     base = read_frame(tables, "contract_base").replace([np.inf, -np.inf], np.nan)
     estimates = profiling.approx_distinct_counts(spark, tables).collect()
