@@ -39,6 +39,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
+    def qualified(self, path: str) -> str:
+        """The path in full. The catalog would look for a relative one in its own folder."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
@@ -94,4 +99,4 @@ class Files:
         system, location = self._locate(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
-        return system.makeQualified(location).toString()
+        return self.qualified(path)

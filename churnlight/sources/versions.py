@@ -23,10 +23,10 @@ class VersionedFolder:
     """A folder of numbered versions, named ``v<number>-<attempt>``."""
 
     def __init__(self, spark: SparkSession, root: str, content: str = "output"):
+        self._files = Files(spark)
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = self._files.qualified(root)
         self.content = content
-        self._files = Files(spark)
 
     def versions(self) -> dict[int, str]:
         """The folder of each published version by its number, oldest first."""

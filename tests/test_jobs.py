@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -22,10 +23,11 @@ from churnlight.jobs.project import Project
 from churnlight.jobs.run import run
 from churnlight.jobs.score import score
 from churnlight.jobs.train import train
+from churnlight.plans.extraction_sql import EXTRACT_SCORE_JOB
 from churnlight.plans.inputs import held_out_months
 from churnlight.sources.reports import read_report
 from churnlight.sources.score_file import read_score_file
-from tests.support import assert_same_rows, read_frame
+from tests.support import assert_same_rows, read_frame, run_sql
 
 RUN_TIME = datetime(2018, 7, 1, 6)
 
@@ -149,6 +151,15 @@ def test_a_restart_needs_only_the_stored_extract(project):
     assert reports["score"].auc is None
 
 
+def test_a_relative_data_folder_and_an_odd_score_name_lose_no_rows(project):
+    config = replace(project.config, score_name="Price rise 5%")
+    elsewhere = replace(project, config=config, data_dir=os.path.relpath(project.data_dir))
+    expected = run_sql(EXTRACT_SCORE_JOB, config.table_dir)
+    project.spark.sql(f"DROP TABLE IF EXISTS {config.score_source.table}")
+    for _ in ("create", "refresh"):
+        assert_same_rows(extract_scoring(elsewhere), expected)
+
+
 def test_extracts_are_kept_apart_and_can_be_capped_per_class(project):
     capped = replace(project, config=project.config.changed("train_source", rows_per_class=10))
     training = extract_training(capped)

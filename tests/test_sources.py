@@ -75,10 +75,10 @@ def test_a_failed_write_leaves_the_current_version_in_place(spark, tmp_path):
     with pytest.raises(RuntimeError), output.publish() as broken:
         spark.range(1).write.parquet(f"{broken}/rows.parquet")
         raise RuntimeError("the application died")
-    assert output.current().endswith(first)
+    assert output.current() == first
     with output.publish() as second:
         pass
-    assert output.current().endswith(second) and list(output.versions()) == [1, 2]
+    assert output.current() == second and list(output.versions()) == [1, 2]
     assert output.superseded() == [output.versions()[1]]
 
 
