@@ -95,8 +95,15 @@ class Files:
 
     def new_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a folder with a name of its own, which goes away when the application ends."""
-        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        path = self.qualified(f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
         system, location = self._locate(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
-        return self.qualified(path)
+        return path
+
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a folder of ``new_temporary_folder`` early. Any other path is left alone."""
+        system, location = self._locate(path)
+        if system.cancelDeleteOnExit(location):
+            recursive = True
+            system.delete(location, recursive)

@@ -44,3 +44,32 @@ def pin(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep its partitions and their row order exactly as they are."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+class Workspace:
+    """The intermediate tables of one job, removed when the ``with`` block ends.
+
+    Whatever the job returns must not read them any more: it goes through ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._folders)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once and continue from the written table."""
+        folder = scratch_folder(self._spark)
+        stored = write_table(frame, folder, "rows")
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove tables that ``store`` returned, once nothing reads them any more."""
+        for frame in stored:
+            Files(self._spark).remove_temporary_folder(self._folders.pop(frame))
