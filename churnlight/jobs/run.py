@@ -18,6 +18,7 @@ from churnlight.jobs.project import Project
 from churnlight.jobs.score import score
 from churnlight.jobs.snapshot import snapshot
 from churnlight.jobs.train import train
+from churnlight.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,8 @@ def run(
     """Run a score's stages, and report on each of them in order.
 
     ``full_train`` and ``full_score`` override all configured stage switches. Stages talk only
-    through ``data_dir``, so a stopped run is resumed by switching on the stages that are left.
+    through ``data_dir``, so a stopped run is resumed by switching on the stages that are left. Each
+    stage removes its intermediate tables when it ends.
     """
     if full_train and full_score:
         raise ConfigError("Choose either the full training run or the full scoring run")
@@ -58,7 +60,8 @@ def run(
 
     reports = {}
     for stage, is_on in asdict(config.stages).items():
-        reports[stage] = _run_stage(stage, project, run_time) if is_on else StageReport(ran=False)
+        with scratch_scope(spark):
+            reports[stage] = _run_stage(stage, project, run_time) if is_on else StageReport(False)
         log.info("%s: %s", stage, reports[stage].output or "switched off")
     return reports | {"snapshot": StageReport(output=snapshot(project, run_time))}
 

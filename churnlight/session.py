@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -70,7 +71,8 @@ def concurrently(
 ) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        pending = [pool.submit(copy_context().run, action) for action in inheriting]
         try:
             return [future.result() for future in pending]
         finally:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from churnlight.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Spark's checkpoints are directed to it too."""
@@ -27,8 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts as long as the application."""
-    return Files(spark).new_temporary_folder(shared_folder(spark), "churnlight")
+    """A new, empty folder that lasts as long as the application or the enclosing scratch scope."""
+    folder = Files(spark).new_temporary_folder(shared_folder(spark), "churnlight")
+    if (made := _SCOPE.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes, for work that stores all its results."""
+    made: list[str] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            Files(spark).remove_temporary_folder(folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from churnlight.functions.expressions import column
+from churnlight.sources.scratch import scratch_scope
 from churnlight.sources.tables import table_path
 from churnlight.sources.versions import VersionedFolder
 
+BATCH = "_batch"
+BATCHES_PER_SNAPSHOT = 100
+
 
 class StreamJob(ABC):
     """A ``stream`` that is processed into ``folder``."""
@@ -38,9 +45,7 @@ class StreamJob(ABC):
 class BatchStore:
     """A ``foreachBatch`` sink that stores each batch once, however often it is replayed."""
 
-    def __init__(
-        self, storage: VersionedFolder, transform: Callable[[DataFrame], DataFrame] | None = None
-    ):
+    def __init__(self, storage: VersionedFolder, transform: Callable[[DataFrame, int], DataFrame]):
         self._storage = storage
         self._transform = transform
 
@@ -49,25 +54,49 @@ class BatchStore:
             # A replayed batch must still be consumed, or an aggregation would not save its state.
             batch.write.format("noop").mode("append").save()
             return
-        with self._storage.publish(batch_id) as folder:
-            rows = self._transform(batch) if self._transform else batch
+        with scratch_scope(batch.sparkSession), self._storage.publish(batch_id) as folder:
+            rows = self._transform(batch, batch_id)
             rows.write.parquet(table_path(folder, "rows"))
 
-    def paths(self) -> list[str]:
-        """The table of each stored batch, oldest first."""
-        return [table_path(folder, "rows") for folder in self._storage.versions().values()]
+    def paths(self) -> dict[int, str]:
+        """The table of each stored batch by its id, oldest first."""
+        versions = self._storage.versions()
+        return {batch_id: table_path(folder, "rows") for batch_id, folder in versions.items()}
 
 
 class RunningAggregate(StreamJob):
-    """An aggregate in Spark's state store, whose current rows are stored after each batch."""
+    """An aggregate in Spark's state store, with one row for each value of ``keys``.
+
+    A batch stores only the groups that it changed. Now and then one stores all groups, so that a
+    reader never has to go back further than that.
+    """
 
-    def __init__(self, aggregate: DataFrame, folder: str):
+    def __init__(self, aggregate: DataFrame, keys: Sequence[str], folder: str):
         super().__init__(aggregate, folder)
-        self._store = BatchStore(VersionedFolder(self.spark, f"{folder}/aggregate"))
+        self._keys = keys
+        self._store = BatchStore(VersionedFolder(self.spark, f"{folder}/aggregate"), self._to_store)
 
     def writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("complete").foreachBatch(self._store)
+        return self.stream.writeStream.outputMode("update").foreachBatch(self._store)
 
     def stored(self) -> DataFrame:
         """The aggregate as of the last finished batch."""
-        return self.spark.read.schema(self.stream.schema).parquet(*self._store.paths()[-1:])
+        changes, n_batches = self._since_snapshot()
+        return (self._latest(changes) if n_batches > 1 else changes).drop(BATCH)
+
+    def _to_store(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        changed = changed.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        if batch_id == 0 or batch_id % BATCHES_PER_SNAPSHOT:
+            return changed
+        return self._latest(changed.union(self._since_snapshot()[0]))
+
+    def _since_snapshot(self) -> tuple[DataFrame, int]:
+        paths = self._store.paths()
+        snapshot = max(paths, default=0) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+        needed = [path for batch_id, path in paths.items() if batch_id >= snapshot]
+        schema = T.StructType([*self.stream.schema, T.StructField(BATCH, T.LongType())])
+        return self.spark.read.schema(schema).parquet(*needed), len(needed)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*map(column, changes.columns)), BATCH).alias("_newest")
+        return changes.groupBy(*map(column, self._keys)).agg(newest).select("_newest.*")

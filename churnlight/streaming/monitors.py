@@ -17,7 +17,7 @@ class CategoryMonitor(RunningAggregate):
     """Class counts of every category. Rare ones are kept, since they may become common."""
 
     def __init__(self, rows: DataFrame, names: Sequence[str], target: Target, folder: str):
-        super().__init__(category_counts(rows, names, target), folder)
+        super().__init__(category_counts(rows, names, target), ["feature", "category"], folder)
 
     def rates(self, min_share: float = MIN_SUPPORT) -> DataFrame:
         """The class percentages of the categories that are well supported by now."""
@@ -28,7 +28,7 @@ class NumericMonitor(RunningAggregate):
     """Count, missing share, mean and deviation of each numeric feature within groups."""
 
     def __init__(self, rows: DataFrame, names: Sequence[str], by: Sequence[str], folder: str):
-        super().__init__(numeric_moments(rows, names, by), folder)
+        super().__init__(numeric_moments(rows, names, by), [*by, "feature"], folder)
 
 
 class ConfusionMonitor(RunningAggregate):
@@ -37,4 +37,4 @@ class ConfusionMonitor(RunningAggregate):
     def __init__(self, outcomes: DataFrame, by: Sequence[str], threshold: float, folder: str):
         counts = counts_at(outcomes, by, [threshold])
         accuracy = "(tp + tn) / (tp + fp + fn + tn) AS accuracy"
-        super().__init__(counts.selectExpr(*by, "tp", "fp", "fn", "tn", accuracy), folder)
+        super().__init__(counts.selectExpr(*by, "tp", "fp", "fn", "tn", accuracy), by, folder)

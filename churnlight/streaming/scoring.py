@@ -35,10 +35,10 @@ class StreamingScorer(StreamJob):
         """All scores so far, in the score layout."""
         id_type = self.stream.schema[self._config.entity_column].dataType.simpleString()
         reader = self.spark.read.schema(SCORE_SCHEMA.format(id_type=id_type))
-        return reader.parquet(*self._store.paths())
+        return reader.parquet(*self._store.paths().values())
 
-    def _score_batch(self, requests: DataFrame) -> DataFrame:
-        # Unlike a stream-static join, a batch join can skip most of the base and salt heavy keys.
+    def _score_batch(self, requests: DataFrame, batch_id: int) -> DataFrame:
+        # Unlike a stream-static join, a batch join shuffles only the base rows that are asked for.
         features = self._model.encoding.features.names
         rows = join_tables(requests, self._base, equal_on(*self._keys), features)
         return score_rows(rows, self._model, self._config)

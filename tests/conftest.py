@@ -25,15 +25,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _tables_of(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables_of("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
     """Tables that are large enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables_of("sf0.01")
 
 
 @pytest.fixture(scope="session")

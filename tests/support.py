@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(sql: str, table_dir: str) -> pa.Table:
@@ -67,6 +69,32 @@ def pairwise_auc(scores: Iterable[float], labels: Iterable[int]) -> float:
     return float((np.mean([np.sign(score - negatives).mean() for score in scores[labels]]) + 1) / 2)
 
 
+class Work(NamedTuple):
+    """What Spark did for an action, over all of its jobs."""
+
+    jobs: int
+    rows_read: int
+    rows_shuffled: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """Run an action and count what it took."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = list(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stage_ids = {each for job in jobs for each in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    stages = [store.lastStageAttempt(each) for each in stage_ids if tracker.getStageInfo(each)]
+    rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    return Work(len(jobs), sum(stage.inputRecords() for stage in stages), rows_shuffled)
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan that Spark ended up running."""
     frame.collect()

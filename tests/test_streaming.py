@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from churnlight.functions.target import Target
 from churnlight.plans import streams, streams_sql
+from churnlight.streaming import base
 from churnlight.streaming.base import BatchStore
+from churnlight.streaming.monitors import CategoryMonitor
 from tests.support import assert_same_rows, run_sql
 
 
@@ -63,3 +67,17 @@ def test_the_streaming_extract_resumes_where_it_stopped(spark, small_tables, del
     for third in (2, 0, 1, 1):
         tally = streams.stream_file_extract(spark, deliver("subscriber_lines", third))
     assert_same_rows(tally, run_sql(streams_sql.STREAM_FILE_EXTRACT, small_tables))
+
+
+def test_a_batch_stores_only_changed_groups_until_the_next_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(base, "BATCHES_PER_SNAPSHOT", 2)
+    (tmp_path / "in").mkdir()
+    rows = spark.readStream.schema("kind string, churn string").parquet(f"{tmp_path}/in")
+    monitor = CategoryMonitor(rows, ["kind"], Target(), f"{tmp_path}/job")
+    for number, kinds in enumerate(["abc", "a", "d", "b"]):
+        batch = pa.table({"kind": list(kinds), "churn": ["Yes"] * len(kinds)})
+        pq.write_table(batch, tmp_path / "in" / f"{number}.parquet")
+        monitor.catch_up()
+    stored = sorted(tmp_path.glob("job/aggregate/*/rows.parquet"))
+    assert [pq.read_table(path).num_rows for path in stored] == [3, 1, 4, 1]
+    assert_same_rows(monitor.stored().select("category", "n_rows"), zip("abcd", [2, 2, 1, 1]))
