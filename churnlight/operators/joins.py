@@ -15,7 +15,7 @@ from churnlight.errors import ConfigError
 from churnlight.functions.expressions import column, quoted
 from churnlight.operators.features import require_columns
 from churnlight.operators.salting import KEEPS_UNMATCHED, JoinSide, balanced_join
-from churnlight.operators.sizing import is_small, looks_small, spread
+from churnlight.operators.sizing import is_small, looks_small, size_test, spread
 from churnlight.sources.scratch import materialize
 
 JOIN_TYPES = ("inner", "left", "right", "full")
@@ -78,7 +78,8 @@ def join_tables(
     """All columns of ``left`` with the given ``columns`` of ``right``.
 
     As in SQL, nulls match nothing and repeats multiply. A ``right`` side of checked, small size is
-    broadcast. Otherwise only its part within the left key ranges is read, and heavy keys get salt.
+    broadcast. Otherwise only the part that the left keys ask for is shuffled, and heavy keys get
+    salt.
     """
     if how not in JOIN_TYPES:
         raise ConfigError(f"The join type must be one of {JOIN_TYPES}: {how!r}")
@@ -95,37 +96,38 @@ def join_tables(
     on = reduce(operator.and_, [condition.predicate() for condition in conditions])
     output = [quoted(name) for name in (*left.columns, *columns)]
     right_is_optional = how not in KEEPS_UNMATCHED["right"]
-    if right_is_optional and looks_small(right):
-        if is_small(right):
-            return spread(left).join(F.broadcast(right), on, how).selectExpr(*output)
-        right = right.hint("merge")
+    if right_is_optional and looks_small(right) and is_small(right):
+        return spread(left).join(F.broadcast(right), on, how).selectExpr(*output)
 
     right_keys = [compared[each.right] for each in equalities]
     left_side = JoinSide("left", left, [each.left for each in equalities], left_compared)
     right_side = JoinSide("right", right, right_keys, list(compared.values()))
     if right_is_optional:
-        right_side = _within_key_ranges(right_side, left_side)
+        right_side = _asked_for(right_side, left_side)
     only_equalities = len(equalities) == len(conditions)
     return balanced_join(left_side, right_side, on, how, only_equalities).selectExpr(*output)
 
 
-def _within_key_ranges(side: JoinSide, other: JoinSide) -> JoinSide:
-    """Leave out the rows beyond the other side's least and greatest keys.
+def _asked_for(side: JoinSide, other: JoinSide) -> JoinSide:
+    """Leave out rows that the other side has no key for, before anything is shuffled.
 
-    The filter reaches the scan, so scoring two months does not read years of history.
+    Its least and greatest keys reach the scan, so scoring two months does not read years of
+    history. If its keys are measured as few, they are broadcast and filter what is read.
     """
+    keys = other.rows.select(*map(column, dict.fromkeys(other.keys)))
     ranged = {}
     for key, other_key in zip(side.keys, other.keys):
         key_type = side.rows.schema[key].dataType
         has_range = isinstance(key_type, T.IntegralType | T.DateType | T.StringType)
         if has_range and key_type == other.rows.schema[other_key].dataType:
             ranged[key, key_type] = f"array(min({quoted(other_key)}), max({quoted(other_key)}))"
-    if not ranged:
-        return side
-    ends = other.rows.selectExpr(*[f"cast({each} AS array<string>)" for each in ranged.values()])
-    rows = side.rows
-    for (key, key_type), pair in zip(ranged, ends.first()):
+    ends = [F.expr(f"cast({each} AS array<string>)") for each in ranged.values()]
+    rows, (keys_are_few, *pairs) = side.rows, keys.agg(size_test(keys), *ends).first()
+    for (key, key_type), pair in zip(ranged, pairs):
         rows = rows.where(column(key).between(*[F.lit(end).cast(key_type) for end in pair]))
+    if keys_are_few:
+        same_key = [column(own) == column(wanted) for own, wanted in zip(side.keys, other.keys)]
+        rows = rows.join(F.broadcast(keys), same_key, "left_semi")
     return replace(side, rows=rows)
 
 

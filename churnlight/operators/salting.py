@@ -10,8 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnlight.functions.expressions import column, quoted
 from churnlight.session import shuffle_partitions
@@ -20,7 +23,7 @@ KEEPS_UNMATCHED = {"left": ("left", "full"), "right": ("right", "full")}
 
 ROWS_PER_SALT = 10_000
 KEY_SAMPLE_SHARE = 0.002
-MAX_HEAVY_KEYS = 1_024
+SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -50,16 +53,15 @@ def balanced_join(
     left: JoinSide, right: JoinSide, on: Column, how: str, only_equalities: bool
 ) -> DataFrame:
     """The rows of the plain join, possibly with helper columns."""
-    heavy = _heavy_keys(left, right)
-    found = heavy.toArrow()
-    if not found.num_rows:
-        return left.rows.join(right.rows, on, how)
-    heavy = left.rows.sparkSession.createDataFrame(found, heavy.schema)
-    scattered = set(found["_side"].to_pylist())
+    heavy, schema = _heavy_keys(left, right)
+    if not heavy.num_rows:
+        return _shuffled_join(left.rows, right.rows, on, how)
+    scattered = set(heavy["_side"].to_pylist())
+    heavy = left.rows.sparkSession.createDataFrame(heavy, schema)
     left, right = (_salted(side, heavy, side.name in scattered) for side in (left, right))
 
     on = on & (left.salt == right.salt)
-    joined = left.rows.join(right.rows, on, how)
+    joined = _shuffled_join(left.rows, right.rows, on, how)
     copied_and_kept = [
         (side, other)
         for side, other in ((left, right), (right, left))
@@ -74,8 +76,17 @@ def balanced_join(
     return joined
 
 
-def _heavy_keys(left: JoinSide, right: JoinSide) -> DataFrame:
-    """The heaviest keys, each with its heavier ``_side`` and a number of ``_salts``."""
+def _shuffled_join(left: DataFrame, right: DataFrame, on: Column, how: str) -> DataFrame:
+    """Without the hint, Spark would broadcast whichever side has small files."""
+    return left.join(right.hint("merge"), on, how)
+
+
+def _heavy_keys(left: JoinSide, right: JoinSide) -> tuple[pa.Table, StructType]:
+    """Every heavy key, with its heavier ``_side`` and a number of ``_salts``.
+
+    A salt takes a quarter of the rows of an average partition, and a key is heavy if it needs
+    several. So there are fewer than four heavy keys per partition, and none is left out.
+    """
     key_names = [f"_key{at}" for at in range(len(left.keys))]
     left_sample, right_sample = (
         side.rows.select(*map(column, side.keys), F.lit(side.name))
@@ -84,20 +95,26 @@ def _heavy_keys(left: JoinSide, right: JoinSide) -> DataFrame:
         for side in (left, right)
     )
     on_left, on_right = (F.count_if(F.col("_side") == side.name) for side in (left, right))
-    wanted = F.ceil(F.greatest(on_left, on_right) / (KEY_SAMPLE_SHARE * ROWS_PER_SALT))
-    max_salts = 4 * shuffle_partitions(left.rows.sparkSession)
-    return (
+    least_per_salt = KEY_SAMPLE_SHARE * ROWS_PER_SALT
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(left.rows.sparkSession)
+    counts = (
         left_sample.union(right_sample)
-        .groupBy(*key_names)
+        .groupingSets([key_names, []], *key_names)
         .agg(
             F.when(on_left >= on_right, left.name).otherwise(right.name).alias("_side"),
-            wanted.alias("_salts"),
+            F.when(F.grouping_id() == 0, F.greatest(on_left, on_right))
+            .otherwise(F.count("*") + 1)
+            .alias("_sampled"),
         )
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HEAVY_KEYS)
-        .withColumn("_salts", F.least("_salts", F.lit(max_salts)).cast("int"))
+        .where(F.col("_sampled") > least_per_salt)
     )
+    # The total comes first, then the keys from the heaviest down.
+    found = counts.orderBy(F.desc("_sampled")).limit(1 + all_salts).toArrow()
+    sampled = found["_sampled"].to_numpy()
+    per_salt = max(least_per_salt, sampled.max(initial=0) / all_salts)
+    salts = np.ceil(sampled[1:] / per_salt).astype(np.int32)
+    heavy = found.drop_columns("_sampled")[1:].append_column("_salts", [salts]).filter(salts > 1)
+    return heavy, counts.drop("_sampled").schema.add("_salts", "integer")
 
 
 def _salted(side: JoinSide, heavy: DataFrame, is_scattered: bool) -> JoinSide:
@@ -128,7 +145,7 @@ def _never_matched(side: JoinSide, other: JoinSide, on: Column) -> DataFrame:
     copies = side.rows.where(side.n_copies.isNotNull())
     compared = F.struct(*map(column, dict.fromkeys(side.compared)))
     hopeless = (
-        copies.join(other.rows.where(other.has_heavy_key), on, "left_anti")
+        _shuffled_join(copies, other.rows.where(other.has_heavy_key), on, "left_anti")
         .groupBy(compared.alias("_compared"))
         .agg((F.count_distinct(side.salt) == F.max(side.n_copies)).alias("_under_all_salts"))
         .where("_under_all_salts")

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from churnlight.functions.expressions import column
 from churnlight.session import task_slots
 
 BROADCAST_FILE_BYTES = 10 << 20
 BROADCAST_ROWS = 250_000
 BROADCAST_CELLS = 6_000_000
+BROADCAST_TEXT_BYTES = 32 << 20
 WORTH_SPREADING_BYTES = 256 << 10
 SPLIT_BYTES = 4 << 20
 ROW_GROUP_BYTES = 64 << 20
+# By default, Spark packs no more files than this into one task.
+FILES_PER_TASK = 32
 
 
 def looks_small(frame: DataFrame) -> bool:
@@ -21,13 +26,31 @@ def looks_small(frame: DataFrame) -> bool:
     return int(estimate) <= BROADCAST_FILE_BYTES
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a count confirms it. Millions of equal rows compress into a tiny file.
+def size_test(frame: DataFrame) -> Column:
+    """An aggregate that tells whether the frame's columns are small enough to broadcast.
 
-    The cells bound the memory of a broadcast, and the rows what one row can multiply into.
+    Cells and decoded bytes bound the memory, and the rows what one row can multiply into.
     """
-    n_rows = frame.count()
-    return n_rows <= BROADCAST_ROWS and n_rows * len(frame.columns) <= BROADCAST_CELLS
+    n_bytes = F.lit(0).cast("long")
+    for field in frame.schema:
+        value = column(field.name)
+        if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+            value = F.to_json(value)
+        elif not isinstance(field.dataType, T.StringType | T.BinaryType):
+            continue
+        n_bytes += F.coalesce(F.sum(F.octet_length(value)), F.lit(0))
+    most_rows = min(BROADCAST_ROWS, BROADCAST_CELLS // len(frame.columns))
+    return (F.count("*") <= most_rows) & (n_bytes <= BROADCAST_TEXT_BYTES)
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether measuring confirms it. Equal rows and repeated long texts make a tiny file."""
+    return frame.agg(size_test(frame)).first()[0]
+
+
+def least_tasks(frame: DataFrame) -> int:
+    """About how many tasks read a frame at the least, by the files under it. This costs no job."""
+    return max(1, len(frame.inputFiles()) // FILES_PER_TASK)
 
 
 def spread(frame: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from churnlight.errors import ConfigError, FeatureError
 from churnlight.operators import joins, salting, sizing
 from churnlight.operators.joins import JoinCondition, attach_by_group, equal_on, join_tables
-from tests.support import assert_same_rows, executed_plan
+from churnlight.sources.tables import write_table
+from tests.support import assert_same_rows, executed_plan, work_of
 
 RESIDUALS = {
     "equality only": ((), lambda day, start, end: True),
@@ -74,6 +76,11 @@ def test_copies_of_one_row_are_joined_in_many_tasks(spark, session_settings):
     assert max(per_task) < 300_000
 
 
+def broadcast_joins(plan: str) -> list[str]:
+    """The type of each. A semi join is the filter by the few left keys, which are measured."""
+    return re.findall(r"BroadcastHashJoin .*, (\w+), Build", plan)
+
+
 def test_a_tiny_file_of_very_many_rows_is_not_broadcast(spark, tmp_path):
     spark.range(4_000_000).selectExpr("7L AS key", "1 AS x").write.parquet(f"{tmp_path}/copies")
     right = spark.read.parquet(f"{tmp_path}/copies")
@@ -82,6 +89,37 @@ def test_a_tiny_file_of_very_many_rows_is_not_broadcast(spark, tmp_path):
     assert "BroadcastHashJoin" not in plan
 
 
+def test_a_tiny_file_of_long_repeated_text_is_not_broadcast(spark, tmp_path):
+    texts = spark.range(2_000).selectExpr("id AS key", "repeat('x', 40000) AS x")
+    right = write_table(texts, str(tmp_path), "texts")
+    assert sizing.looks_small(right) and sizing.is_small(right.drop("x"))
+    assert not sizing.is_small(right) and not sizing.is_small(right.select(F.array("x").alias("x")))
+    plan = executed_plan(join_tables(spark.range(3).toDF("key"), right, equal_on("key"), ["x"]))
+    assert broadcast_joins(plan) == ["LeftSemi"]
+
+
+def test_rows_that_few_scattered_keys_do_not_ask_for_are_not_shuffled(spark):
+    left = spark.range(0, 600_000, 6_000).toDF("key")
+    right = spark.range(600_000).selectExpr("id AS key", "id AS x")
+    work = work_of(spark, lambda: join_tables(left, right, equal_on("key"), ["x"]).collect())
+    assert work.rows_shuffled < 300
+
+
+def test_every_one_of_over_a_thousand_heavy_keys_is_split(
+    spark, session_settings, nothing_is_small
+):
+    session_settings({"spark.sql.shuffle.partitions": "1500"})
+    left = spark.range(1_300).toDF("key")
+    right = spark.range(1_300 * 64).selectExpr("id % 1300 AS right_key")
+    sides = [
+        salting.JoinSide(name, rows, rows.columns, rows.columns)
+        for name, rows in (("left", left), ("right", right))
+    ]
+    joined = salting.balanced_join(*sides, F.expr("key = right_key"), "inner", True)
+    sizes = [row[2] for row in joined.groupBy("key", sides[1].salt).count().collect()]
+    assert sum(sizes) == 1_300 * 64 and max(sizes) < 32
+
+
 def test_the_left_key_range_reaches_the_scan_of_the_right(table, spark, tmp_path, nothing_is_small):
     months = [(date(2018, month, 1), month) for month in range(1, 13)]
     table("day date, x int", months).write.partitionBy("day").parquet(f"{tmp_path}/base")
