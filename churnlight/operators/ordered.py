@@ -11,17 +11,21 @@ from collections.abc import Callable, Sequence
 from fractions import Fraction
 from typing import Literal, NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnlight.functions.expressions import column, constant_array, quoted
+from churnlight.operators.sizing import least_tasks
 from churnlight.session import task_slots
 
 SLICE = "_slice"
 MIN_SLICE_ROWS = 2_000
 MAX_SLICE_ROWS = 2_000_000
-MAX_SLICES = 16_384
+SLICES_PER_SLOT = 4
 SAMPLES_PER_SLICE = 32
+# The low bits of Spark's increasing id number the rows of a task.
+ROW_NUMBER_BITS = 33
 
 
 class Running(NamedTuple):
@@ -49,24 +53,34 @@ def with_edges_below(
 def with_slices(frame: DataFrame, order: str, like: DataFrame | None = None) -> DataFrame:
     """Add ``SLICE``, a number that grows with ``order`` and marks parts of similar size.
 
-    The edges come from a sample, which affects only the balance. If the frame is an aggregate, the
-    sample is cheaper to take from its input, given as ``like``.
+    The edges come from one sampling pass, which affects only the balance. If the frame is an
+    aggregate, the sample is cheaper to take from its input, given as ``like``.
     """
-    values = (frame if like is None else like).select(column(order))
-    n_rows = values.count()
-    wanted = max(4 * task_slots(frame.sparkSession), n_rows // MAX_SLICE_ROWS)
-    n_slices = min(n_rows // MIN_SLICE_ROWS, wanted, MAX_SLICES)
-    edges = []
-    if n_slices > 1:
-        share = min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows)
-        sample = sorted(row[0] for row in values.dropna().sample(share, seed=0).collect())
-        stride = max(1, len(sample) // n_slices)
-        edges = sorted(set(sample[stride : stride * n_slices : stride]))
+    wanted = SLICES_PER_SLOT * task_slots(frame.sparkSession)
+    values = (frame if like is None else like).select(column(order).alias("value")).dropna()
+    sample = _weighted_sample(values, wanted * SAMPLES_PER_SLICE).toArrow().sort_by("value")
+    rows_up_to = np.cumsum(sample["stride"].to_numpy())
+    n_rows = int(rows_up_to.max(initial=0))
+    n_slices = min(n_rows // MIN_SLICE_ROWS, max(wanted, n_rows // MAX_SLICE_ROWS))
+    places = np.searchsorted(rows_up_to, np.linspace(0, n_rows, n_slices + 1)[1:-1])
+    edges = sorted(set(sample["value"].take(places).to_pylist()))
     array = constant_array(edges, frame.schema[order].dataType.simpleString())
     with_edges = frame.withColumn("_edges", array)
     return with_edges_below(with_edges, SLICE, order, "_edges", len(edges)).drop("_edges")
 
 
+def _weighted_sample(values: DataFrame, n_wanted: int) -> DataFrame:
+    """Some values, each with the ``stride`` of rows that it stands for, without counting first.
+
+    A task takes the rows that it has seen so far as a sign of how many there are in all, and
+    samples ever more thinly, though never too thinly for the largest slice.
+    """
+    seen = F.monotonically_increasing_id() % (1 << ROW_NUMBER_BITS) + 1
+    least, most = (F.lit(max(1.0, n / SAMPLES_PER_SLICE)) for n in (MIN_SLICE_ROWS, MAX_SLICE_ROWS))
+    stride = F.greatest(least, F.least(most, seen * (least_tasks(values) / n_wanted)))
+    return values.withColumn("stride", stride).where(F.rand(0) * F.col("stride") < 1)
+
+
 def with_running(sliced: DataFrame, by: Sequence[str], order: str, **figures: Running) -> DataFrame:
     """Replace ``SLICE`` by running figures over each group of ``by``, in ascending ``order``.
 

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from churnlight.operators import calibration, curves
 from churnlight.plans import evaluation
-from tests.support import assert_same_rows, executed_plan, pairwise_auc, read_frame, to_pandas
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    pairwise_auc,
+    read_frame,
+    to_pandas,
+    work_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +139,8 @@ def test_a_curve_aggregates_the_log_once_and_reads_only_its_columns(spark, table
     plan = executed_plan(evaluation.roc_curve(spark, tables))
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
     assert "ReadSchema: struct<score_name:string,score:double,churn:string>" in plan
+
+
+def test_an_area_reads_the_log_twice_in_all_once_for_the_slice_edges(spark, tables):
+    work = work_of(spark, lambda: evaluation.roc_auc(spark, tables).collect())
+    assert work.rows_read == 2 * len(read_frame(tables, "backtest"))
