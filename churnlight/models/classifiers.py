@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
@@ -93,6 +94,16 @@ class TreeEnsemble(Classifier):
     def used_columns(self) -> list[int]:
         return sorted({split.column for split in self.splits()})
 
+    def smallest_leaf(self) -> float | None:
+        """The least training weight in any leaf below a split."""
+        children = [child for split in self.splits() for child in (split.yes, split.no)]
+        return min((child.cover for child in children if isinstance(child, Leaf)), default=None)
+
+    def most_thresholds(self) -> int:
+        """The most distinct thresholds at which any one column is split."""
+        cuts = {(split.column, split.threshold) for split in self.splits()}
+        return max(Counter(column for column, _ in cuts).values(), default=0)
+
     def first(self, n_trees: int) -> TreeEnsemble:
         """The model as it stood after ``n_trees`` boosting steps."""
         return TreeEnsemble(self.encoding, self.trees[:n_trees])

@@ -41,7 +41,7 @@ SEPARATOR = "§§"
 
 NO_COLUMN = -1
 MAX_INLINE_CATEGORIES = 48
-MAX_MODEL_CATEGORIES = 100_000
+BROADCAST_CATEGORIES = 100_000
 CATALOGUE_SCHEMA = "column_no int, raw_var string, category string, abs_var string"
 
 SlotLayout = Sequence[tuple[str, bool]]
@@ -157,20 +157,31 @@ def _categories(training: DataFrame, features: Features) -> DataFrame:
     return category_cells(training, features.categorical, MISSING_CATEGORY).distinct()
 
 
-def _small_encoding(training: DataFrame, features: Features, fill: float) -> Encoding | None:
-    seen = rows_if_at_most(_categories(training, features), MAX_MODEL_CATEGORIES)
+def _encoding_within(
+    training: DataFrame, features: Features, fill: float, max_categories: int | None
+) -> Encoding | None:
+    found = _categories(training, features)
+    seen = found.collect() if max_categories is None else rows_if_at_most(found, max_categories)
     if seen is None:
         return None
     categories = [EncodedColumn(features.categorical[at], text) for at, text in sorted(seen)]
     return Encoding((*map(EncodedColumn, features.numeric), *categories), fill)
 
 
-def learn_encoding(training: DataFrame, features: Features, fill: float = NUMERIC_FILL) -> Encoding:
-    """The encoding for a model: numbers first, then each feature's categories by code point."""
-    encoding = _small_encoding(training, features, fill)
+def learn_encoding(
+    training: DataFrame,
+    features: Features,
+    fill: float = NUMERIC_FILL,
+    max_categories: int | None = None,
+) -> Encoding:
+    """The encoding for a model: numbers first, then each feature's categories by code point.
+
+    A model holds all its categories. ``max_categories`` guards against a listed identifier.
+    """
+    encoding = _encoding_within(training, features, fill, max_categories)
     if encoding is None:
         raise FeatureError(
-            f"More than {MAX_MODEL_CATEGORIES:,} categories are too many for a model; "
+            f"More than {max_categories:,} categories are too many for this model; "
             f"is one of these features an identifier? {', '.join(features.categorical)}"
         )
     return encoding
@@ -203,7 +214,7 @@ def one_hot_rows(
     The encoding is learnt on ``training``. If it is too large to hand to every task, it is joined.
     """
     rows = impute(frame, features, keep)
-    if encoding := _small_encoding(training, features, NUMERIC_FILL):
+    if encoding := _encoding_within(training, features, NUMERIC_FILL, BROADCAST_CATEGORIES):
         rows, width = encoding.with_slots(rows), len(encoding.columns)
         slots = [encoding.slots[name] for name in encoding.features.categorical]
     else:

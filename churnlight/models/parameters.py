@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 from itertools import product
@@ -9,13 +10,24 @@ from itertools import product
 from churnlight.errors import ConfigError
 from churnlight.models.classifiers import LINEAR, TREES
 
+LEAST_VALUES = {
+    "n_estimators": 1,
+    "max_depth": 1,
+    "reg_lambda": 0,
+    "min_leaf_rows": 1,
+    "min_split_gain": 0,
+    "max_bins": 2,
+}
+
 
 @dataclass(frozen=True)
 class Parameters:
     """How to boost: ``n_estimators`` steps of size ``learning_rate``.
 
-    ``max_depth``, the row share ``subsample`` and ``seed`` apply to trees. ``reg_lambda`` is the
-    squared penalty on linear weights; Spark's tree learner has no penalty on leaves.
+    ``reg_lambda`` is the squared penalty on linear weights; Spark's tree learner has no penalty on
+    leaves. All else applies to trees. Each tree draws the share ``subsample`` of the rows, and each
+    split the ``column_share`` of the columns. A split must gain ``min_split_gain`` and leave
+    ``min_leaf_rows`` drawn rows on both sides. A model cuts a column into at most ``max_bins``.
     """
 
     booster: str = TREES
@@ -25,14 +37,20 @@ class Parameters:
     subsample: float = 0.75
     reg_lambda: float = 3.0
     seed: int = 1337
+    min_leaf_rows: int = 1
+    min_split_gain: float = 0.0
+    column_share: float = 1.0
+    max_bins: int = 64
 
     def __post_init__(self):
         if self.booster not in (TREES, LINEAR):
             raise ConfigError(f"The booster must be {TREES!r} or {LINEAR!r}: {self.booster!r}")
-        if not (0 < self.learning_rate <= 1 and 0 < self.subsample <= 1):
-            raise ConfigError("learning_rate and subsample must be above 0 and at most 1")
-        if self.n_estimators < 1 or self.max_depth < 1 or self.reg_lambda < 0:
-            raise ConfigError("n_estimators and max_depth start at 1, and reg_lambda at 0")
+        for name in ("learning_rate", "subsample", "column_share"):
+            if not 0 < getattr(self, name) <= 1:
+                raise ConfigError(f"{name} must be above 0 and at most 1")
+        for name, least in LEAST_VALUES.items():
+            if getattr(self, name) < least:
+                raise ConfigError(f"{name} must be at least {least}")
 
     @property
     def course(self) -> Parameters:
@@ -51,4 +69,7 @@ def expand_grid(grid: Mapping[str, object]) -> list[Parameters]:
     choices = [each if isinstance(each, list | tuple) else [each] for each in settings]
     if not all(choices):
         raise ConfigError("A model parameter must not be an empty list")
-    return [Parameters(**dict(zip(names, values))) for values in product(*choices)]
+    candidates = [Parameters(**dict(zip(names, values))) for values in product(*choices)]
+    if len({each.reg_lambda for each in candidates if each.booster == TREES}) > 1:
+        warnings.warn("Trees ignore reg_lambda, so its values give equal candidates", stacklevel=2)
+    return candidates

@@ -31,7 +31,7 @@ from churnlight.models.classifiers import (
 from churnlight.models.encoding import EncodedColumn, Encoding
 from churnlight.session import concurrently
 from churnlight.sources.files import Files
-from churnlight.sources.small import local_table, rows_if_at_most
+from churnlight.sources.small import local_table
 from churnlight.sources.tables import read_table, table_path, write_tables
 
 COLUMNS_TABLE, NODES_TABLE, DESCRIPTION_FILE = "model_columns", "model_nodes", "model.json"
@@ -43,7 +43,6 @@ SCHEMAS = {
     ),
 }
 LEAF_KEY = "Leaf"
-MAX_TABLE_ROWS = 500_000
 
 
 def model_tables(spark: SparkSession, model: Classifier) -> dict[str, DataFrame]:
@@ -136,9 +135,7 @@ def _build_encoding(columns: list[Row], description: dict) -> Encoding:
 
 
 def _read_rows(spark: SparkSession, folder: str, name: str) -> list[Row]:
-    rows = rows_if_at_most(read_table(spark, folder, name, SCHEMAS[name]), MAX_TABLE_ROWS)
-    if rows is None:
-        raise ModelMismatchError(f"{name} has more than {MAX_TABLE_ROWS:,} rows; is it one model?")
+    rows = read_table(spark, folder, name, SCHEMAS[name]).collect()
     if not rows or any(None in row for row in rows):
         raise ModelMismatchError(f"{name} is empty, lacks a column or holds nulls")
     return rows

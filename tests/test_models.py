@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlight.errors import ConfigError, FeatureError, ModelMismatchError, TrainingError
 from churnlight.models import encoding as encodings
-from churnlight.models import linear_booster
+from churnlight.models import search as searching
 from churnlight.models.classifiers import LINEAR, TREES, Leaf, LinearModel, Split, TreeEnsemble
 from churnlight.models.encoding import EncodedColumn, Encoding, learn_encoding, one_hot_rows
 from churnlight.models.linear_booster import LinearFit, fit_linear
@@ -112,14 +112,15 @@ def test_tables_that_do_not_match_are_refused(spark, tmp_path, name, condition,
         load_model(spark, str(tmp_path))
 
 
-def test_an_encoding_too_large_for_a_model_is_still_applied_by_joins(table, monkeypatch):
+def test_an_encoding_too_large_to_broadcast_is_applied_by_joins(table, monkeypatch):
     rows = table(SCHEMA, ROWS)
     expected = [(1, 1.0, 4, [3]), (2, 2.0, 4, [2]), (3, -99999.0, 4, [1]), (4, -99999.0, 4, [])]
     assert learn_encoding(rows.where("id < 4"), FEATURES) == ENCODING
-    monkeypatch.setattr(encodings, "MAX_MODEL_CATEGORIES", 2)
+    monkeypatch.setattr(encodings, "BROADCAST_CATEGORIES", 2)
     assert_same_rows(one_hot_rows(rows, rows.where("id < 4"), FEATURES, ["id"]), expected)
+    assert learn_encoding(rows.where("id < 4"), FEATURES) == ENCODING
     with pytest.raises(FeatureError, match="too many"):
-        learn_encoding(rows, FEATURES)
+        learn_encoding(rows, FEATURES, max_categories=3)
 
 
 def test_without_training_rows_no_category_sets_a_column(table):
@@ -176,17 +177,71 @@ def test_the_learning_rate_shrinks_the_linear_steps(matrix):
     assert tenth == pytest.approx([0.1 * weight for weight in whole])
 
 
-def test_a_wide_matrix_is_fitted_to_the_same_minimum_by_spark(learnable, monkeypatch):
-    parameters = Parameters(LINEAR, learning_rate=1.0, n_estimators=30, reg_lambda=0.1)
-    with training_matrix(learnable, Features((), ("kind",)), F.col("label")) as matrix:
-        narrow = fit_model(matrix, parameters)
-        monkeypatch.setattr(linear_booster, "MAX_NEWTON_COLUMNS", 2)
-        assert fit_model(matrix, parameters).weights == pytest.approx(narrow.weights, abs=1e-3)
-
-
-def test_a_search_equals_separate_fits_and_refits_its_winner(spark, matrix):
+@pytest.mark.parametrize(("width", "penalty"), [(360, 3.0), (960, 3.0), (2_500, 3.0), (360, 0.01)])
+def test_any_width_reaches_the_minimum_and_obeys_the_learning_rate(spark, width, penalty):
+    rows = spark.range(6_000).selectExpr(
+        "id",
+        "if(id % 19 = 0, null, id % 7 * 300) AS x",
+        f"string(id % {width}) AS code",
+        "string(id % 3) AS kind",
+        "int(abs(hash(id)) % 12 < id % 7 + id % 3) AS label",
+    )
+    features = Features(("x",), ("code", "kind"))
+    fits = [LinearFit(Parameters(LINEAR, 1.0, reg_lambda=penalty), [1, 100])]
+    fits += [LinearFit(Parameters(LINEAR, 0.1, reg_lambda=penalty), [1])]
+    with training_matrix(with_draw(rows, 1, ["id"]), features, F.col("label")) as matrix:
+        whole, tenth = fit_linear(matrix, fits)
+        stored = matrix.rows.select("label", "features").collect()
+    design = np.array([[*row.features.toArray(), 1.0] for row in stored])
+    labels, ridge = np.array([row.label for row in stored]), np.full(design.shape[1], penalty)
+    ridge[-1] = 0
+
+    def slope_and_newton_step(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        predicted = 1 / (1 + np.exp(-design @ point))
+        slope = design.T @ (predicted - labels) / len(design) + ridge * point
+        curvature = design.T * (predicted * (1 - predicted)) @ design / len(design)
+        return slope, np.linalg.solve(curvature + np.diag(ridge), slope)
+
+    slope, step = slope_and_newton_step(np.r_[whole[100].weights, whole[100].intercept])
+    assert slope @ step / 2 < 1e-10
+    _, first_step = slope_and_newton_step(np.zeros(design.shape[1]))
+    for model, rate in ((whole[1], 1.0), (tenth[1], 0.1)):
+        error = np.array(model.weights) / rate + first_step[:-1]
+        assert np.linalg.norm(error) < 0.01 * np.linalg.norm(first_step[:-1])
+
+
+def test_each_tree_parameter_reaches_the_fitted_model(matrix):
+    def fit(**settings) -> TreeEnsemble:
+        return fit_trees(matrix, Parameters(n_estimators=3, max_depth=4, **settings))
+
+    plain = fit()
+    assert fit(max_bins=3).most_thresholds() <= 2 < plain.most_thresholds()
+    assert plain.smallest_leaf() < 100 <= fit(min_leaf_rows=100).smallest_leaf()
+    assert fit(min_split_gain=100.0).splits() == []
+    assert fit(column_share=0.2) != plain == fit(column_share=1)
+
+
+def test_a_grid_warns_of_penalties_that_trees_ignore():
+    with pytest.warns(UserWarning, match="reg_lambda"):
+        expand_grid({"reg_lambda": [1.0, 3.0]})
+
+
+def test_a_large_matrix_is_fitted_once_at_a_time(matrix):
+    assert matrix.fits_at_once(2) == 2
+    assert replace(matrix, n_partitions=10_000).fits_at_once(10) == 1
+
+
+def test_a_search_equals_separate_fits_and_refits_only_its_winner(spark, matrix, monkeypatch):
+    held_out_folds = []
+
+    def recording(matrix, parameters, held_out=None):
+        held_out_folds.append(held_out)
+        return fit_trees(matrix, parameters, held_out)
+
+    monkeypatch.setattr(searching, "fit_trees", recording)
     candidates = expand_grid({"booster": [TREES, LINEAR], "n_estimators": [1, 4]})
     search, winner = search_and_refit(matrix, candidates, n_folds=2)
+    assert held_out_folds[2:] == [None] * (winner.booster == TREES)
     assert search.trials[0][1].model == fit_trees(matrix, candidates[0], held_out=1)
     assert winner == fit_model(matrix, search.best)
     for trial in (trial for trials in search.trials for trial in trials):
