@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from dataclasses import asdict
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlight.errors import ConfigError
 from churnlight.jobs import train
 from churnlight.jobs.project import Project
 from churnlight.models import storage
-from churnlight.session import concurrently
 from churnlight.sources.archive import Archive
 from churnlight.sources.files import Files, base_name
-from churnlight.sources.small import rows_if_at_most
 from churnlight.sources.tables import table_path
 from churnlight.sources.versions import VersionedFolder
 
@@ -30,7 +26,6 @@ MODEL_TABLES = (
 )
 MODEL_FILES = (storage.DESCRIPTION_FILE, train.BEST_PARAMETERS_FILE, train.TEST_RESULT_FILE)
 SCORES_TABLE = "scoring/rows.parquet"
-MAX_SCORES = 100_000
 
 
 def snapshot(project: Project, run_time: datetime) -> str:
@@ -62,19 +57,14 @@ def snapshot_scores(
 ) -> None:
     """Replace a working output that several scores share, and archive each ``score_name``'s part.
 
-    The rows are read once however many scores they hold. Nothing is written if any of the scores
+    The number of jobs does not depend on that of scores. Nothing is written if any of the scores
     has an archive of this run time already.
     """
     key = F.sha2("score_name", 256).alias("score_key")
-    scores = rows_if_at_most(rows.select("score_name").distinct().select("*", key), MAX_SCORES)
-    if scores is None:
-        raise ConfigError(f"More than {MAX_SCORES:,} score names would each need an archive folder")
-    for score in scores:
-        archive.free_folder(score.score_name, run_time)
+    keys = dict(rows.select("score_name").distinct().select("*", key).collect())
+    archive.free_folders(keys, run_time)
     with working.publish() as folder:
-        rows.select("*", key).write.partitionBy("score_key").parquet(folder)
-    stores = [
-        partial(archive.store, name, run_time, {SCORES_TABLE: f"{folder}/score_key={score_key}"})
-        for name, score_key in scores
-    ]
-    concurrently(rows.sparkSession, stores)
+        by_score = rows.select("*", key).hint("rebalance", "score_key")
+        by_score.write.partitionBy("score_key").parquet(folder)
+    parts = {name: {SCORES_TABLE: f"{folder}/score_key={keys[name]}"} for name in keys}
+    archive.store_all(parts, run_time)

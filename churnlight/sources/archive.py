@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlight.errors import ArchiveExistsError
 from churnlight.session import concurrently
+from churnlight.sources.copying import copy_all
 from churnlight.sources.files import Files, folder_name
 
 RUN_ID_FORMAT = "%Y.%m.%d_%H.%M"
 COMPLETE_MARKER = "_ARCHIVED"
-DIRECT_COPY_BYTES = 4 << 20
 
 
 class Archive:
@@ -34,6 +33,11 @@ class Archive:
             raise ArchiveExistsError(f"A run is archived at {folder} already")
         return folder
 
+    def free_folders(self, score_names: Collection[str], run_time: datetime) -> dict[str, str]:
+        """The same for several scores, by name."""
+        checks = [partial(self.free_folder, name, run_time) for name in score_names]
+        return dict(zip(score_names, concurrently(self._spark, checks)))
+
     def store(
         self,
         score_name: str,
@@ -45,13 +49,33 @@ class Archive:
 
         ``outputs`` maps each place within that folder to the file or table to copy there.
         """
-        folder = self.free_folder(score_name, run_time)
-        record = {"score_name": score_name, "run_time": run_time, "settings": settings}
-        self._files.write_json(f"{folder}/run.json", record)
-        copies = [partial(self._copy, path, f"{folder}/{place}") for place, path in outputs.items()]
-        concurrently(self._spark, copies)
-        self._files.write_text(f"{folder}/{COMPLETE_MARKER}", "")
-        return folder
+        return self.store_all({score_name: outputs}, run_time, settings)[score_name]
+
+    def store_all(
+        self,
+        outputs: Mapping[str, Mapping[str, str]],
+        run_time: datetime,
+        settings: Mapping | None = None,
+    ) -> dict[str, str]:
+        """The same for the outputs of any number of scores, by name, in at most one job."""
+        folders = self.free_folders(outputs, run_time)
+        record = {"run_time": run_time, "settings": settings}
+
+        def begin(name: str) -> None:
+            self._files.write_json(f"{folders[name]}/run.json", {"score_name": name} | record)
+
+        def finish(name: str) -> None:
+            self._files.write_text(f"{folders[name]}/{COMPLETE_MARKER}", "")
+
+        sources = {
+            f"{folders[name]}/{place}": path
+            for name, places in outputs.items()
+            for place, path in places.items()
+        }
+        concurrently(self._spark, [partial(begin, name) for name in folders])
+        copy_all(self._spark, sources)
+        concurrently(self._spark, [partial(finish, name) for name in folders])
+        return folders
 
     def runs(self) -> list[str]:
         """The folders of all completely archived runs."""
@@ -64,15 +88,3 @@ class Archive:
         rows = self._spark.read.schema(schema).parquet(*paths)
         levels_up = len(table.split("/")) + 2
         return rows.selectExpr("*", f"split_part(_metadata.file_path, '/', -{levels_up}) AS run_id")
-
-    def _copy(self, source: str, target: str) -> None:
-        """Copy small outputs directly, and let the executors rewrite large ones."""
-        if self._files.is_file(source) or self._files.size(source) <= DIRECT_COPY_BYTES:
-            self._files.copy(source, target)
-        elif self._files.glob(f"{source}/*.parquet"):
-            self._spark.read.parquet(source).write.parquet(target)
-        else:
-            # Text parts are of bounded length. Copying each as one record keeps its header line.
-            parts = self._spark.read.text(source, wholetext=True).where(F.col("value") != "")
-            unterminated = parts.select(F.expr("left(value, length(value) - 1)"))
-            unterminated.write.option("maxRecordsPerFile", 1).text(target, lineSep="\n")

@@ -18,6 +18,8 @@ from churnlight.functions.parsing import parse_as
 from churnlight.session import task_slots
 
 KEPT, SKIPPED, QUARANTINED = "kept", "skipped", "quarantined"
+# The name of a delivery, and the path of one of its files.
+FILE = ("file_name", "file_path")
 
 # The spellings of a missing field.
 NULL_MARKS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
@@ -30,7 +32,7 @@ MIN_PART_LINES, MAX_PART_LINES = 50_000, 1_000_000
 def read_delivered_lines(
     spark: SparkSession, path: str, line_break: str | None = None
 ) -> DataFrame:
-    """The lines of all files at ``path`` as ``file_name``, ``is_header`` and ``line_text``.
+    """The lines of all files at ``path`` as ``FILE``, ``is_header`` and ``line_text``.
 
     A delivery is a file, or a folder ``file_name=<name>`` of parts that each start with the header.
     Without ``line_break``, lines end at a line feed, a carriage return or both.
@@ -45,6 +47,7 @@ def read_delivered_lines(
     is_header = opens_block(F.xxhash64("_metadata.file_path", block_start)) & (block_start == 0)
     return lines.select(
         file_name.alias("file_name"),
+        F.col("_metadata.file_path"),
         is_header.alias("is_header"),
         F.col("value").alias("line_text"),
     )
@@ -67,45 +70,76 @@ def landed_lines(table: DataFrame) -> DataFrame:
 def restore_files(table: DataFrame, header: str, path: str) -> None:
     """Write a landing table out as CSV deliveries again, with lines ending in a line feed.
 
-    A long delivery is cut into parts, so that no task has to write a whole one.
+    A long delivery is cut into parts, so that no task has to write a whole one. Each part starts
+    with ``header``, which takes the place of the landed one. Repeats of that become empty lines,
+    so they are counted as skipped.
     """
     fair_share = table.count() // (4 * task_slots(table.sparkSession))
     part_lines = min(max(fair_share, MIN_PART_LINES), MAX_PART_LINES)
     part = F.floor(F.col("line_no") / part_lines).alias("part")
+    is_header = F.col("line_no").eqNullSafe(1)
     lines = table.select("file_name", part, "line_no", "line_text")
-    further_headers = (
-        lines.groupBy("file_name", "part")
-        .agg(F.bool_or(F.col("line_no") == 1).alias("has_header"))
-        .where(~F.col("has_header"))
-        .select("file_name", "part", F.lit(1).alias("line_no"), F.lit(header).alias("line_text"))
-    )
+    parts = lines.groupBy("file_name", "part").agg(F.count_if(is_header).alias("n_headers"))
+    opening = F.concat(F.lit(header), F.repeat(F.lit("\n"), F.col("n_headers") - 1))
+    openings = parts.select("file_name", "part", F.lit(1).alias("line_no"), opening)
     (
-        lines.unionByName(further_headers)
+        lines.where(~is_header)
+        .union(openings)
         .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_no")
+        .sortWithinPartitions("file_name", "part", ~is_header, "line_no")
         .drop("line_no")
         .write.partitionBy("file_name", "part")
         .text(path, lineSep="\n")
     )
 
 
+def header_layouts(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Per ``FILE``: its ``n_fields``, the declared columns' ``positions``, and those it ``lacks``.
+
+    Names must match exactly, and one that a header has twice counts as absent.
+    """
+    names, declared = F.col("names"), F.lit(schema.names)
+
+    def is_absent(name: Column) -> Column:
+        return F.size(F.array_remove(names, name)) != F.size(names) - 1
+
+    headers = lines.where("is_header").withColumn("names", _split_fields(F.col("line_text")))
+    return headers.select(
+        *FILE,
+        F.size(names).alias("n_fields"),
+        F.transform(declared, lambda name: F.array_position(names, name) - 1).alias("positions"),
+        F.filter(declared, is_absent).alias("lacks"),
+    )
+
+
+def refused_deliveries(layouts: DataFrame) -> DataFrame:
+    """The ``file_name`` of each delivery that nothing is loaded from, and what it ``lacks``."""
+    return layouts.where(F.size("lacks") > 0).select("file_name", "lacks").distinct()
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Check and type each line: ``file_name``, ``status``, ``record`` and ``line_text``.
 
     Headers and empty lines are skipped. Lines with a stray or unclosed quote or with the wrong
     number of fields are quarantined and keep their text. All others are kept as a ``record`` of the
     declared schema, in which an unreadable value is null. Works on streams too.
+
+    Lines that carry their file's :func:`header_layouts` are read by it, and are all quarantined if
+    it lacks a column. Other lines have their fields in the order of the schema.
     """
-    text = F.col("line_text")
-    well_formed = text.rlike(rf"\A(?:{FIELD_PATTERN},){{{len(schema) - 1}}}+{FIELD_PATTERN}\z")
+    text, positions = F.col("line_text"), range(len(schema))
+    fits = F.size("fields") == len(schema)
+    if "positions" in lines.columns:
+        fits = (F.size("fields") == F.col("n_fields")) & (F.size("lacks") == 0)
+        positions = [F.col("positions")[at].cast("int") for at in positions]
     status = (
         F.when(F.col("is_header") | (text == ""), SKIPPED)
-        .when(well_formed, KEPT)
+        .when(fits & text.rlike(rf"\A(?:{FIELD_PATTERN},)*+{FIELD_PATTERN}\z"), KEPT)
         .otherwise(QUARANTINED)
     )
-    judged = lines.withColumns({"status": status, "fields": _split_fields(text)})
+    judged = lines.withColumn("fields", _split_fields(text)).withColumn("status", status)
     values = []
-    for position, field in enumerate(schema):
+    for position, field in zip(positions, schema):
         value = F.get("fields", position)
         typed = F.when(~value.isin(*NULL_MARKS), parse_as(value, field.dataType))
         values.append(typed.alias(field.name))
@@ -126,9 +160,10 @@ def _split_fields(text: Column) -> Column:
     return F.when(text.contains('"'), F.transform(fields, unquote)).otherwise(F.split(text, ","))
 
 
-def kept_records(parsed: DataFrame) -> DataFrame:
-    """The typed rows of the kept lines."""
-    return parsed.where(F.col("status") == KEPT).select("record.*")
+def kept_records(parsed: DataFrame, name_column: str | None = None) -> DataFrame:
+    """The typed rows of the kept lines, and in ``name_column`` the delivery that they came in."""
+    named = [F.col("file_name").alias(name_column)] if name_column else []
+    return parsed.where(F.col("status") == KEPT).select("record.*", *named)
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:

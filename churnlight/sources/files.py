@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 MAX_FOLDER_NAME = 160
@@ -27,6 +29,11 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def arrow_location(qualified: str) -> tuple[FileSystem, str]:
+    """A path from ``Files.qualified`` as Python code in a task can open it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified), safe="/:@"))
+
+
 class Files:
     """File operations through the session's Hadoop configuration."""
 
@@ -83,7 +90,7 @@ class Files:
             stream.close()
 
     def copy(self, source: str, target: str) -> None:
-        """Copy a small file or folder without starting a job."""
+        """Copy a file or folder without starting a job."""
         remove_source = overwrite = False
         self._hadoop.FileUtil.copy(
             *self._locate(source),

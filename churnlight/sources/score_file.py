@@ -16,6 +16,7 @@ SCORE_SCHEMA = (
     "full_dt date, seg_scr_model string, seg_scr_level_cd string, seg_scr_level_id {id_type}, "
     "seg_scr_probability double"
 )
+N_FIELDS = 5
 FILE_PREFIX = "seg_scr_model_"
 DECIMALS = 4
 
@@ -46,11 +47,15 @@ def write_score_file(scores: DataFrame, folder: str, run_time: datetime) -> str:
         F.expr(f"format_number(seg_scr_probability, '0.0{'#' * (DECIMALS - 1)}')"),
     ]
     path = f"{folder}/{FILE_PREFIX}{run_time:%Y%m%d_%H%M}"
-    lines = scores.select(F.array_join(F.array(*fields), "|", null_replacement=""))
+    lines = scores.select(_line(fields))
     lines.write.option("maxRecordsPerFile", LINES_PER_FILE).text(path, lineSep="\n")
     return path
 
 
+def _line(fields: list[Column]) -> Column:
+    return F.array_join(F.array(*fields), "|", null_replacement="").alias("line_text")
+
+
 def _quoted_if_needed(text: Column) -> Column:
     in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.rlike(r'[|"\r\n]'), in_quotes).otherwise(text)
@@ -66,7 +71,10 @@ def find_score_file(spark: SparkSession, folder: str) -> str:
 
 def read_score_file(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
     """A score file as typed rows. A damaged line is an error."""
-    schema = SCORE_SCHEMA.format(id_type=id_type)
+    return _read_records(spark, path, SCORE_SCHEMA.format(id_type=id_type))
+
+
+def _read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.csv(
         path, schema, sep="|", escape='"', multiLine=True, lineSep="\n", mode="FAILFAST"
     )
@@ -78,6 +86,6 @@ def read_score_lines(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("line_text")
     if lines.where(text.contains('"') & ~text.rlike(rf"\A{RECORD_PATTERN}\z")).isEmpty():
         return lines
-    # A quoted name holds a line break, so records are found part by part instead.
-    records = F.regexp_extract_all("value", F.lit(RECORD_PATTERN), 0)
-    return spark.read.text(path, wholetext=True).select(F.explode(records).alias("line_text"))
+    # A quoted name holds a line break. The CSV reader follows it there, record by record.
+    fields = _read_records(spark, path, ", ".join(f"field{at} string" for at in range(N_FIELDS)))
+    return fields.select(_line([_quoted_if_needed(F.col(name)) for name in fields.columns]))

@@ -38,7 +38,7 @@ class ScoreTable:
         winner = F.max(F.struct("load_ts", "seg_scr_probability")).alias("winner")
         merged = rows.groupBy(*KEY).agg(winner).select(*KEY, "winner.*", day)
         with self._storage.publish() as folder:
-            merged.write.partitionBy("day").parquet(folder)
+            merged.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
 
     def _day_folders(self) -> dict[str, str]:
         """For each date, its folder in the newest version that has it."""

@@ -63,3 +63,9 @@ def row_position(name: str) -> Column:
     """
     file_in_table = F.substring_index("_metadata.file_path", table_path("", name), -1)
     return F.struct(F.xxhash64(file_in_table).alias("file"), F.col("_metadata.row_index"))
+
+
+def has_row_positions(table: DataFrame) -> bool:
+    """Whether a table is read straight from Parquet files, unlike a view or a connector's table."""
+    hidden = table._jdf.queryExecution().analyzed().metadataOutput()
+    return any("row_index" in hidden.apply(at).dataType().sql() for at in range(hidden.size()))

@@ -6,6 +6,7 @@ import gzip
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import permutations
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,16 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlight.errors import ArchiveExistsError, ConfigError, MissingOutputError
-from churnlight.sources import archive as archiving
-from churnlight.sources import deliveries, reports, score_file
+from churnlight.jobs.snapshot import snapshot_scores
+from churnlight.session import concurrently
+from churnlight.sources import copying, deliveries, reports, score_file
 from churnlight.sources.archive import Archive
 from churnlight.sources.catalog import refresh_table, run_query_file
 from churnlight.sources.dictionary_file import read_dictionary_file
-from churnlight.sources.files import folder_name
+from churnlight.sources.files import Files, folder_name
 from churnlight.sources.score_table import ScoreTable
-from churnlight.sources.scratch import shared_folder
+from churnlight.sources.scratch import Workspace, materialize, scratch_scope, shared_folder
 from churnlight.sources.versions import VersionedFolder
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, work_of
 
 SCHEMA = T.StructType().add("id", "integer").add("note", "string")
 RUN_TIME = datetime(2018, 7, 1, 6, 5)
@@ -66,6 +68,17 @@ def test_a_long_delivery_is_restored_in_parts_without_losing_a_row(table, tmp_pa
     assert_same_rows(kept.select("file_name", "record.id"), [("01", at) for at in range(2, 11)])
 
 
+def test_files_and_landed_lines_agree_on_a_repeated_header(spark, table, tmp_path):
+    lines = [("a", 1, "id,note")] * 3 + [("a", 2, "5,x"), ("a", 2, "5,x"), ("a", 0, "4,early")]
+    landed = table("file_name string, line_no int, line_text string", lines)
+    deliveries.restore_files(landed, "id,note", f"{tmp_path}/files")
+    restored = deliveries.read_delivered_lines(spark, f"{tmp_path}/files")
+    for source in (restored, deliveries.landed_lines(landed)):
+        parsed = deliveries.parse_lines(source, SCHEMA)
+        assert_same_rows(deliveries.kept_records(parsed), [(4, "early"), (5, "x"), (5, "x")])
+        assert_same_rows(deliveries.line_tally(parsed), [("a", 3, 0, 3)])
+
+
 def test_a_failed_write_leaves_the_current_version_in_place(spark, tmp_path):
     output = VersionedFolder(spark, str(tmp_path), "report")
     with pytest.raises(MissingOutputError, match="No report is stored"):
@@ -150,22 +163,58 @@ def test_the_score_table_does_not_depend_on_the_order_of_deliveries(spark, table
         assert_same_rows(scores.read(), [row[:5] for row in (late[0], *early[1:], late[2])])
 
 
-@pytest.mark.parametrize("direct_copy_bytes", [1 << 20, 0], ids=["small", "large"])
-def test_the_archive_holds_true_copies(spark, table, tmp_path, monkeypatch, direct_copy_bytes):
-    monkeypatch.setattr(archiving, "DIRECT_COPY_BYTES", direct_copy_bytes)
-    rows = table("a string, b string", [("1", 'two\n"lines" é'), ("2", None), ("3", " x ")])
+def contents(folder: Path) -> dict[str, bytes]:
+    files = [path for path in folder.rglob("[!.]*") if path.is_file()]
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
+
+
+@pytest.mark.parametrize("job_bytes", [1 << 30, 0], ids=["from here", "by executors"])
+def test_the_archive_keeps_names_order_and_bytes(spark, tmp_path, monkeypatch, job_bytes):
+    monkeypatch.setattr(copying, "WORTH_A_JOB_BYTES", job_bytes)
+    work = tmp_path / "work at 100%"
+    rows = spark.range(0, 200_000, 1, 8).withColumn("note", F.lit('two\n"lines" é \r\n'))
     for file_format in reports.REPORT_FORMATS:
-        reports.write_report(rows, f"{tmp_path}/work", "report", file_format)
-    outputs = {f"stage/{path.name}": str(path) for path in (tmp_path / "work").iterdir()}
+        reports.write_report(rows, str(work), "report", file_format)
+    (work / "single.json").write_text("{}")
+    outputs = {f"stage/{path.name}": str(path) for path in work.iterdir()}
     archive = Archive(spark, f"{tmp_path}/results")
     folder = archive.store("General_Churn", RUN_TIME, outputs)
     assert folder == f"{tmp_path}/results/General_Churn/2018.07.01_06.05"
-    for file_format in reports.REPORT_FORMATS:
-        assert_same_rows(reports.read_report(spark, f"{folder}/stage", "report", file_format), rows)
+    assert sum(map(len, contents(work / "report.csv").values())) > 4 << 20
+    assert contents(Path(folder, "stage")) == contents(work)
+    assert reports.read_report(spark, f"{folder}/stage", "report").count() == 200_000
     with pytest.raises(ArchiveExistsError):
         archive.store("General_Churn", RUN_TIME, {})
 
 
+def test_archiving_more_scores_takes_no_more_jobs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(copying, "WORTH_A_JOB_BYTES", 0)
+
+    def jobs_for(n_scores: int) -> int:
+        rows = spark.range(100).selectExpr(f"concat('a/', id % {n_scores}) AS score_name")
+        archive = Archive(spark, f"{tmp_path}/{n_scores}")
+        working = VersionedFolder(spark, f"{tmp_path}/work")
+        work = work_of(spark, lambda: snapshot_scores(rows, working, archive, RUN_TIME))
+        assert_same_rows(archive.history("scoring/rows.parquet", rows.schema).drop("run_id"), rows)
+        return work.jobs
+
+    assert jobs_for(2) == jobs_for(20)
+
+
+def test_intermediate_tables_go_when_their_work_is_done_and_nothing_else_does(spark, tmp_path):
+    def file_of(stored) -> str:
+        return stored.inputFiles()[0]
+
+    files, lasting = Files(spark), file_of(materialize(spark.range(1)))
+    with scratch_scope(spark):
+        (scoped,) = concurrently(spark, [lambda: file_of(materialize(spark.range(1)))])
+        with Workspace(spark) as workspace:
+            own = file_of(workspace.store(spark.range(1)))
+        assert (files.exists(own), files.exists(scoped)) == (False, True)
+    files.remove_temporary_folder(files.qualified(str(tmp_path)))
+    assert (files.exists(scoped), files.exists(lasting), tmp_path.exists()) == (False, True, True)
+
+
 def test_every_score_name_gets_a_harmless_folder_of_its_own():
     names = ["a", "a ", "a/b", "a%2Fb", "", ".", "..", "_a", "*", "x" * 500, "x" * 501]
     folders = {folder_name(name) for name in names}
