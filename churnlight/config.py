@@ -40,27 +40,27 @@ FULL_SCORE = Stages(extract_score=True, score=True)
 
 @dataclass(frozen=True)
 class PopulationSource:
-    """The rows of the query in ``query_file``, kept as ``table`` and joined to ``base_table``.
-
-    ``rows_per_class`` turns a training extract into a random sample of at most that many rows of
-    each target value.
-    """
+    """The rows of the query in ``query_file``, kept as ``table`` and joined to ``base_table``."""
 
     query_file: str
     table: str
     base_table: str
     conditions: Sequence[JoinCondition]
     join_type: str = "left"
-    rows_per_class: int | None = None
 
 
 @dataclass(frozen=True)
 class FileSource:
-    """Delivered CSV files at ``path``, whose fields are declared by ``schema`` in SQL notation."""
+    """Delivered CSV files at ``path``, with the columns that ``schema`` declares in SQL notation.
+
+    Each file's header says where its columns are. Further ones are ignored, and a file that lacks
+    one is refused. ``name_column`` adds a column with the name of each row's delivery.
+    """
 
     path: str
     schema: str
     line_break: str | None = None
+    name_column: str | None = None
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,7 @@ class LandedSource:
     """CSV deliveries that were landed as a ``table`` of raw lines, to be restored as files.
 
     The table has the columns ``file_name``, ``line_no``, counted from 1, and ``line_text``.
+    Its fields come in the order of ``schema``, whatever a first line says.
     """
 
     table: str
@@ -106,11 +107,13 @@ class Exploration(Reporting):
     """The two profile reports.
 
     Histograms hold more than ``coverage`` of a feature's values. A category needs ``min_support``
-    of all rows. ``positive_weight`` scales oversampled positives back in the percentages.
+    of all rows. ``positive_weight`` scales oversampled positives back in the percentages. With
+    ``all_classes``, every target value that occurs is a class, not just the configured two.
     """
 
     numeric: bool = True
     categorical: bool = True
+    all_classes: bool = False
     coverage: float = 0.9
     min_support: float = 0.01
     positive_weight: float = 1.0
@@ -126,6 +129,10 @@ class Training:
     ``test_share`` is. Candidates from the ``grid`` are compared over ``folds`` stratified folds or,
     if ``eval_share`` is set, on one evaluation set of that share. ``features`` narrows the run's
     feature list for training alone.
+
+    ``rows_per_class`` admits only that many random training rows of each target value to the fits;
+    the extract and the test set stay whole. ``max_categories`` stops a model from growing beyond
+    that many. ``parallel_fits`` is the most fits at once; a large matrix gets fewer.
     """
 
     features: Sequence[str] = ()
@@ -137,6 +144,8 @@ class Training:
     eval_share: float = 0.0
     positive_weight: float = 1.0
     numeric_fill: float = NUMERIC_FILL
+    rows_per_class: int | None = None
+    max_categories: int | None = None
     parallel_fits: int = 10
     grid: Mapping[str, Any] = field(default_factory=dict)
 
@@ -145,6 +154,8 @@ class Training:
         _require(0 < self.test_share < 1 and 0 <= self.eval_share < 1, "Shares lie between 0 and 1")
         _require(self.folds >= 2, "Cross-validation needs at least 2 folds")
         _require(self.positive_weight > 0, "positive_weight must be above 0")
+        admits_rows = self.rows_per_class is None or self.rows_per_class > 0
+        _require(admits_rows, "rows_per_class must be above 0")
         _require(isinstance(self.first_test_date, date | None), "first_test_date must be a date")
 
 
@@ -189,8 +200,9 @@ class Config:
 
     Input tables are ``<table_dir>/<name>.parquet``, or catalog tables if there is no ``table_dir``.
     Feature definitions come from ``dictionary_table`` or from the CSV file ``dictionary_file``.
-    ``unique_key`` names columns that identify an extract's row; without it, random splits cost a
-    shuffle. ``seed`` fixes the splits, and the sample that is explained of a stored test set.
+    ``unique_key`` names columns that identify an extract's row; without it, random splits of files
+    and flat tables cost a shuffle. ``seed`` fixes the splits of a stored extract, and the sample
+    that is explained of a stored test set.
     """
 
     score_name: str

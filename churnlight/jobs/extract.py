@@ -4,25 +4,35 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlight.config import FileSource, LandedSource, PopulationSource, Source, TableSource
+from churnlight.config import (
+    Config,
+    FileSource,
+    LandedSource,
+    PopulationSource,
+    Source,
+    TableSource,
+)
 from churnlight.errors import ConfigError, FeatureError
 from churnlight.jobs.project import ROWS_TABLE, Project, StoredRows
 from churnlight.operators.features import require_columns, with_missing_as_null, with_numbers_parsed
-from churnlight.operators.joins import join_tables
+from churnlight.operators.joins import attach_by_group, join_tables
 from churnlight.operators.sampling import DRAW, with_draw, with_random_order
 from churnlight.sources import deliveries
 from churnlight.sources.catalog import refresh_table, run_query_file
-from churnlight.sources.scratch import materialize
-from churnlight.sources.tables import write_tables
+from churnlight.sources.scratch import Workspace
+from churnlight.sources.small import local_table
+from churnlight.sources.tables import has_row_positions, row_position, write_tables
 
 log = logging.getLogger(__name__)
 
-QUARANTINE_TABLE, TALLY_TABLE = "quarantine", "line_tally"
+QUARANTINE_TABLE, TALLY_TABLE, REFUSED_TABLE = "quarantine", "line_tally", "refused_deliveries"
+LOGGED_REFUSALS = 20
 
 
 def extract_training(project: Project) -> DataFrame:
@@ -63,7 +73,8 @@ def _feature_view(project: Project, source: PopulationSource, for_training: bool
     """Refresh the population table, and the view that joins it to the listed features.
 
     For training, ``random_sort`` numbers the rows of each target value in random order, so that
-    ``random_sort <= n`` is a random sample of n rows per class.
+    ``random_sort <= n`` is a random sample of n rows per class. The rows keep their ``DRAW``, so
+    that training need not draw again.
     """
     spark, config = project.spark, project.config
     base = project.input_table(source.base_table)
@@ -75,14 +86,34 @@ def _feature_view(project: Project, source: PopulationSource, for_training: bool
         require_columns(selected, [config.target.name], "training population")
     population = refresh_table(source.table, selected, project.population(source.table))
 
-    joined = join_tables(population, base, source.conditions, config.features, source.join_type)
-    view = with_missing_as_null(joined, config.features)
     if for_training:
-        view = with_random_order(with_draw(view, config.seed), [config.target.name]).drop(DRAW)
-    view.createOrReplaceTempView(feature_view_name(source))
-    if for_training and source.rows_per_class is not None:
-        return view.where(F.col("random_sort") <= source.rows_per_class)
-    return view
+        drawn = _drawn_join(population, base, source, config)
+        rows = with_random_order(drawn, [config.target.name])
+    else:
+        rows = join_tables(population, base, source.conditions, config.features, source.join_type)
+    rows = with_missing_as_null(rows, config.features)
+    rows.drop(DRAW).createOrReplaceTempView(feature_view_name(source))
+    return rows
+
+
+def _drawn_join(
+    population: DataFrame, base: DataFrame, source: PopulationSource, config: Config
+) -> DataFrame:
+    """The joined rows, each with a draw from where its two halves lie. That costs no shuffle."""
+    target, join = config.target.name, partial(join_tables, how=source.join_type)
+    if not has_row_positions(base):
+        joined = join(population, base, source.conditions, config.features)
+        return with_draw(joined, config.seed, blind_to=[target])
+    # The population's files get new names with every refresh, so its columns stand in for those.
+    places = ["_population_row", "_base_position"]
+    joined = join(
+        population.withColumn(places[0], F.col("_metadata.row_index")),
+        base.withColumn(places[1], row_position(source.base_table)),
+        source.conditions,
+        [*config.features, places[1]],
+    )
+    key = [name for name in population.columns if name != target]
+    return with_draw(joined, config.seed, [*key, *places]).drop(*places)
 
 
 def _restore_deliveries(project: Project, source: LandedSource) -> FileSource:
@@ -93,16 +124,21 @@ def _restore_deliveries(project: Project, source: LandedSource) -> FileSource:
 
 
 def _extract_files(source: FileSource, features: Sequence[str], extract: StoredRows) -> DataFrame:
-    """Store the typed rows, and beside them the malformed lines and a tally of all lines."""
-    spark = extract.spark
+    """Store the typed rows, and beside them what was set aside and a tally of all lines."""
+    spark, schema = extract.spark, T.StructType.fromDDL(source.schema)
+    require_columns(local_table(spark, [], source.schema), features, "schema of the deliveries")
     lines = deliveries.read_delivered_lines(spark, source.path, source.line_break)
-    parsed = deliveries.parse_lines(lines, T.StructType.fromDDL(source.schema))
-    require_columns(deliveries.kept_records(parsed), features, "schema of the deliveries")
-    parsed = materialize(parsed)
-    tables = {
-        ROWS_TABLE: deliveries.kept_records(parsed),
-        QUARANTINE_TABLE: deliveries.quarantined_lines(parsed),
-        TALLY_TABLE: deliveries.line_tally(parsed),
-    }
-    with extract.publish() as folder:
-        return write_tables(spark, tables, folder)[ROWS_TABLE]
+    with Workspace(spark) as workspace, extract.publish() as folder:
+        layouts = workspace.store(deliveries.header_layouts(lines, schema))
+        parsed = deliveries.parse_lines(attach_by_group(lines, layouts, deliveries.FILE), schema)
+        parsed = workspace.store(parsed)
+        tables = {
+            ROWS_TABLE: deliveries.kept_records(parsed, source.name_column),
+            QUARANTINE_TABLE: deliveries.quarantined_lines(parsed),
+            TALLY_TABLE: deliveries.line_tally(parsed),
+            REFUSED_TABLE: deliveries.refused_deliveries(layouts),
+        }
+        stored = write_tables(spark, tables, folder)
+    for name, lacking in stored[REFUSED_TABLE].take(LOGGED_REFUSALS):
+        log.warning("The delivery %s was refused; it lacks: %s", name, ", ".join(lacking))
+    return stored[ROWS_TABLE]

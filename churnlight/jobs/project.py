@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlight.config import Config
+from churnlight.operators.sampling import DRAW
 from churnlight.sources.archive import Archive
 from churnlight.sources.dictionary_file import DICTIONARY_SCHEMA, read_dictionary_file
 from churnlight.sources.files import folder_name
@@ -18,14 +19,18 @@ ROWS_TABLE = "rows"
 
 
 class StoredRows(VersionedFolder):
-    """A table that one stage hands to the next."""
+    """A table that one stage hands to the next. A ``DRAW`` is stored with it, but not shown."""
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the current ones, and return them as stored."""
         with self.publish() as folder:
-            return write_table(rows, folder, ROWS_TABLE)
+            return write_table(rows, folder, ROWS_TABLE).drop(DRAW)
 
     def read(self) -> DataFrame:
+        return self.read_with_draws().drop(DRAW)
+
+    def read_with_draws(self) -> DataFrame:
+        """The rows with their ``DRAW``, if they were stored with one."""
         return read_table(self.spark, self.current(), ROWS_TABLE)
 
 

@@ -19,6 +19,7 @@ from churnlight.operators.ordered import SLICE, with_row_number
 from churnlight.session import concurrently, shuffle_partitions
 
 DRAW = "_draw"
+RANDOM_SORT = "random_sort"
 DRAW_BITS = 63
 COPIES_PER_BLOCK = 50_000
 BUCKET_BITS = 10
@@ -68,7 +69,7 @@ def with_draw_slices(drawn: DataFrame) -> DataFrame:
     return drawn.withColumn(SLICE, F.shiftright(DRAW, DRAW_BITS - bits))
 
 
-def with_random_order(drawn: DataFrame, by: Sequence[str], name: str = "random_sort") -> DataFrame:
+def with_random_order(drawn: DataFrame, by: Sequence[str], name: str = RANDOM_SORT) -> DataFrame:
     """Number each group's rows from 1, without gaps, in the order of their draws."""
     numbered = with_row_number(with_draw_slices(drawn), by, DRAW, name)
     return numbered.withColumn(name, F.col(name) + 1).drop("group_rows")

@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlight.functions.expressions import column
+from churnlight.operators.joins import attach_by_group
 from churnlight.operators.ordered import with_row_number, with_slices
 from churnlight.operators.sampling import DRAW, chance, draw_of, with_draw_slices
 
@@ -44,16 +46,37 @@ def split_sizes(rows: DataFrame) -> dict[str, int]:
     return rows.agg(*sizes).first().asDict()
 
 
+def with_fit_mark(
+    rows: DataFrame, target: str, order: str, rows_per_class: int | None
+) -> DataFrame:
+    """Add ``for_fit``: true for the first rows in ``order`` of each target value, test rows aside.
+
+    No row is dropped or moved: only the cut-off of each class is worked out, on narrow rows.
+    """
+    may_fit = F.col("split_name") != TEST
+    if rows_per_class is None:
+        return rows.withColumn("for_fit", may_fit)
+    narrow = rows.select(column(target), order, may_fit.alias("_may_fit"))
+    numbered = with_row_number(_sliced(narrow, order), [target, "_may_fit"], order, "_place")
+    admitted = F.when(F.col("_may_fit") & (F.col("_place") < rows_per_class), F.col(order))
+    cut_offs = numbered.groupBy(column(target)).agg(F.max(admitted).alias("_cut_off"))
+    for_fit = may_fit & (F.col(order) <= F.col("_cut_off"))
+    return attach_by_group(rows, cut_offs, [target]).withColumn("for_fit", for_fit).drop("_cut_off")
+
+
+def _sliced(rows: DataFrame, order: str) -> DataFrame:
+    return with_draw_slices(rows) if order == DRAW else with_slices(rows, order)
+
+
 def with_stratified_fold(rows: DataFrame, label: str, n_folds: int, order: str = DRAW) -> DataFrame:
     """Add ``fold``: each class is put in ``order`` and cut into consecutive runs.
 
     The runs of a class differ by at most one row, and the longer ones come first.
     """
-    sliced = with_draw_slices(rows) if order == DRAW else with_slices(rows, order)
     short, n_long = f"(group_rows div {n_folds})", f"(group_rows % {n_folds})"
     fold = F.expr(
         f"if(_place < {n_long} * ({short} + 1), "
         f"_place div ({short} + 1), (_place - {n_long}) div {short})"
     )
-    numbered = with_row_number(sliced, [label], order, "_place")
+    numbered = with_row_number(_sliced(rows, order), [label], order, "_place")
     return numbered.withColumn("fold", fold.cast("int")).drop("_place", "group_rows")

@@ -11,8 +11,16 @@ from churnlight.config import parse_conditions
 from churnlight.configs import CONFIG_DIR, packaged_config
 from churnlight.functions.parsing import parse_number, was_lost
 from churnlight.jobs.extract import QUARANTINE_TABLE, extract_scoring, extract_training
+from churnlight.jobs.train import split_extract
 from churnlight.operators.joins import join_coverage, join_tables
-from churnlight.plans.inputs import STATE_KEY, load_table, scratch_project
+from churnlight.operators.sampling import DRAW
+from churnlight.plans.inputs import (
+    FIRST_TEST_DATE,
+    ROWS_PER_CLASS,
+    STATE_KEY,
+    load_table,
+    scratch_project,
+)
 from churnlight.sources.catalog import refresh_table, run_query_file
 from churnlight.sources.tables import read_table
 
@@ -39,6 +47,20 @@ def extract_train_job(spark: SparkSession, table_dir: str) -> DataFrame:
         return extract_training(project)
 
 
+def capped_training_extract(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The whole training extract, split by date, with the rows that a fit may use marked.
+
+    ``for_fit`` holds for up to 300,000 training rows of each class, those first in random order.
+    """
+    config = packaged_config("contracts", table_dir).changed(
+        "training", first_test_date=FIRST_TEST_DATE, rows_per_class=ROWS_PER_CLASS
+    )
+    with scratch_project(spark, config) as project:
+        extract_training(project)
+    rows, _ = split_extract(project.train_extract.read_with_draws(), config)
+    return rows.drop(DRAW)
+
+
 def extract_score_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """The contracts to score with the model features; unknown ones stay, without features."""
     with scratch_project(spark, packaged_config("contracts", table_dir)) as project:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlight.__main__ import main
-from churnlight.config import Config, Stages, TableSource
+from churnlight.config import Config, FileSource, Stages, TableSource
 from churnlight.configs import CONFIG_DIR, packaged_config
 from churnlight.errors import ArchiveExistsError, ConfigError, FeatureError, MissingOutputError
 from churnlight.functions.target import Target
@@ -22,12 +22,15 @@ from churnlight.jobs.extract import extract_scoring, extract_training
 from churnlight.jobs.project import Project
 from churnlight.jobs.run import run
 from churnlight.jobs.score import score
-from churnlight.jobs.train import train
+from churnlight.jobs.train import split_extract, train
+from churnlight.operators.sampling import DRAW
+from churnlight.plans import extraction
 from churnlight.plans.extraction_sql import EXTRACT_SCORE_JOB
 from churnlight.plans.inputs import held_out_months
 from churnlight.sources.reports import read_report
 from churnlight.sources.score_file import read_score_file
-from tests.support import assert_same_rows, read_frame, run_sql
+from churnlight.sources.tables import read_table
+from tests.support import assert_same_rows, executed_plan, read_frame, run_sql, to_pandas
 
 RUN_TIME = datetime(2018, 7, 1, 6)
 
@@ -128,11 +131,14 @@ def test_training_never_writes_into_an_archived_model(spark, finished):
         train(Project(spark, config, str(folder), f"{reports['snapshot'].output}/model"))
 
 
-def test_the_labels_of_test_rows_have_no_influence_on_the_model(project):
+@pytest.mark.parametrize("dropped", [[], [DRAW]], ids=["stored draws", "draws from content"])
+def test_the_labels_of_test_rows_have_no_influence_on_the_model(project, dropped):
     settings = {"first_test_date": date(2018, 1, 31), "folds": 2, "grid": {"n_estimators": [1, 3]}}
     config = project.config.changed("training", **settings)
     project = replace(project, config=config, model_dir=None)
-    extract = extract_training(project)
+    extract_training(project)
+    extract = project.train_extract.read_with_draws().drop(*dropped)
+    project.train_extract.replace(extract)
     honest = train(project)
     flipped = "if(full_dt >= DATE '2018-01-31', if(churn = 'Yes', 'No', 'Yes'), churn)"
     project.train_extract.replace(extract.withColumn("churn", F.expr(flipped)).repartition(3))
@@ -160,15 +166,64 @@ def test_a_relative_data_folder_and_an_odd_score_name_lose_no_rows(project):
         assert_same_rows(extract_scoring(elsewhere), expected)
 
 
-def test_extracts_are_kept_apart_and_can_be_capped_per_class(project):
-    capped = replace(project, config=project.config.changed("train_source", rows_per_class=10))
-    training = extract_training(capped)
-    extract_scoring(capped)
-    assert_same_rows(capped.train_extract.read(), training)
-    sizes = dict(training.groupBy("churn").count().collect())
-    assert sizes["Yes"] == sizes["No"] == 10
+def test_extracts_are_kept_apart_and_repeatable_with_one_shuffle_of_the_features(project):
+    training = extract_training(project)
+    extract_scoring(project)
+    assert_same_rows(project.train_extract.read(), training)
     view = project.spark.table("training_population_features")
-    assert_same_rows(view.where("random_sort <= 10"), training)
+    assert_same_rows(view, training)
+    # The other two exchanges carry one count per slice of the random order.
+    assert executed_plan(view).count("Exchange hashpartitioning") == 3
+    assert_same_rows(extract_training(project), training)
+
+
+def test_a_base_that_is_a_view_is_drawn_from_its_content(project):
+    for name in ("contract_base", "population_train"):
+        project.input_table(name).distinct().createOrReplaceTempView(name)
+    rows = extract_training(replace(project, config=replace(project.config, table_dir=None)))
+    order = sorted(row.random_sort for row in rows.where("churn = 'Yes'").collect())
+    assert order and order == list(range(1, len(order) + 1))
+
+
+def test_rows_per_class_changes_the_fitted_rows_and_nothing_else(project):
+    def trained_with(rows_per_class: int | None):
+        settings = {"rows_per_class": rows_per_class, "folds": 2, "thin_correlated": False}
+        grid = {"n_estimators": 1, "subsample": 1.0}
+        config = project.config.changed("training", grid=grid, **settings)
+        own = Project(project.spark, config, f"{project.data_dir}/{rows_per_class}")
+        extract_training(own)
+        report = read_report(own.spark, explore(own), "numeric_histograms")
+        return own, report, train(own)
+
+    (whole, whole_report, plain), (capped, capped_report, few) = map(trained_with, (None, 20))
+    assert_same_rows(capped.test_set.read(), whole.test_set.read())
+    assert_same_rows(capped_report, whole_report)
+    assert few.split_sizes == plain.split_sizes
+
+    rows = to_pandas(split_extract(capped.train_extract.read_with_draws(), capped.config)[0])
+    training = rows[rows.split_name == "train"].sort_values("random_sort")
+    admitted = training.groupby("churn", dropna=False).head(20).index
+    assert sorted(admitted) == list(rows.index[rows.for_fit])
+    covers = [result.model.trees[0].cover for result in (plain, few)]
+    assert covers == [len(training), len(admitted)]
+
+
+def test_delivered_fields_are_matched_by_their_header(spark, tmp_path, caplog):
+    # The deliveries are made up for the test.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "plain.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "in" / "swapped.csv").write_text('\ufeff"b",more,a\r\n4,"x,y",3\r\n5,6\r\n')
+    (tmp_path / "in" / "lacking.csv").write_text("a,B\n7,8\n")
+    (tmp_path / "in" / "twice.csv").write_text("a,b,a\n7,8,9\n")
+    source = FileSource(f"{tmp_path}/in", "a string, b string", name_column="origin")
+    project = Project(spark, Config("s", ["a"], train_source=source), str(tmp_path))
+    extract = extract_training(project)
+    assert_same_rows(extract, [("1", "2", "plain.csv"), ("3", "4", "swapped.csv")])
+    folder = project.train_extract.current()
+    refused = [("lacking.csv", ["b"]), ("twice.csv", ["a"])]
+    assert_same_rows(read_table(spark, folder, "refused_deliveries"), refused)
+    assert read_table(spark, folder, "quarantine").count() == 3
+    assert "lacking.csv was refused; it lacks: b" in caplog.text
 
 
 def test_absent_features_and_a_listed_target_are_refused_by_name(project):
@@ -234,3 +289,15 @@ def test_a_linear_model_of_a_catalog_table_goes_through_all_stages(spark, tmp_pa
     assert reports["score"].auc > 0.9
     selection = read_frame(reports["snapshot"].output + "/model", "feature_selection")
     assert selection.kept.sum() == 2
+
+
+def test_the_capped_extract_marks_rows_and_drops_none(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(extraction, "ROWS_PER_CLASS", 30)
+    capped = extraction.capped_training_extract(spark, small_tables)
+    whole = extraction.extract_train_job(spark, small_tables)
+    assert capped.columns == [*whole.columns, "split_name", "for_fit"]
+    assert_same_rows(capped.select(*whole.columns), whole)
+    is_test = "coalesce(full_dt >= DATE '2018-01-31', false)"
+    assert capped.where(f"{is_test} != (split_name = 'test') OR {is_test} AND for_fit").isEmpty()
+    sizes = dict(capped.where("for_fit").groupBy("churn").count().collect())
+    assert sizes["Yes"] == sizes["No"] == 30 and capped.where("for_fit IS NULL").isEmpty()
