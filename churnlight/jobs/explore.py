@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from churnlight.functions.expressions import column
 from churnlight.jobs.project import Project
-from churnlight.operators.categories import category_counts, class_rates
+from churnlight.operators.categories import category_counts, class_rates, class_shares
 from churnlight.operators.coverage import CoverageRule
 from churnlight.operators.dictionary import Titles
 from churnlight.operators.distributions import ClassDistributions
@@ -28,7 +28,9 @@ def explore(project: Project) -> str:
 
     def numeric_reports() -> dict[str, DataFrame]:
         rule = CoverageRule(settings.coverage)
-        distributions = ClassDistributions(extract, features.numeric, config.target, rule)
+        distributions = ClassDistributions(
+            extract, features.numeric, config.target, rule, settings.all_classes
+        )
         by_class = ["feature", column(config.target.name)]
         return {
             HISTOGRAMS: distributions.histograms().orderBy(*by_class, "bin_no"),
@@ -36,6 +38,10 @@ def explore(project: Project) -> str:
         }
 
     def categorical_reports() -> dict[str, DataFrame]:
+        if settings.all_classes:
+            target = config.target.name
+            shares = class_shares(extract, features.categorical, target, settings.min_support)
+            return {CATEGORY_RATES: shares.orderBy("feature", "category", column(target))}
         counts = materialize(category_counts(extract, features.categorical, config.target))
         rates = class_rates(counts, settings.min_support, settings.positive_weight)
         return {CATEGORY_RATES: rates.orderBy("feature", "category")}

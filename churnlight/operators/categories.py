@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlight.functions.expressions import exact
+from churnlight.functions.expressions import column, exact
 from churnlight.functions.missing import UNKNOWN_CATEGORY
 from churnlight.functions.target import Target
 from churnlight.operators.features import category_cells, with_feature_names
+from churnlight.operators.joins import equal_on, join_tables
 from churnlight.sources.scratch import materialize
 
 MIN_SUPPORT = 0.01
@@ -64,6 +65,29 @@ def class_rates(
     )
 
 
+def class_shares(
+    frame: DataFrame, names: Sequence[str], target: str, min_share: float = MIN_SUPPORT
+) -> DataFrame:
+    """``n_rows`` and ``percent`` of every target value that occurs, in each supported category.
+
+    A category is supported if its rows with a target reach ``min_share`` of all rows. Classes that
+    it does not have are listed too.
+    """
+    cells = category_cells(frame, names, UNKNOWN_CATEGORY, [column(target).alias("outcome")])
+    counts = cells.groupBy("feature_no", "category", "outcome").agg(F.count("*").alias("n_rows"))
+    counts = materialize(with_feature_names(counts, names))
+    totals = counts.groupBy("feature", "category").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.when(F.col("outcome").isNotNull(), F.col("n_rows"))).alias("total"),
+    )
+    supported = materialize(well_supported(totals, F.col("total"), min_share))
+    classes = counts.select("feature", "outcome").dropna().distinct()
+    listed = join_tables(classes, supported, equal_on("feature"), ["category", "total"], "inner")
+    filled = listed.join(counts, ["feature", "category", "outcome"], "left").fillna(0, "n_rows")
+    percent = F.expr("100 * n_rows / total AS percent")
+    return filled.select("feature", "category", F.col("outcome").alias(target), "n_rows", percent)
+
+
 def predicted_rates(
     scored: DataFrame, names: Sequence[str], target: Target, min_share: float = MIN_SUPPORT
 ) -> DataFrame:

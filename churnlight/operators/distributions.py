@@ -1,4 +1,4 @@
-"""How numeric features are distributed, overall and within the two classes."""
+"""How numeric features are distributed, overall and within the classes."""
 
 from __future__ import annotations
 
@@ -7,21 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlight.functions import bins
 from churnlight.functions.bins import bin_count, bin_density, bin_number, bin_range
+from churnlight.functions.expressions import column, constant_array
 from churnlight.functions.target import Target
-from churnlight.operators.coverage import CoverageRule, covered_values, covering_intervals
+from churnlight.operators.coverage import CoverageRule, covering_intervals
 from churnlight.operators.features import feature_name, numeric_cells
-from churnlight.operators.profile import profile_of_counts
 from churnlight.sources.scratch import materialize
 
+# The bits of the sketch that proves a feature to have many distinct values.
+SKETCH_BITS = 1 << 14
 
-def feature_intervals(frame: DataFrame, names: Sequence[str], rule: CoverageRule) -> DataFrame:
-    """Each feature's covering interval, from two scans that shuffle only a few counts."""
-    cells = numeric_cells(frame, names, [F.lit(1).alias("n_rows")])
+
+def _intervals(cells: DataFrame, rule: CoverageRule) -> DataFrame:
     centres = cells.groupBy("feature_no").agg(
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std")
     )
-    return covering_intervals(cells, centres, rule, "feature_no").select(
+    return covering_intervals(cells.withColumn("n_rows", F.lit(1)), centres, rule, "feature_no")
+
+
+def feature_intervals(frame: DataFrame, names: Sequence[str], rule: CoverageRule) -> DataFrame:
+    """Each feature's covering interval, from two scans that shuffle only a few counts."""
+    return _intervals(numeric_cells(frame, names), rule).select(
         feature_name(names), "step_no", "reached", "x_min", "x_max", "n_values", "n_inside"
     )
 
@@ -29,8 +36,9 @@ def feature_intervals(frame: DataFrame, names: Sequence[str], rule: CoverageRule
 class ClassDistributions:
     """Class means and histograms of numeric features, with outliers cut off.
 
-    The input is read once, into a table that counts each feature's distinct values by class. All
-    later passes read that table. Rows of neither class still help to place the interval and bins.
+    The classes are the target's two or, with ``all_classes``, all its values that occur. Rows of no
+    class still help to place the interval and bins. ``frame`` is scanned several times, so it
+    should be a stored table. What is shuffled is bounded per feature and class, whatever the rows.
     """
 
     def __init__(
@@ -39,52 +47,76 @@ class ClassDistributions:
         names: Sequence[str],
         target: Target,
         rule: CoverageRule = CoverageRule(),
+        all_classes: bool = False,
     ):
+        spark, outcome = frame.sparkSession, column(target.name)
+        if all_classes:
+            self._classes = frame.select(outcome).toDF("outcome").dropna().distinct()
+        else:
+            outcome = F.when(target.is_positive(), target.positive)
+            outcome = outcome.when(target.is_negative(), target.negative)
+            both = F.explode(F.lit([target.positive, target.negative]))
+            self._classes = spark.range(0, 1, 1, 1).select(both.alias("outcome"))
         self._names, self._target = names, target
-        counts = materialize(
-            numeric_cells(frame, names, target.class_flags())
-            .groupBy("feature_no", "value")
-            .agg(F.count("*").alias("n_rows"), *Target.class_counts())
+
+        cells = numeric_cells(frame, names, [outcome.alias("outcome")])
+        least, greatest = F.col("least_inside"), F.col("greatest_inside")
+        missing_share = F.expr("n_missing / (n_missing + n_values) AS missing_share")
+        intervals = _intervals(cells, rule).where(least.isNotNull())
+        ranges = intervals.select(
+            "feature_no", least, greatest, *bin_range(least, greatest), missing_share
         )
-        self._kept = covered_values(counts, profile_of_counts(counts), rule, "feature_no")
+        self._ranges = F.broadcast(spark.createDataFrame(ranges.toArrow(), ranges.schema))
+        is_inside = F.col("value").between(least, greatest)
+        self._kept = cells.join(self._ranges, "feature_no").where(is_inside)
 
     def means(self) -> DataFrame:
         """Per feature and class with kept values: ``n_rows``, ``mean`` and ``missing_share``."""
-        missing_share = F.col("n_missing") / (F.col("n_missing") + F.col("n_values"))
         return (
-            self._by_class(self._kept)
-            .where(F.col("class_rows") > 0)
-            .groupBy("feature_no", "outcome")
-            .agg(
-                F.sum("class_rows").alias("n_rows"),
-                F.expr("sum(class_rows * value) / sum(class_rows)").alias("mean"),
-                F.first(missing_share).alias("missing_share"),
-            )
+            self._kept.dropna(subset="outcome")
+            .groupBy("feature_no", "outcome", "missing_share")
+            .agg(F.count("*").alias("n_rows"), F.avg("value").alias("mean"))
             .select(*self._labels(), "n_rows", "mean", "missing_share")
         )
 
     def histograms(self) -> DataFrame:
-        """Per feature, class and bin, empty bins included: ``n_rows`` and ``density``."""
-        low, high, n_bins = F.col("low"), F.col("high"), F.col("n_bins")
-        ranged = self._kept.select(
-            "*",
-            *bin_range(F.col("least_inside"), F.col("greatest_inside")),
-            bin_count(F.col("n_entries_inside")).alias("n_bins"),
-        )
-        binned = self._by_class(ranged).withColumn(
-            "bin_no", bin_number(F.col("value"), low, high, n_bins)
-        )
-        return complete_histograms(binned, ["feature_no", "outcome"], "class_rows").select(
+        """Per feature, class and bin, empty bins included: ``n_rows`` and ``density``.
+
+        A feature that surely gets the most bins is counted by bin. Any other has only a few
+        thousand distinct values, and is counted by value to learn exactly how many.
+        """
+        value, low, high = F.col("value"), F.col("low"), F.col("high")
+        is_fine = F.col("feature_no").isin(self._finely_graded())
+        fine_bin = F.when(is_fine, bin_number(value, low, high, F.lit(bins.MAX_BINS)))
+        keys = [fine_bin.alias("fine_bin"), F.when(~is_fine, value).alias("value")]
+        counts = materialize(self._kept.groupBy("feature_no", "outcome", *keys).count())
+
+        n_bins = F.when(is_fine, bins.MAX_BINS).otherwise(bin_count(F.count_distinct(value)))
+        sizes = counts.groupBy("feature_no").agg(n_bins.alias("n_bins"))
+        every_feature = F.explode(constant_array(range(len(self._names)), "int"))
+        nothing = self._classes.withColumns({"feature_no": every_feature, "count": F.lit(0)})
+        listed = counts.dropna(subset="outcome").unionByName(nothing, allowMissingColumns=True)
+        ranged = listed.join(F.broadcast(sizes), "feature_no").join(self._ranges, "feature_no")
+        bin_no = F.coalesce("fine_bin", bin_number(value, low, high, F.col("n_bins")))
+        binned = ranged.withColumn("bin_no", bin_no)
+        return complete_histograms(binned, ["feature_no", "outcome"], "count").select(
             *self._labels(), "bin_no", "n_bins", "low", "high", "n_rows", "density"
         )
 
-    def _by_class(self, counts: DataFrame) -> DataFrame:
-        classes = [(self._target.positive, "yes_count"), (self._target.negative, "no_count")]
-        entries = [
-            F.struct(F.lit(outcome).alias("outcome"), F.col(count).alias("class_rows"))
-            for outcome, count in classes
-        ]
-        return counts.select("*", F.inline(F.array(*entries)))
+    def _finely_graded(self) -> list[int]:
+        """The features that provably have enough distinct kept values for the most bins.
+
+        Each value sets one bit by its hash, so there are at least as many values as set bits.
+        """
+        bit = F.pmod(F.hash(F.col("value") + 0.0), F.lit(SKETCH_BITS)).alias("bit")
+        words = (
+            self._kept.select("feature_no", bit)
+            .groupBy("feature_no", F.expr("bit div 64"))
+            .agg(F.expr("bit_count(bit_or(shiftleft(1L, bit % 64))) AS n_set"))
+        )
+        lower_bounds = words.groupBy("feature_no").agg(F.sum("n_set")).collect()
+        enough = bins.MAX_BINS * bins.DISTINCT_VALUES_PER_BIN
+        return [feature_no for feature_no, n_set in lower_bounds if n_set >= enough]
 
     def _labels(self) -> list[Column]:
         return [feature_name(self._names), F.col("outcome").alias(self._target.name)]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlight.configs import packaged_config
-from churnlight.jobs.explore import CATEGORY_RATES, HISTOGRAMS, explore
+from churnlight.jobs.explore import CATEGORY_RATES, CLASS_MEANS, HISTOGRAMS, explore
 from churnlight.jobs.extract import extract_training
 from churnlight.jobs.train import STATS_TABLE
 from churnlight.operators import profile
@@ -57,6 +59,28 @@ def explore_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return numeric.union(categorical)
 
 
+def explore_all_classes_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every warehouse feature's buckets, counted for every target value that occurs.
+
+    ``class_mean`` is the mean of a numeric feature in the class, with outliers cut off.
+    """
+    config = packaged_config("contracts", table_dir).changed(
+        "exploration", all_classes=True, report_format="parquet"
+    )
+    config = replace(config, features=contract_base(spark, table_dir).features.names)
+    with scratch_project(spark, config) as project:
+        extract_training(project)
+        folder = explore(project)
+    histograms, means, rates = (
+        read_report(spark, folder, name, "parquet")
+        for name in (HISTOGRAMS, CLASS_MEANS, CATEGORY_RATES)
+    )
+    numeric = histograms.join(means.drop("n_rows"), ["feature", CHURN.name], "left").selectExpr(
+        "feature", "string(bin_no) AS bucket", CHURN.name, "n_rows", "mean AS class_mean"
+    )
+    return numeric.union(rates.select("feature", "category", CHURN.name, "n_rows", F.lit(None)))
+
+
 def class_balance_by_date(spark: SparkSession, table_dir: str) -> DataFrame:
     """The size and share of every exact target value by date, to choose weights and a test date."""
     population = load_table(spark, table_dir, "population_train")
@@ -103,7 +127,8 @@ def coverage_intervals(spark: SparkSession, table_dir: str) -> DataFrame:
 def _class_distributions(spark: SparkSession, table_dir: str) -> ClassDistributions:
     base, features = contract_base(spark, table_dir)
     rows = with_state(load_table(spark, table_dir, "population_train"), base, features.numeric)
-    return ClassDistributions(rows, features.numeric, CHURN)
+    stored = materialize(rows.select(CHURN.name, *features.numeric))
+    return ClassDistributions(stored, features.numeric, CHURN)
 
 
 def clipped_class_means(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -82,6 +82,24 @@ EXPLORE_JOB = f"""
     LEFT JOIN {DEFINITIONS} ON raw_var = feature
 """
 
+EXPLORE_ALL_CLASSES_JOB = f"""
+    {_with_intervals(TRAINING_CELLS)},
+    buckets AS (
+        SELECT feature, bin_no::VARCHAR AS bucket, churn FROM bins
+        UNION ALL
+        SELECT feature, category, churn
+        FROM {category_cells(TRAINING_ROWS, "churn", BASE_CATEGORICAL, "UNKNOWN")}
+        QUALIFY 100 * count(churn) OVER (PARTITION BY feature, category)
+            >= count(*) OVER (PARTITION BY feature))
+    SELECT feature, bucket, outcome AS churn, n_rows, class_mean
+    FROM (
+        SELECT feature, bucket, outcome, count(*) FILTER (churn = outcome) AS n_rows
+        FROM buckets, (SELECT DISTINCT churn AS outcome FROM population_train)
+        WHERE outcome IS NOT NULL GROUP BY ALL)
+    LEFT JOIN (SELECT feature, churn AS outcome, avg(value) AS class_mean FROM kept GROUP BY ALL)
+        USING (feature, outcome)
+"""
+
 CLASS_BALANCE_BY_DATE = """
     SELECT full_dt, churn,
         if(churn IS NULL, NULL, dense_rank() OVER (ORDER BY churn NULLS LAST) - 1)::INT AS class_no,

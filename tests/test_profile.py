@@ -18,7 +18,7 @@ from churnlight.operators.distributions import ClassDistributions, feature_inter
 from churnlight.operators.features import Features, route_features
 from churnlight.plans import profiling
 from churnlight.sources.dictionary_file import DICTIONARY_SCHEMA
-from tests.support import assert_same_rows, executed_plan, read_frame
+from tests.support import assert_same_rows, executed_plan, read_frame, work_of
 
 
 def test_features_are_routed_by_type_and_bad_lists_are_refused(table):
@@ -92,6 +92,19 @@ def test_a_constant_gets_a_widened_range_and_an_absent_class_no_density(table):
     )
 
 
+def test_bins_follow_the_exact_distinct_count_without_shuffling_the_values(spark):
+    def histograms(n_rows: int) -> list:
+        features = [f"id % {n} / {n} AS of_{n}" for n in (1_299, 4_999, 5_000, 10**9)]
+        rows = spark.range(0, n_rows, 1, 2).selectExpr(*features, "'No' AS churn")
+        result = ClassDistributions(rows, rows.columns[:-1], Target()).histograms()
+        return sorted(result.groupBy("feature", "n_bins").sum("n_rows").collect())
+
+    bins = {"of_1000000000": 50, "of_1299": 12, "of_4999": 49, "of_5000": 50}
+    assert histograms(30_000) == [(name, n_bins, 30_000) for name, n_bins in bins.items()]
+    few, many = (work_of(spark, lambda n=n: histograms(n)).rows_shuffled for n in (15_000, 30_000))
+    assert many < few + 500
+
+
 def test_a_category_with_exactly_the_minimum_support_stays(table):
     rows = [("enough", "Yes")] * 7 + [("short", "No")] * 6 + [("short", None)] * 687
     counts = category_counts(table("x string, churn string", rows), ["x"], Target())
