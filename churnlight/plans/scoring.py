@@ -45,6 +45,21 @@ def score_job(spark: SparkSession, table_dir: str) -> DataFrame:
         return score_file.read_score_file(spark, score(project, datetime.now(UTC)).path)
 
 
+def score_labelled_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Score the population whose outcomes are known; the score file's figures and the AUC."""
+    config = packaged_config("contracts", table_dir)
+    config = config.changed("score_source", query_file=config.train_source.query_file)
+    with scratch_project(spark, config, model_dir=table_dir) as project:
+        n_positive = extract_scoring(project).where(config.target.is_positive()).count()
+        scored = score(project, datetime.now(UTC))
+    return score_file.read_score_file(spark, scored.path).agg(
+        F.count("*").alias("n_rows"),
+        F.lit(n_positive).cast("long").alias("n_positive"),
+        F.avg("seg_scr_probability").alias("mean_probability"),
+        F.lit(scored.auc).cast("double").alias("auc"),
+    )
+
+
 def score_file_export(spark: SparkSession, table_dir: str) -> DataFrame:
     """The logged scores of the retired models as the lines of a score file, just as written."""
     layout = score_file.score_layout(

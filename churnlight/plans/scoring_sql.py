@@ -1,6 +1,12 @@
 """DuckDB SQL for :mod:`churnlight.plans.scoring`."""
 
-from churnlight.plans.inputs_sql import SCORING_ROWS, four_decimals, with_models
+from churnlight.plans.inputs_sql import (
+    LABEL,
+    SCORING_ROWS,
+    TRAINING_ROWS,
+    four_decimals,
+    with_models,
+)
 
 SCORE_LAYOUT = f"""
     full_dt, 'General_Churn' AS seg_scr_model, 'contract_id' AS seg_scr_level_cd,
@@ -21,6 +27,19 @@ SCORE_JOB = f"""
     SELECT {SCORE_LAYOUT} FROM tree_scores
 """
 
+SCORE_LABELLED_JOB = f"""
+    {with_models(TRAINING_ROWS)}
+    SELECT count(*) AS n_rows, count(*) FILTER (label = 1) AS n_positive,
+        avg({four_decimals("probability")}) AS mean_probability,
+        (sum(label * mid_rank) - n_positive * (n_positive + 1) / 2)
+            / nullif(n_positive * (n_rows - n_positive), 0) AS auc
+    FROM (
+        SELECT probability, {LABEL} AS label,
+            (rank() OVER (ORDER BY probability) + count(*) OVER (ORDER BY probability)) / 2
+                AS mid_rank
+        FROM tree_scores)
+"""
+
 SCORE_FILE_EXPORT = rf"""
     SELECT concat(
         full_dt, '|',
