@@ -7,6 +7,7 @@ joins, so no task holds more of the graph than one block of queries needs for on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -32,9 +33,11 @@ from churnlight.session import early_shuffle_cleanup
 from churnlight.sources.scratch import Workspace, materialize
 
 BEAM = 192
-NODES_PER_STEP = 64
+# A step follows the links of a third of the beam.
+STEPS_PER_BEAM = 3
 RANDOM_ENTRIES = 16
 PROBE_QUERIES = 200
+TIE_TOLERANCE = 1e-12
 
 
 def search_graph(
@@ -79,16 +82,18 @@ def search_with_recall(
 
     How wide a beam must be depends on the size and shape of the data. So ``n_probes`` of the
     queries, chosen by a hash, are also compared with every row, and the share of their true
-    neighbours that the search found is returned as well. Widening ends when the beam could hold
-    the whole graph.
+    neighbours that the search found, or rows that tie with them, is returned as well. Widening
+    ends when the beam could hold the whole graph.
     """
     probes = _answerable(graph, queries).orderBy(F.xxhash64("query_id", "key")).limit(n_probes)
     with Workspace(queries.sparkSession) as workspace:
-        truth = workspace.store(_exact(graph, workspace.store(probes), k, skip_own_id, workspace))
-        n_true = truth.count()
+        truth = _exact(graph, workspace.store(probes), k, skip_own_id, workspace)
+        floor = (F.min("score") - TIE_TOLERANCE * F.max(F.abs("score"))).alias("floor")
+        bars = workspace.store(truth.groupBy("query_id").agg(floor, F.count("*").alias("n_true")))
+        n_true = bars.agg(F.sum("n_true")).first()[0]
         while True:
             answers = search_graph(graph, queries, k, beam, skip_own_id)
-            hits = answers.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi")
+            hits = answers.join(F.broadcast(bars), "query_id").where("score >= floor")
             recall = hits.count() / n_true if n_true else 1.0
             if recall >= min_recall or beam >= graph.n_nodes:
                 return answers, recall
@@ -136,7 +141,7 @@ def _entries(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
 
 
 def _step(graph: NeighbourGraph, beams: DataFrame, n_beams: int, width: int) -> DataFrame:
-    n_requests = n_beams * NODES_PER_STEP * graph.max_links
+    n_requests = n_beams * math.ceil(width / STEPS_PER_BEAM) * graph.max_links
     n_blocks = block_count(beams, n_requests, graph.n_nodes, graph.dimensions)
     blocks = beams.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
     links = bring_to_blocks(blocks, "next", graph.nodes.select("node", "links"))
@@ -155,7 +160,7 @@ def _advance(width: int, beams: pa.Table, fetched: pa.Table) -> pa.Table:
     best = best_distinct(owner, node, score, width)
 
     waiting = best[~is_followed[best]]
-    chosen = waiting[arrays.places_in_runs(owner[waiting]) < NODES_PER_STEP]
+    chosen = waiting[arrays.places_in_runs(owner[waiting]) < width / STEPS_PER_BEAM]
     is_followed[chosen] = True
     every_beam = np.arange(len(beams) + 1)
     offsets = np.searchsorted(owner[best], every_beam)
