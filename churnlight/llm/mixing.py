@@ -9,11 +9,13 @@ must. A plan holds only the hashes at which stretches end, so applying it moves
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnlight.errors import ConfigError
@@ -27,8 +29,18 @@ from churnlight.sources.small import local_table, rows_if_at_most
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
 DRAW_BITS = 62
-MAX_PATTERNS = 1_000_000
-STRETCH = "struct<source string, laps int, first_draw long, end_draw long>"
+MAX_PATTERNS = 100_000
+# A border is fitted with this many documents on either side of where it falls.
+BORDER_REACH = 32
+BORDER = "struct<below long, also array<long>>"
+STRETCH = f"struct<source string, laps int, first {BORDER}, end {BORDER}>"
+
+
+class Border(NamedTuple):
+    """A place on a ring. Before it are the draws ``below`` a bound, and ``also`` a few others."""
+
+    below: int = 0
+    also: tuple[int, ...] = ()
 
 
 def seeded_draw(seed: int = 0) -> Column:
@@ -43,7 +55,7 @@ class MixPlan:
     source_sizes: dict[Source, int]
     targets: dict[Source, float]
     flows: dict[tuple[Pattern, Source], int]
-    stretches: dict[Pattern, list[tuple[Source, int, int, int]]]
+    stretches: dict[Pattern, list[tuple[Source, int, Border, Border]]]
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """Each ``source`` with its ``source_size``, its ``target`` and the tokens ``routed``."""
@@ -62,10 +74,13 @@ class MixPlan:
         table = F.broadcast(local_table(docs.sparkSession, self.stretches.items(), schema))
         place = unused_name(docs, "_draw")
 
+        def before(border: Column) -> Column:
+            is_listed = F.array_contains(border.also, F.col(place))
+            return ((F.col(place) < border.below) | is_listed).cast("int")
+
         def uses(stretch: Column) -> Column:
-            before_end = (F.col(place) < stretch.end_draw).cast("int")
-            before_first = (F.col(place) < stretch.first_draw).cast("int")
-            return F.array_repeat(stretch.source, stretch.laps + before_end - before_first)
+            times = stretch.laps + before(stretch.end) - before(stretch.first)
+            return F.array_repeat(stretch.source, times)
 
         placed = docs.withColumn(place, draw)
         joined = placed.join(table, _pattern(sources) == F.col(pattern), "left")
@@ -97,7 +112,7 @@ def plan_mix(
     at that multiple of its source and the excess is shared again. Overlapping sources may still
     ask for more than their common documents hold; ``MixPlan.summary`` shows what was routed.
 
-    Documents are taken whole, so a flow is met to within the size of one document. Rows with the
+    Documents are taken whole, so a flow is met to within one of the smaller ones. Rows with the
     same ``draw`` (see ``seeded_draw``), such as repeated ones, count as one document and are taken
     together. A null or negative size counts as 0. An empty table gives an empty plan. The plan is
     broadcast, so more than ``max_patterns`` patterns are an error.
@@ -142,26 +157,63 @@ def _stretches(ring: DataFrame, pools: Mapping[Pattern, int], flows: Mapping) ->
     for (pattern, source), tokens in flows.items():
         used[pattern] += tokens
         ends[pattern, source] = divmod(used[pattern], pools[pattern])
-    draws = _draws_at(ring, {(pattern, offset) for (pattern, _), (_, offset) in ends.items()})
+    borders = _borders(ring, {(pattern, offset) for (pattern, _), (_, offset) in ends.items()})
 
     stretches, reached = {}, {}
     for (pattern, source), (lap, offset) in ends.items():
-        first_lap, first_draw = reached.get(pattern, (0, 0))
-        end_draw = draws.get((pattern, offset), 0)
-        stretches.setdefault(pattern, []).append((source, lap - first_lap, first_draw, end_draw))
-        reached[pattern] = lap, end_draw
+        first_lap, first = reached.get(pattern, (0, Border()))
+        end = borders.get((pattern, offset), Border())
+        stretches.setdefault(pattern, []).append((source, lap - first_lap, first, end))
+        reached[pattern] = lap, end
     return stretches
 
 
-def _draws_at(ring: DataFrame, offsets: set[tuple[Pattern, int]]) -> dict[tuple[Pattern, int], int]:
-    """For positive offsets into rings, the draw at the nearest border between two documents."""
-    spark = ring.sparkSession
+def _borders(ring: DataFrame, offsets: set[tuple[Pattern, int]]) -> dict[tuple, Border]:
+    """For positive offsets into rings, the borders with nearly that many tokens before them.
+
+    What is before one border is before all later ones, so stretches never overlap.
+    """
+    borders, advanced = {}, defaultdict(dict)
+    for (pattern, offset), rows in groupby(_surroundings(ring, offsets), lambda row: row[:2]):
+        first, *rest = rows
+        pattern = tuple(pattern)
+        also = {draw: size for draw, size in advanced[pattern].items() if draw >= first.draw}
+        free = {row.draw: row.size for row in (first, *rest) if row.draw not in also}
+        advanced[pattern] = also | _filling(free, offset - first.start - sum(also.values()))
+        borders[pattern, offset] = Border(first.draw, tuple(advanced[pattern]))
+    return borders
+
+
+def _surroundings(ring: DataFrame, offsets: set[tuple[Pattern, int]]) -> list[Row]:
+    """The documents around each offset, with where they ``start``, by pattern, offset and draw."""
     sliced = ring.withColumn(SLICE, F.shiftright("draw", DRAW_BITS - slice_bits(ring)))
-    before = Running(F.sum, F.col("size"), "before")
-    placed = with_running(sliced, ["pattern"], "draw", start=before).fillna(0, "start")
-    wanted = F.broadcast(local_table(spark, offsets, "pattern array<string>, offset long"))
-    depth = F.col("offset") - F.col("start")
-    cut = placed.join(wanted, "pattern").where((depth > 0) & (depth <= F.col("size")))
-    nearest = F.col("draw") + (2 * depth > F.col("size")).cast("long")
-    found = cut.select("pattern", "offset", nearest).collect()
-    return {(tuple(pattern), offset): draw for pattern, offset, draw in found}
+    placed = with_running(
+        sliced.where("size > 0"),
+        ["pattern"],
+        "draw",
+        start=Running(F.sum, F.col("size"), "before"),
+        place=Running(F.sum, F.lit(1).cast("long"), "before"),
+    ).fillna(0, ["start", "place"])
+    wanted = local_table(ring.sparkSession, offsets, "pattern array<string>, offset long")
+    cut = placed.join(F.broadcast(wanted), "pattern").where("offset - start BETWEEN 1 AND size")
+    centres = F.broadcast(cut.selectExpr("pattern", "offset", "place AS centre"))
+    near = placed.join(centres, "pattern").where(f"abs(place - centre) <= {BORDER_REACH}")
+    order = ["pattern", "offset", "draw"]
+    return near.select(*order, "start", "size").orderBy(*order).collect()
+
+
+def _filling(sizes: dict[int, int], gap: int) -> dict[int, int]:
+    """Documents that nearly fill a gap: those that fit in ring order, or with the largest first."""
+
+    def fill(order: list[int]) -> dict[int, int]:
+        chosen, left = {}, gap
+        for draw in order:
+            if sizes[draw] <= left:
+                chosen[draw], left = sizes[draw], left - sizes[draw]
+        smallest = min((draw for draw in order if draw not in chosen), key=sizes.get, default=None)
+        if smallest is not None and sizes[smallest] < 2 * left:
+            chosen[smallest] = sizes[smallest]
+        return chosen
+
+    fillings = map(fill, [list(sizes), sorted(sizes, key=sizes.get, reverse=True)])
+    return min(fillings, key=lambda chosen: abs(gap - sum(chosen.values())))

@@ -66,7 +66,7 @@ def test_overlapping_sources_reach_their_targets(table):
             taken[source] += len(row.text.split())
     assert plan.targets["law"] == 3 * plan.source_sizes["law"]
     assert sum(plan.targets.values()) == pytest.approx(sum(len(row[1].split()) for row in rows))
-    assert all(abs(taken[source] - target) <= 21 for source, target in plan.targets.items())
+    assert all(abs(taken[source] - target) <= 2 for source, target in plan.targets.items())
     assert Counter(row.doc_id for row in mixed.collect()) == copies
     assert "hashpartitioning" not in executed_plan(mixed)
 
@@ -74,6 +74,17 @@ def test_overlapping_sources_reach_their_targets(table):
     assert rows_of(mix(table(SCHEMA, rows), weights, seed=1)[2]) != rows_of(mixed)
 
 
+def test_many_sources_share_one_small_pool_without_overlap(table):
+    names = list("abcdefg")
+    docs = table(SCHEMA, [(key, "word " * (1 + key * key % 23), names) for key in range(30)])
+    plan, used, _ = mix(docs, dict.fromkeys(names, 1), budget_share=2)
+    rows = used.collect()
+    assert {len(row.taken_for) for row in rows} == {2}
+    for name, target in plan.targets.items():
+        taken = sum(len(row.text.split()) * row.taken_for.count(name) for row in rows)
+        assert taken == pytest.approx(target, abs=10)
+
+
 def test_odd_rows(spark, table):
     rows = [(1, "a b", ["x"]), (1, "a b", ["x"]), (None, "c " * 50_000, ["x"]), (2, None, ["x"])]
     left_out = [(3, "", ["empty"]), (4, "d", None), (5, "e", []), (6, "f", ["unweighted"])]

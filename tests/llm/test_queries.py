@@ -101,7 +101,7 @@ def test_sources_come_near_their_targets(beside_docs):
     targets = rows["size"].sum() * weights / weights.sum()
     assert list(sources.target.first()) == pytest.approx(targets)
     assert list(sources.source_size.first()) == list(sources["size"].sum())
-    assert (abs(sources.taken.sum() - targets) <= sources["size"].max() / 2 + 1).all()
+    assert list(sources.taken.sum()) == pytest.approx(targets, rel=0.01)
 
 
 def test_nearest_neighbours_are_nearly_all_found(spark, folder):
