@@ -30,6 +30,8 @@ from churnlight.sources.scratch import Workspace, materialize
 TEXTS_PER_TILE = 200
 # A text with more shingles than this takes the room of several in a tile.
 SHINGLES_PER_SEAT = 1_500
+# Tiles that meet other tiles are larger, as each text is sent once for every tile that it meets.
+PAIRED_TILE_FACTOR = 4
 
 _ROW = ["doc_id", "node"]
 
@@ -131,7 +133,9 @@ def _labelled_rows(
         nodes, roots = tiles.with_link_counts(nodes, found), tiles.roots_of(found, workspace)
     else:
         roots = tiles.roots_of(findings(_tiles_with_centre(seats)), workspace)
-        unsettled = workspace.store(_unsettled_tile_pairs(seats, roots, workspace))
+        cut = seats.where("n_tiles > 1").join(roots, "node", "left")
+        cut = workspace.store(cut.withColumn("root", F.coalesce("root", "node")))
+        unsettled = workspace.store(_unsettled_tile_pairs(cut, PAIRED_TILE_FACTOR * texts_per_tile))
         if not unsettled.isEmpty():
             roots = tiles.roots_of(findings(unsettled).drop("n_links").union(roots), workspace)
     return look_up(rows, tiles.label_components(nodes, roots, workspace), "node", ["doc_id"])
@@ -151,9 +155,8 @@ def _seats(nodes: DataFrame, similarity: Similarity, texts_per_tile: int) -> Dat
     )
     seats = look_up(members, cells.where("may_link"), "cell", ["node"], "inner")
     useful = seats.where(similarity.is_met(reach, size, F.col("smallest")))
-    share = (F.col("room") / texts_per_tile).cast("decimal(20, 9)").alias("tile_share")
     is_centre = (F.col("node") == F.col("centre")).alias("is_centre")
-    return useful.select("node", "cell", "reach", "n_tiles", share, is_centre)
+    return useful.select("node", "cell", "reach", "n_tiles", "room", is_centre)
 
 
 def _all_tile_pairs(seats: DataFrame) -> DataFrame:
@@ -170,15 +173,13 @@ def _tiles_with_centre(seats: DataFrame) -> DataFrame:
     return placed.withColumns({"root": F.col("node"), "first": placed.tile, "last": placed.tile})
 
 
-def _unsettled_tile_pairs(seats: DataFrame, roots: DataFrame, workspace: Workspace) -> DataFrame:
+def _unsettled_tile_pairs(cut: DataFrame, texts_per_tile: int) -> DataFrame:
     """New tiles for cut cells: first those outside the largest component, which meet all tiles."""
-    cut = seats.where("n_tiles > 1").join(roots, "node", "left")
-    cut = workspace.store(cut.withColumn("root", F.coalesce("root", "node")))
-    parts = cut.groupBy("cell", "root").agg(F.sum("tile_share").alias("share"))
+    parts = cut.groupBy("cell", "root").agg(F.sum("room").alias("room"))
     cells = parts.groupBy("cell").agg(
-        F.max(F.struct("share", "root")).root.alias("largest"),
-        F.ceil(F.max("share")).cast("long").alias("n_inside"),
-        F.ceil(F.sum("share") - F.max("share")).cast("long").alias("n_outside"),
+        F.max(F.struct("room", "root")).root.alias("largest"),
+        F.ceil(F.max("room") / texts_per_tile).alias("n_inside"),
+        F.ceil((F.sum("room") - F.max("room")) / texts_per_tile).alias("n_outside"),
     )
     is_inside, n_outside = F.col("root") == F.col("largest"), F.col("n_outside")
     inside_tile = n_outside + tiles.tile_of("node", "n_inside")

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +12,7 @@ import xxhash
 from churnlight.errors import ConfigError
 from churnlight.llm import arrays
 
+MILLION = 1_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -28,14 +27,10 @@ class Similarity:
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ConfigError("width must be at least 1, and threshold above 0 and at most 1")
 
-    @cached_property
-    def _ratio(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
-
     def is_met(self, overlap, size, other_size):
         """Whether an overlap links two sets, in exact integers. Takes arrays or Spark columns."""
-        numerator, denominator = self._ratio
-        return overlap * (numerator + denominator) >= (size + other_size) * numerator
+        millionths = round(self.threshold * MILLION)
+        return overlap * (millionths + MILLION) >= (size + other_size) * millionths
 
     def could_be_met(self, overlap, size):
         """Whether an overlap can link a set with any other, which at best is a subset of it."""

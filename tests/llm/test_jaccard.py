@@ -58,7 +58,7 @@ def corpus() -> list[tuple]:
     return [*zip(ids, texts), (None, base), (None, "alone"), (ids[0], texts[0]), (ids[0], "other")]
 
 
-@pytest.mark.parametrize("texts_per_tile", [200, 6])
+@pytest.mark.parametrize("texts_per_tile", [200, 6, 2])
 def test_components_are_those_of_all_pairs(table, monkeypatch, texts_per_tile):
     monkeypatch.setattr(shingle_cells, "TEXT_BYTES_PER_BUCKET", 20_000)
     rows = corpus()
