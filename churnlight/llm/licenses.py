@@ -138,7 +138,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         known = F.broadcast(known)
 
     lines = canonical_lines("text").alias("lines")
-    texts = docs.select("doc_id", digest("text").alias("content"), lines)
+    # Repeats of a row are counted per partition, so that they never all unfold in one task.
+    content = F.struct(digest("text"), F.spark_partition_id()).alias("content")
+    texts = docs.select("doc_id", content, lines)
     parts = F.concat(F.array("lines"), F.split("lines", "\n\n"), F.split("lines", "\n"))
     # The null in front stands for the row itself, and counts it whatever is found.
     parts = F.posexplode(F.concat(F.array(F.lit(None)), F.array_distinct(parts)))
@@ -148,8 +150,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         "doc_id", "content", "place", canonical_digest(F.col("passage")).alias("digest")
     )
     matched = digests.join(known, "digest", "left")
-    found = matched.where(is_row | F.col("license").isNotNull()).groupBy("doc_id", "content")
-    reports = found.agg(
+    found = matched.where(is_row | F.col("license").isNotNull())
+    reports = found.groupBy("doc_id", "content").agg(
         F.count_if(is_row).alias("copies"),
         F.sort_array(F.collect_set("license")).alias("licenses"),
         F.min(F.when(is_whole, F.col("license"))).alias("whole_text_license"),

@@ -12,11 +12,9 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +28,7 @@ from churnlight.llm.token_file import TokenFileReader, TokenFileWriter
 from churnlight.llm.vocabularies import json_encoder
 from churnlight.operators.ordered import SLICE, Running, with_running
 from churnlight.session import shuffle_partitions
-from churnlight.sources.files import Files
+from churnlight.sources.files import Files, arrow_location
 from churnlight.sources.tables import read_table, write_table
 
 MANIFEST = "manifest"
@@ -80,10 +78,6 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _data_folder(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(f"{folder}/data", safe="/:@"))
-
-
 def _write_part(
     folder: str,
     encoder: PerWorker[FragmentEncoder],
@@ -92,7 +86,7 @@ def _write_part(
     tokens_per_file: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    system, path = _data_folder(folder)
+    system, path = arrow_location(f"{folder}/data")
     part = TaskContext.get().partitionId()
     chunks = text_chunks(batches, min(CHUNK_BYTES, tokens_per_file))
     for sequence, first_chunk in enumerate(chunks):
@@ -113,7 +107,7 @@ def _write_part(
 
 
 def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, path = _data_folder(folder)
+    system, path = arrow_location(f"{folder}/data")
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with system.open_input_file(f"{path}/{entry['file']}") as stream:
             reader = TokenFileReader(stream)
