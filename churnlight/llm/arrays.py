@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 CHUNK_ROWS = 1 << 15
 
 
@@ -97,7 +97,10 @@ def spans(sizes: np.ndarray, budget: int, max_items: int = CHUNK_ROWS) -> Iterat
 
 def text_spans(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts that are small enough to be worked on as arrays."""
-    return spans(values_of(pc.binary_length(texts).fill_null(0)), budget)
+    yield from spans(values_of(pc.binary_length(texts).fill_null(0)), budget)
+    # A worker outlives its task, and would hold on to what it has freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_chunks(

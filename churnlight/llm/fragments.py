@@ -13,14 +13,23 @@ from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from churnlight.llm.arrays import binary_column, flat, list_column, offsets_of, text_bytes
+from churnlight.llm.arrays import (
+    binary_column,
+    flat,
+    list_column,
+    offsets_of,
+    text_bytes,
+    values_of,
+)
 
 T = TypeVar("T")
 
 MEMO_BYTES = 24 << 20
-FRAGMENTS_PER_CALL = 8_192
+AGEING = 0.9
+FRAGMENTS_PER_CALL = 2_048
 
 
 def no_cuts() -> np.ndarray:
@@ -36,6 +45,7 @@ class FragmentEncoder:
         self._cuts = cuts.ravel()
         self._known = pa.array([], pa.large_binary())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._uses = np.empty(0, np.float32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, one text after the other, and the texts' offsets."""
@@ -45,13 +55,22 @@ class FragmentEncoder:
         is_border[text_offsets] = True
         borders = np.flatnonzero(is_border)
 
-        n_known = len(self._known)
-        coded = pa.concat_arrays([self._known, binary_column(data, borders)]).dictionary_encode()
-        self._learn(coded.dictionary[n_known:])
-        ids = self._known_ids.take(coded.indices[n_known:])
+        coded = binary_column(data, borders).dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
         self._forget_rare()
         return flat(ids), ids.offsets.to_numpy()[np.searchsorted(borders, text_offsets)]
 
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        # Looking the many known fragments up among the few at hand keeps the hash table small.
+        matches = values_of(pc.index_in(self._known, distinct).fill_null(-1))
+        hits, places = np.flatnonzero(matches >= 0), np.full(len(distinct), -1)
+        places[matches[hits]] = hits
+        misses = np.flatnonzero(places < 0)
+        places[misses] = len(self._known) + np.arange(len(misses))
+        self._uses[hits] += 1
+        self._learn(distinct.take(misses))
+        return self._known_ids.take(places)
+
     def _learn(self, fragments: pa.Array) -> None:
         learned = [self._known_ids]
         for start in range(0, len(fragments), FRAGMENTS_PER_CALL):
@@ -61,12 +80,15 @@ class FragmentEncoder:
             learned.append(list_column(elements, offsets_of(np.fromiter(map(len, ids), np.int64))))
         self._known = pa.concat_arrays([self._known, fragments])
         self._known_ids = pa.concat_arrays(learned)
+        self._uses = np.append(self._uses, np.ones(len(fragments), np.float32))
 
     def _forget_rare(self) -> None:
-        """Fragments are kept in the order of their first use, so the frequent ones come first."""
+        """Drop the least used quarter while the memory is full. Earlier uses count ever less."""
         while self._known.nbytes + self._known_ids.nbytes > MEMO_BYTES:
             n_kept = len(self._known) * 3 // 4
-            self._known, self._known_ids = self._known[:n_kept], self._known_ids[:n_kept]
+            kept = np.sort(np.argpartition(-self._uses, n_kept)[:n_kept])
+            self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
+            self._uses = self._uses[kept] * AGEING
 
 
 class PerWorker(Generic[T]):

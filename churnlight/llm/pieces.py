@@ -8,6 +8,8 @@ text at a small part of the cost. ``parity_failures`` makes the same comparison
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise, product
 from pathlib import Path
 
@@ -16,11 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
-from tokenizers import normalizers
+from tokenizers import Tokenizer
 
+from churnlight.functions.expressions import column
 from churnlight.llm import arrays
-from churnlight.llm.columns import text_or_empty, with_fields
+from churnlight.llm.columns import text_or_empty
 from churnlight.llm.fragments import FragmentEncoder, PerWorker, no_cuts
 from churnlight.llm.piece_model import (
     BYTE,
@@ -41,6 +45,13 @@ NO_NORMALISATION = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
 # Follows the ids of a fragment on which the two libraries disagree.
 DISAGREEMENT = -1
 IDS_PER_CHUNK = 1 << 20
+ENCODING = (
+    T.StructType()
+    .add("ids", T.ArrayType(T.IntegerType()))
+    .add("n_tokens", "long")
+    .add("parity", "boolean")
+    .add("round_trip", "boolean")
+)
 
 
 class PieceEncoder:
@@ -49,9 +60,10 @@ class PieceEncoder:
     def __init__(self, content: bytes):
         use_task_threads()
         self._model = PieceModel.parse(content)
-        self._normaliser, self._tokenizer = self._model.normaliser(), self._model.tokenizer()
-        self._witness = SentencePieceProcessor(model_proto=content + NO_NORMALISATION)
-        self._fragments = FragmentEncoder(self._encode_verified, _cuts(self._model))
+        self._normaliser = self._model.normaliser()
+        witness = SentencePieceProcessor(model_proto=content + NO_NORMALISATION)
+        encode = partial(_encode_verified, self._model.tokenizer(), witness)
+        self._fragments = FragmentEncoder(encode, _cuts(self._model))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, one text after the other, and the texts' offsets."""
@@ -69,11 +81,6 @@ class PieceEncoder:
         marks_before = np.searchsorted(marks, offsets)
         return np.delete(ids, marks), offsets - marks_before, np.diff(marks_before) == 0
 
-    def _encode_verified(self, fragments: list[str]) -> list[list[int]]:
-        rebuilt = encode_batch(self._tokenizer, fragments)
-        both = zip(rebuilt, self._witness.encode(fragments, num_threads=1))
-        return [ids if ids == expected else [*expected, DISAGREEMENT] for ids, expected in both]
-
 
 class PieceDecoder:
     """Decodes columns of ids by looking up the bytes of all their pieces at once."""
@@ -116,7 +123,7 @@ class PieceDecoder:
 
 
 def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
-    """Add the ``ids`` and ``n_tokens`` of every whole text, with two verdicts on them.
+    """Replace every whole ``text`` by its ``ids`` and ``n_tokens``, with two verdicts on them.
 
     ``parity`` is false if the rebuilt tokenizer and SentencePiece disagreed on a fragment, for
     which the ids of SentencePiece are then taken. ``round_trip`` says whether the ids decode to
@@ -127,18 +134,21 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
     content = Path(model_file).read_bytes()
     encoder = PerWorker(docs.sparkSession, PieceEncoder, content)
     decoder = PerWorker(docs.sparkSession, PieceDecoder, content)
+    names = docs.drop("text", *ENCODING.names).columns
+    carried = [column(name).alias(f"carried_{at}") for at, name in enumerate(names)]
+    texts = docs.select(*carried, text_or_empty().alias("text"))
 
-    def encode_chunk(texts: pa.Array) -> pa.StructArray:
-        ids, offsets, parity = encoder.get().encode_with_parity(texts)
-        round_trip = pc.equal(decoder.get().decode(ids, offsets), texts)
-        fields = [arrays.list_column(ids, offsets), np.diff(offsets), parity, round_trip]
-        return pa.StructArray.from_arrays(fields, ["ids", "n_tokens", "parity", "round_trip"])
-
-    @F.arrow_udf("ids array<int>, n_tokens long, parity boolean, round_trip boolean")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encode_chunk(texts[span]) for span in arrays.text_spans(texts)])
+    # Unlike a scalar function, this hands each chunk's ids back before it makes the next.
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.text_chunks(batches):
+            ids, offsets, parity = encoder.get().encode_with_parity(chunk["text"])
+            round_trip = pc.equal(decoder.get().decode(ids, offsets), chunk["text"])
+            added = [arrays.list_column(ids, offsets), np.diff(offsets), parity, round_trip]
+            others = chunk.drop_columns("text")
+            yield pa.record_batch([*others.columns, *added], others.column_names + ENCODING.names)
 
-    return with_fields(docs, encode(text_or_empty()))
+    encoded = texts.mapInArrow(encode, T.StructType([*texts.drop("text").schema, *ENCODING]))
+    return encoded.toDF(*names, *ENCODING.names)
 
 
 def decode_pieces(rows: DataFrame, model_file: str | Path) -> DataFrame:
@@ -163,9 +173,10 @@ def decode_pieces(rows: DataFrame, model_file: str | Path) -> DataFrame:
 
 
 def parity_failures(encoded: DataFrame, model_file: str | Path) -> DataFrame:
-    """The rows whose ``ids`` are not what the SentencePiece library gives for their whole text.
+    """The rows whose ``ids`` are not what SentencePiece gives for their whole ``text``.
 
-    This covers the normaliser too, so it is the audit to run when taking on a new model.
+    This covers the normaliser too, so it is the audit to run when taking on a new model. To have
+    both columns, give ``encode_pieces`` a copy of the text under another name.
     """
     processor = PerWorker(
         encoded.sparkSession,
@@ -181,6 +192,13 @@ def parity_failures(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     return encoded.where(differs(text_or_empty(), "ids"))
 
 
+def _encode_verified(
+    tokenizer: Tokenizer, witness: SentencePieceProcessor, fragments: list[str]
+) -> list[list[int]]:
+    both = zip(encode_batch(tokenizer, fragments), witness.encode(fragments, num_threads=1))
+    return [ids if ids == expected else [*expected, DISAGREEMENT] for ids, expected in both]
+
+
 def _cuts(model: PieceModel) -> np.ndarray:
     """A text may be cut before a known ASCII character, unless some piece spans that place."""
 

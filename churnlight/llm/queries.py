@@ -102,7 +102,7 @@ def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, with their parity and whether they decode to the text."""
     docs = read_table(spark, table_dir, "documents").select("doc_id", "text")
-    return encode_pieces(docs, vocabulary_path(PIECE_MODEL)).drop("text")
+    return encode_pieces(docs, vocabulary_path(PIECE_MODEL))
 
 
 def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:

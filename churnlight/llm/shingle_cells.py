@@ -28,6 +28,7 @@ from churnlight.llm import arrays
 from churnlight.llm.arrays import flat, list_column, run_offsets, values_of
 from churnlight.llm.shingles import Similarity, shingle_sets
 
+TEXT_BYTES_PER_CHUNK = 4 << 20
 TEXT_BYTES_PER_BUCKET = 8 << 20
 # A text is named by its partition, its chunk in that and its place in the chunk. A shingle's rank
 # is the bit length of its frequency, followed by the name of its anchor.
@@ -77,7 +78,7 @@ def _message(**columns) -> pa.RecordBatch:
 
 def _ask(width: int, bucket_bits: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
     first_chunk = TaskContext.get().partitionId() << CHUNK_BITS
-    for chunk, rows in enumerate(arrays.text_chunks(batches), first_chunk):
+    for chunk, rows in enumerate(arrays.text_chunks(batches, TEXT_BYTES_PER_CHUNK), first_chunk):
         rows = rows.take(run_offsets(values_of(rows["node"]))[:-1])
         hashes, holders = shingle_sets(rows["text"], width)
         shingles = (hashes >> np.uint64(64 - TOKEN_BITS - bucket_bits)).astype(np.int64)

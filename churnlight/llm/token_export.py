@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlight.errors import ConfigError
-from churnlight.llm.arrays import CHUNK_BYTES, binary_column, spans, text_chunks
+from churnlight.llm.arrays import binary_column, spans, text_chunks
 from churnlight.llm.columns import text_or_empty
 from churnlight.llm.fragments import FragmentEncoder, PerWorker
 from churnlight.llm.pfor import VALUE
@@ -34,6 +34,7 @@ from churnlight.sources.tables import read_table, write_table
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = "part long, sequence long, file string, n_documents long, n_tokens long"
 TOKENS_PER_FILE = 64 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def write_tokens(

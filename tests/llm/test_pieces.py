@@ -108,7 +108,7 @@ def test_a_corpus_makes_a_round_trip_without_a_shuffle(table):
     assert_same_rows(encoded.select("doc_id", "ids", "n_tokens", "parity", "round_trip"), expected)
     assert kept_clashing_columns(encoded)
     plan = executed_plan(encoded)
-    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan and plan.count("MapInArrow") == 1
 
     decoded = decode_pieces(encoded.select("doc_id", "ids"), MODEL_FILE).drop("ids")
     assert_same_rows(decoded, [(key, (text or "").replace("▁", " ")) for key, text in rows])
