@@ -5,9 +5,9 @@
    corpus could not be shared out among tasks, and would prune little in so many dimensions.
 3. A task indexes the count vectors of a cell in an R-tree (``cell_join``), and verifies on the
    shingles themselves the pairs that the tree's bound leaves.
-4. A large cell is cut into tiles, each of which also gets the cell's most central text. For a group
-   of near copies that connects everything, at a cost in proportion to its size. Whatever stays
-   outside the cell's largest component is then compared with all of the cell, tile against tile.
+4. A large cell is cut into tiles (``seating``), each of which also gets its most central text. That
+   connects a group of near copies at a cost in proportion to its size. Whatever stays outside the
+   cell's largest component is then compared with all of the cell, tile against tile.
 
 A pair is skipped only if a bound rules it out or its texts are connected already.
 """
@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlight.llm import tiles
+from churnlight.llm import seating, tiles
 from churnlight.llm.cell_join import connect_in, count_links_in
 from churnlight.llm.columns import WORD, byte_count, digest, text_or_empty
 from churnlight.llm.keyed import filter_by_keys, look_up
@@ -28,10 +28,6 @@ from churnlight.llm.shingles import Similarity
 from churnlight.sources.scratch import Workspace, materialize
 
 TEXTS_PER_TILE = 200
-# A text with more shingles than this takes the room of several in a tile.
-SHINGLES_PER_SEAT = 1_500
-# Tiles that meet other tiles are larger, as each text is sent once for every tile that it meets.
-PAIRED_TILE_FACTOR = 4
 
 _ROW = ["doc_id", "node"]
 
@@ -114,7 +110,7 @@ def _labelled_rows(
     first_id = F.min("doc_id").alias("first_id")
     copies = rows.groupBy("node").agg(first_id, F.count("*").alias("copies"))
 
-    seats = workspace.store(_seats(nodes, similarity, texts_per_tile))
+    seats = workspace.store(seating.seats(nodes, similarity, texts_per_tile))
     seated = filter_by_keys(texts, F.col("node"), seats.select("node")).dropDuplicates(["node"])
     if count_links:
         cells = seats.groupBy("node").agg(F.collect_list("cell").alias("cells"))
@@ -129,64 +125,13 @@ def _labelled_rows(
 
     nodes = nodes.drop("cells").join(copies, "node")
     if count_links:
-        found = workspace.store(findings(_all_tile_pairs(seats)))
+        found = workspace.store(findings(seating.all_tile_pairs(seats)))
         nodes, roots = tiles.with_link_counts(nodes, found), tiles.roots_of(found, workspace)
     else:
-        roots = tiles.roots_of(findings(_tiles_with_centre(seats)), workspace)
+        roots = tiles.roots_of(findings(seating.tiles_with_centre(seats)), workspace)
         cut = seats.where("n_tiles > 1").join(roots, "node", "left")
         cut = workspace.store(cut.withColumn("root", F.coalesce("root", "node")))
-        unsettled = workspace.store(_unsettled_tile_pairs(cut, PAIRED_TILE_FACTOR * texts_per_tile))
+        unsettled = workspace.store(seating.unsettled_tile_pairs(cut, texts_per_tile))
         if not unsettled.isEmpty():
             roots = tiles.roots_of(findings(unsettled).drop("n_links").union(roots), workspace)
     return look_up(rows, tiles.label_components(nodes, roots, workspace), "node", ["doc_id"])
-
-
-def _seats(nodes: DataFrame, similarity: Similarity, texts_per_tile: int) -> DataFrame:
-    """A row for each node in each cell in which it may find a partner, with the cell's tiling."""
-    size, reach = F.col("n_shingles"), F.col("reach")
-    room = F.ceil(size / SHINGLES_PER_SEAT)
-    members = nodes.select("node", "n_shingles", room.alias("room"), F.inline("cells"))
-    cells = members.groupBy("cell").agg(
-        # The smaller text of a link reaches far enough to link with one of its own size.
-        ((F.count("*") > 1) & F.bool_or(similarity.is_met(reach, size, size))).alias("may_link"),
-        F.min(size).alias("smallest"),
-        F.ceil(F.sum("room") / texts_per_tile).alias("n_tiles"),
-        F.max(F.struct(reach / size, "node")).node.alias("centre"),
-    )
-    seats = look_up(members, cells.where("may_link"), "cell", ["node"], "inner")
-    useful = seats.where(similarity.is_met(reach, size, F.col("smallest")))
-    is_centre = (F.col("node") == F.col("centre")).alias("is_centre")
-    return useful.select("node", "cell", "reach", "n_tiles", "room", is_centre)
-
-
-def _all_tile_pairs(seats: DataFrame) -> DataFrame:
-    """Each seat's ``tile``, to be compared with the tiles from ``first`` to ``last``: all."""
-    tile, last = tiles.tile_of("node", "n_tiles"), F.col("n_tiles") - 1
-    return seats.withColumns({"root": F.col("node"), "tile": tile, "first": F.lit(0), "last": last})
-
-
-def _tiles_with_centre(seats: DataFrame) -> DataFrame:
-    """Tiles that are compared only with themselves, with the cell's centre seated in each."""
-    every_tile = F.sequence(F.lit(0), F.col("n_tiles") - 1)
-    own = F.array(tiles.tile_of("node", "n_tiles"))
-    placed = seats.withColumn("tile", F.explode(F.when(seats.is_centre, every_tile).otherwise(own)))
-    return placed.withColumns({"root": F.col("node"), "first": placed.tile, "last": placed.tile})
-
-
-def _unsettled_tile_pairs(cut: DataFrame, texts_per_tile: int) -> DataFrame:
-    """New tiles for cut cells: first those outside the largest component, which meet all tiles."""
-    parts = cut.groupBy("cell", "root").agg(F.sum("room").alias("room"))
-    cells = parts.groupBy("cell").agg(
-        F.max(F.struct("room", "root")).root.alias("largest"),
-        F.ceil(F.max("room") / texts_per_tile).alias("n_inside"),
-        F.ceil((F.sum("room") - F.max("room")) / texts_per_tile).alias("n_outside"),
-    )
-    is_inside, n_outside = F.col("root") == F.col("largest"), F.col("n_outside")
-    inside_tile = n_outside + tiles.tile_of("node", "n_inside")
-    return look_up(cut, cells.where(n_outside > 0), "cell", ["node"], "inner").withColumns(
-        {
-            "tile": F.when(is_inside, inside_tile).otherwise(tiles.tile_of("node", n_outside)),
-            "first": F.lit(0),
-            "last": n_outside + F.when(is_inside, 0).otherwise(F.col("n_inside")) - 1,
-        }
-    )

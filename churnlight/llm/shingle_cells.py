@@ -2,9 +2,9 @@
 
 Shingles are ordered rarest first. The first shingle that two linked texts share must come early in
 both, or too few would be left for the overlap that they need (the prefix principle). Each shingle
-is named after its *anchor*, the first text in the corpus that has it, and a text joins the cell of
-every anchor among its early shingles. Near copies get almost all of them from the same anchor, so
-they join one or two cells. A text with enough shingles of its own joins none.
+has an *anchor*, the first text that holds it in an order that favours short texts, and a text joins
+the cell of every anchor among its early shingles. Near copies get almost all of them from the same
+anchor, so they join one or two cells. A text with enough shingles of its own joins none.
 
 Rarity and anchors come from a census of all shingles of all texts, in two shuffles. Texts are read
 in chunks. A chunk sends each of its distinct shingles once to the bucket that its hash selects, in
@@ -24,15 +24,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from churnlight.errors import ConfigError
 from churnlight.llm import arrays
 from churnlight.llm.arrays import flat, list_column, run_offsets, values_of
+from churnlight.llm.columns import byte_count
 from churnlight.llm.shingles import Similarity, shingle_sets
 
 TEXT_BYTES_PER_CHUNK = 4 << 20
 TEXT_BYTES_PER_BUCKET = 8 << 20
-# A text is named by its partition, its chunk in that and its place in the chunk. A shingle's rank
-# is the bit length of its frequency, followed by the name of its anchor.
-PLACE_BITS, CHUNK_BITS, NAME_BITS = 15, 18, 57
+# A text is named by its chunk and its place in that, and a chunk by the bit length of its longest
+# text, its partition and its number there. A shingle's rank is the bit length of its frequency,
+# followed by the name of its anchor.
+PLACE_BITS, NUMBER_BITS, PARTITION_BITS, NAME_BITS = 15, 13, 24, 57
 TOKEN_BITS = 32
 
 # A chunk's shingles for one bucket: the rest of each hash, the first text that holds it, and the
@@ -64,7 +67,7 @@ def assign_cells(texts: DataFrame, n_bytes: int, similarity: Similarity) -> Data
     bucket_bits = (n_bytes // TEXT_BYTES_PER_BUCKET).bit_length()
     schema = from_arrow_schema(MESSAGE)
     # Sorting makes a task that is run again cut the same chunks, so that texts keep their names.
-    in_order = texts.select("node", "text").sortWithinPartitions("node")
+    in_order = texts.select("node", "text").sortWithinPartitions(byte_count(), "node")
     questions = in_order.mapInArrow(partial(_ask, similarity.width, bucket_bits), schema)
     answers = questions.groupBy("bucket").applyInArrow(_answer, schema)
     return answers.groupBy("chunk").applyInArrow(lambda got: _cells(similarity, got), CELLS_SCHEMA)
@@ -77,8 +80,12 @@ def _message(**columns) -> pa.RecordBatch:
 
 
 def _ask(width: int, bucket_bits: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    first_chunk = TaskContext.get().partitionId() << CHUNK_BITS
-    for chunk, rows in enumerate(arrays.text_chunks(batches, TEXT_BYTES_PER_CHUNK), first_chunk):
+    first_number = TaskContext.get().partitionId() << NUMBER_BITS
+    for number, rows in enumerate(arrays.text_chunks(batches, TEXT_BYTES_PER_CHUNK)):
+        if number >> NUMBER_BITS:
+            raise ConfigError("A partition holds gigabytes of text; use smaller partitions")
+        length_class = rows["text"][-1].as_buffer().size.bit_length()
+        chunk = length_class << (PARTITION_BITS + NUMBER_BITS) | first_number | number
         rows = rows.take(run_offsets(values_of(rows["node"]))[:-1])
         hashes, holders = shingle_sets(rows["text"], width)
         shingles = (hashes >> np.uint64(64 - TOKEN_BITS - bucket_bits)).astype(np.int64)

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from churnlight.llm import keyed, shingle_cells
+from churnlight.llm import keyed, seating, shingle_cells
+from churnlight.llm.columns import digest
 from churnlight.llm.components import component_roots
 from churnlight.llm.count_tree import CountTree, count_vectors
 from churnlight.llm.jaccard import drop_near_duplicates, jaccard_components
@@ -75,6 +76,15 @@ def test_every_link_is_counted_once(table, monkeypatch, width, percent):
     assert_same_rows(result, brute_force(rows, width, percent))
 
 
+def test_near_copies_of_an_anthology_meet_once_and_leave_its_parts_alone(table):
+    parts = [prose(60, seed) for seed in range(200)]
+    texts = [*parts, " ".join(parts), " ".join(parts).upper()]
+    docs = table(DOCS, enumerate(texts)).select(digest("text").alias("node"), "text")
+    nodes = shingle_cells.assign_cells(docs, 0, Similarity())
+    assert nodes.where("size(cells) > 20").count() == 2
+    assert seating.seats(nodes, Similarity(), texts_per_tile=200).count() == 2
+
+
 def test_the_tree_prunes_and_loses_no_partner():
     texts = [edited(prose(80 + seed % 5, seed % 25), seed % 3, seed) for seed in range(150)]
     sets, similarity = list(map(shingles, texts)), Similarity()
