@@ -23,6 +23,7 @@ from churnlight.llm import tiles
 from churnlight.llm.arrays import values_of
 from churnlight.llm.components import merge_roots
 from churnlight.llm.keyed import look_up
+from churnlight.llm.tiles import findings_table
 from churnlight.llm.vectors import fingerprint, is_usable, matrix_of, paired_products
 from churnlight.sources.scratch import Workspace, materialize
 
@@ -120,7 +121,7 @@ def _compare(threshold: float, rows: pa.Table) -> pa.Table:
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         roots = merge_roots(roots, left, right)
-    return tiles.findings_table(rows["node"], roots, n_links)
+    return findings_table(rows["node"], roots, n_links)
 
 
 def _links(vectors: np.ndarray, n_first: int, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
