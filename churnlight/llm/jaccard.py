@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from churnlight.llm import seating, tiles
 from churnlight.llm.cell_join import connect_in, count_links_in
 from churnlight.llm.columns import WORD, byte_count, digest, text_or_empty
-from churnlight.llm.keyed import filter_by_keys, look_up
+from churnlight.llm.keyed import filter_by_keys, look_up, one_row_per_key
 from churnlight.llm.shingle_cells import assign_cells
 from churnlight.llm.shingles import Similarity
 from churnlight.sources.scratch import Workspace, materialize
@@ -111,11 +111,12 @@ def _labelled_rows(
     copies = rows.groupBy("node").agg(first_id, F.count("*").alias("copies"))
 
     seats = workspace.store(seating.seats(nodes, similarity, texts_per_tile))
-    seated = filter_by_keys(texts, F.col("node"), seats.select("node")).dropDuplicates(["node"])
+    seated = one_row_per_key(texts, "node", seats)
     if count_links:
         cells = seats.groupBy("node").agg(F.collect_list("cell").alias("cells"))
         seated = seated.join(cells.join(copies.drop("first_id"), "node"), "node")
-    seated = workspace.store(seated)
+    # Near copies make small files, which must not tempt Spark to broadcast them.
+    seated = workspace.store(seated).hint("merge")
     compare = partial(count_links_in if count_links else connect_in, similarity)
 
     def findings(placed: DataFrame) -> DataFrame:

@@ -54,3 +54,15 @@ def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, keep: bool = T
     if listed.count() <= BROADCAST_KEYS:
         listed = F.broadcast(listed)
     return rows.join(listed, key == F.col(name), "left_semi" if keep else "left_anti")
+
+
+def one_row_per_key(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """One of the interchangeable rows for each ``key`` that the stored table ``keys`` lists.
+
+    A counted, small set of keys is broadcast and filters the rows before they are shuffled. Either
+    way, each task sends a key only once.
+    """
+    keys = keys.select(key)
+    if keys.count() <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, "left_semi").dropDuplicates([key])
+    return rows.dropDuplicates([key]).join(keys, key, "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnlight.llm.arrays import text_spans, whole
 from churnlight.llm.columns import byte_count, text_or_empty, with_fields
 from churnlight.llm.fragments import PerWorker
-from churnlight.llm.keyed import filter_by_keys, look_up
+from churnlight.llm.keyed import look_up, one_row_per_key
 from churnlight.llm.language_model import LanguageModel, train
 from churnlight.sources.scratch import Workspace
 from churnlight.sources.small import local_table
@@ -40,8 +40,7 @@ def fit_language_model(
     labelled = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "lang", "text"))
     draws = [(draw,) for draw in _sampled_draws(labelled, max_documents, max_bytes)]
     chosen = local_table(docs.sparkSession, draws, "draw long")
-    sample = filter_by_keys(labelled, F.col("draw"), chosen).dropDuplicates(["draw"])
-    sample = sample.toArrow().sort_by("draw")
+    sample = one_row_per_key(labelled, "draw", chosen).toArrow().sort_by("draw")
     return train(whole(sample["text"]), sample["lang"].to_pylist(), seed=seed, **settings)
 
 

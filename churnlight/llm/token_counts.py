@@ -21,7 +21,7 @@ from churnlight.errors import ConfigError
 from churnlight.llm.arrays import text_chunks
 from churnlight.llm.columns import byte_count, digest, text_or_empty
 from churnlight.llm.fragments import PerWorker
-from churnlight.llm.keyed import filter_by_keys, look_up
+from churnlight.llm.keyed import look_up, one_row_per_key
 from churnlight.llm.pieces import PieceEncoder
 from churnlight.llm.vocabularies import json_encoder
 from churnlight.sources.files import Files
@@ -56,10 +56,9 @@ class CountCache:
         return self._spark.read.schema(CACHE_SCHEMA).parquet(self._path)
 
     def add(self, texts: DataFrame) -> None:
-        """Encode one ``text`` for each distinct ``content`` and append the counts."""
+        """Encode each ``text`` and append its count under its ``content``."""
         encoder = PerWorker(self._spark, self._build_encoder, self._vocabulary)
-        distinct = texts.select("content", "text").dropDuplicates(["content"])
-        counts = distinct.mapInArrow(partial(_count, encoder), CACHE_SCHEMA)
+        counts = texts.select("content", "text").mapInArrow(partial(_count, encoder), CACHE_SCHEMA)
         counts.write.mode("append").parquet(self._path)
 
 
@@ -75,13 +74,13 @@ def count_tokens(docs: DataFrame, cache: CountCache, text: Column | str = "text"
     texts = texts.withColumn("content", digest("text"))
     rows = materialize(texts.select("doc_id", "content", byte_count().alias("n_bytes")))
     if not cache.exists():
-        cache.add(texts)
+        cache.add(texts.dropDuplicates(["content"]))
     else:
         with Workspace(docs.sparkSession) as workspace:
             contents = rows.select("content").distinct()
             misses = workspace.store(contents.join(cache.entries(), "content", "left_anti"))
             if not misses.isEmpty():
-                cache.add(filter_by_keys(texts, F.col("content"), misses))
+                cache.add(one_row_per_key(texts, "content", misses))
     counts = cache.entries().groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
     return look_up(rows, counts, "content", ["doc_id"]).select("doc_id", "n_bytes", "n_tokens")
 

@@ -29,3 +29,5 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, rows, monkeypatch, limit
     kept = keyed.filter_by_keys(rows, F.col("key"), spark.range(3))
     assert ("Broadcast" in executed_plan(kept), kept.count()) == (is_broadcast, 4_000)
     assert keyed.filter_by_keys(rows, F.col("key"), spark.range(3), keep=False).count() == 4_000
+    first = keyed.one_row_per_key(rows, "key", spark.range(3).toDF("key")).select("key")
+    assert ("Broadcast" in executed_plan(first), rows_of(first)) == (is_broadcast, [(0,)])
