@@ -30,8 +30,8 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 
 DRAW_BITS = 62
 MAX_PATTERNS = 100_000
-# A border is fitted with this many documents on either side of where it falls.
-BORDER_REACH = 32
+# A border is fitted with up to so many documents on either side, and all borders with so many.
+BORDER_REACH, TOTAL_REACH = 32, 250_000
 BORDER = "struct<below long, also array<long>>"
 STRETCH = f"struct<source string, laps int, first {BORDER}, end {BORDER}>"
 
@@ -197,7 +197,8 @@ def _surroundings(ring: DataFrame, offsets: set[tuple[Pattern, int]]) -> list[Ro
     wanted = local_table(ring.sparkSession, offsets, "pattern array<string>, offset long")
     cut = placed.join(F.broadcast(wanted), "pattern").where("offset - start BETWEEN 1 AND size")
     centres = F.broadcast(cut.selectExpr("pattern", "offset", "place AS centre"))
-    near = placed.join(centres, "pattern").where(f"abs(place - centre) <= {BORDER_REACH}")
+    reach = min(BORDER_REACH, TOTAL_REACH // max(1, len(offsets)))
+    near = placed.join(centres, "pattern").where(f"abs(place - centre) <= {reach}")
     order = ["pattern", "offset", "draw"]
     return near.select(*order, "start", "size").orderBy(*order).collect()
 

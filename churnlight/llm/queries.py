@@ -48,11 +48,12 @@ def is_held_out() -> Column:
 
 def balanced_shards(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each document's shard and slot, with 40 shards of near-equal bytes and copies together."""
+    text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, table_dir, "documents").select(
         "doc_id",
         (byte_count() + RECORD_OVERHEAD_BYTES).alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        digest("text").alias("content"),
+        F.crc32(text).alias("text_crc32"),
+        digest(text).alias("content"),
     )
     return assign_shards(docs, N_SHARDS, F.col("content"), F.col("size")).select(
         "doc_id",
