@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlight.functions import bins
@@ -59,21 +59,20 @@ class ClassDistributions:
             self._classes = spark.range(0, 1, 1, 1).select(both.alias("outcome"))
         self._names, self._target = names, target
 
-        cells = numeric_cells(frame, names, [outcome.alias("outcome")])
+        self._cells = numeric_cells(frame, names, [outcome.alias("outcome")])
         least, greatest = F.col("least_inside"), F.col("greatest_inside")
         missing_share = F.expr("n_missing / (n_missing + n_values) AS missing_share")
-        intervals = _intervals(cells, rule).where(least.isNotNull())
+        intervals = _intervals(self._cells, rule).where(least.isNotNull())
         ranges = intervals.select(
             "feature_no", least, greatest, *bin_range(least, greatest), missing_share
         )
         self._ranges = F.broadcast(spark.createDataFrame(ranges.toArrow(), ranges.schema))
-        is_inside = F.col("value").between(least, greatest)
-        self._kept = cells.join(self._ranges, "feature_no").where(is_inside)
 
     def means(self) -> DataFrame:
         """Per feature and class with kept values: ``n_rows``, ``mean`` and ``missing_share``."""
         return (
-            self._kept.dropna(subset="outcome")
+            self._kept(self._ranges)
+            .dropna(subset="outcome")
             .groupBy("feature_no", "outcome", "missing_share")
             .agg(F.count("*").alias("n_rows"), F.avg("value").alias("mean"))
             .select(*self._labels(), "n_rows", "mean", "missing_share")
@@ -85,24 +84,36 @@ class ClassDistributions:
         A feature that surely gets the most bins is counted by bin. Any other has only a few
         thousand distinct values, and is counted by value to learn exactly how many.
         """
-        value, low, high = F.col("value"), F.col("low"), F.col("high")
-        is_fine = F.col("feature_no").isin(self._finely_graded())
-        fine_bin = F.when(is_fine, bin_number(value, low, high, F.lit(bins.MAX_BINS)))
-        keys = [fine_bin.alias("fine_bin"), F.when(~is_fine, value).alias("value")]
-        counts = materialize(self._kept.groupBy("feature_no", "outcome", *keys).count())
-
-        n_bins = F.when(is_fine, bins.MAX_BINS).otherwise(bin_count(F.count_distinct(value)))
-        sizes = counts.groupBy("feature_no").agg(n_bins.alias("n_bins"))
+        value, is_fine = F.col("value"), F.col("is_fine")
+        low, high, n_bins = F.col("low"), F.col("high"), F.col("n_bins")
+        fine = F.array_contains(constant_array(self._finely_graded(), "int"), F.col("feature_no"))
+        ranges = self._ranges.withColumn("is_fine", fine)
+        fine_bin = bin_number(value, low, high, F.lit(bins.MAX_BINS))
+        bin_or_value = F.when(is_fine, fine_bin).otherwise(value).alias("value")
+        counts = self._kept(ranges).groupBy("feature_no", "outcome", bin_or_value).count()
+
         every_feature = F.explode(constant_array(range(len(self._names)), "int"))
         nothing = self._classes.withColumns({"feature_no": every_feature, "count": F.lit(0)})
-        listed = counts.dropna(subset="outcome").unionByName(nothing, allowMissingColumns=True)
-        ranged = listed.join(F.broadcast(sizes), "feature_no").join(self._ranges, "feature_no")
-        bin_no = F.coalesce("fine_bin", bin_number(value, low, high, F.col("n_bins")))
-        binned = ranged.withColumn("bin_no", bin_no)
+        feature = Window.partitionBy("feature_no")
+        place = F.dense_rank().over(feature.orderBy(value.asc_nulls_last()))
+        n_distinct = F.max(F.when(value.isNotNull(), F.col("place"))).over(feature)
+        bin_no = F.when(is_fine, value.cast("int")).otherwise(bin_number(value, low, high, n_bins))
+        binned = (
+            counts.unionByName(nothing, allowMissingColumns=True)
+            .withColumn("place", place)
+            .join(ranges, "feature_no")
+            .withColumn("n_bins", F.when(is_fine, bins.MAX_BINS).otherwise(bin_count(n_distinct)))
+            .withColumn("bin_no", F.coalesce(bin_no, F.lit(0)))
+            .dropna(subset="outcome")
+        )
         return complete_histograms(binned, ["feature_no", "outcome"], "count").select(
             *self._labels(), "bin_no", "n_bins", "low", "high", "n_rows", "density"
         )
 
+    def _kept(self, ranges: DataFrame) -> DataFrame:
+        inside = F.col("value").between(F.col("least_inside"), F.col("greatest_inside"))
+        return self._cells.join(ranges, "feature_no").where(inside)
+
     def _finely_graded(self) -> list[int]:
         """The features that provably have enough distinct kept values for the most bins.
 
@@ -110,7 +121,8 @@ class ClassDistributions:
         """
         bit = F.pmod(F.hash(F.col("value") + 0.0), F.lit(SKETCH_BITS)).alias("bit")
         words = (
-            self._kept.select("feature_no", bit)
+            self._kept(self._ranges)
+            .select("feature_no", bit)
             .groupBy("feature_no", F.expr("bit div 64"))
             .agg(F.expr("bit_count(bit_or(shiftleft(1L, bit % 64))) AS n_set"))
         )
