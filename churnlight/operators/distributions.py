@@ -13,7 +13,6 @@ from churnlight.functions.expressions import column, constant_array
 from churnlight.functions.target import Target
 from churnlight.operators.coverage import CoverageRule, covering_intervals
 from churnlight.operators.features import feature_name, numeric_cells
-from churnlight.sources.scratch import materialize
 
 # The bits of the sketch that proves a feature to have many distinct values.
 SKETCH_BITS = 1 << 14

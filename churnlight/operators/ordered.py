@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnlight.functions.expressions import column, constant_array, quoted
-from churnlight.operators.sizing import least_tasks
+from churnlight.operators.sizing import scan_tasks
 from churnlight.session import task_slots
 
 SLICE = "_slice"
@@ -77,7 +77,7 @@ def _weighted_sample(values: DataFrame, n_wanted: int) -> DataFrame:
     """
     seen = F.monotonically_increasing_id() % (1 << ROW_NUMBER_BITS) + 1
     least, most = (F.lit(max(1.0, n / SAMPLES_PER_SLICE)) for n in (MIN_SLICE_ROWS, MAX_SLICE_ROWS))
-    stride = F.greatest(least, F.least(most, seen * (least_tasks(values) / n_wanted)))
+    stride = F.greatest(least, F.least(most, seen * (scan_tasks(values) / n_wanted)))
     return values.withColumn("stride", stride).where(F.rand(0) * F.col("stride") < 1)
 
 

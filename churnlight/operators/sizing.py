@@ -16,8 +16,7 @@ BROADCAST_TEXT_BYTES = 32 << 20
 WORTH_SPREADING_BYTES = 256 << 10
 SPLIT_BYTES = 4 << 20
 ROW_GROUP_BYTES = 64 << 20
-# By default, Spark packs no more files than this into one task.
-FILES_PER_TASK = 32
+TASK_BYTES = 128 << 20
 
 
 def looks_small(frame: DataFrame) -> bool:
@@ -48,9 +47,15 @@ def is_small(frame: DataFrame) -> bool:
     return frame.agg(size_test(frame)).first()[0]
 
 
-def least_tasks(frame: DataFrame) -> int:
-    """About how many tasks read a frame at the least, by the files under it. This costs no job."""
-    return max(1, len(frame.inputFiles()) // FILES_PER_TASK)
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all files that a frame is computed from. This costs no job."""
+    inputs = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
+
+
+def scan_tasks(frame: DataFrame) -> int:
+    """About how many tasks of Spark's usual size read a frame's input."""
+    return 1 + input_bytes(frame) // TASK_BYTES
 
 
 def spread(frame: DataFrame) -> DataFrame:
