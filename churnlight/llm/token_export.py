@@ -62,7 +62,9 @@ def write_tokens(
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_part, folder, encoder, end_id, percentile, tokens_per_file)
-    return write_table(in_order.mapInArrow(write, MANIFEST_SCHEMA), folder, MANIFEST)
+    # The manifest has one short row per file, so it is kept in one piece.
+    manifest = in_order.mapInArrow(write, MANIFEST_SCHEMA).repartition(1)
+    return write_table(manifest, folder, MANIFEST)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
