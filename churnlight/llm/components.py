@@ -36,7 +36,7 @@ def component_roots(
 ) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node that is no root.
 
-    ``links`` has two columns of one sortable type and no nulls. Each round deals the links out to
+    ``links`` has two columns of one sortable type and no nulls. Each pass deals the links out to
     tasks of about ``links_per_task``, which replace them by stars, and then lets every node skip
     to the root of its root. Links are dealt by the leaf, so a giant component is spread over all
     tasks, and paths shrink geometrically.

@@ -1,6 +1,6 @@
 """Nearest neighbours by greedy search in a neighbour graph, for any number of queries at once.
 
-A query keeps a beam of the best nodes that it has seen. In each round it follows the links of the
+A query keeps a beam of the best nodes that it has seen. In each step it follows the links of the
 best ones that it has not yet followed, until there are none. Links and vectors are fetched by
 joins, so no task holds more of the graph than one block of queries needs for one step.
 """

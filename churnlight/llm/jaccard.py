@@ -51,10 +51,10 @@ def jaccard_components(
     """
     with Workspace(docs.sparkSession) as workspace:
         rows = _labelled_rows(docs, similarity, count_links, texts_per_tile, workspace)
-        counts = ["n_shingles", "n_links"] if count_links else ["n_shingles"]
-        labelled = rows.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        result = labelled.select("doc_id", counts[0], "component_id", *counts[1:])
-        return materialize(result.fillna(0, counts))
+        component_id = F.coalesce("component_id", "doc_id").alias("component_id")
+        links = ["n_links"] if count_links else []
+        result = rows.select("doc_id", "n_shingles", component_id, *links)
+        return materialize(result.fillna(0, ["n_shingles", *links]))
 
 
 def drop_near_duplicates(
@@ -72,8 +72,8 @@ def drop_near_duplicates(
         first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), *_ROW)).alias("first")
         ranked = look_up(rows, rows.groupBy("root").agg(first), "root", _ROW)
         is_first = F.col("first").dropFields("last") == F.struct(*_ROW)
-        verdicts = ranked.select(_row_key("node").alias("key"), is_first.alias("stays"), "count")
-        affected = materialize(verdicts.where("not stays or count > 1"))
+        fates = ranked.select(_row_key("node").alias("key"), is_first.alias("stays"), "count")
+        affected = materialize(fates.where("not stays or count > 1"))
 
     packed = docs.select(F.struct("*").alias("row"), _row_key(_node()).alias("row_key"))
     untouched = filter_by_keys(packed, F.col("row_key"), affected.select("key"), keep=False)

@@ -1,6 +1,6 @@
 """A graph of nearest neighbours by inner product, built by NN-descent (Dong et al., 2011).
 
-Every distinct vector is a node that starts with random neighbours. In each round, a node's
+Every distinct vector is a node that starts with random neighbours. In each iteration, a node's
 neighbours and the nodes that have it as a neighbour form its *circle*. The members of a circle are
 neighbours of neighbours: they are compared, and each keeps the best that it has met so far.
 
@@ -53,19 +53,19 @@ class NeighbourGraph:
 def build_graph(
     vectors: DataFrame,
     degree: int = 32,
-    max_rounds: int = 20,
+    max_iterations: int = 20,
     tolerance: float = 0.1,
     seed: int = 0,
 ) -> NeighbourGraph:
     """Index every row of ``vec_id`` and ``embedding``.
 
-    Rounds stop once less than ``tolerance`` of all neighbours are new. Equal vectors share a node,
+    It stops once less than ``tolerance`` of all neighbours are new. Equal vectors share a node,
     and repeated rows count once. A row takes no part if its id is null, if its vector is null or
     zero or has a null or non-finite component, or if it lacks the most common length (the smaller
     on a tie). An empty table gives an empty graph. Other columns are ignored.
     """
-    if degree < 1 or max_rounds < 1:
-        raise ConfigError("degree and max_rounds must be at least 1")
+    if degree < 1 or max_iterations < 1:
+        raise ConfigError("degree and max_iterations must be at least 1")
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & is_usable())
     dimensions = rows.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 0
@@ -77,8 +77,8 @@ def build_graph(
         n_nodes = distinct.count()
         graph = workspace.store(_random_graph(distinct, n_nodes, degree, seed))
         n_blocks = block_count(graph, n_nodes * (2 * degree + 1), n_nodes, dimensions)
-        for round_number in range(max_rounds):
-            earlier, graph = graph, workspace.store(_descend(graph, n_blocks, degree, round_number))
+        for iteration in range(max_iterations):
+            earlier, graph = graph, workspace.store(_descend(graph, n_blocks, degree, iteration))
             workspace.release(earlier)
             n_new = graph.agg(F.sum(F.size(F.filter("is_new", lambda new: new)))).first()[0]
             if (n_new or 0) <= tolerance * n_nodes * degree:
@@ -154,13 +154,13 @@ def _reversed_edges(graph: DataFrame, degree: int, *preference: Column | str) ->
     return lists.select("node", F.col("edges.source").alias("neighbours"), "edges.is_new")
 
 
-def _descend(graph: DataFrame, n_blocks: int, degree: int, round_number: int) -> DataFrame:
-    """The graph after one round."""
+def _descend(graph: DataFrame, n_blocks: int, degree: int, iteration: int) -> DataFrame:
+    """The graph after one iteration."""
 
     def in_blocks(frame: DataFrame) -> DataFrame:
         return frame.withColumn("block", F.col("node") % n_blocks)
 
-    draw = F.hash("source", "node", F.lit(round_number))
+    draw = F.hash("source", "node", F.lit(iteration))
     backward = _reversed_edges(graph, degree, F.desc("is_new"), draw, "source")
     circles = in_blocks(graph.select(*backward.columns).union(backward))
     floor = F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf).cast("float")).alias("floor")
@@ -184,7 +184,7 @@ def _propose(degree: int, circles: pa.Table, members: pa.Table) -> pa.Table:
     for start in range(0, len(seats), CIRCLES_PER_PRODUCT):
         seated, new = (each[start : start + CIRCLES_PER_PRODUCT] for each in (seats, is_new))
         scores = vectors[seated] @ vectors[seated].transpose(0, 2, 1)
-        # Two members that are not new to a circle were compared in an earlier round.
+        # Two members that are not new to a circle were compared before.
         is_open = (new[:, :, None] | new[:, None, :]) & (seated >= 0)[:, None, :]
         scores = np.where(is_open & ~np.eye(seats.shape[1], dtype=bool), scores, -np.inf)
         circle, seat = np.nonzero(seated >= 0)

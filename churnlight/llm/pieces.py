@@ -123,7 +123,7 @@ class PieceDecoder:
 
 
 def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
-    """Replace every whole ``text`` by its ``ids`` and ``n_tokens``, with two verdicts on them.
+    """Replace every whole ``text`` by its ``ids`` and ``n_tokens``, with two checks of them.
 
     ``parity`` is false if the rebuilt tokenizer and SentencePiece disagreed on a fragment, for
     which the ids of SentencePiece are then taken. ``round_trip`` says whether the ids decode to
