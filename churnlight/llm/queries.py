@@ -138,5 +138,5 @@ def nearest_neighbours(spark: SparkSession, table_dir: str) -> DataFrame:
     vectors = read_table(spark, table_dir, "embeddings")
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
     queries = vectors.where(F.col("vec_id") % QUERY_STRIDE == 0).toDF("query_id", "embedding")
-    answers, _ = search_with_recall(build_graph(vectors), queries, N_NEIGHBOURS)
-    return answers
+    answers, recall = search_with_recall(build_graph(vectors), queries, N_NEIGHBOURS)
+    return answers.withColumn("measured_recall", F.lit(recall))

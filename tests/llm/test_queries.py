@@ -15,6 +15,7 @@ from churnlight.llm import queries, queries_sql
 from churnlight.llm.vocabularies import vocabulary_path
 from churnlight.sources.scratch import materialize
 from churnlight.sources.tables import read_table
+from tests.llm.support import WORKING_NAMES
 from tests.support import assert_same_rows, read_frame, run_sql, to_pandas
 
 
@@ -129,3 +130,31 @@ def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark, folder):
     expected = list(zip(mixed.doc_id, encode(list(mixed.text))))
     assert sorted(zip(encoded.doc_id, map(list, encoded.ids))) == sorted(expected)
     assert_same_rows(corpus_pipeline.run(spark, folder).select("doc_id", "ids"), expected)
+
+
+ROW_BY_ROW = [
+    queries.balanced_shards,
+    queries.packed_token_files,
+    queries.near_duplicate_texts,
+    queries.near_duplicate_embeddings,
+    queries.document_licenses,
+    queries.document_languages,
+    queries.sentence_pieces,
+    queries.source_mix,
+    queries.token_counts,
+]
+
+
+@pytest.mark.parametrize("n_rows", [0, 3], ids=["empty", "all null"])
+def test_every_query_copes_with_tables_without_content(spark, folder, tmp_path, n_rows):
+    for name in ("documents", "embeddings"):
+        schema = pq.read_schema(f"{folder}/{name}.parquet")
+        schema = pa.schema([*schema, *[(clashing, pa.string()) for clashing in WORKING_NAMES]])
+        pq.write_table(pa.Table.from_pylist([{}] * n_rows, schema), tmp_path / f"{name}.parquet")
+    for query in ROW_BY_ROW:
+        assert len(query(spark, str(tmp_path)).collect()) == n_rows
+    assert queries.nearest_neighbours(spark, str(tmp_path)).collect() == []
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    docs = read_table(spark, str(tmp_path), "documents")
+    kept = [len(stage(spark, docs, str(tmp_path)).collect()) for _, stage in corpus_pipeline.STAGES]
+    assert kept == [0, n_rows, 0, n_rows]
