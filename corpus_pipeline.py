@@ -1,4 +1,8 @@
-"""From raw documents to training ids: language filter, near-dedup, source mix, SentencePiece."""
+"""From raw documents to training ids: language filter, near-dedup, source mix, SentencePiece.
+
+Every stage reads whole texts, takes null and repeated ids, carries further columns along, and gives
+no rows for an empty table.
+"""
 
 from __future__ import annotations
 
@@ -17,23 +21,32 @@ from churnlight.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and drop those that the model rejects."""
+    """Learn the languages from the documents' labels, and drop those that the model rejects.
+
+    Texts that are null or have no letter go too. A document without a label is judged like any.
+    """
     return drop_rejected(docs, fit_language_model(docs.where(~is_held_out())))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A repeated row stays once. Documents without words are no copies of each other, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources' words follow the standard weights."""
+    """Drop and repeat documents until the sources' words follow the standard weights.
+
+    Null is a source of its own, and a source without words gives no documents.
+    """
     sources, draw = F.array("source"), seeded_draw()
     return plan_mix(docs, sources, word_count(), draw, source_weights).apply(docs, sources, draw)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, checked by decoding them again."""
+    """Replace each text by its SentencePiece ids, checked by decoding them. Null gives no ids."""
     return encode_pieces(docs, vocabulary_path(PIECE_MODEL))
 
 
