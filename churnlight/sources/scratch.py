@@ -10,10 +10,17 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlight.errors import ConfigError
+from churnlight.operators.sizing import input_bytes
+from churnlight.session import shuffle_partitions, task_slots
 from churnlight.sources.files import Files
 from churnlight.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COALESCING_SETTINGS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.coalescePartitions.enabled",
+)
+TINY_FILE_BYTES = 1 << 20
 
 _SCOPE: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
 
@@ -58,7 +65,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     Later passes read only the columns they need, and Spark knows the table's true size when it
     chooses how to join it.
     """
-    return write_table(frame, scratch_folder(frame.sparkSession), "rows")
+    return write_table(_without_tiny_files(frame), scratch_folder(frame.sparkSession), "rows")
+
+
+def _without_tiny_files(frame: DataFrame) -> DataFrame:
+    """Gather a small result that would be written as one tiny file per shuffle partition.
+
+    Spark sees to this itself, unless the session has adaptive coalescing switched off.
+    """
+    spark = frame.sparkSession
+    if all(spark.conf.get(setting).lower() == "true" for setting in COALESCING_SETTINGS):
+        return frame
+    n_files = max(task_slots(spark), input_bytes(frame) // TINY_FILE_BYTES)
+    return frame.repartition(n_files) if 2 * n_files < shuffle_partitions(spark) else frame
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -86,7 +105,7 @@ class Workspace:
     def store(self, frame: DataFrame) -> DataFrame:
         """Compute a frame once and continue from the written table."""
         folder = scratch_folder(self._spark)
-        stored = write_table(frame, folder, "rows")
+        stored = write_table(_without_tiny_files(frame), folder, "rows")
         self._folders[stored] = folder
         return stored
 

@@ -215,6 +215,12 @@ def test_intermediate_tables_go_when_their_work_is_done_and_nothing_else_does(sp
     assert (files.exists(scoped), files.exists(lasting), tmp_path.exists()) == (False, True, True)
 
 
+def test_a_small_table_is_stored_in_few_files_without_adaptive_coalescing(spark, session_settings):
+    session_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "300"})
+    stored = materialize(spark.range(3_000).distinct().groupBy(F.col("id") % 1_000).count())
+    assert stored.count() == 1_000 and len(stored.inputFiles()) < 150
+
+
 def test_every_score_name_gets_a_harmless_folder_of_its_own():
     names = ["a", "a ", "a/b", "a%2Fb", "", ".", "..", "_a", "*", "x" * 500, "x" * 501]
     folders = {folder_name(name) for name in names}
