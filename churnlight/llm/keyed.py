@@ -24,6 +24,14 @@ def slice_bits(frame: DataFrame) -> int:
     return (4 * shuffle_partitions(frame.sparkSession)).bit_length()
 
 
+def deal_evenly(rows: DataFrame, number: str, n_groups: int) -> DataFrame:
+    """Deal groups of equal size out to tasks in turn, by their ``number``, an integer column.
+
+    A hash would give some tasks several of these large groups, and others none.
+    """
+    return rows.repartitionById(min(n_groups, 4 * shuffle_partitions(rows.sparkSession)), number)
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,

@@ -28,6 +28,7 @@ from churnlight.errors import ConfigError
 from churnlight.llm import arrays
 from churnlight.llm.arrays import flat, list_column, run_offsets, values_of
 from churnlight.llm.columns import byte_count
+from churnlight.llm.keyed import deal_evenly
 from churnlight.llm.shingles import Similarity, shingle_sets
 
 TEXT_BYTES_PER_CHUNK = 4 << 20
@@ -43,7 +44,7 @@ TOKEN_BITS = 32
 # lists its texts and the further holders of shingles that it repeats.
 MESSAGE = pa.schema(
     {
-        "bucket": pa.int64(),
+        "bucket": pa.int32(),
         "chunk": pa.int64(),
         "tokens": pa.list_(pa.int32()),
         "holders": pa.list_(pa.int16()),
@@ -69,7 +70,8 @@ def assign_cells(texts: DataFrame, n_bytes: int, similarity: Similarity) -> Data
     # Sorting makes a task that is run again cut the same chunks, so that texts keep their names.
     in_order = texts.select("node", "text").sortWithinPartitions(byte_count(), "node")
     questions = in_order.mapInArrow(partial(_ask, similarity.width, bucket_bits), schema)
-    answers = questions.groupBy("bucket").applyInArrow(_answer, schema)
+    buckets = deal_evenly(questions, "bucket", 1 << bucket_bits).groupBy("bucket")
+    answers = buckets.applyInArrow(_answer, schema)
     return answers.groupBy("chunk").applyInArrow(lambda got: _cells(similarity, got), CELLS_SCHEMA)
 
 
@@ -80,19 +82,19 @@ def _message(**columns) -> pa.RecordBatch:
 
 
 def _ask(width: int, bucket_bits: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    first_number = TaskContext.get().partitionId() << NUMBER_BITS
+    partition = TaskContext.get().partitionId()
     for number, rows in enumerate(arrays.text_chunks(batches, TEXT_BYTES_PER_CHUNK)):
         if number >> NUMBER_BITS:
             raise ConfigError("A partition holds gigabytes of text; use smaller partitions")
         length_class = rows["text"][-1].as_buffer().size.bit_length()
-        chunk = length_class << (PARTITION_BITS + NUMBER_BITS) | first_number | number
+        chunk = (length_class << PARTITION_BITS | partition) << NUMBER_BITS | number
         rows = rows.take(run_offsets(values_of(rows["node"]))[:-1])
         hashes, holders = shingle_sets(rows["text"], width)
         shingles = (hashes >> np.uint64(64 - TOKEN_BITS - bucket_bits)).astype(np.int64)
         runs = run_offsets(shingles)
         first = runs[:-1]
         yield _message(
-            bucket=[-1 - chunk],
+            bucket=[-1 - (partition + number) % (1 << bucket_bits)],
             chunk=[chunk],
             shingles=[np.delete(shingles, first)],
             holders=[np.delete(holders, first).astype(np.int16)],
@@ -103,7 +105,7 @@ def _ask(width: int, bucket_bits: int, batches: Iterator) -> Iterator[pa.RecordB
         buckets = shingles[first] >> TOKEN_BITS
         offsets = run_offsets(buckets)
         yield _message(
-            bucket=buckets[offsets[:-1]],
+            bucket=buckets[offsets[:-1]].astype(np.int32),
             chunk=np.full(len(offsets) - 1, chunk),
             tokens=list_column(shingles[first].astype(np.int32), offsets),
             holders=list_column(holders[first].astype(np.int16), offsets),
@@ -164,7 +166,7 @@ def _cells(similarity: Similarity, messages: pa.Table) -> pa.Table:
 def _shared_shingles(roster: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The holder and rank of each shingle in a chunk that some other text has too, sorted."""
     buckets = np.repeat(values_of(answers["bucket"]), arrays.lengths_of(answers["tokens"]))
-    shingles = buckets << TOKEN_BITS | flat(answers["tokens"]).astype(np.uint32)
+    shingles = buckets.astype(np.int64) << TOKEN_BITS | flat(answers["tokens"]).astype(np.uint32)
     repeated = values_of(pc.index_in(flat(roster["shingles"]), pa.array(shingles)))
     holders = np.concatenate([flat(answers["holders"]), flat(roster["holders"])])
     ranks = flat(answers["ranks"])
