@@ -59,7 +59,7 @@ def search_graph(
     spark = queries.sparkSession
     with Workspace(spark) as workspace, early_shuffle_cleanup(spark):
         asked = workspace.store(_answerable(graph, queries))
-        beams = workspace.store(_entries(graph, asked))
+        beams = workspace.store(_entries(graph, asked, beam))
         is_open = F.size("next") > 0
         finished = beams.where(~is_open)
         while n_open := beams.where(is_open).count():
@@ -125,11 +125,15 @@ def _answerable(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     return keyed.where(fits).dropDuplicates(["query_id", "key"])
 
 
-def _entries(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
-    """An empty beam for each distinct vector, with the nodes to follow ``next``."""
+def _entries(graph: NeighbourGraph, asked: DataFrame, width: int) -> DataFrame:
+    """An empty beam for each distinct vector, with the nodes to follow ``next``.
+
+    A graph that fits in the beam is entered everywhere, so that no part of it can be out of reach.
+    """
+    n_entries = graph.n_nodes if graph.n_nodes <= width else RANDOM_ENTRIES
     vectors = asked.select("key", "embedding").dropDuplicates(["key"])
     at_home = vectors.join(graph.nodes.select("key", "node"), "key", "left")
-    elsewhere = random_nodes("key", RANDOM_ENTRIES, graph.n_nodes, seed=-1)
+    elsewhere = random_nodes("key", n_entries, graph.n_nodes, seed=-1)
     return at_home.select(
         "key",
         "embedding",
