@@ -112,7 +112,7 @@ def plan_mix(
     at that multiple of its source and the excess is shared again. Overlapping sources may still
     ask for more than their common documents hold; ``MixPlan.summary`` shows what was routed.
 
-    Documents are taken whole, so a flow is met to within one of the smaller ones. Rows with the
+    Documents are taken whole, so a flow is met as closely as their sizes allow. Rows with the
     same ``draw`` (see ``seeded_draw``), such as repeated ones, count as one document and are taken
     together. A null or negative size counts as 0. An empty table gives an empty plan. The plan is
     broadcast, so more than ``max_patterns`` patterns are an error.
