@@ -9,13 +9,14 @@ quotas allow. The network has a node for each pattern and source, whatever the n
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import Counter, OrderedDict, defaultdict, deque
 from collections.abc import Mapping
 from fractions import Fraction
 from itertools import pairwise
 
 Source = str | None
 Pattern = tuple[Source, ...]
+Arc = tuple[Pattern, Source]
 
 STEPS_PER_PASS = 4
 
@@ -41,51 +42,70 @@ def capped_targets(
 
 def route(
     pools: Mapping[Pattern, int], quotas: Mapping[Source, int], max_passes: int
-) -> dict[tuple[Pattern, Source], int]:
+) -> dict[Arc, int]:
     """The tokens that each pool gives each source, in a largest flow of least cost.
 
     This is the method of successive shortest paths. Only supply arcs have a cost, so a shortest
     path starts at the cheapest step from which an open quota can still be reached.
     """
-    open_quota = defaultdict(int, quotas)
-    inflow: dict[Source, dict[Pattern, int]] = defaultdict(lambda: defaultdict(int))
+    network = _Network(quotas)
     patterns = sorted(pools, key=lambda pattern: (len(pattern), list(map(source_order, pattern))))
     for step in range(max_passes * STEPS_PER_PASS):
         for pattern in patterns:
             size = pools[pattern]
             supply = size * (step + 1) // STEPS_PER_PASS - size * step // STEPS_PER_PASS
-            while supply and (path := _path_to_open_quota(pattern, inflow, open_quota)):
-                supply -= _augment(path, supply, inflow, open_quota)
-    return {
-        (pattern, source): inflow[source][pattern]
-        for pattern in patterns
-        for source in pattern
-        if inflow[source][pattern]
-    }
-
-
-def _path_to_open_quota(start: Pattern, inflow: dict, open_quota: dict) -> list[tuple] | None:
-    """Arcs (pattern, source) such that each pool takes over a source's tokens from the next."""
-    paths, seen = deque([[(start, source)] for source in start]), set(start)
-    while paths:
-        path = paths.popleft()
-        _, source = path[-1]
-        if open_quota[source]:
-            return path
-        for pattern, tokens in inflow[source].items():
-            others = [other for other in pattern if tokens and other not in seen]
-            seen.update(others)
-            paths.extend([*path, (pattern, other)] for other in others)
-    return None
-
-
-def _augment(path: list[tuple], supply: int, inflow: dict, open_quota: dict) -> int:
-    _, last_source = path[-1]
-    undone = [(pattern, source) for (_, source), (pattern, _) in pairwise(path)]
-    tokens = min(supply, open_quota[last_source], *(inflow[to][pool] for pool, to in undone))
-    for pattern, source in path:
-        inflow[source][pattern] += tokens
-    for pattern, source in undone:
-        inflow[source][pattern] -= tokens
-    open_quota[last_source] -= tokens
-    return tokens
+            network.offer(pattern, supply)
+    arcs = ((pattern, source) for pattern in patterns for source in pattern)
+    return {arc: network.flows[arc] for arc in arcs if network.flows[arc]}
+
+
+class _Network:
+    """The flow so far. Paths are searched among the sources, however many pools connect them."""
+
+    def __init__(self, quotas: Mapping[Source, int]):
+        self.flows: Counter[Arc] = Counter()
+        self._open_quota = Counter(quotas)
+        # For two sources, the pools that supply the first and could supply the second instead.
+        self._movable: dict[Source, dict] = defaultdict(lambda: defaultdict(OrderedDict))
+        # No path enters a source that leads to no open quota, so it never leads to one again.
+        self._dead_ends: set[Source] = set()
+
+    def offer(self, pattern: Pattern, supply: int) -> None:
+        """Route as much of a pool's supply as the quotas can still take."""
+        while supply and (path := self._path_to_open_quota(pattern)):
+            supply -= self._augment(path, supply)
+
+    def _path_to_open_quota(self, start: Pattern) -> list[Arc] | None:
+        """Arcs such that each pool takes over a source's tokens from the next."""
+        paths = deque([(start, source)] for source in start if source not in self._dead_ends)
+        seen = set(start)
+        while paths:
+            path = paths.popleft()
+            _, source = path[-1]
+            if self._open_quota[source]:
+                return path
+            for other, patterns in self._movable[source].items():
+                if patterns and other not in seen and other not in self._dead_ends:
+                    seen.add(other)
+                    paths.append([*path, (next(iter(patterns)), other)])
+        self._dead_ends |= seen
+        return None
+
+    def _augment(self, path: list[Arc], supply: int) -> int:
+        _, last_source = path[-1]
+        undone = [(pattern, source) for (_, source), (pattern, _) in pairwise(path)]
+        tokens = min(supply, self._open_quota[last_source], *(self.flows[arc] for arc in undone))
+        for pattern, source in path:
+            self._add(pattern, source, tokens)
+        for pattern, source in undone:
+            self._add(pattern, source, -tokens)
+        self._open_quota[last_source] -= tokens
+        return tokens
+
+    def _add(self, pattern: Pattern, source: Source, tokens: int) -> None:
+        self.flows[pattern, source] += tokens
+        for other in pattern:
+            if self.flows[pattern, source]:
+                self._movable[source][other][pattern] = None
+            else:
+                del self._movable[source][other][pattern]

@@ -51,6 +51,25 @@ def test_no_flow_is_larger_or_cheaper(seed):
     assert merit([flows.get(arc, 0) for arc in arcs]) == max(map(merit, everything))
 
 
+def test_thousands_of_patterns_are_routed_and_no_cheaper_pool_is_left_out():
+    draw, sources = random.Random(0), [f"source {n}" for n in range(30)]
+    patterns = {tuple(sorted(draw.sample(sources, draw.randint(1, 5)))) for _ in range(9_000)}
+    pools = {pattern: STEPS_PER_PASS * draw.randint(1, 50) for pattern in sorted(patterns)}
+    quotas = {source: sum(pools.values()) // (4 + 3 * at) for at, source in enumerate(sources)}
+    flows, given, received = route(pools, quotas, max_passes=3), Counter(), Counter()
+    for (pattern, source), tokens in flows.items():
+        given[pattern] += tokens
+        received[source] += tokens
+    assert received == quotas and min(flows.values()) > 0
+
+    def step_of(pattern, token):
+        return token * STEPS_PER_PASS // pools[pattern]
+
+    for source in sources:
+        dearest_taken = max(step_of(each, given[each] - 1) for each, to in flows if to == source)
+        assert dearest_taken <= min(step_of(each, given[each]) for each in pools if source in each)
+
+
 def test_overlapping_sources_reach_their_targets(table):
     draw = random.Random(0)
     patterns = [["web"]] * 6 + [["web", "news"], ["news", "web"], ["law", "news", "law"], [None]]
