@@ -2,7 +2,8 @@
 
 A query keeps a beam of the best nodes that it has seen. In each step it follows the links of the
 best ones that it has not yet followed, until there are none. Links and vectors are fetched by
-joins, so no task holds more of the graph than one block of queries needs for one step.
+joins, so no task holds more of the graph than one block of queries needs for one step. A step of
+few queries scans the graph and shuffles only the nodes that they ask for.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from churnlight.errors import ConfigError
 from churnlight.llm import arrays
 from churnlight.llm.arrays import flat, list_column
-from churnlight.llm.keyed import look_up
+from churnlight.llm.keyed import BROADCAST_KEYS, look_up
 from churnlight.llm.neighbour_graph import (
     NeighbourGraph,
     best_distinct,
@@ -31,6 +32,7 @@ from churnlight.llm.neighbour_graph import (
 from churnlight.llm.vectors import fingerprint, is_usable, matrix_of, paired_products
 from churnlight.session import early_shuffle_cleanup
 from churnlight.sources.scratch import Workspace, materialize
+from churnlight.sources.small import local_table
 
 BEAM = 192
 # A step follows the links of a third of the beam.
@@ -38,6 +40,7 @@ STEPS_PER_BEAM = 3
 RANDOM_ENTRIES = 16
 PROBE_QUERIES = 200
 TIE_TOLERANCE = 1e-12
+FOUND_SCHEMA = "query binary, node long, score double"
 
 
 def search_graph(
@@ -54,19 +57,7 @@ def search_graph(
     queries are answered once, but an id with several vectors is answered for each. An empty graph
     or no queries give no rows. Other columns are ignored.
     """
-    if not 0 < k < beam:
-        raise ConfigError("k must be at least 1, and the beam wider than k")
-    spark = queries.sparkSession
-    with Workspace(spark) as workspace, early_shuffle_cleanup(spark):
-        asked = workspace.store(_answerable(graph, queries))
-        beams = workspace.store(_entries(graph, asked, beam))
-        is_open = F.size("next") > 0
-        finished = beams.where(~is_open)
-        while n_open := beams.where(is_open).count():
-            beams = workspace.store(_step(graph, beams.where(is_open), n_open, beam))
-            finished = finished.union(beams.where(~is_open))
-        found = workspace.store(_contenders(finished, k + 1))
-        return materialize(_ranked(graph, asked, found, k, skip_own_id))
+    return _search(graph, queries, k, beam, skip_own_id).drop("query")
 
 
 def search_with_recall(
@@ -89,17 +80,39 @@ def search_with_recall(
     with Workspace(queries.sparkSession) as workspace:
         truth = _exact(graph, workspace.store(probes), k, skip_own_id, workspace)
         floor = (F.min("score") - TIE_TOLERANCE * F.max(F.abs("score"))).alias("floor")
-        bars = workspace.store(truth.groupBy("query_id").agg(floor, F.count("*").alias("n_true")))
+        probe = ["query_id", "query"]
+        bars = workspace.store(truth.groupBy(*probe).agg(floor, F.count("*").alias("n_true")))
         n_true = bars.agg(F.sum("n_true")).first()[0]
         while True:
-            answers = search_graph(graph, queries, k, beam, skip_own_id)
-            hits = answers.join(F.broadcast(bars), "query_id").where("score >= floor")
+            answers = _search(graph, queries, k, beam, skip_own_id)
+            hits = answers.join(F.broadcast(bars), probe).where("score >= floor")
             recall = hits.count() / n_true if n_true else 1.0
             if recall >= min_recall or beam >= graph.n_nodes:
-                return answers, recall
+                return answers.drop("query"), recall
             beam *= 2
 
 
+def _search(
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int, skip_own_id: bool
+) -> DataFrame:
+    """The answers, with the key of each ``query`` vector. Only two steps' beams exist at a time."""
+    if not 0 < k < beam:
+        raise ConfigError("k must be at least 1, and the beam wider than k")
+    spark, is_open = queries.sparkSession, F.size("next") > 0
+    with Workspace(spark) as workspace, early_shuffle_cleanup(spark):
+        asked = workspace.store(_answerable(graph, queries))
+        beams = workspace.store(_entries(graph, asked, beam))
+        found, n_open = local_table(spark, [], FOUND_SCHEMA), beams.where(is_open).count()
+        while n_open:
+            earlier, n_earlier = beams, n_open
+            beams = workspace.store(_step(graph, earlier.where(is_open), n_earlier, beam))
+            workspace.release(earlier)
+            n_open = beams.where(is_open).count()
+            if n_open < n_earlier:
+                found = found.union(workspace.store(_contenders(beams.where(~is_open), k + 1)))
+        return materialize(_ranked(graph, asked, found, k, skip_own_id))
+
+
 def _exact(
     graph: NeighbourGraph, probes: DataFrame, k: int, skip_own_id: bool, workspace: Workspace
 ) -> DataFrame:
@@ -115,7 +128,7 @@ def _exact(
             yield pa.record_batch([*columns, scores[query, node]], ["query", "node", "score"])
 
     vectors = graph.nodes.select("node", "embedding")
-    found = vectors.mapInArrow(best_in_batches, "query binary, node long, score double")
+    found = vectors.mapInArrow(best_in_batches, FOUND_SCHEMA)
     return _ranked(graph, probes, workspace.store(found), k, skip_own_id)
 
 
@@ -125,15 +138,29 @@ def _answerable(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     return keyed.where(fits).dropDuplicates(["query_id", "key"])
 
 
-def _entries(graph: NeighbourGraph, asked: DataFrame, width: int) -> DataFrame:
-    """An empty beam for each distinct vector, with the nodes to follow ``next``.
+def _are_few(graph: NeighbourGraph, at_most: int) -> bool:
+    """Whether so many keys are safe to broadcast, and fewer than the nodes that they pick from."""
+    return at_most < min(BROADCAST_KEYS, graph.n_nodes)
 
-    A graph that fits in the beam is entered everywhere, so that no part of it can be out of reach.
-    """
-    n_entries = graph.n_nodes if graph.n_nodes <= width else RANDOM_ENTRIES
+
+def _narrowed(graph: NeighbourGraph, table: DataFrame, keys: DataFrame, at_most: int) -> DataFrame:
+    """A table of the graph, ready for a join with ``keys``: without the others, if they are few."""
+    if _are_few(graph, at_most):
+        return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    return table
+
+
+def _entry_count(graph: NeighbourGraph, width: int) -> int:
+    """A graph that fits in the beam is entered everywhere, so that no part is out of reach."""
+    return graph.n_nodes if graph.n_nodes <= width else RANDOM_ENTRIES
+
+
+def _entries(graph: NeighbourGraph, asked: DataFrame, width: int) -> DataFrame:
+    """An empty beam for each distinct vector, with the nodes to follow ``next``."""
     vectors = asked.select("key", "embedding").dropDuplicates(["key"])
-    at_home = vectors.join(graph.nodes.select("key", "node"), "key", "left")
-    elsewhere = random_nodes("key", n_entries, graph.n_nodes, seed=-1)
+    homes = _narrowed(graph, graph.nodes.select("key", "node"), asked.select("key"), asked.count())
+    at_home = vectors.join(homes, "key", "left")
+    elsewhere = random_nodes("key", _entry_count(graph, width), graph.n_nodes, seed=-1)
     return at_home.select(
         "key",
         "embedding",
@@ -145,11 +172,13 @@ def _entries(graph: NeighbourGraph, asked: DataFrame, width: int) -> DataFrame:
 
 
 def _step(graph: NeighbourGraph, beams: DataFrame, n_beams: int, width: int) -> DataFrame:
-    n_requests = n_beams * math.ceil(width / STEPS_PER_BEAM) * graph.max_links
+    n_followed = n_beams * max(math.ceil(width / STEPS_PER_BEAM), _entry_count(graph, width) + 1)
+    n_requests = n_followed * graph.max_links
     n_blocks = block_count(beams, n_requests, graph.n_nodes, graph.dimensions)
     blocks = beams.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
-    links = bring_to_blocks(blocks, "next", graph.nodes.select("node", "links"))
-    vectors = bring_to_blocks(links, "links", graph.nodes.select("node", "embedding"))
+    links, vectors = (graph.nodes.select("node", name) for name in ("links", "embedding"))
+    links = bring_to_blocks(blocks, "next", links, _are_few(graph, n_followed))
+    vectors = bring_to_blocks(links, "links", vectors, _are_few(graph, n_requests))
     fetched = links.unionByName(vectors, allowMissingColumns=True)
     return by_block(blocks, fetched, partial(_advance, width), beams.schema)
 
@@ -215,8 +244,11 @@ def _ranked(
         turn = F.row_number().over(Window.partitionBy(by).orderBy(*order))
         return frame.withColumn("turn", turn).where(F.col("turn") <= k + 1).groupBy(by)
 
-    ids = first(graph.members, "key", "vec_id").agg(F.collect_list("vec_id").alias("ids"))
-    ids = graph.nodes.select("key", "node").join(ids, "key").drop("key")
+    n_found = found.count()
+    nodes = _narrowed(graph, graph.nodes.select("key", "node"), found.select("node"), n_found)
+    members = _narrowed(graph, graph.members, nodes.select("key"), n_found)
+    ids = first(members, "key", "vec_id").agg(F.collect_list("vec_id").alias("ids"))
+    ids = nodes.join(ids, "key").drop("key")
     rows = look_up(found, ids, "node", ["query"]).withColumn("vec_id", F.explode("ids"))
     best = F.sort_array(F.collect_list(F.struct("turn", "vec_id", "score"))).alias("best")
     answers = first(rows, "query", F.desc("score"), "vec_id").agg(best)
@@ -225,5 +257,6 @@ def _ranked(
     best = F.col("best")
     if skip_own_id:
         best = F.filter(best, lambda row: row.vec_id != F.col("query_id"))
-    ranked = answered.select("query_id", F.posexplode(F.slice(best, 1, k)).alias("place", "row"))
-    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "row.vec_id", "row.score")
+    ranked = answered.select("*", F.posexplode(F.slice(best, 1, k)).alias("place", "row"))
+    rank = (F.col("place") + 1).alias("rank")
+    return ranked.select("query_id", rank, "row.vec_id", "row.score", "query")

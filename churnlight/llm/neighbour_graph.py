@@ -103,9 +103,15 @@ def block_count(frame: DataFrame, n_requests: int, n_nodes: int, dimensions: int
     return max(math.ceil(needed), 2 * task_slots(frame.sparkSession))
 
 
-def bring_to_blocks(requests: DataFrame, wanted: str, nodes: DataFrame) -> DataFrame:
-    """The rows of ``nodes`` that the lists ``wanted`` name, once for each ``block`` that asks."""
-    return requests.select("block", F.explode(wanted).alias("node")).distinct().join(nodes, "node")
+def bring_to_blocks(
+    requests: DataFrame, wanted: str, nodes: DataFrame, are_few: bool = False
+) -> DataFrame:
+    """The rows of ``nodes`` that the lists ``wanted`` name, once for each ``block`` that asks.
+
+    Requests that provably ``are_few`` are broadcast, so that no other node is shuffled.
+    """
+    asked = requests.select("block", F.explode(wanted).alias("node")).distinct()
+    return (F.broadcast(asked) if are_few else asked).join(nodes, "node")
 
 
 def by_block(

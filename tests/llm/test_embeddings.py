@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from churnlight.llm.embedding_dedup import Quantised, embedding_components
 from churnlight.llm.graph_search import search_graph, search_with_recall
-from churnlight.llm.neighbour_graph import build_graph
+from churnlight.llm.neighbour_graph import NeighbourGraph, build_graph
+from churnlight.llm.vectors import fingerprint
+from churnlight.sources.scratch import materialize
 from tests.llm import support
 from tests.llm.support import VECTORS
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, work_of
 
 
 def unusable(dimensions: int) -> list:
@@ -79,6 +81,29 @@ def test_search_finds_nearly_all_neighbours_and_measures_that(table):
     assert [row.score for row in rows] == pytest.approx(exact, rel=1e-12)
 
 
+def line_graph(spark, n_nodes: int, links: str) -> NeighbourGraph:
+    """The vectors 1 to ``n_nodes`` of one dimension, each with at most two ``links``."""
+    nodes = spark.range(n_nodes).selectExpr("id AS node", "array(float(id + 1)) AS embedding")
+    nodes = nodes.withColumns({"key": fingerprint("embedding"), "links": F.expr(links)})
+    nodes = materialize(nodes)
+    return NeighbourGraph(nodes, nodes.selectExpr("key", "node AS vec_id"), n_nodes, 1, 2)
+
+
+def test_a_few_queries_do_not_shuffle_the_graph(spark, table, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    graph, answers = line_graph(spark, 20_000, "array(node, 19999L)"), []
+    queries = table("query_id long, embedding array<float>", [(-1, [2.0])])
+    work = work_of(spark, lambda: answers.extend(rows_of(search_graph(graph, queries, 1, beam=3))))
+    assert answers == [(-1, 1, 19_999, 40_000)] and work.rows_shuffled < 1_000
+
+
+def test_recall_is_measured_for_each_vector_of_a_repeated_id(spark, table):
+    graph = line_graph(spark, 2_000, "array(node)")
+    queries = table("query_id long, embedding array<float>", [(-1, [0.5]), (-1, [-1.0])])
+    answers, recall = search_with_recall(graph, queries, 1, min_recall=0, beam=2)
+    assert answers.columns == ["query_id", "rank", "vec_id", "score"] and recall == 0
+
+
 def test_ties_copies_and_unusable_rows_in_a_search(table):
     rows = [(key, [2.0, 0.0]) for key in range(10, 60)] + [(10, [2.0, 0.0]), (None, [9.0, 9.0])]
     rows += [(1, [0.0, 1.0]), (2, [2.0, -1.0]), (3, [9.0, 9.0, 9.0]), *enumerate(unusable(2), 100)]
