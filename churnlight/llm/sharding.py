@@ -15,7 +15,7 @@ from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlight.errors import ConfigError
@@ -68,14 +68,16 @@ def assign_shards(docs: DataFrame, n_shards: int, group: Column, size: Column) -
         F.struct("*").alias("row"),
         digest(F.to_json(F.array(group))).alias("group"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-    ).withColumn("order", F.struct(F.xxhash64("row.doc_id", "group"), "row.doc_id"))
+    )
+    # A run holds the rows of one partition that tie in the order, so it is never large.
+    order = F.struct(F.xxhash64("row.doc_id", "group"), "row.doc_id").alias("order")
+    rows = rows.withColumn("run", F.struct(order, F.spark_partition_id()))
     with Workspace(docs.sparkSession) as workspace:
         rows = workspace.store(rows)
         groups = workspace.store(rows.groupBy("group").agg(F.sum("size").alias("size")))
-        placed = materialize(look_up(rows, _schedule(groups, n_shards), "group", ["order"]))
-    numbered = _with_place(placed.withColumn(SLICE, salt(placed, "order")), "shard", "order")
-    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("place"))
-    return numbered.select(row.alias("row")).select("row.*")
+        placed = materialize(look_up(rows, _schedule(groups, n_shards), "group", ["run"]))
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    return _with_slots(placed).select(row.alias("row")).select("row.*")
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
@@ -92,7 +94,7 @@ def _schedule(groups: DataFrame, n_shards: int) -> DataFrame:
     )
     sliced = groups.withColumn(SLICE, salt(groups, "group")).withColumn("salt", F.col(SLICE))
     copies = sliced.select("size", "salt").distinct().join(quotas, "size")
-    ranked = _with_place(sliced, "size", "group").join(copies, ["size", "salt"])
+    ranked = _with_place(sliced, "size", "group", F.lit(1)).join(copies, ["size", "salt"])
     passed = F.size(F.filter("ends", lambda end: end <= F.col("place")))
     return ranked.select("group", F.get("shards", passed).alias("shard"))
 
@@ -109,6 +111,15 @@ def _quotas(n_shards: int, histogram: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             yield pa.record_batch({"size": part["size"], "shards": shards, "ends": ends})
 
 
-def _with_place(sliced: DataFrame, by: str, order: str) -> DataFrame:
-    before = Running(F.sum, F.lit(1).cast("long"), "before")
+def _with_slots(placed: DataFrame) -> DataFrame:
+    """Place the counted runs of each shard first, so that the repeats of a row never all meet."""
+    run = ["shard", "run"]
+    runs = placed.groupBy(*run).count().withColumn(SLICE, salt(placed, "run.order"))
+    starts = _with_place(runs, *run, F.col("count")).select(*run, "place")
+    in_run = F.row_number().over(Window.partitionBy(*run).orderBy("size")) - 1
+    return placed.join(starts, run).withColumn("slot", F.col("place") + in_run)
+
+
+def _with_place(sliced: DataFrame, by: str, order: str, width: Column) -> DataFrame:
+    before = Running(F.sum, width.cast("long"), "before")
     return with_running(sliced, [by], order, place=before).fillna(0, "place")

@@ -60,6 +60,13 @@ def test_groups_stay_together_and_slots_are_gapless(table):
     assert rows_of(by_text(table(DOCS, rows[::-1]).repartition(5), 7)) == rows_of(assigned)
 
 
+def test_the_repeats_of_one_row_are_numbered_by_many_tasks(spark, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(0, 1_600, 1, 16).selectExpr("7L AS doc_id", "'again' AS text")
+    slots, tasks = zip(*by_text(docs, 3).select("slot", F.spark_partition_id()).collect())
+    assert sorted(slots) == list(range(1_600)) and max(Counter(tasks).values()) < 800
+
+
 def test_other_columns_are_carried_and_null_sizes_count_as_nothing(table):
     docs = with_clashing_columns(table(DOCS, [(1, "a"), (2, None)])).withColumn("shard", F.lit("x"))
     assigned = assign_shards(docs, 2, F.col("doc_id"), F.length("text"))
