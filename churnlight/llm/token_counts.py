@@ -1,12 +1,14 @@
 """Token counts through a cache, so that no text is encoded twice by the same tokenizer.
 
-The cache is a folder of Parquet tables, ``tokenizer=<version digest>``, with the ``content``
-digest and the ``n_tokens`` of every text that was counted. It only ever grows by whole files.
+The cache has a folder ``tokenizer=<version digest>`` with the ``content`` digest and the
+``n_tokens`` of every text that was counted. Each run adds a Parquet table of its own to it: jobs
+that append to one table share its staging folder, which the first to finish removes.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from importlib.metadata import version
@@ -21,11 +23,12 @@ from churnlight.errors import ConfigError
 from churnlight.llm.arrays import text_chunks
 from churnlight.llm.columns import byte_count, digest, text_or_empty
 from churnlight.llm.fragments import PerWorker
-from churnlight.llm.keyed import look_up, one_row_per_key
+from churnlight.llm.keyed import filter_by_keys, look_up, one_row_per_key
 from churnlight.llm.pieces import PieceEncoder
 from churnlight.llm.vocabularies import json_encoder
 from churnlight.sources.files import Files
 from churnlight.sources.scratch import Workspace, materialize
+from churnlight.sources.tables import write_table
 
 CACHE_SCHEMA = "content binary, n_tokens long"
 # The libraries that decide the counts, and the encoder, by the ending of the vocabulary file.
@@ -53,13 +56,13 @@ class CountCache:
 
     def entries(self) -> DataFrame:
         """What is stored now. Runs that overlapped may have stored the same entry twice."""
-        return self._spark.read.schema(CACHE_SCHEMA).parquet(self._path)
+        return self._spark.read.schema(CACHE_SCHEMA).parquet(self._path, recursiveFileLookup=True)
 
-    def add(self, texts: DataFrame) -> None:
-        """Encode each ``text`` and append its count under its ``content``."""
+    def add(self, texts: DataFrame) -> DataFrame:
+        """Encode each ``text``, append its count under its ``content``, and return those rows."""
         encoder = PerWorker(self._spark, self._build_encoder, self._vocabulary)
         counts = texts.select("content", "text").mapInArrow(partial(_count, encoder), CACHE_SCHEMA)
-        counts.write.mode("append").parquet(self._path)
+        return write_table(counts, self._path, uuid.uuid4().hex)
 
 
 def count_tokens(docs: DataFrame, cache: CountCache, text: Column | str = "text") -> DataFrame:
@@ -73,18 +76,25 @@ def count_tokens(docs: DataFrame, cache: CountCache, text: Column | str = "text"
     texts = docs.select("doc_id", text_or_empty(text).alias("text"))
     texts = texts.withColumn("content", digest("text"))
     rows = materialize(texts.select("doc_id", "content", byte_count().alias("n_bytes")))
-    if not cache.exists():
-        cache.add(texts.dropDuplicates(["content"]))
+    if cache.exists():
+        counts = _stored_or_encoded(texts, rows.select("content").distinct(), cache)
     else:
-        with Workspace(docs.sparkSession) as workspace:
-            contents = rows.select("content").distinct()
-            misses = workspace.store(contents.join(cache.entries(), "content", "left_anti"))
-            if not misses.isEmpty():
-                cache.add(one_row_per_key(texts, "content", misses))
-    counts = cache.entries().groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
+        counts = cache.add(texts.dropDuplicates(["content"]))
     return look_up(rows, counts, "content", ["doc_id"]).select("doc_id", "n_bytes", "n_tokens")
 
 
+def _stored_or_encoded(texts: DataFrame, contents: DataFrame, cache: CountCache) -> DataFrame:
+    """One count for each content. The cache is read once, and not shuffled for a small batch."""
+    with Workspace(texts.sparkSession) as workspace:
+        contents = workspace.store(contents)
+        stored = filter_by_keys(cache.entries(), F.col("content"), contents)
+        hits = materialize(stored.groupBy("content").agg(F.min("n_tokens").alias("n_tokens")))
+        misses = workspace.store(contents.join(hits, "content", "left_anti"))
+        if misses.isEmpty():
+            return hits
+        return hits.unionByName(cache.add(one_row_per_key(texts, "content", misses)))
+
+
 def _count(encoder: PerWorker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         _, offsets = encoder.get().encode(chunk["text"])

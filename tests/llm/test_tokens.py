@@ -1,6 +1,7 @@
 """Token files and token counts against the tokenizer libraries on whole texts."""
 
 import io
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -19,8 +20,9 @@ from churnlight.llm.token_counts import CountCache, count_tokens
 from churnlight.llm.token_export import read_tokens, write_tokens
 from churnlight.llm.token_file import TokenFileError, TokenFileReader, TokenFileWriter
 from churnlight.llm.vocabularies import json_encoder, vocabulary_path
+from churnlight.session import concurrently
 from tests.llm.support import DOCS, ODD_TEXTS, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, work_of
 
 BYTE_LEVEL = vocabulary_path("byte_bpe_50k.json")
 TRICKY = [*" \t\n\r\x0b\x1c\x85\xa0 　'.,|<>01asté世🙂", "'ll", "<|endoftext|>", "the"]
@@ -146,6 +148,24 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, table, tmp_path):
     assert counts(["a b"], vocabulary_path("word_bpe_49k.json")) == [2]
 
 
+def test_runs_that_share_a_cache_may_overlap(spark, table, tmp_path, encode):
+    def counts(rows):
+        cache = CountCache(spark, str(tmp_path), BYTE_LEVEL)
+        return rows_of(count_tokens(table(DOCS, rows), cache).drop("n_bytes"))
+
+    batches = [[(n, prose(20, n)) for n in range(first, first + 30)] for first in (0, 20, 40, 60)]
+    results = concurrently(spark, [partial(counts, rows) for rows in batches])
+    assert results == [rows_of((n, len(encode(text))) for n, text in rows) for rows in batches]
+    assert CountCache(spark, str(tmp_path), BYTE_LEVEL).entries().distinct().count() == 90
+
+
+def test_a_small_batch_reads_a_large_cache_once_and_does_not_shuffle_it(spark, table, tmp_path):
+    cache = CountCache(spark, str(tmp_path), BYTE_LEVEL)
+    count_tokens(spark.range(20_000).selectExpr("id AS doc_id", "string(id) AS text"), cache)
+    work = work_of(spark, lambda: count_tokens(table(DOCS, [(1, "7"), (2, "x")]), cache).collect())
+    assert work.rows_shuffled < 200 and 20_000 <= work.rows_read < 21_000
+
+
 def test_broken_utf8_is_mended(spark, tmp_path, encode):
     docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS string) AS text")
     counted = count_tokens(docs, CountCache(spark, str(tmp_path), BYTE_LEVEL))
