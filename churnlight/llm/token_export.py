@@ -60,7 +60,9 @@ def write_tokens(
     encoder = PerWorker(spark, json_encoder, Path(vocabulary).read_bytes())
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Repeats of a row are interchangeable, so a range may end between those of two partitions.
+    ranged = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    in_order = ranged.drop("origin").sortWithinPartitions(*order)
     write = partial(_write_part, folder, encoder, end_id, percentile, tokens_per_file)
     # The manifest has one short row per file, so it is kept in one piece.
     manifest = in_order.mapInArrow(write, MANIFEST_SCHEMA).repartition(1)

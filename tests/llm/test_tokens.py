@@ -114,6 +114,15 @@ def test_an_export_holds_all_ids_in_order(spark, table, tmp_path, encode, sessio
     assert_same_rows(read_tokens(spark, str(folder)), expected)
 
 
+def test_the_repeats_of_one_row_are_written_by_many_tasks(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(0, 1_600, 1, 16).selectExpr("7L AS doc_id", "'again' AS text")
+    manifest = write_tokens(docs, str(tmp_path), BYTE_LEVEL, end_id=0)
+    assert max(row.n_documents for row in manifest.collect()) < 800
+    starts = [row.start for row in read_tokens(spark, str(tmp_path)).collect()]
+    assert sorted(starts) == list(range(0, 3_200, 2))
+
+
 def test_empty_tables(spark, table, tmp_path):
     write_tokens(table(DOCS, []), str(tmp_path / "export"), BYTE_LEVEL, end_id=0)
     assert read_tokens(spark, str(tmp_path / "export")).collect() == []
