@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlight.llm.arrays import text_spans, whole
@@ -16,9 +16,11 @@ from churnlight.llm.keyed import look_up, one_row_per_key
 from churnlight.llm.language_model import LanguageModel, train
 from churnlight.sources.scratch import Workspace
 from churnlight.sources.small import local_table
+from churnlight.sources.tables import read_table, write_table
 
 MAX_DOCUMENTS = 4_000
 MAX_BYTES = 16 << 20
+MODEL_TABLE = "language_model"
 
 
 def fit_language_model(
@@ -44,6 +46,16 @@ def fit_language_model(
     return train(whole(sample["text"]), sample["lang"].to_pylist(), seed=seed, **settings)
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Write a model into a folder that has none, so that later batches are judged alike."""
+    write_table(local_table(spark, [(model.to_bytes(),)], "content binary"), folder, MODEL_TABLE)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that ``save_language_model`` wrote, with its thresholds for rejection."""
+    return LanguageModel.from_bytes(read_table(spark, folder, MODEL_TABLE).first().content)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected``.
 

@@ -8,6 +8,7 @@ as with long ones. Documents that it did not learn from then calibrate its confi
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -45,6 +46,18 @@ class LanguageModel:
     min_score: float = 0.0
     min_familiarity: float = 0.0
 
+    def to_bytes(self) -> bytes:
+        """The model as a NumPy archive of plain arrays, so that reading it runs no code."""
+        archive = io.BytesIO()
+        np.savez_compressed(archive, **vars(self))
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> LanguageModel:
+        with np.load(io.BytesIO(content)) as archive:
+            fields = {name: each if each.ndim else each.item() for name, each in archive.items()}
+        return cls(tuple(fields.pop("languages").tolist()), **fields)
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """``lang_pred``, its ``score`` and whether it is ``rejected``, for texts without nulls."""
         logits, familiarity = self.assess(_words(texts))

@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,9 @@ from churnlight.llm.keyed import slice_bits
 from churnlight.llm.vectors import fingerprint, is_usable, matrix_of
 from churnlight.operators.ordered import SLICE, with_row_number
 from churnlight.session import early_shuffle_cleanup, task_slots
+from churnlight.sources.files import Files
 from churnlight.sources.scratch import Workspace, materialize
+from churnlight.sources.tables import read_table, write_tables
 
 # The most vectors that one block asks for, with repeats, and the most components that it gets.
 REQUESTS_PER_BLOCK = 1 << 20
@@ -37,6 +39,7 @@ CIRCLES_PER_PRODUCT = 128
 PROPOSALS_PER_CIRCLE = 3
 # Random links let a search leave a cluster whose members have only each other as neighbours.
 FAR_LINKS = 2
+SHAPE_FILE = "graph.json"
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,19 @@ class NeighbourGraph:
     dimensions: int
     max_links: int
 
+    def save(self, folder: str) -> None:
+        """Write the graph to a new folder. Its shape comes last, so half a graph never loads."""
+        spark = self.nodes.sparkSession
+        write_tables(spark, {"nodes": self.nodes, "members": self.members}, folder)
+        shape = {name: getattr(self, name) for name in ("n_nodes", "dimensions", "max_links")}
+        Files(spark).write_json(f"{folder}/{SHAPE_FILE}", shape)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NeighbourGraph:
+        """The graph that ``save`` wrote, ready to be searched."""
+        shape = Files(spark).read_json(f"{folder}/{SHAPE_FILE}")
+        return cls(*(read_table(spark, folder, name) for name in ("nodes", "members")), **shape)
+
 
 def build_graph(
     vectors: DataFrame,

@@ -104,6 +104,14 @@ def test_recall_is_measured_for_each_vector_of_a_repeated_id(spark, table):
     assert answers.columns == ["query_id", "rank", "vec_id", "score"] and recall == 0
 
 
+def test_a_saved_graph_gives_the_same_answers(spark, table, tmp_path):
+    vectors = table(VECTORS, [(key, [key % 7 - 3.5, key % 5 + 1.0], 0) for key in range(40)])
+    graph, queries = build_graph(vectors), vectors.withColumnRenamed("vec_id", "query_id")
+    graph.save(str(tmp_path))
+    answers = rows_of(search_graph(NeighbourGraph.load(spark, str(tmp_path)), queries, 3))
+    assert len(answers) == 120 and answers == rows_of(search_graph(graph, queries, 3))
+
+
 def test_ties_copies_and_unusable_rows_in_a_search(table):
     rows = [(key, [2.0, 0.0]) for key in range(10, 60)] + [(10, [2.0, 0.0]), (None, [9.0, 9.0])]
     rows += [(1, [0.0, 1.0]), (2, [2.0, -1.0]), (3, [9.0, 9.0, 9.0]), *enumerate(unusable(2), 100)]

@@ -41,6 +41,14 @@ def test_scores_are_calibrated_and_rejection_removes_mistakes(model):
     assert is_right[~rejected].mean() > is_right.mean() > is_right[rejected].mean()
 
 
+def test_a_saved_model_gives_the_same_answers(spark, model, table, tmp_path):
+    language.save_language_model(spark, model, str(tmp_path))
+    loaded = language.load_language_model(spark, str(tmp_path))
+    docs = table(LABELLED, samples(30, 2, 9_000) + [(text, None) for text in ODD_TEXTS])
+    assert loaded.languages == model.languages
+    assert rows_of(identify_languages(docs, loaded)) == rows_of(identify_languages(docs, model))
+
+
 def test_odd_rows(model, table):
     known, foreign = prose(30, 0, LETTERS["aa"]), prose(30, 0, "абвгдежз")
     rows = [(0, None), (1, ""), (2, "12 $ 🙂 …"), (3, foreign)]
