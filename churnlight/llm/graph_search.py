@@ -1,9 +1,9 @@
 """Nearest neighbours by greedy search in a neighbour graph, for any number of queries at once.
 
-A query keeps a beam of the best nodes that it has seen. In each step it follows the links of the
-best ones that it has not yet followed, until there are none. Links and vectors are fetched by
-joins, so no task holds more of the graph than one block of queries needs for one step. A step of
-few queries scans the graph and shuffles only the nodes that they ask for.
+In each shard of the graph, a query keeps a beam of the best nodes that it has seen. In each step it
+follows the links of the best ones that it has not yet followed, until there are none. The best of
+all shards are its answer. Many queries are sent to the shards in blocks, and take all their steps
+there. Few queries fetch links and vectors by joins, which shuffle only the nodes that they ask for.
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlight.errors import ConfigError
 from churnlight.llm import arrays
 from churnlight.llm.arrays import flat, list_column
-from churnlight.llm.keyed import BROADCAST_KEYS, look_up
+from churnlight.llm.keyed import BROADCAST_KEYS, deal_evenly, look_up
 from churnlight.llm.neighbour_graph import (
     NeighbourGraph,
     best_distinct,
@@ -28,9 +28,10 @@ from churnlight.llm.neighbour_graph import (
     bring_to_blocks,
     by_block,
     random_nodes,
+    shard_capacity,
 )
 from churnlight.llm.vectors import fingerprint, is_usable, matrix_of, paired_products
-from churnlight.session import early_shuffle_cleanup
+from churnlight.session import early_shuffle_cleanup, task_slots
 from churnlight.sources.scratch import Workspace, materialize
 from churnlight.sources.small import local_table
 
@@ -39,6 +40,8 @@ BEAM = 192
 STEPS_PER_BEAM = 3
 RANDOM_ENTRIES = 16
 PROBE_QUERIES = 200
+MIN_BLOCK_QUERIES = 256
+MAX_BLOCK_QUERIES = 8_192
 TIE_TOLERANCE = 1e-12
 FOUND_SCHEMA = "query binary, node long, score double"
 
@@ -49,9 +52,9 @@ def search_graph(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best rows that a query finds.
 
     ``queries`` has ``query_id`` and ``embedding``. The score is the inner product of the original
-    vectors in double precision, and ties go to the smaller id. A search starts at random nodes, and
-    at the query's own vector if the graph has it; a wider ``beam`` gives better recall. With
-    ``skip_own_id``, rows whose id is the query's are no candidates.
+    vectors in double precision, and ties go to the smaller id. A search starts at random nodes of
+    each shard, and at the query's own vector if the graph has it; a wider ``beam`` gives better
+    recall. With ``skip_own_id``, rows whose id is the query's are no candidates.
 
     A query that could not be a row of the graph (see ``build_graph``) gets no answer. Repeated
     queries are answered once, but an id with several vectors is answered for each. An empty graph
@@ -74,45 +77,138 @@ def search_with_recall(
     How wide a beam must be depends on the size and shape of the data. So ``n_probes`` of the
     queries, chosen by a hash, are also compared with every row, and the share of their true
     neighbours that the search found, or rows that tie with them, is returned as well. Widening
-    ends when the beam could hold the whole graph.
+    tries these probes alone, and ends when the beam could hold a whole shard.
     """
     probes = _answerable(graph, queries).orderBy(F.xxhash64("query_id", "key")).limit(n_probes)
     with Workspace(queries.sparkSession) as workspace:
-        truth = _exact(graph, workspace.store(probes), k, skip_own_id, workspace)
+        probes = workspace.store(probes)
+        truth = _exact(graph, probes, k, skip_own_id, workspace)
         floor = (F.min("score") - TIE_TOLERANCE * F.max(F.abs("score"))).alias("floor")
         probe = ["query_id", "query"]
         bars = workspace.store(truth.groupBy(*probe).agg(floor, F.count("*").alias("n_true")))
         n_true = bars.agg(F.sum("n_true")).first()[0]
         while True:
-            answers = _search(graph, queries, k, beam, skip_own_id)
+            answers = _search(graph, probes, k, beam, skip_own_id)
             hits = answers.join(F.broadcast(bars), probe).where("score >= floor")
             recall = hits.count() / n_true if n_true else 1.0
-            if recall >= min_recall or beam >= graph.n_nodes:
-                return answers.drop("query"), recall
+            if recall >= min_recall or beam >= _shard_size(graph):
+                break
             beam *= 2
+        if probes.count() == n_probes:
+            answers = _search(graph, queries, k, beam, skip_own_id)
+    return answers.drop("query"), recall
 
 
 def _search(
     graph: NeighbourGraph, queries: DataFrame, k: int, beam: int, skip_own_id: bool
 ) -> DataFrame:
-    """The answers, with the key of each ``query`` vector. Only two steps' beams exist at a time."""
+    """The answers, with the key of each ``query`` vector."""
     if not 0 < k < beam:
         raise ConfigError("k must be at least 1, and the beam wider than k")
-    spark, is_open = queries.sparkSession, F.size("next") > 0
+    spark = queries.sparkSession
     with Workspace(spark) as workspace, early_shuffle_cleanup(spark):
         asked = workspace.store(_answerable(graph, queries))
-        beams = workspace.store(_entries(graph, asked, beam))
-        found, n_open = local_table(spark, [], FOUND_SCHEMA), beams.where(is_open).count()
-        while n_open:
-            earlier, n_earlier = beams, n_open
-            beams = workspace.store(_step(graph, earlier.where(is_open), n_earlier, beam))
-            workspace.release(earlier)
-            n_open = beams.where(is_open).count()
-            if n_open < n_earlier:
-                found = found.union(workspace.store(_contenders(beams.where(~is_open), k + 1)))
+        n_asked = asked.count()
+        entries = _entries(graph, asked, n_asked, beam)
+        # Shipping a shard pays once the queries would fetch as many nodes as it has.
+        n_fetched = n_asked * beam * graph.max_links
+        if 0 < _shard_size(graph) <= min(n_fetched, shard_capacity(graph.dimensions)):
+            found = workspace.store(_found_in_shards(graph, entries, n_asked, k + 1, beam))
+        else:
+            found = _found_by_joins(graph, entries, k + 1, beam, workspace)
         return materialize(_ranked(graph, asked, found, k, skip_own_id))
 
 
+def _found_in_shards(
+    graph: NeighbourGraph, entries: DataFrame, n_asked: int, n: int, width: int
+) -> DataFrame:
+    """Each query's ``n`` best nodes and their ties. A task meets a shard and a block of queries."""
+    for_all_cores = 2 * task_slots(entries.sparkSession) / graph.n_shards
+    needed = n_asked / min(MAX_BLOCK_QUERIES, shard_capacity(graph.dimensions))
+    n_blocks = math.ceil(max(needed, min(for_all_cores, n_asked / MIN_BLOCK_QUERIES)))
+    shard = (F.col("node") % graph.n_shards).alias("shard")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
+    nodes = graph.nodes.select("node", "embedding", "links", shard, every_block)
+    askers = entries.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)))
+    tile = (F.col("shard") * n_blocks + F.col("block")).cast("int")
+    both = nodes.unionByName(askers, allowMissingColumns=True).withColumn("tile", tile)
+    tiles = deal_evenly(both, "tile", graph.n_shards * n_blocks).groupBy("tile")
+    search = partial(_search_tile, graph.n_shards, n, width)
+    found = tiles.applyInArrow(lambda tile: search(tile), FOUND_SCHEMA)
+    place = F.rank().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    return found.withColumn("place", place).where(F.col("place") <= n).drop("place")
+
+
+def _search_tile(n_shards: int, n: int, width: int, tile: pa.Table) -> pa.Table:
+    """The ``n`` best nodes that each query finds in the shard, and those that tie with them."""
+    is_node = tile["node"].is_valid()
+    shard = tile.select(["node", "embedding", "links"]).filter(is_node).sort_by("node")
+    askers = tile.filter(tile["key"].is_valid())
+    vectors, queries = matrix_of(shard["embedding"]), matrix_of(askers["embedding"]).astype(float)
+    # A node's row is filled up with links to itself. Narrow numbers keep more rows in the cache.
+    n_links, narrow = arrays.lengths_of(shard["links"]), np.min_scalar_type(len(shard) - 1)
+    links = np.arange(len(shard), dtype=narrow)[:, None].repeat(n_links.max(), axis=1)
+    links[np.arange(links.shape[1]) < n_links[:, None]] = flat(shard["links"]) // n_shards
+    ends = np.cumsum(arrays.lengths_of(askers["next"]))
+    found = []
+    for at, entries in enumerate(np.split(flat(askers["next"]) // n_shards, ends[:-1])):
+        beam = _walk(vectors, links, queries[at], entries, width)
+        owner = np.full(len(beam), at)
+        # A matrix product may round a row by its position, which would break up ties.
+        score = paired_products(queries, owner, vectors, beam)
+        is_kept = score >= np.sort(score)[-n:][0]
+        found.append((owner[is_kept], beam[is_kept], score[is_kept]))
+    owner, node, score = map(np.concatenate, zip(*found))
+    columns = [askers["key"].take(owner), shard["node"].take(node), score]
+    return pa.table(columns, ["query", "node", "score"])
+
+
+def _walk(
+    vectors: np.ndarray, links: np.ndarray, query: np.ndarray, following: np.ndarray, width: int
+) -> np.ndarray:
+    """The positions in a query's beam once all of them were followed. No node is scored twice."""
+    is_reached, is_scored, is_followed = np.zeros((3, len(vectors)), bool)
+    beam, score = np.empty(0, np.int64), np.empty(0)
+    while len(following):
+        is_reached[links.take(following, axis=0).astype(np.intp)] = is_followed[following] = True
+        new = np.flatnonzero(is_reached > is_scored)
+        is_scored[new] = True
+        beam = np.concatenate([beam, new])
+        score = np.concatenate([score, vectors.take(new, axis=0) @ query])
+        if len(beam) > width:
+            is_good = score >= np.partition(score, -width)[-width]
+            beam, score = beam[is_good], score[is_good]
+        best = np.lexsort((beam, -score))[:width]
+        beam, score = beam[best], score[best]
+        following = beam[~is_followed[beam]][: math.ceil(width / STEPS_PER_BEAM)]
+    return beam
+
+
+def _found_by_joins(
+    graph: NeighbourGraph, entries: DataFrame, n: int, width: int, workspace: Workspace
+) -> DataFrame:
+    """Each beam's ``n`` best nodes and their ties. Only two steps' beams exist at a time."""
+    is_open = F.size("next") > 0
+    empty = entries.select(
+        "key",
+        "embedding",
+        F.array().cast("array<long>").alias("nodes"),
+        F.array().cast("array<double>").alias("scores"),
+        F.array().cast("array<boolean>").alias("is_followed"),
+        "next",
+    )
+    beams = workspace.store(empty)
+    found, n_open = local_table(beams.sparkSession, [], FOUND_SCHEMA), beams.where(is_open).count()
+    while n_open:
+        earlier, n_earlier = beams, n_open
+        beams = workspace.store(_step(graph, earlier.where(is_open), n_earlier, width))
+        workspace.release(earlier)
+        n_open = beams.where(is_open).count()
+        if n_open < n_earlier:
+            found = found.union(workspace.store(_contenders(beams.where(~is_open), n)))
+    return found
+
+
 def _exact(
     graph: NeighbourGraph, probes: DataFrame, k: int, skip_own_id: bool, workspace: Workspace
 ) -> DataFrame:
@@ -150,25 +246,29 @@ def _narrowed(graph: NeighbourGraph, table: DataFrame, keys: DataFrame, at_most:
     return table
 
 
+def _shard_size(graph: NeighbourGraph) -> int:
+    return math.ceil(graph.n_nodes / graph.n_shards)
+
+
 def _entry_count(graph: NeighbourGraph, width: int) -> int:
-    """A graph that fits in the beam is entered everywhere, so that no part is out of reach."""
-    return graph.n_nodes if graph.n_nodes <= width else RANDOM_ENTRIES
+    """A shard that fits in the beam is entered everywhere, so that no part is out of reach."""
+    return _shard_size(graph) if _shard_size(graph) <= width else RANDOM_ENTRIES
 
 
-def _entries(graph: NeighbourGraph, asked: DataFrame, width: int) -> DataFrame:
-    """An empty beam for each distinct vector, with the nodes to follow ``next``."""
+def _entries(graph: NeighbourGraph, asked: DataFrame, n_asked: int, width: int) -> DataFrame:
+    """A row for each distinct vector and each ``shard``, with the nodes to follow ``next``."""
     vectors = asked.select("key", "embedding").dropDuplicates(["key"])
-    homes = _narrowed(graph, graph.nodes.select("key", "node"), asked.select("key"), asked.count())
-    at_home = vectors.join(homes, "key", "left")
-    elsewhere = random_nodes("key", _entry_count(graph, width), graph.n_nodes, seed=-1)
-    return at_home.select(
-        "key",
-        "embedding",
-        F.array().cast("array<long>").alias("nodes"),
-        F.array().cast("array<double>").alias("scores"),
-        F.array().cast("array<boolean>").alias("is_followed"),
-        F.array_compact(F.array_union(F.array("node"), elsewhere)).alias("next"),
+    homes = _narrowed(graph, graph.nodes.select("key", "node"), asked.select("key"), n_asked)
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(graph.n_shards - 1)))
+    visits = vectors.join(homes, "key", "left").withColumn("shard", every_shard)
+    home = F.when(F.col("node") % graph.n_shards == F.col("shard"), F.col("node"))
+    places = random_nodes("key", _entry_count(graph, width), _shard_size(graph), seed=-1)
+    last_place = F.expr(f"({graph.n_nodes - 1} - shard) div {graph.n_shards}")
+    elsewhere = F.transform(
+        places, lambda place: F.least(place, last_place) * graph.n_shards + F.col("shard")
     )
+    following = F.array_compact(F.array_union(F.array(home), elsewhere))
+    return visits.select("key", "embedding", "shard", following.alias("next"))
 
 
 def _step(graph: NeighbourGraph, beams: DataFrame, n_beams: int, width: int) -> DataFrame:

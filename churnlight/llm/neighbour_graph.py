@@ -4,8 +4,9 @@ Every distinct vector is a node that starts with random neighbours. In each iter
 neighbours and the nodes that have it as a neighbour form its *circle*. The members of a circle are
 neighbours of neighbours: they are compared, and each keeps the best that it has met so far.
 
-Nodes are handled in blocks of bounded size. A join brings each block the vectors of its circles,
-each once, so a hub costs a row per block rather than a row per edge.
+A hash deals the nodes to shards of equal, bounded size, and links stay within a shard. So a vector
+is shuffled once for all iterations, where links across the table would ship it for each edge in
+each of them.
 """
 
 from __future__ import annotations
@@ -13,18 +14,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnlight.errors import ConfigError
 from churnlight.llm import arrays
-from churnlight.llm.arrays import flat, list_column, values_of
-from churnlight.llm.keyed import slice_bits
+from churnlight.llm.arrays import list_column, values_of
+from churnlight.llm.keyed import deal_evenly, slice_bits
 from churnlight.llm.vectors import fingerprint, is_usable, matrix_of
 from churnlight.operators.ordered import SLICE, with_row_number
 from churnlight.session import early_shuffle_cleanup, task_slots
@@ -35,6 +36,10 @@ from churnlight.sources.tables import read_table, write_tables
 # The most vectors that one block asks for, with repeats, and the most components that it gets.
 REQUESTS_PER_BLOCK = 1 << 20
 CELLS_PER_BLOCK = 16 << 20
+SINGLE_SHARD_NODES = 1 << 11
+MAX_SHARD_NODES = 1 << 16
+CELLS_PER_SHARD = 8 << 20
+CIRCLES_PER_MERGE = 8_192
 CIRCLES_PER_PRODUCT = 128
 PROPOSALS_PER_CIRCLE = 3
 # Random links let a search leave a cluster whose members have only each other as neighbours.
@@ -44,19 +49,24 @@ SHAPE_FILE = "graph.json"
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """Two stored tables: the ``nodes`` with their ``links``, and the ``members`` of each node."""
+    """Two stored tables: the ``nodes`` with their ``links``, and the ``members`` of each node.
+
+    A node and all that it links to are in the shard ``node % n_shards``.
+    """
 
     nodes: DataFrame
     members: DataFrame
     n_nodes: int
     dimensions: int
     max_links: int
+    n_shards: int = 1
 
     def save(self, folder: str) -> None:
         """Write the graph to a new folder. Its shape comes last, so half a graph never loads."""
         spark = self.nodes.sparkSession
         write_tables(spark, {"nodes": self.nodes, "members": self.members}, folder)
-        shape = {name: getattr(self, name) for name in ("n_nodes", "dimensions", "max_links")}
+        names = ("n_nodes", "dimensions", "max_links", "n_shards")
+        shape = {name: getattr(self, name) for name in names}
         Files(spark).write_json(f"{folder}/{SHAPE_FILE}", shape)
 
     @classmethod
@@ -75,10 +85,10 @@ def build_graph(
 ) -> NeighbourGraph:
     """Index every row of ``vec_id`` and ``embedding``.
 
-    It stops once less than ``tolerance`` of all neighbours are new. Equal vectors share a node,
-    and repeated rows count once. A row takes no part if its id is null, if its vector is null or
-    zero or has a null or non-finite component, or if it lacks the most common length (the smaller
-    on a tie). An empty table gives an empty graph. Other columns are ignored.
+    A shard is done once less than ``tolerance`` of its neighbours are new. Equal vectors share a
+    node, and repeated rows count once. A row takes no part if its id is null, if its vector is null
+    or zero or has a null or non-finite component, or if it lacks the most common length (the
+    smaller on a tie). An empty table gives an empty graph. Other columns are ignored.
     """
     if degree < 1 or max_iterations < 1:
         raise ConfigError("degree and max_iterations must be at least 1")
@@ -88,19 +98,30 @@ def build_graph(
     rows = rows.where(F.size("embedding") == dimensions).withColumn("key", fingerprint("embedding"))
     members = materialize(rows.select("key", "vec_id").distinct())
 
+    def link(shard: pa.Table) -> pa.Table:
+        return _link_shard(shard, degree, max_iterations, tolerance, seed)
+
     with Workspace(spark) as workspace, early_shuffle_cleanup(spark):
         distinct = workspace.store(rows.select("key", "embedding").dropDuplicates(["key"]))
         n_nodes = distinct.count()
-        graph = workspace.store(_random_graph(distinct, n_nodes, degree, seed))
-        n_blocks = block_count(graph, n_nodes * (2 * degree + 1), n_nodes, dimensions)
-        for iteration in range(max_iterations):
-            earlier, graph = graph, workspace.store(_descend(graph, n_blocks, degree, iteration))
-            workspace.release(earlier)
-            n_new = graph.agg(F.sum(F.size(F.filter("is_new", lambda new: new)))).first()[0]
-            if (n_new or 0) <= tolerance * n_nodes * degree:
-                break
-        nodes = materialize(_with_links(graph, n_nodes, degree, seed))
-    return NeighbourGraph(nodes, members, n_nodes, dimensions, 2 * degree + FAR_LINKS + 1)
+        n_shards = shard_count(n_nodes, dimensions)
+        numbered = _numbered(distinct)
+        schema = numbered.withColumn("links", F.lit(None).cast("array<long>")).schema
+        sharded = numbered.withColumn("shard", (F.col("node") % n_shards).cast("int"))
+        shards = deal_evenly(sharded, "shard", n_shards).groupBy("shard")
+        nodes = materialize(shards.applyInArrow(link, schema))
+    return NeighbourGraph(nodes, members, n_nodes, dimensions, 2 * degree + FAR_LINKS + 1, n_shards)
+
+
+def shard_capacity(dimensions: int) -> int:
+    """The most nodes that one task may hold."""
+    return max(1, min(MAX_SHARD_NODES, CELLS_PER_SHARD // max(1, dimensions)))
+
+
+def shard_count(n_nodes: int, dimensions: int) -> int:
+    """More shards spread the build, and fewer shorten a search, so number and size grow alike."""
+    balanced = math.sqrt(n_nodes / SINGLE_SHARD_NODES)
+    return math.ceil(max(1, balanced, n_nodes / shard_capacity(dimensions)))
 
 
 def random_nodes(key: str, count: int, n_nodes: int, seed: int) -> Column:
@@ -150,65 +171,102 @@ def best_distinct(owner: np.ndarray, node: np.ndarray, score: np.ndarray, n: int
     return order[arrays.places_in_runs(owner[order]) < n]
 
 
-def _random_graph(distinct: DataFrame, n_nodes: int, degree: int, seed: int) -> DataFrame:
+def _numbered(distinct: DataFrame) -> DataFrame:
     sliced = distinct.withColumn(SLICE, F.shiftright(F.xxhash64("key"), 64 - slice_bits(distinct)))
     nodes = with_row_number(sliced.withColumn("order", F.xxhash64("key")), [], "order", "node")
-    neighbours = F.array_except(random_nodes("key", degree, n_nodes, seed), F.array("node"))
-    return nodes.select("node", "key", "embedding", neighbours.alias("neighbours")).withColumns(
-        {
-            "scores": F.array_repeat(F.lit(-math.inf).cast("float"), F.size("neighbours")),
-            "is_new": F.array_repeat(F.lit(True), F.size("neighbours")),
-        }
-    )
+    return nodes.select("node", "key", "embedding")
+
+
+class _Edges(NamedTuple):
+    """Pairs of positions in a shard. Accepted ones are in order of owner and falling score."""
 
+    owner: np.ndarray
+    neighbour: np.ndarray
+    score: np.ndarray
+    is_new: np.ndarray
 
-def _reversed_edges(graph: DataFrame, degree: int, *preference: Column | str) -> DataFrame:
-    """For each node, up to ``degree`` of the nodes that have it among their ``neighbours``.
 
-    Spark cuts a ranked window on both sides of its shuffle, so a hub's edges never all meet.
+def _link_shard(
+    shard: pa.Table, degree: int, max_iterations: int, tolerance: float, seed: int
+) -> pa.Table:
+    """Where a search may go from each node: to itself, along its edges both ways, and far off."""
+    shard = shard.sort_by("node").drop_columns("shard")
+    nodes, size = values_of(shard["node"]), len(shard)
+    vectors = matrix_of(shard["embedding"]).astype(np.float32, copy=False)
+    random = np.random.default_rng([seed % 2**64, nodes[0]])
+    edges = _random_edges(size, degree, random)
+    for _ in range(max_iterations):
+        edges = _descend(vectors, edges, degree, random)
+        if edges.is_new.sum() <= tolerance * size * degree:
+            break
+    seats, _ = _seating(edges, size, degree, arrays.places_in_runs(edges.owner))
+    links = np.sort(np.hstack([seats, random.integers(size, size=(size, FAR_LINKS))]))
+    is_kept = np.diff(links, prepend=-1) > 0
+    offsets = arrays.offsets_of(is_kept.sum(axis=1))
+    return shard.append_column("links", list_column(nodes[links[is_kept]], offsets))
+
+
+def _random_edges(size: int, degree: int, random: np.random.Generator) -> _Edges:
+    """``degree`` unscored neighbours for each node, or all others if there are no more."""
+    count = min(degree, size - 1)
+    owner = np.arange(size).repeat(count)
+    if count == size - 1:
+        distance = 1 + arrays.places_in_runs(owner)
+    else:
+        distance = random.integers(1, size, len(owner))
+    unscored = np.full(len(owner), -np.inf, np.float32)
+    return _Edges(owner, (owner + distance) % size, unscored, np.ones(len(owner), bool))
+
+
+def _descend(
+    vectors: np.ndarray, edges: _Edges, degree: int, random: np.random.Generator
+) -> _Edges:
+    """The edges after one iteration."""
+    new_ones_first = random.random(len(edges.owner)) - edges.is_new
+    seats, is_new = _seating(edges, len(vectors), degree, new_ones_first)
+    edges = edges._replace(is_new=np.zeros_like(edges.is_new))
+    for start in range(0, len(seats), CIRCLES_PER_MERGE):
+        part = slice(start, start + CIRCLES_PER_MERGE)
+        floor = np.full(len(vectors), -np.inf, np.float32)
+        is_last = arrays.places_in_runs(edges.owner) == degree - 1
+        floor[edges.owner[is_last]] = edges.score[is_last]
+        edges = _accept(edges, _propose(vectors, floor, seats[part], is_new[part]), degree)
+    return edges
+
+
+def _seating(
+    edges: _Edges, size: int, degree: int, turn: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each circle with its members' positions, or -1, and which of them are new.
+
+    Of the edges that lead to a hub, only the ``degree`` with the lowest ``turn`` get a seat.
     """
-    edges = graph.select(
-        F.col("node").alias("source"), "is_new", F.posexplode("neighbours").alias("place", "node")
-    ).withColumn("is_new", F.get("is_new", "place"))
-    turn = F.row_number().over(Window.partitionBy("node").orderBy(*preference))
-    kept = edges.withColumn("turn", turn).where(F.col("turn") <= degree).groupBy("node")
-    lists = kept.agg(F.collect_list(F.struct("source", "is_new")).alias("edges"))
-    return lists.select("node", F.col("edges.source").alias("neighbours"), "edges.is_new")
-
-
-def _descend(graph: DataFrame, n_blocks: int, degree: int, iteration: int) -> DataFrame:
-    """The graph after one iteration."""
-
-    def in_blocks(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("block", F.col("node") % n_blocks)
-
-    draw = F.hash("source", "node", F.lit(iteration))
-    backward = _reversed_edges(graph, degree, F.desc("is_new"), draw, "source")
-    circles = in_blocks(graph.select(*backward.columns).union(backward))
-    floor = F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf).cast("float")).alias("floor")
-    members = bring_to_blocks(
-        circles.withColumn("wanted", F.array_append("neighbours", F.col("node"))),
-        "wanted",
-        graph.select("node", "embedding", floor),
-    )
-    schema = "node long, neighbours array<long>, scores array<float>"
-    proposals = by_block(circles, members, partial(_propose, degree), schema)
-    return by_block(in_blocks(graph), in_blocks(proposals), partial(_accept, degree), graph.schema)
-
-
-def _propose(degree: int, circles: pa.Table, members: pa.Table) -> pa.Table:
-    """Compare within a block's circles, and tell each member of those that beat its ``floor``."""
-    members = members.sort_by("node")
-    nodes, floor = values_of(members["node"]), values_of(members["floor"])
-    vectors = matrix_of(members["embedding"]).astype(np.float32, copy=False)
-    seats, is_new = _seating(circles, members["node"])
-    found = []
+    owner, neighbour, _, is_new = edges
+    backward = np.lexsort((turn, neighbour))
+    place = arrays.places_in_runs(neighbour[backward])
+    backward, place = backward[place < degree], place[place < degree]
+    # The lowest bit marks a new member, so the last seat of one that comes twice tells if it is.
+    marked = np.full((size, 2 * degree + 1), -2, np.int32)
+    marked[owner, arrays.places_in_runs(owner)] = 2 * neighbour + is_new
+    marked[neighbour[backward], degree + place] = 2 * owner[backward] + is_new[backward]
+    marked[:, -1] = 2 * np.arange(size)
+    seats, mark = np.divmod(np.sort(marked), 2)
+    seats[:, :-1][seats[:, :-1] == seats[:, 1:]] = -1
+    return seats, (mark == 1) & (seats >= 0)
+
+
+def _propose(
+    vectors: np.ndarray, floor: np.ndarray, seats: np.ndarray, is_new: np.ndarray
+) -> _Edges:
+    """Compare within circles, and tell each member of those that beat its ``floor``."""
+    found, own = [], np.arange(seats.shape[1])
     for start in range(0, len(seats), CIRCLES_PER_PRODUCT):
         seated, new = (each[start : start + CIRCLES_PER_PRODUCT] for each in (seats, is_new))
         scores = vectors[seated] @ vectors[seated].transpose(0, 2, 1)
         # Two members that are not new to a circle were compared before.
-        is_open = (new[:, :, None] | new[:, None, :]) & (seated >= 0)[:, None, :]
-        scores = np.where(is_open & ~np.eye(seats.shape[1], dtype=bool), scores, -np.inf)
+        ceiling = np.where(new, np.inf, -np.inf).astype(np.float32)
+        np.minimum(scores, np.maximum(ceiling[:, :, None], ceiling[:, None, :]), out=scores)
+        scores.transpose(0, 2, 1)[seated < 0] = scores[:, own, own] = -np.inf
         circle, seat = np.nonzero(seated >= 0)
         for _ in range(PROPOSALS_PER_CIRCLE):
             best = scores[circle, seat].argmax(axis=1)
@@ -216,59 +274,20 @@ def _propose(degree: int, circles: pa.Table, members: pa.Table) -> pa.Table:
             circle, seat, best = circle[is_better], seat[is_better], best[is_better]
             found.append((seated[circle, seat], seated[circle, best], scores[circle, seat, best]))
             scores[circle, seat, best] = -np.inf
-
     member, other, score = map(np.concatenate, zip(*found))
-    best = best_distinct(member, other, score, degree)
-    offsets = arrays.run_offsets(member[best])
-    return pa.table(
-        {
-            "node": nodes[member[best[offsets[:-1]]]],
-            "neighbours": list_column(nodes[other[best]], offsets),
-            "scores": list_column(score[best], offsets),
-        }
-    )
-
-
-def _seating(circles: pa.Table, nodes: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """A row for each circle with its members' positions in ``nodes``, or -1, and which are new."""
-    centres, circle = np.unique(values_of(circles["node"]), return_inverse=True)
-    circle = np.repeat(circle, arrays.lengths_of(circles["neighbours"]))
-    circle = np.concatenate([circle, np.arange(len(centres))])
-    member = arrays.positions_in(np.concatenate([flat(circles["neighbours"]), centres]), nodes)
-    pairs, pair_of_edge = np.unique(circle * len(nodes) + member, return_inverse=True)
-    circle, member = np.divmod(pairs, len(nodes))
-    seat = arrays.places_in_runs(circle)
-    seats = np.full((len(centres), seat.max() + 1), -1)
-    seats[circle, seat] = member
-    new = pair_of_edge[np.flatnonzero(flat(circles["is_new"]))]
-    is_new = np.zeros(seats.shape, bool)
-    is_new[circle[new], seat[new]] = True
-    return seats, is_new
-
-
-def _accept(degree: int, own: pa.Table, proposed: pa.Table) -> pa.Table:
-    """Merge proposals into a block's lists. The unscored neighbours of the start give way."""
-    lists = pa.concat_tables([own.select(proposed.column_names), proposed])
-    lengths = arrays.lengths_of(lists["neighbours"])
-    owner = np.repeat(arrays.positions_in(lists["node"], own["node"]), lengths)
-    neighbour, score = flat(lists["neighbours"]), flat(lists["scores"])
-    scored = np.flatnonzero(score > -np.inf)
-    best = scored[best_distinct(owner[scored], neighbour[scored], score[scored], degree)]
-    offsets = np.searchsorted(owner[best], range(len(own) + 1))
-    return pa.table(
-        {name: own[name] for name in ("node", "key", "embedding")}
-        | {
-            "neighbours": list_column(neighbour[best], offsets),
-            "scores": list_column(score[best], offsets),
-            "is_new": list_column(best >= lengths[: len(own)].sum(), offsets),
-        }
-    )
-
-
-def _with_links(graph: DataFrame, n_nodes: int, degree: int, seed: int) -> DataFrame:
-    """Where a search may go from each node: to itself, along its edges both ways, and far off."""
-    backward = _reversed_edges(graph, degree, "place", "source")
-    both = graph.join(backward.select("node", F.col("neighbours").alias("back")), "node", "left")
-    far = random_nodes("key", FAR_LINKS, n_nodes, seed)
-    links = F.concat(F.array("node"), "neighbours", F.coalesce("back", F.array()), far)
-    return both.select("node", "key", "embedding", F.array_distinct(links).alias("links"))
+    return _Edges(member, other, score, np.ones(len(member), bool))
+
+
+def _accept(edges: _Edges, proposed: _Edges, degree: int) -> _Edges:
+    """Merge proposals into the lists. The unscored neighbours of the start give way."""
+    is_scored = edges.score > -np.inf
+    both = _Edges(*(np.concatenate([old[is_scored], new]) for old, new in zip(edges, proposed)))
+    pair = both.owner << 32 | both.neighbour
+    order = np.argsort(pair, kind="stable")
+    order = order[arrays.run_offsets(pair[order])[:-1]]
+    # One integer key sorts several times faster than two keys. These bits rise with the score.
+    bits = both.score[order].view(np.int32)
+    rising = bits ^ (bits >> 31 & 0x7FFFFFFF)
+    order = order[np.argsort((both.owner[order] << 32) - rising, kind="stable")]
+    best = order[arrays.places_in_runs(both.owner[order]) < degree]
+    return _Edges(*(each[best] for each in both))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnlight.llm import neighbour_graph
 from churnlight.llm.embedding_dedup import Quantised, embedding_components
 from churnlight.llm.graph_search import search_graph, search_with_recall
 from churnlight.llm.neighbour_graph import NeighbourGraph, build_graph
@@ -97,6 +98,35 @@ def test_a_few_queries_do_not_shuffle_the_graph(spark, table, session_settings):
     assert answers == [(-1, 1, 19_999, 40_000)] and work.rows_shuffled < 1_000
 
 
+def random_vectors(table, n_rows: int):
+    points = np.random.default_rng(3).normal(size=(n_rows, 12)).astype("f4")
+    vectors = table(VECTORS, [(*row, 0) for row in enumerate(points.tolist())])
+    return vectors, vectors.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+
+
+def test_vectors_are_not_shuffled_again_for_each_iteration_or_step(spark, table):
+    (vectors, queries), graphs = random_vectors(table, 3_001), []
+    built = work_of(spark, lambda: graphs.append(build_graph(vectors, degree=10)))
+    assert built.rows_shuffled < 6 * 3_001
+    searched = work_of(spark, lambda: search_graph(graphs[0], queries, 3, beam=24))
+    assert searched.rows_shuffled < 6 * 3_001
+
+
+def test_bounded_shards_hold_every_row_and_answer_alike_when_joined(
+    spark, table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(neighbour_graph, "MAX_SHARD_NODES", 100)
+    vectors, queries = random_vectors(table, 301)
+    build_graph(vectors, degree=8).save(str(tmp_path))
+    graph = NeighbourGraph.load(spark, str(tmp_path))
+    shards = {row.node: {link % 4 for link in row.links} for row in graph.nodes.collect()}
+    assert graph.n_shards == 4 and shards == {node: {node % 4} for node in range(301)}
+    answers, recall = search_with_recall(graph, queries, 5, beam=12, n_probes=10)
+    assert recall >= 0.93 and answers.count() == 16 * 5
+    monkeypatch.setattr(neighbour_graph, "MAX_SHARD_NODES", 1)
+    assert rows_of(search_graph(graph, queries, 5, beam=12)) == rows_of(answers)
+
+
 def test_recall_is_measured_for_each_vector_of_a_repeated_id(spark, table):
     graph = line_graph(spark, 2_000, "array(node)")
     queries = table("query_id long, embedding array<float>", [(-1, [0.5]), (-1, [-1.0])])
