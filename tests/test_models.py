@@ -253,6 +253,24 @@ def test_a_search_equals_separate_fits_and_refits_only_its_winner(spark, matrix,
     assert list(results.is_best) == list(results.index == results.eval_roc_auc.idxmax())
 
 
+def test_leaf_sizes_share_a_fit_only_where_it_is_the_same_model(matrix, monkeypatch):
+    fitted_sizes = []
+
+    def recording(matrix, parameters, held_out=None):
+        fitted_sizes.append(parameters.min_leaf_rows)
+        return fit_trees(matrix, parameters, held_out)
+
+    monkeypatch.setattr(searching, "fit_trees", recording)
+    fixed = {"n_estimators": 2, "max_depth": 1, "max_bins": 4, "column_share": 0.5}
+    # Positive rows weigh double, so the lightest leaf has fewer rows than its weight.
+    too_many = round(fit_trees(matrix, Parameters(**fixed), 0).smallest_leaf())
+    candidates = expand_grid(fixed | {"min_leaf_rows": [too_many, 1, 5]})
+    search = searching.search_grid(matrix, candidates, n_folds=1)
+    assert fitted_sizes == [1, too_many]
+    for candidate, (trial,) in zip(candidates, search.trials):
+        assert trial.model == fit_trees(matrix, candidate, 0)
+
+
 def test_no_rows_cannot_be_trained_on(learnable):
     with pytest.raises(TrainingError), training_matrix(learnable.limit(0), FEATURES, F.lit(1)):
         pass
