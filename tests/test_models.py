@@ -16,7 +16,7 @@ from churnlight.models import search as searching
 from churnlight.models.classifiers import LINEAR, TREES, Leaf, LinearModel, Split, TreeEnsemble
 from churnlight.models.encoding import EncodedColumn, Encoding, learn_encoding, one_hot_rows
 from churnlight.models.linear_booster import LinearFit, fit_linear
-from churnlight.models.matrix import training_matrix
+from churnlight.models.matrix import partition_count, training_matrix
 from churnlight.models.parameters import Parameters, expand_grid
 from churnlight.models.search import fit_model, search_and_refit
 from churnlight.models.storage import load_model, model_tables, save_model
@@ -231,6 +231,13 @@ def test_a_large_matrix_is_fitted_once_at_a_time(matrix):
     assert replace(matrix, n_partitions=10_000).fits_at_once(10) == 1
 
 
+def test_fits_that_run_side_by_side_share_out_the_cores():
+    grid = expand_grid({"booster": [TREES, LINEAR], "learning_rate": [0.1, 0.2, 0.5]})
+    many, one = (searching.side_by_side_fits(each, 5) for each in (grid, grid[3:]))
+    assert [partition_count(500_000, 12, n_fits) for n_fits in (many, one)] == [3, 12]
+    assert [partition_count(30_000_000, 12, n_fits) for n_fits in (many, one)] == [60, 60]
+
+
 def test_a_search_equals_separate_fits_and_refits_only_its_winner(spark, matrix, monkeypatch):
     held_out_folds = []
 
