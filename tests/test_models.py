@@ -238,6 +238,11 @@ def test_fits_that_run_side_by_side_share_out_the_cores():
     assert [partition_count(30_000_000, 12, n_fits) for n_fits in (many, one)] == [60, 60]
 
 
+@pytest.mark.parametrize("slots", [1, 12, 400])
+def test_the_rows_of_a_partition_are_bounded_at_any_size(slots):
+    assert all(n <= 500_000 * partition_count(n, slots) for n in (1, 500_001, 30_000_000, 10**10))
+
+
 def test_a_search_equals_separate_fits_and_refits_only_its_winner(spark, matrix, monkeypatch):
     held_out_folds = []
 
