Shuffle frequent texts as codes in category_class_rates

Symptom: category_class_rates wrote and read 95 MB of shuffle for 67 MB of input.
Evidence: 89 MB came from one stage, which sent 883,570 base rows into the join with twelve text columns spelled out in each.
Fix: A large join of mostly text now shuffles up to 64 frequent texts per column as numbers and restores them afterwards; other texts travel as they are. It keeps the session's shuffle partitions, so the smaller shuffle gives no task more rows.
Effect: at 1 GB of input CPU 270 -> 284 s, shuffle 0.95 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.35 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 269 -> 104 MB; at 6 GB of input CPU 630 -> 616 s, shuffle 5.69 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 2.09 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 260 -> 147 MB; with hot keys, at 1 GB of input CPU 300 -> 330 s, shuffle 0.95 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.35 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -16,6 +16,7 @@ from churnlight.functions.expressions import column, quoted
 from churnlight.operators.features import require_columns
 from churnlight.operators.salting import KEEPS_UNMATCHED, JoinSide, balanced_join
 from churnlight.operators.sizing import is_small, looks_small, size_test, spread
+from churnlight.operators.text_codes import frequent_texts, with_codes, with_texts
 from churnlight.sources.scratch import materialize
 
 JOIN_TYPES = ("inner", "left", "right", "full")
@@ -79,7 +80,7 @@ def join_tables(
 
     As in SQL, nulls match nothing and repeats multiply. A ``right`` side of checked, small size is
     broadcast. Otherwise only the part that the left keys ask for is shuffled, and heavy keys get
-    salt.
+    salt. If that part is mostly text, its frequent texts are shuffled as codes.
     """
     if how not in JOIN_TYPES:
         raise ConfigError(f"The join type must be one of {JOIN_TYPES}: {how!r}")
@@ -102,17 +103,25 @@ def join_tables(
     right_keys = [compared[each.right] for each in equalities]
     left_side = JoinSide("left", left, [each.left for each in equalities], left_compared)
     right_side = JoinSide("right", right, right_keys, list(compared.values()))
+    keys_are_few = False
     if right_is_optional:
-        right_side = _asked_for(right_side, left_side)
+        right_side, keys_are_few = _asked_for(right_side, left_side)
     only_equalities = len(equalities) == len(conditions)
+    # The rows of few keys are not worth another scan, and keys that need a cast another shuffle.
+    codes_may_pay = not keys_are_few and left_side.key_types == right_side.key_types
+    if codes_may_pay and (frequent := frequent_texts(right_side.rows, columns)):
+        coded = replace(right_side, rows=with_codes(right_side.rows, frequent))
+        joined = balanced_join(left_side, coded, on, how, only_equalities, keep_partitions=True)
+        return with_texts(joined, frequent).selectExpr(*output)
     return balanced_join(left_side, right_side, on, how, only_equalities).selectExpr(*output)
 
 
-def _asked_for(side: JoinSide, other: JoinSide) -> JoinSide:
+def _asked_for(side: JoinSide, other: JoinSide) -> tuple[JoinSide, bool]:
     """Leave out rows that the other side has no key for, before anything is shuffled.
 
     Its least and greatest keys reach the scan, so scoring two months does not read years of
-    history. If its keys are measured as few, they are broadcast and filter what is read.
+    history. If its keys are measured as few, they are broadcast and filter what is read; the
+    second result tells whether they were.
     """
     keys = other.rows.select(*map(column, dict.fromkeys(other.keys)))
     ranged = {}
@@ -128,7 +137,7 @@ def _asked_for(side: JoinSide, other: JoinSide) -> JoinSide:
     if keys_are_few:
         same_key = [column(own) == column(wanted) for own, wanted in zip(side.keys, other.keys)]
         rows = rows.join(F.broadcast(keys), same_key, "left_semi")
-    return replace(side, rows=rows)
+    return replace(side, rows=rows), keys_are_few
 
 
 def attach_by_group(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from churnlight.functions.expressions import column, quoted
 from churnlight.session import shuffle_partitions
@@ -35,6 +35,10 @@ class JoinSide:
     keys: Sequence[str]
     compared: Sequence[str]
 
+    @property
+    def key_types(self) -> list[DataType]:
+        return [self.rows.schema[key].dataType for key in self.keys]
+
     @property
     def salt(self) -> Column:
         return F.col(f"_salt_{self.name}")
@@ -50,18 +54,29 @@ class JoinSide:
 
 
 def balanced_join(
-    left: JoinSide, right: JoinSide, on: Column, how: str, only_equalities: bool
+    left: JoinSide,
+    right: JoinSide,
+    on: Column,
+    how: str,
+    only_equalities: bool,
+    keep_partitions: bool = False,
 ) -> DataFrame:
-    """The rows of the plain join, possibly with helper columns."""
+    """The rows of the plain join, possibly with helper columns.
+
+    Spark merges shuffle partitions by their compressed size, so rows that compress very well give
+    each task more to sort. With ``keep_partitions``, every partition stays a task of its own.
+    """
     heavy, schema = _heavy_keys(left, right)
     if not heavy.num_rows:
-        return _shuffled_join(left.rows, right.rows, on, how)
+        left_rows = _partitioned(left) if keep_partitions else left.rows
+        return _shuffled_join(left_rows, right.rows, on, how)
     scattered = set(heavy["_side"].to_pylist())
     heavy = left.rows.sparkSession.createDataFrame(heavy, schema)
     left, right = (_salted(side, heavy, side.name in scattered) for side in (left, right))
 
     on = on & (left.salt == right.salt)
-    joined = _shuffled_join(left.rows, right.rows, on, how)
+    left_rows = _partitioned(left, left.salt) if keep_partitions else left.rows
+    joined = _shuffled_join(left_rows, right.rows, on, how)
     copied_and_kept = [
         (side, other)
         for side, other in ((left, right), (right, left))
@@ -76,6 +91,12 @@ def balanced_join(
     return joined
 
 
+def _partitioned(side: JoinSide, *salt: Column) -> DataFrame:
+    """The shuffle that the join needs anyway, with the session's number of partitions."""
+    n_partitions = shuffle_partitions(side.rows.sparkSession)
+    return side.rows.repartition(n_partitions, *map(column, side.keys), *salt)
+
+
 def _shuffled_join(left: DataFrame, right: DataFrame, on: Column, how: str) -> DataFrame:
     """Without the hint, Spark would broadcast whichever side has small files."""
     return left.join(right.hint("merge"), on, how)

@@ -75,6 +75,7 @@ class Work(NamedTuple):
     jobs: int
     rows_read: int
     rows_shuffled: int
+    bytes_shuffled: int
 
 
 def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
@@ -92,7 +93,9 @@ def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
     # Spark soon forgets the stages that it skipped.
     stages = [store.lastStageAttempt(each) for each in stage_ids if tracker.getStageInfo(each)]
     rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
-    return Work(len(jobs), sum(stage.inputRecords() for stage in stages), rows_shuffled)
+    bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+    rows_read = sum(stage.inputRecords() for stage in stages)
+    return Work(len(jobs), rows_read, rows_shuffled, bytes_shuffled)
 
 
 def executed_plan(frame: DataFrame) -> str:
